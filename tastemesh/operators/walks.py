@@ -1,0 +1,127 @@
+"""Random walks over the rating graph. A step goes from an item to one of its raters and on to one of their items."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tastemesh.operators.graph import user_components
+from tastemesh.operators.linear import solve
+from tastemesh.operators.popularity import first_unseen
+from tastemesh.operators.ratings import PAIR, rated_pairs
+from tastemesh.operators.relational import join_skewed, number_rows, spread, summarize, top_k, union_all
+from tastemesh.operators.user_cf import LIST_LENGTH
+from tastemesh.sources.scratch import materialize, materialize_measured
+
+TRACKED_PER_PLACE = 10
+LATER_STEP_COARSENESS = 20
+
+
+def walk_rank(ratings: DataFrame, jump: float = 0.15, max_error: float = 1e-3) -> DataFrame:
+    """``item_id, probability``: the long-run share of time spent on each item by a walker who may jump.
+
+    With probability ``jump`` a step goes to a uniformly chosen item instead. Written per rater of
+    each item, the balance equations are symmetric and can be solved in a dozen passes where
+    repeated stepping needs fifty. If none is off by more than a given share of its inflow from
+    jumps, no probability is off by more than that share, so ``max_error`` is a guarantee.
+    """
+    pairs = materialize(rated_pairs(ratings))
+    items = summarize(pairs, "item_id", n_users="double(count(*))").withColumnRenamed("item_id", "id")
+    links = join_skewed(pairs, summarize(pairs, "user_id", n_items="count(*)"), "user_id")
+    solution = solve(
+        items.selectExpr(
+            "id", "n_users AS diagonal", "n_users AS scale", "1D AS goal", f"{0.45 * max_error}D AS tolerance"
+        ),
+        links.selectExpr("item_id AS id", "user_id AS via", f"{1 - jump}D / n_items AS factor"),
+    )
+    shares = solution.join(items, "id").selectExpr("id AS item_id", "value * n_users AS share")
+    total = summarize(shares, total="sum(share)").scalar()
+    return shares.withColumn("total", total).selectExpr("item_id", "share / total AS probability")
+
+
+def recommend_by_walks(
+    ratings: DataFrame, targets: DataFrame, n: int = LIST_LENGTH, stop: float = 0.5, resolution: float = 6e-5
+) -> DataFrame:
+    """``user_id, rank, item_id, score``: the unrated items on which a target's walk most likely ends.
+
+    The walk starts on one of the target's items and ends on each item with probability ``stop``.
+    ``score`` estimates that chance in two parts. Near the target, probability is pushed along every
+    edge that would carry at least ``resolution``, which bounds the work per target however popular
+    its items are. What is too thinly spread to follow is taken to have mixed: it ends on the items
+    of the target's island in proportion to their raters.
+    """
+    pairs = materialize(rated_pairs(ratings))
+    own = materialize(join_skewed(pairs, targets, "user_id", "left_semi"))
+    nearby, unexplained = _push_from(own, _walk_edges(pairs, 1 - stop), stop, resolution, n * TRACKED_PER_PLACE)
+
+    islands = materialize(user_components(pairs).select("user_id", "component_id"))
+    items = summarize(pairs, "item_id", n_users="count(*)", user_id="min(user_id)")
+    items = join_skewed(items, islands, "user_id").drop("user_id")
+    charts = number_rows(items, ["component_id", "-n_users", "item_id"], "position")
+    chart_tops = summarize(charts, "component_id", position="min(position)", n_pairs="sum(n_users)")
+    walkers = materialize(join_skewed(unexplained.join(islands, "user_id"), chart_tops, "component_id"))
+
+    popular = first_unseen(charts, walkers, own, n).selectExpr(*PAIR, "0D AS ends")
+    candidates = summarize(nearby.unionByName(popular), PAIR, ends="sum(ends)")
+    candidates = join_skewed(candidates, charts.select("item_id", "n_users"), "item_id").join(walkers, "user_id")
+    scored = candidates.selectExpr(*PAIR, f"ends + greatest(rest, {resolution}D) * n_users / n_pairs AS score")
+    return top_k(scored, "user_id", "score DESC, item_id", n).select("user_id", "rank", "item_id", "score")
+
+
+def _walk_edges(pairs: DataFrame, go_on: float) -> DataFrame:
+    """The pairs as ``rater, item_id`` with both degrees and the gains that stand in for backtracking.
+
+    A walk often steps straight back to where it was. Those returns multiply a node's visits by a
+    factor, its *echo*, that depends only on its neighbours' degrees, so they need not be followed.
+    ``damping`` takes out the bounce along the edge itself, which both of its ends have counted.
+    """
+    edges = join_skewed(pairs, summarize(pairs, "user_id", n_items="count(*)"), "user_id")
+    edges = materialize(join_skewed(edges, summarize(pairs, "item_id", n_users="count(*)"), "item_id"))
+    user_echoes = summarize(edges, "user_id", user_echo=f"1 / (1 - {go_on}D * avg(1 / n_users))")
+    item_echoes = summarize(edges, "item_id", item_echo=f"1 / (1 - {go_on}D * avg(1 / n_items))")
+    edges = join_skewed(join_skewed(edges, user_echoes, "user_id"), item_echoes, "item_id")
+    edges = edges.selectExpr("*", f"1 - {go_on}D / n_users / n_items AS damping")
+    return materialize(edges.withColumnRenamed("user_id", "rater"))
+
+
+def _push_from(
+    own: DataFrame, edges: DataFrame, stop: float, resolution: float, n_tracked: int
+) -> tuple[DataFrame, DataFrame]:
+    """Follow each target's walk outwards, never through the same rater or item twice.
+
+    Returns ``user_id, item_id, ends`` for the likeliest unrated items of each step, and ``user_id,
+    rest``: the probability that the pushes did not account for.
+    """
+    starts = own.join(edges.withColumnRenamed("rater", "user_id"), PAIR)
+    frontier = starts.selectExpr(*PAIR, "n_users", "user_echo * item_echo * damping / n_items AS visits")
+    passed_items, passed_raters = own, own.selectExpr("user_id", "user_id AS rater").distinct()
+    accounted, reached = [frontier.selectExpr("user_id", f"{stop}D * visits AS ends")], []
+    later_resolution = resolution * LATER_STEP_COARSENESS
+    while True:
+        leaving = frontier.selectExpr(*PAIR, f"{1 - stop}D * visits / n_users AS share").where(f"share >= {resolution}D")
+        raters = summarize(
+            spread(leaving, "user_id").join(edges, "item_id"),
+            ["user_id", "rater"],
+            visits="sum(share * user_echo * damping)",
+            n_items="max(n_items)",
+        )
+        raters = raters.selectExpr("user_id", "rater", "visits", "visits / n_items AS share")
+        raters = raters.where(f"share >= {resolution}D").join(passed_raters, ["user_id", "rater"], "left_anti")
+        raters = materialize(raters)
+        passed_items = passed_items.unionByName(leaving.select(*PAIR))
+        passed_raters = passed_raters.unionByName(raters.select("user_id", "rater"))
+        accounted.append(raters.selectExpr("user_id", f"{stop}D * visits AS ends"))
+
+        arrivals = summarize(
+            spread(raters.drop("visits"), "user_id").join(edges, "rater"),
+            PAIR,
+            visits="sum(share * item_echo * damping)",
+            n_users="max(n_users)",
+        )
+        arrivals = top_k(arrivals.join(passed_items, PAIR, "left_anti"), "user_id", "visits DESC, item_id", n_tracked)
+        resolution = later_resolution
+        frontier, outlook = materialize_measured(
+            arrivals, n_open=f"count_if({1 - stop}D * visits / n_users >= {resolution}D)"
+        )
+        reached.append(frontier.selectExpr(*PAIR, f"{stop}D * visits AS ends"))
+        if not outlook["n_open"]:
+            return union_all(reached), summarize(union_all(accounted), "user_id", rest="1 - sum(ends)")
