@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tastemesh.operators.item_cf import N_ITEM_NEIGHBORS, recommend_by_items
 from tastemesh.operators.popularity import fill_lists, recommend_popular
 from tastemesh.operators.ratings import PAIR, rated_pairs
-from tastemesh.operators.relational import summarize, top_k
+from tastemesh.operators.relational import summarize, top_row
 from tastemesh.operators.user_cf import LIST_LENGTH, N_NEIGHBORS, UserCF, best_scored
 
 Recommender = Callable[[DataFrame, DataFrame], DataFrame]
@@ -79,7 +79,7 @@ def list_entries(lists: DataFrame, first: int | None = None) -> DataFrame:
 
 def latest_lists(served: DataFrame) -> DataFrame:
     """``run_name, user_id, item_ids``: the last list that each run showed each user; a failed one is empty."""
-    latest = top_k(served, ["run_name", "user_id"], "served_at DESC, list_id DESC", 1)
+    latest = top_row(served, ["run_name", "user_id"], "served_at DESC, list_id DESC")
     return latest.selectExpr("run_name", "user_id", "coalesce(item_ids, array()) AS item_ids")
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tastemesh.sources.scratch import materialize
 
@@ -31,17 +32,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is free to split over many tasks.
+    """An inner or left equi-join whose hot keys adaptive execution is free to split over many tasks.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step
     counts on the join's partitioning. Neither holds when rows meet their own per-key totals and
-    are then grouped by that key again. Joining on the key's hash as well gives the join a
-    partitioning of its own, so both hold. A side that is small enough is still broadcast.
+    are then grouped by that key again. Joining on a one-to-one stand-in for the key gives the join
+    a partitioning of its own, so both hold. A side that is small enough is still broadcast.
     """
-    keys = _names(on)
-    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
-    joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), [*keys, "key_hash"], how)
-    return joined.drop("key_hash")
+    first, *others = keys = _names(on)
+    stand_in = f"~{first}" if isinstance(left.schema[first].dataType, IntegralType) else f"array({first})"
+    names = [f"join_key_{place}" for place in range(len(keys))]
+    stand_ins = [f"{key} AS {name}" for key, name in zip([stand_in, *others], names)]
+    right = right.selectExpr(f"* EXCEPT ({', '.join(keys)})", *stand_ins)
+    return left.selectExpr("*", *stand_ins).join(right, names, how).drop(*names)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -75,14 +78,19 @@ def broadcast_if_small(frame: DataFrame, n_values: int) -> DataFrame:
     return F.broadcast(frame) if n_values <= BROADCAST_VALUES else frame
 
 
-def top_k(frame: DataFrame, by: Keys, order: str, k: int) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, numbered from 1 in a ``rank`` column.
+def top_k(frame: DataFrame, by: Keys, order: str, k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``name``.
 
     Each task keeps its own first ``k`` per group before the shuffle, so a hot group never travels
     whole. Spark does so for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000).
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(_names(by))} ORDER BY {order}) AS rank"
-    return frame.selectExpr("*", rank).where(f"rank <= {k}")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(_names(by))} ORDER BY {order}) AS {name}"
+    return frame.selectExpr("*", rank).where(f"{name} <= {k}")
+
+
+def top_row(frame: DataFrame, by: Keys, order: str) -> DataFrame:
+    """The first row of each group in ``order``."""
+    return top_k(frame, by, order, 1, "place_in_group").drop("place_in_group")
 
 
 def first_rows(frame: DataFrame, order: Sequence[str], n: int) -> DataFrame:

@@ -62,7 +62,8 @@ def recommend_by_walks(
 
     popular = first_unseen(charts, walkers, own, n).selectExpr(*PAIR, "0D AS ends")
     candidates = summarize(nearby.unionByName(popular), PAIR, ends="sum(ends)")
-    candidates = join_skewed(candidates, charts.select("item_id", "n_users"), "item_id").join(walkers, "user_id")
+    # The islands' charts lie end to end, so a walk down a short one runs on into the next.
+    candidates = join_skewed(candidates, charts, "item_id").join(walkers, ["user_id", "component_id"])
     scored = candidates.selectExpr(*PAIR, f"ends + greatest(rest, {resolution}D) * n_users / n_pairs AS score")
     return top_k(scored, "user_id", "score DESC, item_id", n).select("user_id", "rank", "item_id", "score")
 

@@ -50,7 +50,7 @@ def ingest(folder: Folder, source: str, layout: Layout, strict: bool = False) ->
     def write(path: str) -> None:
         parsed.write.partitionBy("status").parquet(path)
         if strict and (bad := read(path).quarantined.first()):
-            raise MalformedLine(f"{bad.file_name or source} has the malformed line {bad.bad_line!r}")
+            raise MalformedLine(f"{bad.file_name} has the malformed line {bad.bad_line!r}")
 
     return read(folder.publish(layout.name, write))
 

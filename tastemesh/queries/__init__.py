@@ -4,3 +4,35 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Whe
 state the result, a ``*_SQL`` constant in DuckDB's dialect stands beside the query. It spells out
 the definition without any regard for cost, and the tests hold the query to it.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("statistics", "profiles", "neighbors", "recommendations", "evaluation", "exports", "live", "graph", "learned")
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all topics, by name."""
+    return {name: query for topic in TOPICS for name, query in queries_in(import_module(f".{topic}", __name__)).items()}
+
+
+def sql_definition(query: Query) -> str | None:
+    """The SQL that stands beside a query, if there is any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

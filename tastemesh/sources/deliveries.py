@@ -72,9 +72,10 @@ def stream_text(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES)
 
 
 def _relative_name(text: DataFrame, root: str) -> str:
-    """SQL that turns the URI in ``file_path`` into a plain path below ``root``."""
+    """SQL that turns the URI in ``file_path`` into a plain path below ``root``, or the name of ``root`` itself."""
     path = "url_decode(replace(regexp_replace(file_path, '^[^/]*:(//[^/]*)?', ''), '+', '%2B'))"
-    return f"substr({path}, {len(Folder(text.sparkSession, root).absolute_path().rstrip('/')) + 2})"
+    below_root = f"substr({path}, {len(Folder(text.sparkSession, root).absolute_path().rstrip('/')) + 2})"
+    return f"coalesce(nullif({below_root}, ''), substring_index({path}, '/', -1))"
 
 
 def parse_text(text: DataFrame, layout: Layout, root: str) -> DataFrame:

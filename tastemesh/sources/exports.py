@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from tastemesh.operators.relational import top_k
+from tastemesh.operators.relational import top_row
 
 # The delivery format of recommendation lists: its two column headings and its line end.
 LIST_USER_HEADING = "userId"
@@ -62,7 +62,7 @@ def write_keyed(rows: DataFrame, path: str, single_file: bool = False) -> None:
 
 def write_last_values(rows: DataFrame, key: str, value: str, latest_first: str, path: str) -> None:
     """``write_keyed`` for keys that repeat: the row that comes first in the order ``latest_first`` wins."""
-    write_keyed(top_k(rows, key, latest_first, 1).select(key, value), path)
+    write_keyed(top_row(rows, key, latest_first).select(key, value), path)
 
 
 def read_keyed(spark: SparkSession, path: str, key: str, value: str, value_type: str) -> DataFrame:

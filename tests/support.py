@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -53,8 +54,6 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         "spark.checkpoint.dir": str(checkpoint_dir),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     spark = create_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
@@ -65,9 +64,13 @@ def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Sequence[object]]) -> None:
+def _arrow_table(table: str, rows: Iterable[Sequence[object]]) -> pa.Table:
     schema = ARROW_SCHEMAS[table]
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def write_rows(path: Path, table: str, rows: Iterable[Sequence[object]]) -> None:
+    pq.write_table(_arrow_table(table, rows), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence[object]]) -> str:
@@ -120,3 +123,33 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
     assert_rows(result, rows)
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[Sequence[object]]) -> DataFrame:
+    """Rows with the schema of one of the tables."""
+    return spark.createDataFrame(_arrow_table(table, rows))
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def exported_text(folder: Path) -> str:
+    """The parts of a CSV export, joined in name order, with their line ends untouched."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
