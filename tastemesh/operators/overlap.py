@@ -31,7 +31,7 @@ from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 HIGHEST_ID = 2**63 - 1
-WRITTEN_OUT_TERMS = 8
+HANDFUL = 4
 MATCH_COLUMNS = ("probe", "entry", "n_shared", "overlap", "score")
 
 
@@ -91,11 +91,11 @@ class OverlapIndex:
         self.rows, measured = materialize_measured(
             join_skewed(counted, entries, "entry"),
             largest_entry="coalesce(max(entry_size), 0)",
-            most_carried="coalesce(max(size(hot_keys)), 0)",
+            n_hot=f"count_if({self._is_hot})",
             n_overflowing=f"count_if({self._is_hot} AND NOT array_contains(hot_keys, key))",
         )
         self.largest_entry: int = measured["largest_entry"]
-        self._most_carried: int = measured["most_carried"]
+        self._has_hot_keys = measured["n_hot"] > 0
         self._overflows = measured["n_overflowing"] > 0
         self._postings = self.rows.selectExpr(
             "key", "holders", "entry", "entry_size", "hot_keys", "array_contains(hot_keys, key) AS is_carried"
@@ -152,7 +152,7 @@ class OverlapIndex:
         leaders = self._leaders(places)
         met = _without(self._meet(probes, leaders, score, at_least), exclude)
         best = top_k(met, "probe", best_first("score", "entry"), k)
-        if not self._most_carried:
+        if not self._has_hot_keys:
             return best
 
         best = materialize(best)
@@ -185,7 +185,7 @@ class OverlapIndex:
         """Every pair that scores ``at_least``, as ``probe, entry, n_shared, overlap, score``."""
         no_leaders = self._postings.limit(0)
         met = self._meet(probes, no_leaders, score, at_least)
-        if not self._most_carried:
+        if not self._has_hot_keys:
             return met
         seekers = probes.rows.where("map_contains_key(carried, key)").selectExpr(
             "*", f"{rank_key(at_least)} AS bar", f"{HIGHEST_ID} AS bar_entry", f"{HIGHEST_ID} AS wanted"
@@ -204,24 +204,29 @@ class OverlapIndex:
         """True scores of the pairs that share a key which is not carried by both, or meet at a leader."""
         in_reach = f"NOT ({self._is_hot}) OR map_contains_key(carried, key)"
         # The few holders that a hot key shows are copied to several lanes, and its probes share them out.
-        shown = self._postings.where("NOT is_carried").unionByName(leaders)
-        shown = shown.selectExpr("*", f"explode(sequence(0L, {self._lanes} - 1)) AS lane").drop("holders")
+        shown = _in_handfuls(self._postings.where("NOT is_carried").unionByName(leaders))
+        shown = shown.selectExpr("* EXCEPT (holders)", f"explode(sequence(0L, {self._lanes} - 1)) AS lane")
         asking = probes.rows.where(in_reach).selectExpr("*", f"pmod(xxhash64(probe), {self._lanes}) AS lane")
-        terms = spread(asking, "probe").join(shown, ["key", "lane"]).drop("lane")
-        terms = terms.selectExpr("*", "NOT is_carried AS counts")
+        terms = spread(asking, "probe").join(shown, ["key", "lane"])
+        terms = terms.selectExpr("* EXCEPT (lane)", "NOT is_carried AS key_counts")
         if probes.overflows:
-            overflow = join_in_lanes(probes.rows.where(f"NOT ({in_reach})"), self._postings, "key", self._lanes, "entry")
-            terms = terms.unionByName(overflow.selectExpr("*", "true AS counts"))
+            beyond = probes.rows.where(f"NOT ({in_reach})")
+            overflow = join_in_lanes(beyond, _in_handfuls(self._postings), "key", self._lanes, "entry")
+            terms = terms.unionByName(overflow.selectExpr("*", "true AS key_counts"))
         if probes.are_entries:
             terms = terms.where("probe != entry")
 
+        # Every meeting of a pair brings all of the entry's handfuls, so their sum is divided by the meetings.
+        weights = [f"try_element_at(carried, hot_{place})" for place in range(HANDFUL)]
+        n_carried = " + ".join(f"int({weight} IS NOT NULL)" for weight in weights)
+        carried_overlap = " + ".join(f"coalesce({weight}, 0D)" for weight in weights)
         pairs = summarize(
             terms,
             ["probe", "entry"],
             probe_size="max(probe_size)",
             entry_size="max(entry_size)",
-            n_shared=f"count_if(counts) + max({self._carried_count('hot_keys')})",
-            overlap=f"sum(if(counts, weight, 0D)) + max({self._carried_overlap('hot_keys')})",
+            n_shared=f"count_if(is_first AND key_counts) + sum({n_carried}) div count_if(is_first)",
+            overlap=f"sum(if(is_first AND key_counts, weight, 0D)) + sum({carried_overlap}) / count_if(is_first)",
         )
         scored = pairs.selectExpr("probe", "entry", "n_shared", "overlap", f"{score} AS score")
         return scored.where(f"{rank_key('score')} >= {rank_key(at_least)}") if at_least else scored
@@ -246,15 +251,15 @@ class OverlapIndex:
         groups = groups.selectExpr("*", "length(bin(entry_size)) - 1 AS size_band")
 
         def clears_bar(entry: str) -> str:
-            return f"{rank_key('score')} > bar OR ({rank_key('score')} = bar AND {entry} <= bar_entry)"
+            return f"{rank_key('score')} >= bar + int({entry} > bar_entry)"
 
         reached = (
             self._promising_bands(seekers, score)
             .join(groups, ["key", "size_band"])
             .selectExpr(
                 "*",
-                f"{self._carried_count('leading_keys')} AS n_shared",
-                f"{self._carried_overlap('leading_keys')} AS overlap",
+                "bigint(size(array_intersect(leading_keys, map_keys(carried)))) AS n_shared",
+                "aggregate(leading_keys, 0D, (total, k) -> total + coalesce(try_element_at(carried, k), 0D)) AS overlap",
             )
             .selectExpr("*", f"{score} AS score")
             .where(clears_bar("twins[0]"))
@@ -282,17 +287,12 @@ class OverlapIndex:
             .drop("overlap", "entry_size")
         )
 
-    def _carried_overlap(self, keys: str) -> str:
-        return self._sum_over(keys, "coalesce(try_element_at(carried, {key}), 0D)", "0D")
 
-    def _carried_count(self, keys: str) -> str:
-        return self._sum_over(keys, "bigint(try_element_at(carried, {key}) IS NOT NULL)", "0L")
-
-    def _sum_over(self, keys: str, term: str, zero: str) -> str:
-        """SQL that sums ``term`` over an entry's carried keys; a few are written out so that they compile."""
-        if self._most_carried > WRITTEN_OUT_TERMS:
-            return f"aggregate({keys}, {zero}, (total, k) -> total + {term.format(key='k')})"
-        return " + ".join([zero, *(term.format(key=f"get({keys}, {i})") for i in range(self._most_carried))])
+def _in_handfuls(postings: DataFrame) -> DataFrame:
+    """Lay ``hot_keys`` out in a few columns, on further rows if need be; arrays could only be summed interpreted."""
+    starts = postings.selectExpr("*", f"explode(sequence(0, greatest(size(hot_keys) - 1, 0), {HANDFUL})) AS start")
+    handful = (f"get(hot_keys, start + {place}) AS hot_{place}" for place in range(HANDFUL))
+    return starts.selectExpr("* EXCEPT (hot_keys, start)", "start = 0 AS is_first", *handful)
 
 
 def _without(matches: DataFrame, exclude: DataFrame | None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tastemesh.session import full_width
 from tastemesh.sources.scratch import materialize
 
 Keys = str | Sequence[str]
@@ -52,7 +53,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, so it would give such a step too few.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(full_width(frame.sparkSession), *keys)
 
 
 def lanes_for(n_rows: str, per_lane: int) -> str:

@@ -71,7 +71,8 @@ class UserCF:
             "user_id", "similarity", "explode(if(rank = 1, array(neighbor_id, user_id), array(neighbor_id))) AS voter"
         )
         # Ballots travel as arrays; if all are short, a user's are then counted and ranked where they land.
-        destination = ["user_id", "part"] if self._has_long_histories else ["user_id"]
+        # Naming the user twice keeps Spark from reusing the few tasks that ranked the neighbours.
+        destination = ["user_id", "part" if self._has_long_histories else "user_id"]
         cast = spread(join_skewed(voters, ballots, "voter"), *destination).selectExpr(
             "user_id", "voter = user_id AS is_own", "similarity * vote AS weight", "explode(item_ids) AS item_id"
         )

@@ -10,6 +10,7 @@ from tastemesh.operators.popularity import first_unseen
 from tastemesh.operators.ratings import PAIR, rated_pairs
 from tastemesh.operators.relational import join_skewed, number_rows, spread, summarize, top_k, union_all
 from tastemesh.operators.user_cf import LIST_LENGTH
+from tastemesh.session import together
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 TRACKED_PER_PLACE = 10
@@ -51,21 +52,29 @@ def recommend_by_walks(
     """
     pairs = materialize(rated_pairs(ratings))
     own = materialize(join_skewed(pairs, targets, "user_id", "left_semi"))
-    nearby, unexplained = _push_from(own, _walk_edges(pairs, 1 - stop), stop, resolution, n * TRACKED_PER_PLACE)
+    (nearby, unexplained), (charts, walkers, popular) = together(
+        ratings.sparkSession,
+        lambda: _push_from(own, _walk_edges(pairs, 1 - stop), stop, resolution, n * TRACKED_PER_PLACE),
+        lambda: _island_charts(pairs, own, n),
+    )
+    walkers = walkers.join(unexplained, "user_id")
+    candidates = summarize(nearby.unionByName(popular.selectExpr("*", "0D AS ends")), PAIR, ends="sum(ends)")
+    # The islands' charts lie end to end, so a walk down a short one runs on into the next.
+    candidates = join_skewed(candidates, charts, "item_id").join(walkers, ["user_id", "component_id"])
+    scored = candidates.selectExpr(*PAIR, f"ends + greatest(rest, {resolution}D) * n_users / n_pairs AS score")
+    return top_k(scored, "user_id", "score DESC, item_id", n).select("user_id", "rank", "item_id", "score")
+
 
-    islands = materialize(user_components(pairs).select("user_id", "component_id"))
+def _island_charts(pairs: DataFrame, own: DataFrame, n: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each island's items by popularity, each target's island and its size, and their first ``n`` unrated items."""
+    islands = user_components(pairs).select("user_id", "component_id")
     items = summarize(pairs, "item_id", n_users="count(*)", user_id="min(user_id)")
     items = join_skewed(items, islands, "user_id").drop("user_id")
     charts = number_rows(items, ["component_id", "-n_users", "item_id"], "position")
     chart_tops = summarize(charts, "component_id", position="min(position)", n_pairs="sum(n_users)")
-    walkers = materialize(join_skewed(unexplained.join(islands, "user_id"), chart_tops, "component_id"))
-
-    popular = first_unseen(charts, walkers, own, n).selectExpr(*PAIR, "0D AS ends")
-    candidates = summarize(nearby.unionByName(popular), PAIR, ends="sum(ends)")
-    # The islands' charts lie end to end, so a walk down a short one runs on into the next.
-    candidates = join_skewed(candidates, charts, "item_id").join(walkers, ["user_id", "component_id"])
-    scored = candidates.selectExpr(*PAIR, f"ends + greatest(rest, {resolution}D) * n_users / n_pairs AS score")
-    return top_k(scored, "user_id", "score DESC, item_id", n).select("user_id", "rank", "item_id", "score")
+    walkers = islands.join(own.select("user_id").distinct(), "user_id")
+    walkers = materialize(join_skewed(walkers, chart_tops, "component_id"))
+    return charts, walkers, materialize(first_unseen(charts, walkers, own, n).select(*PAIR))
 
 
 def _walk_edges(pairs: DataFrame, go_on: float) -> DataFrame:
@@ -80,8 +89,8 @@ def _walk_edges(pairs: DataFrame, go_on: float) -> DataFrame:
     user_echoes = summarize(edges, "user_id", user_echo=f"1 / (1 - {go_on}D * avg(1 / n_users))")
     item_echoes = summarize(edges, "item_id", item_echo=f"1 / (1 - {go_on}D * avg(1 / n_items))")
     edges = join_skewed(join_skewed(edges, user_echoes, "user_id"), item_echoes, "item_id")
-    edges = edges.selectExpr("*", f"1 - {go_on}D / n_users / n_items AS damping")
-    return materialize(edges.withColumnRenamed("user_id", "rater"))
+    edges = materialize(edges.withColumnRenamed("user_id", "rater"))
+    return edges.selectExpr("*", f"1 - {go_on}D / n_users / n_items AS damping")
 
 
 def _push_from(
@@ -96,15 +105,13 @@ def _push_from(
     frontier = starts.selectExpr(*PAIR, "n_users", "user_echo * item_echo * damping / n_items AS visits")
     passed_items, passed_raters = own, own.selectExpr("user_id", "user_id AS rater").distinct()
     accounted, reached = [frontier.selectExpr("user_id", f"{stop}D * visits AS ends")], []
+    to_raters = edges.selectExpr("item_id", "rater", "n_items", "user_echo * damping AS gain")
+    to_items = edges.selectExpr("rater", "item_id", "n_users", "item_echo * damping AS gain")
     later_resolution = resolution * LATER_STEP_COARSENESS
     while True:
         leaving = frontier.selectExpr(*PAIR, f"{1 - stop}D * visits / n_users AS share").where(f"share >= {resolution}D")
-        raters = summarize(
-            spread(leaving, "user_id").join(edges, "item_id"),
-            ["user_id", "rater"],
-            visits="sum(share * user_echo * damping)",
-            n_items="max(n_items)",
-        )
+        outflows = spread(leaving, "user_id").join(to_raters, "item_id")
+        raters = summarize(outflows, ["user_id", "rater"], visits="sum(share * gain)", n_items="max(n_items)")
         raters = raters.selectExpr("user_id", "rater", "visits", "visits / n_items AS share")
         raters = raters.where(f"share >= {resolution}D").join(passed_raters, ["user_id", "rater"], "left_anti")
         raters = materialize(raters)
@@ -112,12 +119,8 @@ def _push_from(
         passed_raters = passed_raters.unionByName(raters.select("user_id", "rater"))
         accounted.append(raters.selectExpr("user_id", f"{stop}D * visits AS ends"))
 
-        arrivals = summarize(
-            spread(raters.drop("visits"), "user_id").join(edges, "rater"),
-            PAIR,
-            visits="sum(share * item_echo * damping)",
-            n_users="max(n_users)",
-        )
+        inflows = spread(raters, "user_id").join(to_items, "rater")
+        arrivals = summarize(inflows, PAIR, visits="sum(share * gain)", n_users="max(n_users)")
         arrivals = top_k(arrivals.join(passed_items, PAIR, "left_anti"), "user_id", "visits DESC, item_id", n_tracked)
         resolution = later_resolution
         frontier, outlook = materialize_measured(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import SparkSession
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -36,10 +39,31 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a master URL runs all of Spark in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
+def full_width(spark: SparkSession) -> int:
+    """How many tasks a heavy step gets: the session's shuffle partitions, or locally one per core if unset."""
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", SHUFFLE_PARTITIONS):
+        if chosen := spark.conf.get(setting, None):
+            return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark.sparkContext.master) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Argument], Result], arguments: Iterable[Argument], at_once: int = 4
 ) -> list[Result]:
-    """Run independent Spark jobs a few at a time, so that one's last tasks overlap another's first."""
+    """Run a Spark job for each argument, a few at a time, so that one's last tasks overlap another's first."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), argument) for argument in arguments
+        ]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """``side_by_side`` for a few different jobs that do not depend on each other."""
+    return side_by_side(spark, lambda job: job(), jobs, len(jobs))

@@ -7,7 +7,6 @@ size when it chooses between a broadcast and a shuffle.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -19,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.session import is_local
 from tastemesh.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,7 +32,7 @@ def shared_folder(configured: str | None, master: str) -> str:
     """The folder that every executor can reach; only a local session may fall back to its own disk."""
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not is_local(master):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"
 

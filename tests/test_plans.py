@@ -11,7 +11,7 @@ from tastemesh.operators.holdout import Holdout
 from tastemesh.plans.evaluate import evaluate_files
 from tastemesh.plans.ingest import MalformedLine, load_files, validate_files
 from tastemesh.plans.profiles import export_profiles
-from tastemesh.plans.recommend import ListTable, apply_recommender, recommend_all_users, recommend_files
+from tastemesh.plans.recommend import apply_recommender, list_table, recommend_all_users, recommend_files, refresh_lists
 from tastemesh.plans.upkeep import CatalogueTable, RatingTable
 from tastemesh.queries.recommendations import RECOMMEND_ALL_USERS_RESUMABLE_SQL
 from tastemesh.sources.deliveries import RATINGS
@@ -144,13 +144,19 @@ def test_a_resumed_run_for_all_users_skips_finished_shards(spark, odd_dir, outpu
 
 
 def test_a_refresh_writes_only_the_lists_that_changed(spark, output):
-    stored = ListTable(spark, str(output))
-    old = spark.sql("VALUES (1L, array(1L, 2L)), (2L, array(3L)), (3L, array())").toDF("user_id", "item_ids")
-    new = spark.sql("VALUES (1L, array(2L, 1L)), (2L, array(3L)), (4L, array())").toDF("user_id", "item_ids")
-    stored.refresh(old, 0)
+    def by_rating(ratings, targets):
+        return ratings.selectExpr("user_id", "rating AS rank", "item_id")
+
+    def refresh(version: int, rows: list[tuple], users: list[int]):
+        targets = frame(spark, "target_users", [(user,) for user in users])
+        return refresh_lists(stored, version, frame(spark, "ratings", rows), targets, by_rating)
+
+    stored = list_table(spark, str(output))
+    refresh(0, [(1, 1, 1), (1, 2, 2), (2, 3, 1)], [1, 2, 3])
     for _ in range(2):
-        assert_rows(stored.refresh(new, 1).select("user_id", "changed"), [(1, True), (2, False), (4, True)])
-        assert_rows(stored.table.read(), [(1, [2, 1]), (2, [3]), (3, []), (4, [])])
+        report = refresh(1, [(1, 1, 2), (1, 2, 1), (2, 3, 1)], [1, 2, 4])
+        assert_rows(report, [(1, [1, 2], [2, 1], True), (2, [3], [3], False), (4, None, [], True)])
+        assert_rows(stored.read(), [(1, [2, 1]), (2, [3]), (3, []), (4, [])])
     assert_rows(spark.read.parquet(*map(str, output.glob("*.changes"))).select("user_id"), [(1,), (4,)])
 
 
