@@ -31,7 +31,12 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Score a recommender on held-out ratings."""
-    recommenders = {"users": UserBased(args.neighbors), "items": ItemBased(), "popular": MostPopular(), "factors": FactorBased()}
+    recommenders = {
+        "users": UserBased(args.neighbors),
+        "items": ItemBased(),
+        "popular": MostPopular(),
+        "factors": FactorBased(),
+    }
     report = evaluate_files(spark, args.input_dir, args.output_dir, recommenders[args.by], Holdout(seed=args.seed))
     first = report.select("map_at_5").first()
     print(f"MAP@5 = {first.map_at_5:.6f}" if first else "No user has enough liked items to be tested")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tastemesh.functions.scores import best_first
 from tastemesh.operators.relational import join_skewed, summarize, top_k
-from tastemesh.operators.user_cf import FEW_NEIGHBORS, LIST_LENGTH, UserCF
+from tastemesh.operators.user_cf import FEW_NEIGHBORS, UserCF
+from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 

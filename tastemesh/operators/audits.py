@@ -12,7 +12,7 @@ from tastemesh.operators.lists import latest_lists, list_entries
 from tastemesh.operators.popularity import POOL_SIZE, popular_pool, rating_counts
 from tastemesh.operators.ratings import PAIR, rated_pairs
 from tastemesh.operators.relational import join_skewed, summarize, union_all
-from tastemesh.operators.user_cf import LIST_LENGTH
+from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.tables import IS_WHOLE_RATING
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -42,7 +42,8 @@ def input_quality(raw_ratings: DataFrame, features: DataFrame, targets: DataFram
         n_repeated_pairs="count_if(repeats)",
         n_conflicting_pairs="count_if(conflicts)",
     )
-    mentions = ratings.selectExpr("item_id", "true AS rated").unionByName(features.selectExpr("item_id", "false AS rated"))
+    mentions = ratings.selectExpr("item_id", "true AS rated")
+    mentions = mentions.unionByName(features.selectExpr("item_id", "false AS rated"))
     items = summarize(
         summarize(mentions, "item_id", only_rated="min(rated)", ever_rated="max(rated)"),
         n_items_without_features="count_if(only_rated)",

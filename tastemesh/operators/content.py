@@ -11,7 +11,7 @@ from tastemesh.operators.overlap import OverlapIndex, Tuning
 from tastemesh.operators.profiles import feature_counts
 from tastemesh.operators.ratings import highest_ratings, item_means, rated_pairs
 from tastemesh.operators.relational import join_skewed, top_k
-from tastemesh.operators.user_cf import LIST_LENGTH
+from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.scratch import materialize
 
 JACCARD = "overlap / (probe_size + entry_size - overlap)"

@@ -8,7 +8,7 @@ from tastemesh.operators.overlap import Tuning
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.relational import join_skewed, spread, summarize
 from tastemesh.operators.similarity import Similarity
-from tastemesh.operators.user_cf import LIST_LENGTH, best_scored
+from tastemesh.operators.voting import LIST_LENGTH, best_scored
 
 N_ITEM_NEIGHBORS = 20
 
@@ -24,7 +24,7 @@ def score_histories(histories: DataFrame, item_neighbors: DataFrame, seen: DataF
     votes = join_skewed(spread(histories, *PAIR), neighbors, "item_id")
     votes = votes.selectExpr("user_id", "neighbor_id AS item_id", "similarity")
     candidates = summarize(votes, PAIR, score="sum(similarity)").join(seen, PAIR, "left_anti")
-    return best_scored(candidates, n).select("user_id", "rank", "item_id", "score")
+    return best_scored(candidates, n)
 
 
 def recommend_by_items(

@@ -11,7 +11,8 @@ from tastemesh.operators.item_cf import N_ITEM_NEIGHBORS, recommend_by_items
 from tastemesh.operators.popularity import fill_lists, recommend_popular
 from tastemesh.operators.ratings import PAIR, rated_pairs
 from tastemesh.operators.relational import summarize, top_row
-from tastemesh.operators.user_cf import LIST_LENGTH, N_NEIGHBORS, UserCF, best_scored
+from tastemesh.operators.user_cf import N_NEIGHBORS, UserCF
+from tastemesh.operators.voting import LIST_LENGTH, best_scored
 
 Recommender = Callable[[DataFrame, DataFrame], DataFrame]
 """From ``ratings`` and distinct ``targets`` to a few ``user_id, rank, item_id`` rows per target."""
@@ -90,5 +91,4 @@ def fuse_lists(lists: DataFrame, ratings: DataFrame, n: int = LIST_LENGTH) -> Da
     """
     firsts = summarize(list_entries(lists), [*PAIR, "run_name"], position="min(position)")
     scores = summarize(firsts, PAIR, n_runs="count(*)", score="sum(1D / position)")
-    best = best_scored(scores.join(rated_pairs(ratings), PAIR, "left_anti"), n)
-    return best.select("user_id", "rank", "item_id", "n_runs", "score")
+    return best_scored(scores.join(rated_pairs(ratings), PAIR, "left_anti"), n, "n_runs")

@@ -27,12 +27,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tastemesh.functions.scores import best_first, rank_key
-from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for, spread, summarize, top_k
+from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for, spread, summarize, top_k, union_all
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 HIGHEST_ID = 2**63 - 1
 HANDFUL = 4
-MATCH_COLUMNS = ("probe", "entry", "n_shared", "overlap", "score")
+MEETINGS_PER_TASK = 10_000_000
+PAIR_COLUMNS = ("probe", "entry", "probe_size", "entry_size")
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,13 @@ class Tuning:
 class Probes:
     """Rows of ``probe, key, weight, holders, probe_size, carried`` made by an ``OverlapIndex``.
 
-    ``carried`` maps the probe's hot keys, most popular first, to their weights. ``overflows`` tells
-    whether some probe has more hot keys than it carries, and ``are_entries`` whether the probes are
-    the index's own entries, which must not match themselves.
+    ``carried`` maps the probe's hot keys, most popular first, to their weights. ``largest`` is the
+    highest ``probe_size``. ``overflows`` tells whether some probe has more hot keys than it carries, and
+    ``are_entries`` whether the probes are the index's own entries, which must not match themselves.
     """
 
     rows: DataFrame
+    largest: int
     overflows: bool
     are_entries: bool
 
@@ -115,7 +117,7 @@ class OverlapIndex:
             "entry_size AS probe_size",
             f"map_from_arrays(hot_keys, transform(hot_holders, holders -> double({weight}))) AS carried",
         )
-        return Probes(rows, self._overflows, are_entries=True)
+        return Probes(rows, self.largest_entry, self._overflows, are_entries=True)
 
     def weighted_probes(self, probe_keys: DataFrame, weight: str) -> Probes:
         """Probes from distinct ``probe, key`` rows; ``weight`` is positive SQL over them and ``holders``.
@@ -127,13 +129,14 @@ class OverlapIndex:
         probes = summarize(counted, "probe", probe_size="count(*)", n_hot=f"count_if({self._is_hot})")
         probes, measured = materialize_measured(
             probes.join(self._hottest(counted, "probe", "weight"), "probe", "left"),
+            largest="coalesce(max(probe_size), 0)",
             most_hot="coalesce(max(n_hot), 0)",
         )
         probes = probes.selectExpr(
             "probe", "probe_size", "coalesce(map_from_arrays(hottest.key, hottest.weight), map()) AS carried"
         )
         overflows = measured["most_hot"] > self.tuning.carried
-        return Probes(join_skewed(counted, probes, "probe"), overflows, are_entries=False)
+        return Probes(join_skewed(counted, probes, "probe"), measured["largest"], overflows, are_entries=False)
 
     def best_matches(
         self,
@@ -170,7 +173,7 @@ class OverlapIndex:
             f"{wanted} AS wanted",
         )
         challengers = _without(self._challengers(seekers, probes, leaders, score, most_wanted), exclude)
-        return top_k(_merge(best, challengers), "probe", best_first("score", "entry"), k)
+        return top_k(self._merge(best, challengers, probes, score), "probe", best_first("score", "entry"), k)
 
     def likely_matches(self, probes: Probes, score: str, k: int, n_leaders: int) -> DataFrame:
         """An approximate ``best_matches`` that stops after meeting ``n_leaders`` holders per hot key.
@@ -190,7 +193,7 @@ class OverlapIndex:
         seekers = probes.rows.where("map_contains_key(carried, key)").selectExpr(
             "*", f"{rank_key(at_least)} AS bar", f"{HIGHEST_ID} AS bar_entry", f"{HIGHEST_ID} AS wanted"
         )
-        return _merge(met, self._challengers(seekers, probes, no_leaders, score, HIGHEST_ID))
+        return self._merge(met, self._challengers(seekers, probes, no_leaders, score, HIGHEST_ID), probes, score)
 
     def _hottest(self, counted: DataFrame, owner: str, value: str) -> DataFrame:
         """Per owner, the hot keys that it carries, most popular first, each with its ``value``."""
@@ -216,19 +219,22 @@ class OverlapIndex:
         if probes.are_entries:
             terms = terms.where("probe != entry")
 
-        # Every meeting of a pair brings all of the entry's handfuls, so their sum is divided by the meetings.
         weights = [f"try_element_at(carried, hot_{place})" for place in range(HANDFUL)]
-        n_carried = " + ".join(f"int({weight} IS NOT NULL)" for weight in weights)
-        carried_overlap = " + ".join(f"coalesce({weight}, 0D)" for weight in weights)
-        pairs = summarize(
+        terms = terms.selectExpr(
+            *PAIR_COLUMNS,
+            "is_first",
+            "if(is_first AND key_counts, weight, NULL) AS key_weight",
+            " + ".join(f"int({weight} IS NOT NULL)" for weight in weights) + " AS n_carried",
+            " + ".join(f"coalesce({weight}, 0D)" for weight in weights) + " AS carried_weight",
+        )
+        # Every meeting of a pair brings all of the entry's handfuls, so their sum is divided by the meetings.
+        pairs = self._per_pair(
             terms,
-            ["probe", "entry"],
-            probe_size="max(probe_size)",
-            entry_size="max(entry_size)",
-            n_shared=f"count_if(is_first AND key_counts) + sum({n_carried}) div count_if(is_first)",
-            overlap=f"sum(if(is_first AND key_counts, weight, 0D)) + sum({carried_overlap}) / count_if(is_first)",
+            probes,
+            n_shared="count(key_weight) + sum(n_carried) div count_if(is_first)",
+            overlap="coalesce(sum(key_weight), 0D) + sum(carried_weight) / count_if(is_first)",
         )
-        scored = pairs.selectExpr("probe", "entry", "n_shared", "overlap", f"{score} AS score")
+        scored = pairs.selectExpr("*", f"{score} AS score")
         return scored.where(f"{rank_key('score')} >= {rank_key(at_least)}") if at_least else scored
 
     def _challengers(
@@ -253,13 +259,14 @@ class OverlapIndex:
         def clears_bar(entry: str) -> str:
             return f"{rank_key('score')} >= bar + int({entry} > bar_entry)"
 
+        overlap = "aggregate(leading_keys, 0D, (total, k) -> total + coalesce(try_element_at(carried, k), 0D))"
         reached = (
             self._promising_bands(seekers, score)
             .join(groups, ["key", "size_band"])
             .selectExpr(
                 "*",
                 "bigint(size(array_intersect(leading_keys, map_keys(carried)))) AS n_shared",
-                "aggregate(leading_keys, 0D, (total, k) -> total + coalesce(try_element_at(carried, k), 0D)) AS overlap",
+                f"{overlap} AS overlap",
             )
             .selectExpr("*", f"{score} AS score")
             .where(clears_bar("twins[0]"))
@@ -271,7 +278,7 @@ class OverlapIndex:
         if most_wanted > kept:
             whole_groups = join_in_lanes(reached.where(needs_all), followers, kind, self._lanes, "entry")
             found = found.unionByName(whole_groups)
-        found = found.where(clears_bar("entry")).select(*MATCH_COLUMNS)
+        found = found.where(clears_bar("entry"))
         return found.where("probe != entry") if probes.are_entries else found
 
     def _promising_bands(self, seekers: DataFrame, score: str) -> DataFrame:
@@ -287,6 +294,22 @@ class OverlapIndex:
             .drop("overlap", "entry_size")
         )
 
+    def _merge(self, met: DataFrame, challengers: DataFrame, probes: Probes, score: str) -> DataFrame:
+        both = union_all(part.select(*PAIR_COLUMNS, "n_shared", "overlap") for part in (met, challengers))
+        pairs = self._per_pair(both, probes, n_shared="max(n_shared)", overlap="max(overlap)")
+        return pairs.selectExpr("*", f"{score} AS score")
+
+    def _per_pair(self, rows: DataFrame, probes: Probes, **aggregates: str) -> DataFrame:
+        """Aggregate by pair where each probe's pairs can also be ranked; only a huge probe gets several tasks."""
+        keys_per_task = max(1, MEETINGS_PER_TASK // self.tuning.hot_above)
+        destination = ["probe"]
+        if probes.largest > keys_per_task or probes.overflows:
+            n_parts = lanes_for("probe_size", self.tuning.carried if probes.overflows else keys_per_task)
+            rows = rows.selectExpr("*", f"pmod(xxhash64(entry), {n_parts}) AS part")
+            destination.append("part")
+        sizes = {"probe_size": "max(probe_size)", "entry_size": "max(entry_size)"}
+        return summarize(spread(rows, *destination), [*destination, "entry"], **sizes, **aggregates).drop("part")
+
 
 def _in_handfuls(postings: DataFrame) -> DataFrame:
     """Lay ``hot_keys`` out in a few columns, on further rows if need be; arrays could only be summed interpreted."""
@@ -297,8 +320,3 @@ def _in_handfuls(postings: DataFrame) -> DataFrame:
 
 def _without(matches: DataFrame, exclude: DataFrame | None) -> DataFrame:
     return matches if exclude is None else matches.join(exclude, ["probe", "entry"], "left_anti")
-
-
-def _merge(met: DataFrame, challengers: DataFrame) -> DataFrame:
-    both = met.select(*MATCH_COLUMNS).unionByName(challengers)
-    return summarize(both, ["probe", "entry"], n_shared="max(n_shared)", overlap="max(overlap)", score="max(score)")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.draws import DEFAULT_SEED, draw
 from tastemesh.operators.ratings import rated_pairs
 from tastemesh.operators.relational import count_up_to, first_rows, join_skewed, number_rows, summarize, top_k
-from tastemesh.operators.user_cf import LIST_LENGTH
+from tastemesh.operators.voting import LIST_LENGTH
 
 POOL_SIZE = 100
 MOST_POPULAR_FIRST = ("-n_ratings", "item_id")
@@ -68,7 +68,8 @@ def first_unseen(charts: DataFrame, starts: DataFrame, seen: DataFrame, n: int)
     in_the_way = in_the_way.where(f"position BETWEEN start AND start + n_seen + {n}").select("user_id", "position")
     walks = starts.join(summarize(in_the_way, "user_id", n_skipped="count(*)"), "user_id", "left")
     steps = count_up_to(walks, "user_id", f"coalesce(n_skipped, 0) + {n}", "step")
-    free = steps.selectExpr("user_id", "start + step - 1 AS position").join(in_the_way, ["user_id", "position"], "left_anti")
+    visited = steps.selectExpr("user_id", "start + step - 1 AS position")
+    free = visited.join(in_the_way, ["user_id", "position"], "left_anti")
     return join_skewed(top_k(free, "user_id", "position", n), charts, "position")
 
 

@@ -6,32 +6,24 @@ before the user's own items are removed, and scores are not normalised.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
-from tastemesh.functions.scores import best_first, rank_key
-from tastemesh.operators.overlap import OverlapIndex, Tuning
+from tastemesh.operators.overlap import Tuning
 from tastemesh.operators.ratings import PAIR, rated_pairs
-from tastemesh.operators.relational import join_skewed, lanes_for, spread, summarize, top_k
+from tastemesh.operators.relational import join_skewed, summarize
 from tastemesh.operators.similarity import DAMPED_WEIGHT, Similarity
-from tastemesh.sources.scratch import materialize
+from tastemesh.operators.voting import LIST_LENGTH, LONG_HISTORY, Ballots
 
 N_NEIGHBORS = 240
 FEW_NEIGHBORS = 10
-LIST_LENGTH = 5
-LONG_HISTORY = 2000
 
 
 class UserCF:
     """The model over one set of ratings.
 
     It is indexed once and can then serve any targets. The scoring methods take a neighbours table,
-    so a stored one can be cut to fewer ranks and scored again without a new search.
-
-    A user with more than ``long_history`` items could be the neighbour of very many others. The
-    top-n methods then look up that user's votes instead of listing them all; results are the same.
+    so a stored one can be cut to fewer ranks and scored again without a new search. ``tuning`` and
+    ``long_history`` only decide how the work is laid out.
     """
 
     def __init__(
@@ -44,106 +36,31 @@ class UserCF:
             "entry AS user_id", "key AS item_id", "entry_size AS n_items", f"{DAMPED_WEIGHT} AS item_weight"
         )
         self._long_history = long_history
-        self._has_long_histories = self.similarity.index.largest_entry > long_history
+        self.ballots = self._ballots(self.histories.selectExpr("*", "1 AS vote"))
 
     def neighbors(self, targets: DataFrame | None = None) -> DataFrame:
         """``user_id, rank, neighbor_id, similarity`` for the targets, or for every user."""
         return self.similarity.nearest(self.k, targets).drop("n_shared")
 
-    def recommend(self, targets: DataFrame | None = None, n: int = LIST_LENGTH) -> DataFrame:
-        """``user_id, rank, item_id, score``: up to ``n`` items each, none for unknown or isolated users."""
-        return self.best_items(self.neighbors(targets), n)
-
-    def candidates(self, neighbors: DataFrame, votes: DataFrame | None = None) -> DataFrame:
-        """``user_id, item_id, n_neighbors, score`` for every item that a neighbour rated and the user did not.
-
-        ``votes`` is ``histories`` with a ``vote`` from -1 to 1 that scales the similarity; by default 1.
-        """
-        votes = self._votes(votes).selectExpr(
-            "user_id AS voter",
-            "item_id",
-            "vote",
-            f"pmod(xxhash64(item_id), {lanes_for('n_items', self._long_history)}) AS part",
-        )
-        ballots = summarize(votes, ["voter", "part", "vote"], item_ids="collect_list(item_id)")
-        # A user votes too, once and without weight, which marks their own items without another join.
-        voters = neighbors.selectExpr(
-            "user_id", "similarity", "explode(if(rank = 1, array(neighbor_id, user_id), array(neighbor_id))) AS voter"
-        )
-        # Ballots travel as arrays; if all are short, a user's are then counted and ranked where they land.
-        # Naming the user twice keeps Spark from reusing the few tasks that ranked the neighbours.
-        destination = ["user_id", "part" if self._has_long_histories else "user_id"]
-        cast = spread(join_skewed(voters, ballots, "voter"), *destination).selectExpr(
-            "user_id", "voter = user_id AS is_own", "similarity * vote AS weight", "explode(item_ids) AS item_id"
-        )
-        totals = summarize(cast, PAIR, n_neighbors="count(*)", score="sum(weight)", is_own="max(is_own)")
-        return totals.where("NOT is_own").drop("is_own")
+    def candidates(self, neighbors: DataFrame) -> DataFrame:
+        """``user_id, item_id, n_neighbors, score`` for every item that a neighbour rated and the user did not."""
+        return self.ballots.tally(neighbors)
 
     def best_items(self, neighbors: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """The ``n`` best ``candidates`` of each user as ``user_id, rank, item_id, score``."""
-        if not self._has_long_histories:
-            return best_scored(self.candidates(neighbors), n).select("user_id", "rank", "item_id", "score")
-        # Items are sets of raters, and a long history is a hot key among them.
-        voters = materialize(neighbors.selectExpr("user_id AS probe", "neighbor_id AS key", "similarity"))
-        own_items = self.pairs.selectExpr("user_id AS probe", "item_id AS entry")
-        probes = self._items_by_rater.weighted_probes(voters, "similarity")
-        matches = self._items_by_rater.best_matches(probes, "overlap", n, exclude=own_items)
-        return matches.selectExpr("probe AS user_id", "rank", "entry AS item_id", "score")
-
-    def best_adjusted(
-        self,
-        neighbors: DataFrame,
-        choose: Callable[[DataFrame], DataFrame],
-        n: int,
-        max_boost: float = 1.0,
-        votes: DataFrame | None = None,
-    ) -> DataFrame:
-        """``choose(self.candidates(neighbors, votes))`` without listing long histories needlessly.
-
-        ``choose`` must rescore each candidate on its own, to at most ``max_boost`` times its score,
-        and return each user's best ``n`` with ``rank`` and ``score``.
-        """
-        neighbors = materialize(neighbors)
-        if not self._has_long_histories:
-            return choose(self.candidates(neighbors, votes))
-
-        long_votes = self._votes(votes).where(f"n_items > {self._long_history}")
-        long_votes = long_votes.selectExpr("user_id AS neighbor_id", "item_id", "vote")
-        long_users = long_votes.selectExpr("neighbor_id", "true AS is_long").distinct()
-        marked = join_skewed(neighbors, long_users, "neighbor_id", "left")
-        long_neighbors = marked.where("is_long").select("user_id", "neighbor_id", "similarity")
-        short_neighbors = marked.selectExpr(
-            "user_id", "rank", "if(is_long, NULL, neighbor_id) AS neighbor_id", "similarity"
-        )
-
-        proposed = self.candidates(short_neighbors, votes)
-        seconded = join_skewed(proposed.select(*PAIR), long_neighbors, "user_id")
-        seconded = join_skewed(seconded, long_votes, ["neighbor_id", "item_id"])
-        seconded = seconded.selectExpr(*PAIR, "1L AS n_neighbors", "similarity * vote AS score")
-        totals = summarize(proposed.unionByName(seconded), PAIR, n_neighbors="sum(n_neighbors)", score="sum(score)")
-        chosen = materialize(choose(totals))
-
-        # An item that only long histories hold scores no more than all of those neighbours together.
-        ceilings = summarize(long_neighbors, "user_id", ceiling=f"sum(similarity) * {max_boost}D")
-        last_places = chosen.where(f"rank = {n}").select("user_id", "score")
-        in_doubt = ceilings.join(last_places, "user_id", "left")
-        in_doubt = in_doubt.where(f"score IS NULL OR {rank_key('score')} <= {rank_key('ceiling')} + 1")
-        in_doubt = materialize(in_doubt.select("user_id"))
-        recounted = choose(self.candidates(neighbors.join(in_doubt, "user_id", "left_semi"), votes))
-        return chosen.join(in_doubt, "user_id", "left_anti").unionByName(recounted)
+        return self.ballots.best(neighbors, n)
 
-    def _votes(self, votes: DataFrame | None) -> DataFrame:
-        return self.histories.selectExpr("*", "1 AS vote") if votes is None else votes
-
-    @cached_property
-    def _items_by_rater(self) -> OverlapIndex:
-        postings = self.pairs.selectExpr("item_id AS entry", "user_id AS key")
-        return OverlapIndex(postings, Tuning(hot_above=self._long_history))
+    def recommend(self, targets: DataFrame | None = None, n: int = LIST_LENGTH) -> DataFrame:
+        """``best_items`` for the targets, or for every user; unknown and isolated users get none."""
+        return self.best_items(self.neighbors(targets), n)
 
+    def weighted_ballots(self, votes: DataFrame) -> Ballots:
+        """Ballots in which each rated ``user_id, item_id`` pair has its own ``vote``, in place of 1."""
+        return self._ballots(self.histories.join(votes, PAIR))
 
-def best_scored(candidates: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``n`` rows with the highest ``score``, ranked; ties go to the lower item."""
-    return top_k(candidates, "user_id", best_first("score", "item_id"), n)
+    def _ballots(self, histories: DataFrame) -> Ballots:
+        votes = histories.selectExpr("user_id AS voter", "item_id", "vote", "n_items")
+        return Ballots(votes, self.similarity.index.largest_entry, self._long_history)
 
 
 def target_reach(ratings: DataFrame, targets: DataFrame) -> DataFrame:
@@ -161,10 +78,11 @@ def target_reach(ratings: DataFrame, targets: DataFrame) -> DataFrame:
         n_shared_items="count_if(holders > 1)",
         total=f"sum((holders - 1) * {DAMPED_WEIGHT})",
     )
+    status = "CASE WHEN n_items IS NULL THEN 'unknown' WHEN n_shared_items = 0 THEN 'isolated' ELSE 'connected' END"
     return targets.join(reach, "user_id", "left").selectExpr(
         "user_id",
         "coalesce(n_items, 0) AS n_items",
         "coalesce(n_shared_items, 0) AS n_shared_items",
-        "CASE WHEN n_items IS NULL THEN 'unknown' WHEN n_shared_items = 0 THEN 'isolated' ELSE 'connected' END AS status",
+        f"{status} AS status",
         "coalesce(total, 0D) AS total_cooccurrence",
     )

@@ -9,7 +9,7 @@ from tastemesh.operators.linear import solve
 from tastemesh.operators.popularity import first_unseen
 from tastemesh.operators.ratings import PAIR, rated_pairs
 from tastemesh.operators.relational import join_skewed, number_rows, spread, summarize, top_k, union_all
-from tastemesh.operators.user_cf import LIST_LENGTH
+from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.session import together
 from tastemesh.sources.scratch import materialize, materialize_measured
 
@@ -109,7 +109,8 @@ def _push_from(
     to_items = edges.selectExpr("rater", "item_id", "n_users", "item_echo * damping AS gain")
     later_resolution = resolution * LATER_STEP_COARSENESS
     while True:
-        leaving = frontier.selectExpr(*PAIR, f"{1 - stop}D * visits / n_users AS share").where(f"share >= {resolution}D")
+        leaving = frontier.selectExpr(*PAIR, f"{1 - stop}D * visits / n_users AS share")
+        leaving = leaving.where(f"share >= {resolution}D")
         outflows = spread(leaving, "user_id").join(to_raters, "item_id")
         raters = summarize(outflows, ["user_id", "rater"], visits="sum(share * gain)", n_items="max(n_items)")
         raters = raters.selectExpr("user_id", "rater", "visits", "visits / n_items AS share")

@@ -70,7 +70,8 @@ def holdout(rows: str, is_tested: str = "md5('42:split:' || user_id) < '33333334
     """CTEs ``eligible``, ``held_out``, ``tested`` and ``train``."""
     return f"""
 liked AS (SELECT DISTINCT user_id, item_id FROM {rows} WHERE rating >= 8),
-eligible AS (SELECT user_id, count(*) AS n_liked, {is_tested} AS is_tested FROM liked GROUP BY user_id HAVING n_liked >= 6),
+eligible AS (
+    SELECT user_id, count(*) AS n_liked, {is_tested} AS is_tested FROM liked GROUP BY user_id HAVING n_liked >= 6),
 tested AS (SELECT user_id FROM eligible WHERE is_tested),
 offered AS (
     SELECT * FROM liked SEMI JOIN tested USING (user_id)
@@ -126,7 +127,8 @@ def parsed(table: str, fields: dict[str, str], allows_more_fields: bool = True)
     SELECT *, line = first_value(line) OVER (PARTITION BY file_name ORDER BY line_no) AS is_header,
            {" AND ".join(conditions)} AS is_good
     FROM {table}),
-{table}_parsed AS (SELECT file_name, {typed}, if(is_good, NULL, line) AS bad_line FROM {table}_judged WHERE NOT is_header),
+{table}_parsed AS (
+    SELECT file_name, {typed}, if(is_good, NULL, line) AS bad_line FROM {table}_judged WHERE NOT is_header),
 {table}_rows AS (SELECT * EXCLUDE (bad_line) FROM {table}_parsed WHERE bad_line IS NULL)"""
 
 

@@ -13,7 +13,8 @@ from tastemesh.streaming.personal import FeatureProfiles, LiveRecommendations
 from tastemesh.streaming.ratings import CurrentRatings, UserMeans
 
 _STREAMED = """
-rated AS (SELECT DISTINCT * FROM rating_events WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL),
+rated AS (
+    SELECT DISTINCT * FROM rating_events WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL),
 streamed AS (SELECT DISTINCT user_id, item_id FROM rated)"""
 
 
@@ -65,7 +66,8 @@ counts AS (
     SELECT make_timestamp(epoch_us(rated_at))::DATE AS day, item_id, count(*) AS n_ratings,
            count(*) FILTER (rating >= 8) AS n_liked
     FROM rated WHERE epoch_us(received_at) - epoch_us(rated_at) <= 86400000000 GROUP BY ALL)
-SELECT day, row_number() OVER (PARTITION BY day ORDER BY n_ratings DESC, item_id)::INT AS rank, item_id, n_ratings, n_liked
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY n_ratings DESC, item_id)::INT AS rank,
+       item_id, n_ratings, n_liked
 FROM counts QUALIFY rank <= 10"""
 
 

@@ -43,12 +43,14 @@ def item_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ITEM_FEATURE_SETS_SQL = f"""WITH {CLEAN_TABLES}
-SELECT item_id, list(feature_id ORDER BY feature_id) AS feature_ids, count(*) AS n_features FROM links GROUP BY item_id"""
+SELECT item_id, list(feature_id ORDER BY feature_id) AS feature_ids, count(*) AS n_features
+FROM links GROUP BY item_id"""
 
 
 def feature_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that carry each feature."""
-    return profiles.items_by_feature(read_features(spark, data_dir)).selectExpr("*", "bigint(size(item_ids)) AS n_items")
+    sets = profiles.items_by_feature(read_features(spark, data_dir))
+    return sets.selectExpr("*", "bigint(size(item_ids)) AS n_items")
 
 
 FEATURE_ITEM_SETS_SQL = f"""WITH {CLEAN_TABLES}

@@ -41,7 +41,8 @@ class PopularPool(StreamJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         stored = self._stored.join(batch, "item_id", "left_semi")
-        risers = batch.join(stored, "item_id", "left").selectExpr("item_id", "coalesce(n_ratings, 0) AS n_stored", "n_new")
+        risers = batch.join(stored, "item_id", "left")
+        risers = risers.selectExpr("item_id", "coalesce(n_ratings, 0) AS n_stored", "n_new")
         contenders = self._pool.read(version - 1).drop("rank").unionByName(risers)
         contenders = summarize(contenders, "item_id", n_stored="max(n_stored)", n_new="max(n_new)")
         self._pool.commit(self._ranked(contenders), version)

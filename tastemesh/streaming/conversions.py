@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.functions.scores import LIKED_FROM
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.relational import join_skewed, summarize
-from tastemesh.operators.user_cf import LIST_LENGTH
+from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.keyed_table import KeyedTable
 from tastemesh.sources.scratch import materialize
 from tastemesh.streaming.job import MICROS_PER_HOUR, StreamJob
@@ -69,7 +69,8 @@ class ListConversions(StreamJob):
         self._lists.commit(lists, version)
         self._spans.accumulate(moments, version, **self.SPAN)
         users = materialize(batch.select("user_id").distinct())
-        self._outcomes.commit(self._match(*(table.read(version, users) for table in (self._lists, self._spans))), version)
+        outcomes = self._match(self._lists.read(version, only=users), self._spans.read(version, only=users))
+        self._outcomes.commit(outcomes, version)
 
     def read(self) -> DataFrame:
         return self._outcomes.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.operators.item_cf import N_ITEM_NEIGHBORS, nearest_items, score_histories
 from tastemesh.operators.ratings import PAIR, rated_pairs
 from tastemesh.operators.relational import join_skewed, summarize
-from tastemesh.operators.user_cf import LIST_LENGTH
+from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.keyed_table import KeyedTable
 from tastemesh.sources.tables import IS_WHOLE_RATING
 from tastemesh.streaming.job import StreamJob

@@ -17,6 +17,7 @@ import pytest
 from tastemesh.queries.definitions import CLEAN_TABLES, holdout, precisions, ranked, similarities, user_cf
 from tests.support import assert_rows, run_sql
 
+TEN_NEAREST = similarities("clean", "user_id", "means", 10)
 ON_SCALE = """
 stored AS (SELECT user_id, item_id, max(rating) AS rating FROM clean WHERE rating BETWEEN 1 AND 10 GROUP BY ALL),
 later AS (
@@ -128,7 +129,7 @@ def taste_communities(rows, data_dir):
     lowest = {name: min(users) for name, users in members.items()}
     assert_rows(rows, [(user, lowest[name], len(members[name]), charts[name]) for user, name in community_of.items()])
 
-    edges = select(data_dir, "SELECT user_id, neighbor_id FROM neighbors", similarities("clean", "user_id", "means", 10))
+    edges = select(data_dir, "SELECT user_id, neighbor_id FROM neighbors", TEN_NEAREST)
     inside = np.mean([community_of[a] == community_of[b] for a, b in edges])
     by_chance = sum((len(users) / len(rows)) ** 2 for users in members.values())
     assert inside - by_chance > 0.2
@@ -140,7 +141,7 @@ def approx_user_neighbors(rows, data_dir):
     for user, item, _ in select(data_dir, "FROM best"):
         items_of[user].add(item)
         raters[item] += 1
-    exact = select(data_dir, "SELECT user_id, rank, similarity FROM neighbors", similarities("clean", "user_id", "means", 10))
+    exact = select(data_dir, "SELECT user_id, rank, similarity FROM neighbors", TEN_NEAREST)
     rows = sorted(rows)
     assert [tuple(row[:2]) for row in rows] == sorted(row[:2] for row in exact)
     assert len({(user, neighbor) for user, _, neighbor, _ in rows if user != neighbor}) == len(rows)
@@ -202,9 +203,9 @@ def fit_rating_biases(rows, data_dir):
     for _ in range(1000):
         user_bias = np.bincount(graph.user, ratings - mean - item_bias[graph.item]) / (graph.n_items + 5)
         item_bias = np.bincount(graph.item, ratings - mean - user_bias[graph.user]) / (graph.n_users + 5)
-    sides = {"user": (graph.user_ids, graph.n_items, mean + user_bias), "item": (graph.item_ids, graph.n_users, mean + item_bias)}
-    expected = [(kind, *row) for kind, columns in sides.items() for row in zip(*(column.tolist() for column in columns))]
-    assert_rows(rows, expected, tolerance=1e-7)
+    users = [("user", *row) for row in zip(graph.user_ids.tolist(), graph.n_items.tolist(), mean + user_bias)]
+    items = [("item", *row) for row in zip(graph.item_ids.tolist(), graph.n_users.tolist(), mean + item_bias)]
+    assert_rows(rows, users + items, tolerance=1e-7)
 
 
 def factor_rating_prediction(rows, data_dir):
@@ -230,7 +231,8 @@ def factor_top5_holdout(rows, data_dir):
     unseen = """(
         SELECT * FROM (FROM tested, (SELECT item_id, count(DISTINCT user_id) AS n FROM train GROUP BY ALL))
         ANTI JOIN train USING (user_id, item_id))"""
-    baseline = f"SELECT count(*) FROM ({ranked(unseen, 'user_id', 'n', 'item_id', 5)}) SEMI JOIN held_out USING (user_id, item_id)"
+    popular = ranked(unseen, "user_id", "n", "item_id", 5)
+    baseline = f"SELECT count(*) FROM ({popular}) SEMI JOIN held_out USING (user_id, item_id)"
     hits, [(popular_hits,)] = sum(row[3] for row in rows), select(data_dir, baseline, split)
     assert len(rows) < 100 or hits >= popular_hits / 2
     return {"hits": hits, "popular_hits": popular_hits}
@@ -253,7 +255,9 @@ def cold_item_rating_model(rows, data_dir):
     items = select(data_dir, items)
 
     def role(item, mean):
-        return "cold" if mean is None else "test" if md5(f"42:item:{item}".encode()).hexdigest() < "33333334" else "train"
+        if mean is None:
+            return "cold"
+        return "test" if md5(f"42:item:{item}".encode()).hexdigest() < "33333334" else "train"
 
     assert_rows([row[:3] for row in rows], [(item, role(item, mean), mean) for item, _, mean in items])
     features_of = {item: tuple(features) for item, features, _ in items}
@@ -307,7 +311,8 @@ def learned_reranker_top5(rows, data_dir):
 
 def item_embedding_neighbors(rows, data_dir):
     contexts = defaultdict(set)
-    for item, *context in select(data_dir, "SELECT item_id, 0, user_id FROM best UNION SELECT item_id, 1, feature_id FROM links"):
+    both = "SELECT item_id, 'user', user_id FROM best UNION SELECT item_id, 'feature', feature_id FROM links"
+    for item, *context in select(data_dir, both):
         contexts[item].add(tuple(context))
     rows = sorted(rows)
     assert [tuple(row[:2]) for row in rows] == [(item, rank) for item in sorted(contexts) for rank in range(1, 11)]
@@ -319,7 +324,7 @@ def item_embedding_neighbors(rows, data_dir):
 
     neighbors = [row[2] for row in rows]
     related, by_chance = share_related(neighbors), share_related(np.random.default_rng(0).permutation(neighbors))
-    relatives = ((other for other in contexts if other != item and contexts[other] & contexts[item]) for item in contexts)
+    relatives = ((b for b in contexts if a != b and contexts[a] & contexts[b]) for a in contexts)
     attainable = np.mean([len(list(islice(others, 10))) / 10 for others in relatives])
     assert related - by_chance > 0.8 * (attainable - by_chance)
     return {"related": related, "by_chance": by_chance, "attainable": attainable}

@@ -68,7 +68,8 @@ def _events(chance: random.Random) -> list[tuple]:
         rated_at = START + DAY * chance.randint(0, 16) + chance.choice([0 * TICK, -TICK, DAY / 2])
         received_at = rated_at + chance.choice([TICK, TICK, TICK, DAY, DAY + TICK, -DAY, WEEK])
         user, item = chance.choice([*USERS[:12], 900, None]), chance.choice([*ITEMS[:14], 900, None])
-        rows.append((user, item, chance.choice([None, 0, 3, 7, 8, 10]), chance.choice([rated_at] * 9 + [None]), received_at))
+        rating = chance.choice([None, 0, 3, 7, 8, 10])
+        rows.append((user, item, rating, chance.choice([rated_at] * 9 + [None]), received_at))
     before_1970 = datetime(1970, 1, 1, tzinfo=UTC) - TICK
     rows += [(300, 300, None, START, START), (1, 1, 9, before_1970, before_1970)]
     events = [(event_id, *row) for event_id, row in zip(chance.sample(range(-50, 1000), len(rows)), rows)]
@@ -77,11 +78,11 @@ def _events(chance: random.Random) -> list[tuple]:
 
 def _served(chance: random.Random) -> list[tuple]:
     runs = ["a", "A", "a ", "", "007", "x/y=%41+", "\N{GREEK SMALL LETTER ALPHA}"]
-    lists = [
-        (list_id, chance.choice(runs), chance.choice([*USERS[:12], 901]), items, START + DAY * chance.randint(0, 9))
-        for list_id in range(-5, 150)
-        for items in [chance.choice([None, *(chance.choices([*ITEMS[:14], 500, 999], k=n) for n in (0, 2, 5, 5, 5, 30))])]
-    ]
+    lists = []
+    for list_id in range(-5, 150):
+        items = chance.choice([None, *(chance.choices([*ITEMS[:14], 500, 999], k=n) for n in (0, 2, 5, 5, 5, 30))])
+        run, user = chance.choice(runs), chance.choice([*USERS[:12], 901])
+        lists.append((list_id, run, user, items, START + DAY * chance.randint(0, 9)))
     return [*lists, (1000, "always fails", 1, None, START)]
 
 

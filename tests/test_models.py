@@ -27,10 +27,12 @@ def test_the_search_by_vector_length_finds_the_exact_best_items(spark):
     seen = [(user, int(item), 1) for user in range(20) for item in np.argsort(-scores[user])[:user]]
     for user, item, _ in seen:
         scores[user, item] = -np.inf
-    factors = Factors(vectors(spark, users, "user_id", "user_vector"), vectors(spark, items, "item_id", "item_vector"), 3)
+    user_vectors = vectors(spark, users, "user_id", "user_vector")
+    factors = Factors(user_vectors, vectors(spark, items, "item_id", "item_vector"), 3)
     found = factors.best_items(spark.range(25).toDF("user_id"), frame(spark, "ratings", seen), 4, n_longest=10)
     best = np.argsort(-scores, kind="stable")[:, :4].tolist()
-    assert_rows(found.drop("score"), [(user, rank, item) for user in range(20) for rank, item in enumerate(best[user], 1)])
+    expected = [(user, rank, item) for user in range(20) for rank, item in enumerate(best[user], 1)]
+    assert_rows(found.drop("score"), expected)
 
 
 def test_keys_fitted_in_shards_still_reproduce_their_values(spark):
@@ -64,5 +66,5 @@ def test_predictions_do_not_depend_on_the_ratings_they_predict(spark, odd_dir, t
     tables = odd_tables()
     tables["rating_events"] = [(*row[:3], row[3] and 11 - row[3], *row[4:]) for row in tables["rating_events"]]
     folders = [odd_dir, write_tables(tmp_path, **tables)]
-    plain, mirrored = side_by_side(spark, lambda folder: query(spark, folder).drop("rating", "liked").collect(), folders)
-    assert_rows(plain, mirrored, tolerance=1e-5)
+    plain, mirrored = side_by_side(spark, lambda folder: query(spark, folder).drop("rating", "liked"), folders)
+    assert_rows(plain, mirrored.collect(), tolerance=1e-5)

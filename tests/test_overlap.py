@@ -76,8 +76,11 @@ def test_weighted_probes_skip_their_excluded_entries(spark, index):
     probes = {probe: chance.sample(range(12), chance.randint(1, 6)) for probe in range(30)} | {30: [0, 777]}
 
     def scores(probe: int) -> dict[int, float]:
-        overlaps = {entry: sum(1 + (probe + key) % 3 for key in probes[probe] if key in keys) for entry, keys in SETS.items()}
-        return {entry: overlap / math.sqrt(len(SETS[entry])) for entry, overlap in overlaps.items()}
+        weights = {key: 1 + (probe + key) % 3 for key in probes[probe]}
+        return {entry: sum(weights.get(key, 0) for key in keys) / math.sqrt(len(keys)) for entry, keys in SETS.items()}
+
+    def allowed(probe: int) -> dict[int, float]:
+        return {entry: score for entry, score in scores(probe).items() if (probe, entry) not in excluded}
 
     excluded = {(probe, row[2]) for probe in probes for row in best(probe, scores(probe), probe)}
     keys = frame(spark, "item_features", [(probe, key) for probe in probes for key in probes[probe]])
@@ -87,8 +90,7 @@ def test_weighted_probes_skip_their_excluded_entries(spark, index):
         4,
         exclude=frame(spark, "item_features", excluded).toDF("probe", "entry"),
     )
-    allowed = {probe: {e: score for e, score in scores(probe).items() if (probe, e) not in excluded} for probe in probes}
-    expected = [row for probe in probes for row in best(probe, allowed[probe], 4)]
+    expected = [row for probe in probes for row in best(probe, allowed(probe), 4)]
     assert_rows(found.select("probe", "rank", "entry", "score"), expected)
 
 

@@ -139,7 +139,8 @@ def test_a_resumed_run_for_all_users_skips_finished_shards(spark, odd_dir, outpu
         recommend_all_users(ratings, str(output), n_shards=2)
     finished = part_files(output / "shard=0")
     assert finished and not (output / "_SUCCESS").exists()
-    assert_matches_sql(recommend_all_users(ratings, str(output), n_shards=2), RECOMMEND_ALL_USERS_RESUMABLE_SQL, odd_dir)
+    resumed = recommend_all_users(ratings, str(output), n_shards=2)
+    assert_matches_sql(resumed, RECOMMEND_ALL_USERS_RESUMABLE_SQL, odd_dir)
     assert part_files(output / "shard=0") == finished and (output / "_SUCCESS").exists()
 
 

@@ -22,8 +22,8 @@ def parse(spark, folder: str, layout=RATINGS):
 
 class TestDeliveries:
     def test_each_file_drops_the_lines_equal_to_its_own_first(self, spark, tmp_path):
-        files = {"a b+c%41.csv": "u,i,r\r\n1,2,3\r\nu,i,r\r\n1,2,3", "old/b.csv": "4,5,6\n7,8,9\n4,5,6\nu,i,r\n", "c.csv": ""}
-        folder = write_files(tmp_path / "in box", files)
+        files = {"a b+c%41.csv": "u,i,r\r\n1,2,3\r\nu,i,r\r\n1,2,3", "old/b.csv": "4,5,6\n7,8,9\n4,5,6\nu,i,r\n"}
+        folder = write_files(tmp_path / "in box", files | {"empty.csv": ""})
         Path(folder, "d.csv.gz").write_bytes(gzip.compress(b"h\n0,0,0\n"))
         expected = [
             ("a b+c%41.csv", 1, 2, 3, None),
@@ -50,7 +50,8 @@ class TestDeliveries:
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
             assert read_text(spark, folder).select("split").distinct().count() > 10
             numbered = [("a.csv", number, line) for number, line in enumerate(lines, 1)]
-            assert_rows(number_lines(read_text(spark, folder), folder), [*numbered, ("b.csv", 1, "x"), ("b.csv", 2, "y")])
+            numbered += [("b.csv", 1, "x"), ("b.csv", 2, "y")]
+            assert_rows(number_lines(read_text(spark, folder), folder), numbered)
             assert_rows(parse(spark, folder).select("user_id").dropna(), [(user,) for user in range(1, 3000)])
 
 
@@ -91,7 +92,7 @@ class TestKeyedTable:
             assert_rows(table.read(version), [row for row in state.items() if row[1]])
         assert_rows(table.read(with_deleted=True), state.items())
 
-    def test_a_stopped_commit_leaves_the_old_rows_and_a_repeated_one_changes_nothing(self, spark, table, stopped_before):
+    def test_neither_a_stopped_nor_a_repeated_commit_changes_the_rows(self, spark, table, stopped_before):
         table.commit(frame(spark, "item_features", [(1, 1)]))
         additions = frame(spark, "item_features", [(1, 5), (2, 5)])
         with stopped_before("1.changes"):

@@ -20,13 +20,14 @@ def replay(spark, tmp_path, stopped_before):
     """Runs a newly built job on each third of the rows; the second run first dies at ``dying_table``."""
     tables = odd_tables()
 
-    def feed():
-        return stream_table(spark, str(tmp_path), "rating_events")
+    def feed(with_lists: bool):
+        events = stream_table(spark, str(tmp_path), "rating_events")
+        return interleave(stream_table(spark, str(tmp_path), "served_lists"), events) if with_lists else events
 
     def run(job_type, *arguments, dying_table: str, with_lists: bool = False, **options):
         def catch_up():
             job = job_type(spark, str(tmp_path / "output"), *arguments, **options)
-            job.catch_up(interleave(stream_table(spark, str(tmp_path), "served_lists"), feed()) if with_lists else feed())
+            job.catch_up(feed(with_lists))
             return job
 
         for third in range(3):
@@ -63,8 +64,8 @@ def test_trending_items_count_utc_days_in_any_time_zone(spark, replay, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         job = replay(TrendingItems, size=3, dying_table="charts")
     assert_matches_sql(job.read(), f"FROM ({live.STREAM_TRENDING_ITEMS_SQL}) WHERE rank <= 3", odd_dir)
-    late = "SELECT DISTINCT * FROM rating_events WHERE COLUMNS(*) IS NOT NULL AND received_at > rated_at + INTERVAL 24 HOUR"
-    assert_matches_sql(job.late_events.read(), late, odd_dir)
+    late = "COLUMNS(*) IS NOT NULL AND received_at > rated_at + INTERVAL 24 HOUR"
+    assert_matches_sql(job.late_events.read(), f"SELECT DISTINCT * FROM rating_events WHERE {late}", odd_dir)
 
 
 def test_feature_profiles(spark, replay, odd_dir):
