@@ -1,52 +1,68 @@
-"""Taste communities: label propagation over the graph of nearest users."""
+"""Taste communities: groups of users who are mostly each other's nearest neighbours."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tastemesh.functions.scores import best_first
-from tastemesh.operators.relational import join_skewed, summarize, top_k
+from tastemesh.operators.graph import follow_merges, redraw
+from tastemesh.operators.relational import join_skewed, summarize, top_k, top_row
 from tastemesh.operators.user_cf import FEW_NEIGHBORS, UserCF
 from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.scratch import materialize, materialize_measured
 
+LEAST_MODULARITY_GAIN = 1e-3
+
 
-def propagate_labels(neighbors: DataFrame, max_passes: int = 8, settled_share: float = 0.98) -> DataFrame:
-    """``user_id, label`` after users have repeatedly adopted the label that weighs most among their neighbours.
+def modular_roots(neighbors: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """``node, root`` after merging groups of users for as long as that raises the graph's modularity.
 
-    Only a user's own few neighbours vote, so no group is large. A user also votes for their current
-    label, as strongly as their nearest neighbour; otherwise two users would swap labels forever.
+    In each pass every group picks the partner with which it shares most weight beyond what their
+    sizes would suggest. Two that pick each other merge, and so do all that picked one of the two. The
+    graph of groups shrinks with each pass. A higher ``resolution`` gives smaller communities.
     """
-    votes = neighbors.selectExpr(
-        "user_id", "similarity", "explode(if(rank = 1, array(neighbor_id, user_id), array(neighbor_id))) AS voter"
-    )
-    votes = materialize(votes)
-    labels = votes.where("voter = user_id").selectExpr("user_id", "user_id AS label")
-    for _ in range(max_passes):
-        cast = join_skewed(votes, labels.selectExpr("user_id AS voter", "label"), "voter").repartition("user_id")
-        tally = summarize(cast, ["user_id", "label"], weight="sum(similarity)", is_current="max(voter = user_id)")
-        labels, seen = materialize_measured(
-            top_k(tally, "user_id", best_first("weight", "label"), 1), n="count(*)", n_settled="count_if(is_current)"
+    both_ways = "stack(2, user_id, neighbor_id, neighbor_id, user_id) AS (a, b)"
+    links, whole = materialize_measured(neighbors.selectExpr(both_ways, "similarity AS weight"), weight="sum(weight)")
+    total = whole["weight"] or 1.0
+    by_chance = f"{resolution / total}D * volume"
+    merges, reached = [], -math.inf
+    while True:
+        volumes = summarize(links, "a", volume="sum(weight)")
+        links, measured = materialize_measured(
+            join_skewed(links, volumes, "a"),
+            modularity=f"coalesce(sum(weight * (int(a = b) - {by_chance})), 0D) / {total}D",
         )
-        if seen["n_settled"] >= settled_share * seen["n"]:
-            break
-    return labels.select("user_id", "label")
+        if measured["modularity"] < reached + LEAST_MODULARITY_GAIN:
+            return follow_merges(neighbors.sparkSession, merges[:-1])
+        reached = measured["modularity"]
+
+        groups = summarize(links, "a", other_volume="max(volume)")
+        gains = join_skewed(links.where("a != b"), groups.withColumnRenamed("a", "b"), "b")
+        gains = gains.selectExpr("a", "b", f"weight - {by_chance} * other_volume AS gain")
+        picks = materialize(top_row(gains.where("gain > 0"), "a", best_first("gain", "b")))
+        mutual = picks.join(picks.selectExpr("b AS a", "a AS b"), ["a", "b"]).selectExpr("b", "least(a, b) AS core")
+        merge = groups.join(join_skewed(picks, mutual, "b"), "a", "left")
+        merges.append(merge.selectExpr("a AS node", "coalesce(core, a) AS merged"))
+        links = summarize(redraw(links, merges[-1]), ["a", "b"], weight="sum(weight)")
 
 
 def find_communities(ratings: DataFrame, k: int = FEW_NEIGHBORS, n: int = LIST_LENGTH) -> DataFrame:
-    """``user_id, community_id, n_members, popular_item_ids`` for every user.
+    """``user_id, community_id, n_members, popular_item_ids`` for every user, from their ``k`` neighbours.
 
     A community is named by its lowest user, and its list has the ``n`` items that most members rated.
     A user without neighbours is a community alone.
     """
     model = UserCF(ratings, k)
-    users = model.pairs.select("user_id").distinct().join(propagate_labels(model.neighbors()), "user_id", "left")
-    users = materialize(users.selectExpr("user_id", "coalesce(label, user_id) AS label"))
-    raters = summarize(join_skewed(model.pairs, users, "user_id"), ["label", "item_id"], n_users="count(*)")
+    roots = modular_roots(model.neighbors()).withColumnRenamed("node", "user_id")
+    users = model.pairs.select("user_id").distinct().join(roots, "user_id", "left")
+    users = materialize(users.selectExpr("user_id", "coalesce(root, user_id) AS root"))
+    raters = summarize(join_skewed(model.pairs, users, "user_id"), ["root", "item_id"], n_users="count(*)")
     charts = summarize(
-        top_k(raters, "label", "n_users DESC, item_id", n),
-        "label",
+        top_k(raters, "root", "n_users DESC, item_id", n),
+        "root",
         popular_item_ids="sort_array(collect_list(struct(rank, item_id))).item_id",
     )
-    communities = summarize(users, "label", community_id="min(user_id)", n_members="count(*)").join(charts, "label")
-    return join_skewed(users, communities, "label").drop("label")
+    communities = summarize(users, "root", community_id="min(user_id)", n_members="count(*)").join(charts, "root")
+    return join_skewed(users, communities, "root").drop("root")

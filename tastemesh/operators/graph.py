@@ -1,42 +1,52 @@
-"""The structure of the user-item graph: its islands and its dense core."""
+"""The structure of the user-item graph: its islands, its dense core and its central items."""
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tastemesh.operators.linear import solve
+from tastemesh.operators.ratings import rated_pairs
 from tastemesh.operators.relational import join_skewed, summarize
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 
+def redraw(links: DataFrame, merge: DataFrame) -> DataFrame:
+    """Move both ends of ``a, b`` links to what their ``node`` is ``merged`` into."""
+    for end in ("a", "b"):
+        moved = join_skewed(links, merge.withColumnRenamed("node", end), end)
+        links = moved.selectExpr(f"* EXCEPT ({end}, merged)", f"merged AS {end}")
+    return links
+
+
+def follow_merges(spark: SparkSession, merges: Sequence[DataFrame]) -> DataFrame:
+    """``node, root``: where successive merges take each node of the first, composed from the smallest up."""
+    roots = spark.range(0).selectExpr("id AS node", "id AS root")
+    for merge in reversed(merges):
+        followed = join_skewed(merge, roots.withColumnRenamed("node", "merged"), "merged", "left")
+        roots = followed.selectExpr("node", "coalesce(root, merged) AS root")
+    return roots
+
+
 def connected_roots(links: DataFrame) -> DataFrame:
-    """``node, root`` for the nodes of undirected ``low, high`` links; connected nodes have the same root.
+    """``node, root`` for the nodes of undirected ``a, b`` links; connected nodes have the same root.
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash,
     and the links are redrawn between what is left. Fresh hashes shrink any graph by a steady factor,
     so even a long chain takes only logarithmically many passes.
     """
-    roots = links.selectExpr("low AS node", "low AS root").limit(0)
     merges = []
-    for salt in count():
-        links, size = materialize_measured(links.where("low != high").distinct(), n="count(*)")
+    while True:
+        links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        links, size = materialize_measured(links, n="count(*)")
         if not size["n"]:
-            break
-        ends = links.selectExpr(
-            "explode(array(low, high)) AS node",
-            f"if(xxhash64({salt}, low) < xxhash64({salt}, high), low, high) AS choice",
-        )
-        merge = summarize(ends, "node", merged=f"min_by(choice, xxhash64({salt}, choice))")
-        merges.append(merge)
-        links = join_skewed(links, merge.selectExpr("node AS low", "merged AS a"), "low")
-        links = join_skewed(links, merge.selectExpr("node AS high", "merged AS b"), "high")
-        links = links.selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
-
-    for merge in reversed(merges):
-        followed = join_skewed(merge, roots.withColumnRenamed("node", "merged"), "merged", "left")
-        roots = followed.selectExpr("node", "coalesce(root, merged) AS root")
-    return roots
+            return follow_merges(links.sparkSession, merges)
+        salt = len(merges)
+        choice = f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b) AS choice"
+        ends = links.selectExpr("explode(array(a, b)) AS node", choice)
+        merges.append(summarize(ends, "node", merged=f"min_by(choice, xxhash64({salt}, choice))"))
+        links = redraw(links, merges[-1])
 
 
 def user_components(pairs: DataFrame) -> DataFrame:
@@ -47,7 +57,7 @@ def user_components(pairs: DataFrame) -> DataFrame:
     """
     anchors = summarize(pairs, "item_id", anchor="min(user_id)")
     anchored = materialize(join_skewed(pairs, anchors, "item_id").select("user_id", "anchor"))
-    roots = connected_roots(anchored.selectExpr("anchor AS low", "user_id AS high"))
+    roots = connected_roots(anchored.selectExpr("anchor AS a", "user_id AS b"))
     users = summarize(anchored, "user_id", n_anchored="count_if(anchor = user_id)")
     users = users.join(roots.withColumnRenamed("node", "user_id"), "user_id", "left")
     users = materialize(users.selectExpr("user_id", "n_anchored", "coalesce(root, user_id) AS root"))
@@ -70,3 +80,25 @@ def dense_core(unique_ratings: DataFrame, min_items: int = 5, min_users: int = 5
         if remaining == size:
             return core
         size = remaining
+
+
+def walk_rank(ratings: DataFrame, jump: float = 0.15, max_error: float = 1e-3) -> DataFrame:
+    """``item_id, probability``: the long-run share of time spent on each item by a walker who may jump.
+
+    A step goes to one of the item's raters and on to one of their items, or with probability ``jump``
+    to any item. Written per rater of each item, the balance equations are symmetric and can be solved
+    in far fewer passes than repeated stepping needs. If none is off by more than a given share of its
+    inflow from jumps, no probability is off by more than that share, so ``max_error`` is a guarantee.
+    """
+    pairs = materialize(rated_pairs(ratings))
+    items = summarize(pairs, "item_id", n_users="double(count(*))").withColumnRenamed("item_id", "id")
+    links = join_skewed(pairs, summarize(pairs, "user_id", n_items="count(*)"), "user_id")
+    solution = solve(
+        items.selectExpr(
+            "id", "n_users AS diagonal", "n_users AS scale", "1D AS goal", f"{0.45 * max_error}D AS tolerance"
+        ),
+        links.selectExpr("item_id AS id", "user_id AS via", f"{1 - jump}D / n_items AS factor"),
+    )
+    shares = solution.join(items, "id").selectExpr("id AS item_id", "value * n_users AS share")
+    total = summarize(shares, total="sum(share)").scalar()
+    return shares.withColumn("total", total).selectExpr("item_id", "share / total AS probability")

@@ -83,7 +83,7 @@ def top_k(frame: DataFrame, by: Keys, order: str, k: int, name: str = "rank") ->
     """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``name``.
 
     Each task keeps its own first ``k`` per group before the shuffle, so a hot group never travels
-    whole. Spark does so for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000).
+    whole. Spark does so for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1,000.
     """
     rank = f"row_number() OVER (PARTITION BY {', '.join(_names(by))} ORDER BY {order}) AS {name}"
     return frame.selectExpr("*", rank).where(f"{name} <= {k}")

@@ -32,7 +32,7 @@ def best_scored(candidates: DataFrame, n: int = LIST_LENGTH, *details: str) -> D
     return best.select("user_id", "rank", "item_id", *details, "score")
 
 
-def voters_of(neighbors: DataFrame) -> DataFrame:
+def _voters_of(neighbors: DataFrame) -> DataFrame:
     """``user_id, voter, similarity`` for each neighbour, and once for the user with their highest similarity."""
     voter = "explode(if(rank = 1, array(neighbor_id, user_id), array(neighbor_id))) AS voter"
     return neighbors.selectExpr("user_id", voter, "similarity")
@@ -92,7 +92,7 @@ class Ballots:
             return from_tally(self._tally(neighbors, in_parts=False))
         neighbors = materialize(neighbors)
         long_voters = self._long_votes.select("voter").distinct()
-        affected = join_skewed(voters_of(neighbors), long_voters, "voter", "left_semi").select("user_id").distinct()
+        affected = join_skewed(_voters_of(neighbors), long_voters, "voter", "left_semi").select("user_id").distinct()
         affected = materialize(affected)
         usual = from_tally(self._tally(neighbors.join(affected, "user_id", "left_anti"), in_parts=False))
         return usual.unionByName(from_neighbors(neighbors.join(affected, "user_id", "left_semi")))
@@ -101,7 +101,7 @@ class Ballots:
         part = f"pmod(xxhash64(item_id), {lanes_for('n_items', self._long_history)}) AS part"
         ballots = summarize(self._votes.selectExpr("*", part), ["voter", "part", "vote"], items="collect_list(item_id)")
         destination = ["user_id", "part"] if in_parts else ["user_id"]
-        cast = spread(join_skewed(voters_of(neighbors), ballots, "voter"), *destination).selectExpr(
+        cast = spread(join_skewed(_voters_of(neighbors), ballots, "voter"), *destination).selectExpr(
             "user_id", "voter = user_id AS is_own", "similarity * vote AS weight", "explode(items) AS item_id"
         )
         # The user's own ballot marks the items to leave out, which saves a join.

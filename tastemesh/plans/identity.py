@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import is_dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tastemesh.operators.relational import summarize
 
 
-def describe_rows(frame: DataFrame) -> dict[str, object]:
+def describe_rows(frame: DataFrame) -> dict[str, Any]:
     """The row count and a checksum that does not depend on row order."""
     checksum = "string(sum(CAST(xxhash64(*) AS DECIMAL(38, 0))))"
     return summarize(frame, rows="count(*)", checksum=checksum).first().asDict()

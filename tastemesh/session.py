@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -57,11 +58,14 @@ def side_by_side(
     spark: SparkSession, job: Callable[[Argument], Result], arguments: Iterable[Argument], at_once: int = 4
 ) -> list[Result]:
     """Run a Spark job for each argument, a few at a time, so that one's last tasks overlap another's first."""
-    with ThreadPoolExecutor(at_once) as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), argument) for argument in arguments
         ]
         return [future.result() for future in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

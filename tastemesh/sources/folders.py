@@ -8,6 +8,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+PENDING = "_pending-"
+
 
 class Folder:
     """A folder that Spark can reach, whether local or shared."""
@@ -36,7 +38,7 @@ class Folder:
         return self._files.makeQualified(self._root).toUri().getPath()
 
     def summary(self) -> dict[str, object]:
-        """Where the folder is and how much it holds: enough to notice that an input has changed."""
+        """Where the folder is and how much it holds, which gives away most changes to an input."""
         content = self._files.getContentSummary(self._root)
         return {"path": self.absolute_path(), "files": content.getFileCount(), "bytes": content.getLength()}
 
@@ -50,7 +52,7 @@ class Folder:
         finished work: ``write`` is not called and nothing is replaced.
         """
         if not self.holds(name):
-            pending = self.child(f"_pending-{uuid.uuid4().hex}")
+            pending = self.child(f"{PENDING}{uuid.uuid4().hex}")
             write(pending)
             source, target = self._hadoop_path(pending), self._hadoop_path(self.child(name))
             if self._files.exists(target) or not self._files.rename(source, target):
@@ -104,6 +106,8 @@ class RunFolder(Folder):
 
     def __init__(self, spark: SparkSession, path: str, settings: Mapping[str, object]):
         super().__init__(spark, path)
+        if not self.holds(self.SETTINGS) and any(not name.startswith(PENDING) for name in self.names()):
+            raise ValueError(f"{self.path} holds files that no run wrote; choose a new folder")
         wanted = json.dumps(settings, sort_keys=True)
         self.publish_text(self.SETTINGS, wanted)
         recorded = self.read_text(self.SETTINGS)

@@ -8,10 +8,11 @@ from pyspark.ml.recommendation import ALS
 from tastemesh.models.clusters import taste_clusters
 from tastemesh.models.embeddings import nearest_embeddings
 from tastemesh.models.factors import Factors, factorize
-from tastemesh.queries import learned
+from tastemesh.queries import graph, learned
 from tastemesh.session import side_by_side
 from tastemesh.sources.scratch import materialize
-from tests.odd_tables import odd_tables
+from tests import brute_force
+from tests.odd_tables import HIT_ITEM, odd_tables
 from tests.support import assert_rows, frame, write_tables
 
 
@@ -68,3 +69,13 @@ def test_predictions_do_not_depend_on_the_ratings_they_predict(spark, odd_dir, t
     folders = [odd_dir, write_tables(tmp_path, **tables)]
     plain, mirrored = side_by_side(spark, lambda folder: query(spark, folder).drop("rating", "liked"), folders)
     assert_rows(plain, mirrored.collect(), tolerance=1e-5)
+
+
+def test_clusters_and_walks_hold_up_when_most_users_rated_only_one_hit(spark, tmp_path):
+    tables = odd_tables()
+    tables["ratings"] += [(user, HIT_ITEM, 5) for user in range(1000, 3000)]
+    tables["target_users"] += [(user,) for user in range(1000, 1050)]
+    tables["item_features"] += [(HIT_ITEM, feature) for feature in range(100, 130)]
+    data_dir = write_tables(tmp_path, **tables)
+    brute_force.user_taste_clusters(learned.user_taste_clusters(spark, data_dir).collect(), data_dir)
+    brute_force.personal_walk_top5(graph.personal_walk_top5(spark, data_dir).collect(), data_dir)

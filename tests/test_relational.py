@@ -89,6 +89,6 @@ def test_pages_split_a_large_profile_and_lose_nothing(spark):
 
 def test_long_chains_are_connected(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        links = spark.range(3000).where("id != 999").selectExpr("id AS low", "id + 1 AS high")
+        links = spark.range(3000).where("id != 999").selectExpr("id AS a", "id + 1 AS b")
         islands = summarize(connected_roots(links), "root", first="min(node)", n="count(*)")
         assert_rows(islands.drop("root"), [(0, 1000), (1000, 2001)])

@@ -110,6 +110,10 @@ class TestFolders:
         with pytest.raises(ValueError, match="other settings"):
             RunFolder(spark, str(tmp_path), {"k": 2})
 
+    def test_a_run_folder_refuses_foreign_files(self, spark, tmp_path):
+        with pytest.raises(ValueError, match="no run wrote"):
+            RunFolder(spark, write_files(tmp_path, {"lists/mine.csv": ""}), {})
+
     @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
     def test_a_cluster_must_name_a_shared_folder(self, master):
         assert shared_folder("hdfs:///shared", master) == "hdfs:///shared"
