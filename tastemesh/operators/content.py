@@ -45,9 +45,9 @@ def recommend_by_content(
     probes = index.weighted_probes(
         profiles.selectExpr("user_id AS probe", "feature_id AS key", "n_items"),
         f"n_items * ln(1 + {n_items}D / holders)",
+        excluded=histories.selectExpr("user_id AS probe", "item_id AS entry"),
     )
-    own_items = histories.selectExpr("user_id AS probe", "item_id AS entry")
-    matches = index.best_matches(probes, "overlap / sqrt(entry_size)", n, exclude=own_items)
+    matches = index.best_matches(probes, "overlap / sqrt(entry_size)", n)
     return matches.selectExpr("probe AS user_id", "rank", "entry AS item_id", "score")
 
 

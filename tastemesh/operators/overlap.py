@@ -22,18 +22,22 @@ No match is lost: what steps 2 and 3 leave out provably ranks below the k-th.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import best_first, rank_key
 from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for, spread, summarize, top_k, union_all
 from tastemesh.sources.scratch import materialize, materialize_measured
 
-HIGHEST_ID = 2**63 - 1
-HANDFUL = 4
+HIGHEST_ID = UNLIMITED = 2**63 - 1
+LARGEST_HANDFUL = 12
 MEETINGS_PER_TASK = 10_000_000
-PAIR_COLUMNS = ("probe", "entry", "probe_size", "entry_size")
+SMALL_INDEX_ROWS = 1_000_000
+PAIR_COLUMNS = ("probe", "entry", "probe_size", "entry_size", "n_excluded")
+BEST_FIRST = best_first("score", "entry")
 
 
 @dataclass(frozen=True)
@@ -52,22 +56,28 @@ class Tuning:
     @classmethod
     def for_top(cls, k: int) -> Tuning:
         """Sizes that suit a search for ``k`` matches: leaders pay off once a key has several times that many."""
-        return cls(hot_above=max(200, 4 * k))
+        return cls(hot_above=max(200, 4 * k), twins_kept=max(cls.twins_kept, k + 1))
 
 
 @dataclass(frozen=True)
 class Probes:
-    """Rows of ``probe, key, weight, holders, probe_size, carried`` made by an ``OverlapIndex``.
+    """What asks an ``OverlapIndex`` for matches.
 
-    ``carried`` maps the probe's hot keys, most popular first, to their weights. ``largest`` is the
-    highest ``probe_size``. ``overflows`` tells whether some probe has more hot keys than it carries, and
-    ``are_entries`` whether the probes are the index's own entries, which must not match themselves.
+    ``rows``: ``probe, key, weight, holders, probe_size, n_excluded`` and ``carried``, which maps the
+    probe's hot keys, most popular first, to their weights. ``largest``: the highest ``probe_size``.
+    ``overflows``: some probe has more hot keys than it carries. ``excluded``: the ``probe, entry`` pairs
+    that must not match, or None if the probes are entries and must only not match themselves.
     """
 
     rows: DataFrame
     largest: int
     overflows: bool
-    are_entries: bool
+    excluded: DataFrame | None = None
+
+    def allowed(self, pairs: DataFrame) -> DataFrame:
+        if self.excluded is None:
+            return pairs.where("probe != entry")
+        return pairs.join(self.excluded, ["probe", "entry"], "left_anti")
 
 
 class OverlapIndex:
@@ -75,10 +85,11 @@ class OverlapIndex:
 
     ``postings`` is read several times, so pass a stored table. The ``rows`` attribute has the same
     rows with ``holders``, ``entry_size`` and the entry's carried ``hot_keys`` and their ``hot_holders``.
+    Searches return at least ``probe, entry, n_shared, overlap, score``.
     """
 
     def __init__(self, postings: DataFrame, tuning: Tuning = Tuning()):
-        self.tuning = tuning
+        self._tuning = tuning
         self._is_hot = f"holders > {tuning.hot_above}"
         self._lanes = lanes_for("holders", tuning.hot_above)
 
@@ -92,19 +103,21 @@ class OverlapIndex:
         )
         self.rows, measured = materialize_measured(
             join_skewed(counted, entries, "entry"),
-            largest_entry="coalesce(max(entry_size), 0)",
+            n="count(*)",
             n_hot=f"count_if({self._is_hot})",
-            n_overflowing=f"count_if({self._is_hot} AND NOT array_contains(hot_keys, key))",
+            n_carried="count_if(array_contains(hot_keys, key))",
+            usually_carried="coalesce(avg(size(hot_keys)), 0D)",
+            largest_entry="coalesce(max(entry_size), 0)",
         )
         self.largest_entry: int = measured["largest_entry"]
+        self._handful = min(LARGEST_HANDFUL, 1 + math.ceil(1.5 * measured["usually_carried"]))
+        self._is_small = measured["n"] * (1 + measured["usually_carried"] / self._handful) <= SMALL_INDEX_ROWS
         self._has_hot_keys = measured["n_hot"] > 0
-        self._overflows = measured["n_overflowing"] > 0
-        self._postings = self.rows.selectExpr(
-            "key", "holders", "entry", "entry_size", "hot_keys", "array_contains(hot_keys, key) AS is_carried"
-        )
+        self._overflows = measured["n_hot"] > measured["n_carried"]
+        self._postings = self.rows.selectExpr("* EXCEPT (hot_holders)", "array_contains(hot_keys, key) AS is_carried")
 
     def entries_as_probes(self, weight: str, only: DataFrame | None = None) -> Probes:
-        """The entries themselves as probes; ``weight`` is SQL over a key's number of ``holders``.
+        """The entries themselves as probes; ``weight`` is positive SQL over a key's number of ``holders``.
 
         ``only`` lists in an ``entry`` column which entries ask. All of them can still be found.
         """
@@ -115,111 +128,103 @@ class OverlapIndex:
             f"double({weight}) AS weight",
             "holders",
             "entry_size AS probe_size",
+            "1L AS n_excluded",
             f"map_from_arrays(hot_keys, transform(hot_holders, holders -> double({weight}))) AS carried",
         )
-        return Probes(rows, self.largest_entry, self._overflows, are_entries=True)
+        return Probes(rows, self.largest_entry, self._overflows)
 
-    def weighted_probes(self, probe_keys: DataFrame, weight: str) -> Probes:
+    def weighted_probes(self, probe_keys: DataFrame, weight: str, excluded: DataFrame) -> Probes:
         """Probes from distinct ``probe, key`` rows; ``weight`` is positive SQL over them and ``holders``.
 
-        Keys that no entry holds are left out, also from ``probe_size``.
+        Keys that no entry holds are left out, also from ``probe_size``. ``excluded`` lists distinct
+        ``probe, entry`` pairs that must not match.
         """
         counted = join_skewed(probe_keys, summarize(self.rows, "key", holders="count(*)"), "key")
         counted = materialize(counted.selectExpr("probe", "key", f"double({weight}) AS weight", "holders"))
-        probes = summarize(counted, "probe", probe_size="count(*)", n_hot=f"count_if({self._is_hot})")
         probes, measured = materialize_measured(
-            probes.join(self._hottest(counted, "probe", "weight"), "probe", "left"),
+            summarize(counted, "probe", probe_size="count(*)", n_hot=f"count_if({self._is_hot})")
+            .join(self._hottest(counted, "probe", "weight"), "probe", "left")
+            .join(summarize(excluded, "probe", n_excluded="count(*)"), "probe", "left"),
             largest="coalesce(max(probe_size), 0)",
             most_hot="coalesce(max(n_hot), 0)",
         )
         probes = probes.selectExpr(
-            "probe", "probe_size", "coalesce(map_from_arrays(hottest.key, hottest.weight), map()) AS carried"
+            "probe",
+            "probe_size",
+            "coalesce(n_excluded, 0) AS n_excluded",
+            "coalesce(map_from_arrays(hottest.key, hottest.weight), map()) AS carried",
         )
-        overflows = measured["most_hot"] > self.tuning.carried
-        return Probes(join_skewed(counted, probes, "probe"), measured["largest"], overflows, are_entries=False)
-
-    def best_matches(
-        self,
-        probes: Probes,
-        score: str,
-        k: int,
-        at_least: float = 0.0,
-        exclude: DataFrame | None = None,
-    ) -> DataFrame:
-        """Each probe's ``k`` best entries among those that share a key with it and score ``at_least``.
-
-        ``exclude`` lists distinct ``probe, entry`` pairs that must not match. The result has
-        ``probe, entry, n_shared, overlap, score, rank``; ties go to the lower entry.
-        """
-        places = k + 1 if probes.are_entries else k
-        leaders = self._leaders(places)
-        met = _without(self._meet(probes, leaders, score, at_least), exclude)
-        best = top_k(met, "probe", best_first("score", "entry"), k)
+        overflows = measured["most_hot"] > self._tuning.carried
+        return Probes(join_skewed(counted, probes, "probe"), measured["largest"], overflows, excluded)
+
+    def best_matches(self, probes: Probes, score: str, k: int, at_least: float = 0.0) -> DataFrame:
+        """Each probe's ``k`` best entries, with their ``rank``, among those that share a key and score ``at_least``."""
+        leaders = self._leaders(k + 1)
+        best = self._best_met(probes, leaders, score, k, at_least)
         if not self._has_hot_keys:
             return best
 
         best = materialize(best)
         bars = best.where(f"rank = {k}").selectExpr("probe", "score AS last_score", "entry AS last_entry")
-        seekers = join_skewed(probes.rows.where("map_contains_key(carried, key)"), bars, "probe", "left")
-        if exclude is None:
-            wanted, most_wanted = str(places), places
-        else:
-            seekers = join_skewed(seekers, summarize(exclude, "probe", n_excluded="count(*)"), "probe", "left")
-            wanted, most_wanted = f"{places} + coalesce(n_excluded, 0)", HIGHEST_ID
-        seekers = seekers.selectExpr(
+        seekers = join_skewed(probes.rows.where(self._is_hot), bars, "probe", "left").selectExpr(
             "*",
             f"{rank_key(f'coalesce(last_score, {at_least})')} AS bar",
             f"coalesce(last_entry, {HIGHEST_ID}) AS bar_entry",
-            f"{wanted} AS wanted",
+            f"{k} + n_excluded AS wanted",
         )
-        challengers = _without(self._challengers(seekers, probes, leaders, score, most_wanted), exclude)
-        return top_k(self._merge(best, challengers, probes, score), "probe", best_first("score", "entry"), k)
+        most_wanted = k + 1 if probes.excluded is None else UNLIMITED
+        challengers = self._challengers(seekers, leaders, score, most_wanted)
+        return top_k(self._merge(best, challengers, probes, score), "probe", BEST_FIRST, k)
 
     def likely_matches(self, probes: Probes, score: str, k: int, n_leaders: int) -> DataFrame:
         """An approximate ``best_matches`` that stops after meeting ``n_leaders`` holders per hot key.
 
-        Scores are true and a probe gets ``k`` matches if it has that many, but a better entry that
-        shares only hot keys with it can be missed.
+        Scores are true, but a better entry that shares only hot keys with the probe can be missed.
         """
-        met = self._meet(probes, self._leaders(max(n_leaders, k + 1)), score, 0.0)
-        return top_k(met, "probe", best_first("score", "entry"), k)
+        return self._best_met(probes, self._leaders(max(n_leaders, k + 1)), score, k, 0.0)
 
     def matches_from(self, probes: Probes, score: str, at_least: float) -> DataFrame:
-        """Every pair that scores ``at_least``, as ``probe, entry, n_shared, overlap, score``."""
+        """Every pair that shares a key and scores ``at_least``."""
         no_leaders = self._postings.limit(0)
-        met = self._meet(probes, no_leaders, score, at_least)
+        met = probes.allowed(self._meet(probes, no_leaders, score, at_least))
         if not self._has_hot_keys:
             return met
-        seekers = probes.rows.where("map_contains_key(carried, key)").selectExpr(
-            "*", f"{rank_key(at_least)} AS bar", f"{HIGHEST_ID} AS bar_entry", f"{HIGHEST_ID} AS wanted"
+        seekers = probes.rows.where(self._is_hot).selectExpr(
+            "*", f"{rank_key(at_least)} AS bar", f"{HIGHEST_ID} AS bar_entry", f"{UNLIMITED} AS wanted"
         )
-        return self._merge(met, self._challengers(seekers, probes, no_leaders, score, HIGHEST_ID), probes, score)
+        return self._merge(met, self._challengers(seekers, no_leaders, score, UNLIMITED), probes, score)
 
     def _hottest(self, counted: DataFrame, owner: str, value: str) -> DataFrame:
         """Per owner, the hot keys that it carries, most popular first, each with its ``value``."""
-        kept = top_k(counted.where(self._is_hot), owner, "holders DESC, key", self.tuning.carried)
+        kept = top_k(counted.where(self._is_hot), owner, "holders DESC, key", self._tuning.carried)
         return summarize(kept, owner, hottest=f"sort_array(collect_list(struct(rank, key, {value})))")
 
     def _leaders(self, count: int) -> DataFrame:
         return top_k(self._postings.where("is_carried"), "key", "entry_size, entry", count).drop("rank")
 
+    def _best_met(self, probes: Probes, leaders: DataFrame, score: str, k: int, at_least: float) -> DataFrame:
+        met = self._meet(probes, leaders, score, at_least)
+        if probes.excluded is not None:
+            # Trimming the pairs where they are leaves few to shuffle for the exclusions.
+            place = f"row_number() OVER (PARTITION BY probe, part ORDER BY {BEST_FIRST}) AS place"
+            met = met.selectExpr("*", place).where(f"place <= {k} + n_excluded")
+        return top_k(probes.allowed(met), "probe", BEST_FIRST, k)
+
     def _meet(self, probes: Probes, leaders: DataFrame, score: str, at_least: float) -> DataFrame:
         """True scores of the pairs that share a key which is not carried by both, or meet at a leader."""
-        in_reach = f"NOT ({self._is_hot}) OR map_contains_key(carried, key)"
+        in_reach = f"NOT ({self._is_hot}) OR map_contains_key(carried, key)" if probes.overflows else "true"
         # The few holders that a hot key shows are copied to several lanes, and its probes share them out.
-        shown = _in_handfuls(self._postings.where("NOT is_carried").unionByName(leaders))
+        shown = self._in_handfuls(self._postings.where("NOT is_carried").unionByName(leaders))
         shown = shown.selectExpr("* EXCEPT (holders)", f"explode(sequence(0L, {self._lanes} - 1)) AS lane")
         asking = probes.rows.where(in_reach).selectExpr("*", f"pmod(xxhash64(probe), {self._lanes}) AS lane")
-        terms = spread(asking, "probe").join(shown, ["key", "lane"])
+        terms = self._settled(asking).join(F.broadcast(shown) if self._is_small else shown, ["key", "lane"])
         terms = terms.selectExpr("* EXCEPT (lane)", "NOT is_carried AS key_counts")
         if probes.overflows:
             beyond = probes.rows.where(f"NOT ({in_reach})")
-            overflow = join_in_lanes(beyond, _in_handfuls(self._postings), "key", self._lanes, "entry")
+            overflow = join_in_lanes(beyond, self._in_handfuls(self._postings), "key", self._lanes, "entry")
             terms = terms.unionByName(overflow.selectExpr("*", "true AS key_counts"))
-        if probes.are_entries:
-            terms = terms.where("probe != entry")
 
-        weights = [f"try_element_at(carried, hot_{place})" for place in range(HANDFUL)]
+        weights = [f"try_element_at(carried, hot_{place})" for place in range(self._handful)]
         terms = terms.selectExpr(
             *PAIR_COLUMNS,
             "is_first",
@@ -228,95 +233,100 @@ class OverlapIndex:
             " + ".join(f"coalesce({weight}, 0D)" for weight in weights) + " AS carried_weight",
         )
         # Every meeting of a pair brings all of the entry's handfuls, so their sum is divided by the meetings.
-        pairs = self._per_pair(
+        scored = self._per_pair(
             terms,
             probes,
+            score,
             n_shared="count(key_weight) + sum(n_carried) div count_if(is_first)",
             overlap="coalesce(sum(key_weight), 0D) + sum(carried_weight) / count_if(is_first)",
         )
-        scored = pairs.selectExpr("*", f"{score} AS score")
         return scored.where(f"{rank_key('score')} >= {rank_key(at_least)}") if at_least else scored
 
-    def _challengers(
-        self, seekers: DataFrame, probes: Probes, leaders: DataFrame, score: str, most_wanted: int
-    ) -> DataFrame:
+    def _challengers(self, seekers: DataFrame, leaders: DataFrame, score: str, most_wanted: int) -> DataFrame:
         """The holders of hot keys, leaders aside, that clear their probe's bar.
 
-        ``seekers`` are probe rows on carried keys with ``bar`` and ``bar_entry``, the score and id to
-        beat, and ``wanted``, how many of one group of twins could matter. Under each key a pair is
-        scored on that key and the more popular ones. That is too low except under the least popular
-        key they share, so the highest of a pair's scores is the true one.
+        ``seekers`` are probe rows on hot keys with ``bar`` and ``bar_entry``, the score and id to beat,
+        and ``wanted``, how many of one group of twins could matter. Under each key a pair is scored on
+        that key and the more popular ones. That is too low except under the least popular key they
+        share, so the highest of a pair's scores is the true one.
         """
         kind = ["key", "entry_size", "leading_keys"]
-        kept = min(most_wanted, self.tuning.twins_kept)
+        kept = min(most_wanted, self._tuning.twins_kept)
         followers = self._postings.where("is_carried").join(leaders, ["key", "entry"], "left_anti")
         followers = followers.selectExpr(
             "key", "entry_size", "slice(hot_keys, 1, array_position(hot_keys, key)) AS leading_keys", "entry", "holders"
         )
         groups = summarize(top_k(followers, kind, "entry", kept), kind, twins="sort_array(collect_list(entry))")
-        groups = groups.selectExpr("*", "length(bin(entry_size)) - 1 AS size_band")
 
         def clears_bar(entry: str) -> str:
-            return f"{rank_key('score')} >= bar + int({entry} > bar_entry)"
-
-        overlap = "aggregate(leading_keys, 0D, (total, k) -> total + coalesce(try_element_at(carried, k), 0D))"
-        reached = (
-            self._promising_bands(seekers, score)
-            .join(groups, ["key", "size_band"])
-            .selectExpr(
-                "*",
-                "bigint(size(array_intersect(leading_keys, map_keys(carried)))) AS n_shared",
-                f"{overlap} AS overlap",
-            )
-            .selectExpr("*", f"{score} AS score")
-            .where(clears_bar("twins[0]"))
+            return f"{rank_key(score)} >= bar + int({entry} > bar_entry)"
+
+        reached = self._promising(seekers, groups, score).selectExpr(
+            "*",
+            "bigint(size(array_intersect(leading_keys, map_keys(carried)))) AS n_shared",
+            "aggregate(leading_keys, 0D, (total, k) -> total + coalesce(try_element_at(carried, k), 0D)) AS overlap",
         )
+        reached = reached.where(clears_bar("twins[0]"))
         needs_all = f"wanted > {kept} AND size(twins) = {kept}"
-        found = reached.where(f"NOT ({needs_all})").selectExpr(
-            "*", f"explode(slice(twins, 1, least(wanted, {kept}))) AS entry"
-        )
+        found = reached.where(f"NOT ({needs_all})")
+        found = found.selectExpr("*", f"explode(slice(twins, 1, least(wanted, {kept}))) AS entry")
         if most_wanted > kept:
-            whole_groups = join_in_lanes(reached.where(needs_all), followers, kind, self._lanes, "entry")
-            found = found.unionByName(whole_groups)
-        found = found.where(clears_bar("entry"))
-        return found.where("probe != entry") if probes.are_entries else found
-
-    def _promising_bands(self, seekers: DataFrame, score: str) -> DataFrame:
-        """Each seeker once per band of entry sizes, 2^band and up, in which it could still clear its bar."""
-        leading_weights = "slice(map_values(carried), 1, array_position(map_keys(carried), key))"
-        best_overlap = f"aggregate({leading_weights}, 0D, (total, w) -> total + w)"
-        last_band = self.largest_entry.bit_length() - 1
-        return (
-            spread(seekers.selectExpr("*", f"{best_overlap} AS overlap"), "probe")
-            .selectExpr("*", f"explode(sequence(0, {last_band})) AS size_band")
-            .selectExpr("*", "shiftleft(1L, size_band) AS entry_size")
-            .where(f"{rank_key(score)} + 1 >= bar")
+            found = found.unionByName(join_in_lanes(reached.where(needs_all), followers, kind, self._lanes, "entry"))
+        return found.where(clears_bar("entry"))
+
+    def _promising(self, seekers: DataFrame, groups: DataFrame, score: str) -> DataFrame:
+        """Join each seeker to those groups of its key that two cheap bounds cannot rule out.
+
+        Groups are banded by size, from 2^band up, and a seeker joins only the bands in which sharing
+        all of its leading keys would be enough. Bit masks of both sides' keys then limit how many they share.
+        """
+        could_clear_bar = f"{rank_key(score)} + 1 >= bar"
+        seekers = seekers.selectExpr("*", "array_position(map_keys(carried), key) AS n_leading").where("n_leading > 0")
+        seekers = seekers.selectExpr(
+            "*",
+            f"{_key_mask('slice(map_keys(carried), 1, n_leading)')} AS probe_mask",
+            "array_max(slice(map_values(carried), 1, n_leading)) AS top_weight",
+            "aggregate(slice(map_values(carried), 1, n_leading), 0D, (total, w) -> total + w) AS overlap",
+        )
+        in_bands = (
+            self._settled(seekers)
+            .selectExpr("*", f"explode(sequence(0, {self.largest_entry.bit_length() - 1})) AS band")
+            .selectExpr("*", "shiftleft(1L, band) AS entry_size")
+            .where(could_clear_bar)
             .drop("overlap", "entry_size")
         )
+        groups = groups.selectExpr("*", "length(bin(entry_size)) - 1 AS band", f"{_key_mask('leading_keys')} AS mask")
+        most_shared = "size(leading_keys) - bit_count(mask & ~probe_mask)"
+        paired = in_bands.join(groups, ["key", "band"]).selectExpr("*", f"({most_shared}) * top_weight AS overlap")
+        return paired.where(could_clear_bar).drop("overlap")
 
     def _merge(self, met: DataFrame, challengers: DataFrame, probes: Probes, score: str) -> DataFrame:
-        both = union_all(part.select(*PAIR_COLUMNS, "n_shared", "overlap") for part in (met, challengers))
-        pairs = self._per_pair(both, probes, n_shared="max(n_shared)", overlap="max(overlap)")
+        parts = (part.select(*PAIR_COLUMNS, "n_shared", "overlap") for part in (met, probes.allowed(challengers)))
+        return self._per_pair(union_all(parts), probes, score, n_shared="max(n_shared)", overlap="max(overlap)")
+
+    def _settled(self, probe_rows: DataFrame) -> DataFrame:
+        """A small index is broadcast, so probes can go to their final tasks first and no pair is shuffled."""
+        return spread(probe_rows, "probe") if self._is_small else probe_rows
+
+    def _per_pair(self, rows: DataFrame, probes: Probes, score: str, **aggregates: str) -> DataFrame:
+        """Aggregate and score by pair where a probe's pairs can also be ranked; a huge probe gets several tasks."""
+        keys_per_task = self._tuning.carried if probes.overflows else MEETINGS_PER_TASK // self._tuning.hot_above + 1
+        if probes.largest > keys_per_task:
+            part = f"pmod(xxhash64(entry), {lanes_for('probe_size', keys_per_task)}) AS part"
+            rows = spread(rows.selectExpr("*", part), "probe", "part")
+        else:
+            rows = spread(rows, "probe").selectExpr("*", "0L AS part")
+        unchanged = {name: f"max({name})" for name in PAIR_COLUMNS[2:]}
+        pairs = summarize(rows, ["probe", "part", "entry"], **unchanged, **aggregates)
         return pairs.selectExpr("*", f"{score} AS score")
 
-    def _per_pair(self, rows: DataFrame, probes: Probes, **aggregates: str) -> DataFrame:
-        """Aggregate by pair where each probe's pairs can also be ranked; only a huge probe gets several tasks."""
-        keys_per_task = max(1, MEETINGS_PER_TASK // self.tuning.hot_above)
-        destination = ["probe"]
-        if probes.largest > keys_per_task or probes.overflows:
-            n_parts = lanes_for("probe_size", self.tuning.carried if probes.overflows else keys_per_task)
-            rows = rows.selectExpr("*", f"pmod(xxhash64(entry), {n_parts}) AS part")
-            destination.append("part")
-        sizes = {"probe_size": "max(probe_size)", "entry_size": "max(entry_size)"}
-        return summarize(spread(rows, *destination), [*destination, "entry"], **sizes, **aggregates).drop("part")
-
-
-def _in_handfuls(postings: DataFrame) -> DataFrame:
-    """Lay ``hot_keys`` out in a few columns, on further rows if need be; arrays could only be summed interpreted."""
-    starts = postings.selectExpr("*", f"explode(sequence(0, greatest(size(hot_keys) - 1, 0), {HANDFUL})) AS start")
-    handful = (f"get(hot_keys, start + {place}) AS hot_{place}" for place in range(HANDFUL))
-    return starts.selectExpr("* EXCEPT (hot_keys, start)", "start = 0 AS is_first", *handful)
+    def _in_handfuls(self, postings: DataFrame) -> DataFrame:
+        """Lay ``hot_keys`` out in a few columns, on further rows if need be; a sum over an array is not compiled."""
+        start = f"explode(sequence(0, greatest(size(hot_keys) - 1, 0), {self._handful})) AS start"
+        handful = (f"get(hot_keys, start + {place}) AS hot_{place}" for place in range(self._handful))
+        starts = postings.selectExpr("*", start)
+        return starts.selectExpr("* EXCEPT (hot_keys, start)", "start = 0 AS is_first", *handful)
 
 
-def _without(matches: DataFrame, exclude: DataFrame | None) -> DataFrame:
-    return matches if exclude is None else matches.join(exclude, ["probe", "entry"], "left_anti")
+def _key_mask(keys: str) -> str:
+    return f"aggregate({keys}, 0L, (bits, k) -> bits | shiftleft(1L, hash(k) & 63))"

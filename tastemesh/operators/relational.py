@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tastemesh.functions.vectors import vector
 from tastemesh.session import full_width
 from tastemesh.sources.scratch import materialize
 
@@ -97,14 +99,15 @@ def top_row(frame: DataFrame, by: Keys, order: str) -> DataFrame:
 def first_rows(frame: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` of all rows by the ascending ``order`` expressions, numbered in a ``rank`` column."""
     first = frame.orderBy(*(F.expr(key) for key in order)).limit(n)
-    return first.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order)}) AS rank")
+    lined_up = summarize(first, rows=f"sort_array(collect_list(struct({', '.join(order)}, struct(*) AS row)))")
+    return lined_up.selectExpr("posexplode(rows.row) AS (offset, row)").selectExpr("row.*", "offset + 1 AS rank")
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 by the ascending, unique ``order`` expressions, in parallel.
 
-    The rows are sorted into ranges and numbered within each. Only the ranges' sizes, one row per
-    partition, meet in one task to become offsets.
+    The rows are sorted into ranges and numbered within each. Only the ranges' sizes, one number per
+    partition, are fetched to become offsets.
     """
     keys = [F.expr(key) for key in order]
     ranges = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -115,12 +118,10 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
             f"monotonically_increasing_id() % {2**ROW_NUMBER_BITS} + 1 AS place_in_range",
         )
     )
-    offsets = summarize(numbered, "range_id", n="count(*)").selectExpr(
-        "range_id", "sum(n) OVER (ORDER BY range_id) - n AS rows_before"
-    )
-    return numbered.join(F.broadcast(offsets), "range_id").selectExpr(
-        *frame.columns, f"rows_before + place_in_range AS {name}"
-    )
+    sizes = dict(summarize(numbered, "range_id", n="count(*)").collect())
+    starts = accumulate((sizes.get(range_id, 0) for range_id in range(max(sizes, default=0))), initial=0)
+    rows_before = vector(f"{start}L" for start in starts)
+    return numbered.selectExpr(*frame.columns, f"{rows_before}[range_id] + place_in_range AS {name}")
 
 
 def count_up_to(frame: DataFrame, key: str, limit: str, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh import create_session
 
+JVM_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 TIMESTAMP = pa.timestamp("us", "UTC")
 LINES = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line": pa.string()})
 ARROW_SCHEMAS = {
@@ -48,12 +49,13 @@ ARROW_SCHEMAS = {
 
 
 def local_session(checkpoint_dir: Path) -> SparkSession:
-    """A session tuned for many tiny jobs."""
+    """A session tuned for many tiny jobs, in which a join without a key is an error."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(checkpoint_dir),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     spark = create_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")

@@ -84,19 +84,16 @@ def test_weighted_probes_skip_their_excluded_entries(spark, index):
 
     excluded = {(probe, row[2]) for probe in probes for row in best(probe, scores(probe), probe)}
     keys = frame(spark, "item_features", [(probe, key) for probe in probes for key in probes[probe]])
-    found = index.best_matches(
-        index.weighted_probes(keys.toDF("probe", "key"), "1 + (probe + key) % 3"),
-        "overlap / sqrt(entry_size)",
-        4,
-        exclude=frame(spark, "item_features", excluded).toDF("probe", "entry"),
-    )
+    pairs = frame(spark, "item_features", excluded).toDF("probe", "entry")
+    weighted = index.weighted_probes(keys.toDF("probe", "key"), "1 + (probe + key) % 3", pairs)
+    found = index.best_matches(weighted, "overlap / sqrt(entry_size)", 4)
     expected = [row for probe in probes for row in best(probe, allowed(probe), 4)]
     assert_rows(found.select("probe", "rank", "entry", "score"), expected)
 
 
 def test_an_item_that_everyone_rated_is_not_paired_up(spark):
-    """All pairs of these users would be ten billion rows."""
-    n_users = 100_000
+    """All pairs of these users would be 160 billion rows, and their index is too large to broadcast."""
+    n_users = 400_000
     ratings = spark.range(n_users).selectExpr("id AS user_id", "explode(array(-1L, id)) AS item_id")
     found = Similarity(ratings, "user_id").nearest(2).groupBy("neighbor_id").count()
     assert_rows(found, [(0, n_users - 1), (1, n_users - 1), (2, 2)])
