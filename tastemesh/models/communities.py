@@ -41,10 +41,10 @@ def modular_roots(neighbors: DataFrame, resolution: float = 1.0) -> DataFrame:
         groups = summarize(links, "a", other_volume="max(volume)")
         gains = join_skewed(links.where("a != b"), groups.withColumnRenamed("a", "b"), "b")
         gains = gains.selectExpr("a", "b", f"weight - {by_chance} * other_volume AS gain")
-        picks = materialize(top_row(gains.where("gain > 0"), "a", best_first("gain", "b")))
+        picks = top_row(gains.where("gain > 0"), "a", best_first("gain", "b"))
         mutual = picks.join(picks.selectExpr("b AS a", "a AS b"), ["a", "b"]).selectExpr("b", "least(a, b) AS core")
         merge = groups.join(join_skewed(picks, mutual, "b"), "a", "left")
-        merges.append(merge.selectExpr("a AS node", "coalesce(core, a) AS merged"))
+        merges.append(materialize(merge.selectExpr("a AS node", "coalesce(core, a) AS merged")))
         links = summarize(redraw(links, merges[-1]), ["a", "b"], weight="sum(weight)")
 
 

@@ -45,7 +45,7 @@ def connected_roots(links: DataFrame) -> DataFrame:
         salt = len(merges)
         choice = f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b) AS choice"
         ends = links.selectExpr("explode(array(a, b)) AS node", choice)
-        merges.append(summarize(ends, "node", merged=f"min_by(choice, xxhash64({salt}, choice))"))
+        merges.append(materialize(summarize(ends, "node", merged=f"min_by(choice, xxhash64({salt}, choice))")))
         links = redraw(links, merges[-1])
 
 

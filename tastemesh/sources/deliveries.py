@@ -87,7 +87,8 @@ def parse_text(text: DataFrame, layout: Layout, root: str) -> DataFrame:
     openings = text.where("split = 0").selectExpr("*", "monotonically_increasing_id() AS place")
     headers = summarize(openings, "file_path", header="min_by(line, place)")
     headers = headers.selectExpr("*", f"{_relative_name(text, root)} AS file_name")
-    body = join_skewed(text, headers, "file_path").where("line != header")
+    # As a left join it is always the headers that move to the lines, never the reverse.
+    body = join_skewed(text, headers, "file_path", "left").where("line IS DISTINCT FROM header")
     return body.selectExpr("*", f"{layout.is_well_formed('line')} AS is_good").selectExpr(
         "file_name",
         *(f"if(is_good, {value}, NULL) AS {name}" for name, value in layout.values("line").items()),
