@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import best_first, rank_key
 from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for, spread, summarize, top_k, union_all
+from tastemesh.session import full_width
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 HIGHEST_ID = UNLIMITED = 2**63 - 1
@@ -91,7 +92,7 @@ class OverlapIndex:
     def __init__(self, postings: DataFrame, tuning: Tuning = Tuning()):
         self._tuning = tuning
         self._is_hot = f"holders > {tuning.hot_above}"
-        self._lanes = lanes_for("holders", tuning.hot_above)
+        self._lanes = f"least({lanes_for('holders', tuning.hot_above)}, {4 * full_width(postings.sparkSession)})"
 
         counted = join_skewed(postings, summarize(postings, "key", holders="count(*)"), "key")
         entries = summarize(postings, "entry", entry_size="count(*)")
@@ -213,12 +214,7 @@ class OverlapIndex:
     def _meet(self, probes: Probes, leaders: DataFrame, score: str, at_least: float) -> DataFrame:
         """True scores of the pairs that share a key which is not carried by both, or meet at a leader."""
         in_reach = f"NOT ({self._is_hot}) OR map_contains_key(carried, key)" if probes.overflows else "true"
-        # The few holders that a hot key shows are copied to several lanes, and its probes share them out.
-        shown = self._in_handfuls(self._postings.where("NOT is_carried").unionByName(leaders))
-        shown = shown.selectExpr("* EXCEPT (holders)", f"explode(sequence(0L, {self._lanes} - 1)) AS lane")
-        asking = probes.rows.where(in_reach).selectExpr("*", f"pmod(xxhash64(probe), {self._lanes}) AS lane")
-        terms = self._settled(asking).join(F.broadcast(shown) if self._is_small else shown, ["key", "lane"])
-        terms = terms.selectExpr("* EXCEPT (lane)", "NOT is_carried AS key_counts")
+        terms = self._join_shown(probes.rows.where(in_reach), leaders).selectExpr("*", "NOT is_carried AS key_counts")
         if probes.overflows:
             beyond = probes.rows.where(f"NOT ({in_reach})")
             overflow = join_in_lanes(beyond, self._in_handfuls(self._postings), "key", self._lanes, "entry")
@@ -242,6 +238,19 @@ class OverlapIndex:
         )
         return scored.where(f"{rank_key('score')} >= {rank_key(at_least)}") if at_least else scored
 
+    def _join_shown(self, asking: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Join probe rows to their key's leaders and to the holders that do not carry it."""
+        others = self._postings.where("NOT is_carried")
+        if self._is_small:
+            # The probes go to their final tasks first, so that no pair has to be shuffled.
+            shown = self._in_handfuls(others.unionByName(leaders)).drop("holders")
+            return spread(asking, "probe").join(F.broadcast(shown), "key")
+        # The few holders that a hot key shows are copied to many lanes, and its probes share them out.
+        shown = self._in_handfuls(others.unionByName(spread(leaders, "key", "entry")))
+        shown = shown.selectExpr("* EXCEPT (holders)", f"explode(sequence(0L, {self._lanes} - 1)) AS lane")
+        asking = asking.selectExpr("*", f"pmod(xxhash64(probe), {self._lanes}) AS lane")
+        return asking.join(shown, ["key", "lane"]).drop("lane")
+
     def _challengers(self, seekers: DataFrame, leaders: DataFrame, score: str, most_wanted: int) -> DataFrame:
         """The holders of hot keys, leaders aside, that clear their probe's bar.
 
@@ -289,7 +298,7 @@ class OverlapIndex:
             "aggregate(slice(map_values(carried), 1, n_leading), 0D, (total, w) -> total + w) AS overlap",
         )
         in_bands = (
-            self._settled(seekers)
+            (spread(seekers, "probe") if self._is_small else seekers)
             .selectExpr("*", f"explode(sequence(0, {self.largest_entry.bit_length() - 1})) AS band")
             .selectExpr("*", "shiftleft(1L, band) AS entry_size")
             .where(could_clear_bar)
@@ -304,10 +313,6 @@ class OverlapIndex:
         parts = (part.select(*PAIR_COLUMNS, "n_shared", "overlap") for part in (met, probes.allowed(challengers)))
         return self._per_pair(union_all(parts), probes, score, n_shared="max(n_shared)", overlap="max(overlap)")
 
-    def _settled(self, probe_rows: DataFrame) -> DataFrame:
-        """A small index is broadcast, so probes can go to their final tasks first and no pair is shuffled."""
-        return spread(probe_rows, "probe") if self._is_small else probe_rows
-
     def _per_pair(self, rows: DataFrame, probes: Probes, score: str, **aggregates: str) -> DataFrame:
         """Aggregate and score by pair where a probe's pairs can also be ranked; a huge probe gets several tasks."""
         keys_per_task = self._tuning.carried if probes.overflows else MEETINGS_PER_TASK // self._tuning.hot_above + 1

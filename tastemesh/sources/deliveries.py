@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.operators.relational import join_skewed, summarize
 from tastemesh.sources.folders import Folder
 from tastemesh.sources.scratch import materialize
-from tastemesh.sources.tables import BATCH_BYTES
+from tastemesh.sources.tables import BATCH_BYTES, file_stream
 
 INTEGER_FIELD = r"[ \t]*[+-]?[0-9]+[ \t]*"
 
@@ -67,8 +67,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``read_text`` as a stream of the files that land in a folder; a batch holds whole files."""
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxBytesPerTrigger", batch_bytes)
-    return _with_origin(reader.text(path))
+    return _with_origin(file_stream(spark, batch_bytes).option("recursiveFileLookup", True).text(path))
 
 
 def _relative_name(text: DataFrame, root: str) -> str:

@@ -40,7 +40,8 @@ def shared_folder(configured: str | None, master: str) -> str:
 def _root(spark: SparkSession) -> str:
     if scoped := _scoped_root.get():
         return scoped
-    parent = shared_folder(spark.conf.get(SHARED_FOLDER_SETTING, None), spark.sparkContext.master)
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    parent = shared_folder(configured, spark.sparkContext.master)
     with _roots_lock:
         if parent not in _roots:
             _roots[parent] = ScratchFolder(spark, parent, "tastemesh").path

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 BATCH_BYTES = 2**30
 IS_WHOLE_RATING = "user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL"
@@ -27,9 +28,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that picks up each file once, about ``batch_bytes`` at a time.
+
+    Spark would by default ignore a file whose time stamp is a week older than the newest one's.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The same table as a stream that picks up each file once, about ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    """The table ``<data_dir>/<name>.parquet`` as a ``file_stream``."""
+    reader = file_stream(spark, batch_bytes).schema(SCHEMAS[name])
     # A plain path must name a folder; written as a pattern it may name a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -19,6 +19,7 @@ TUNINGS = {
     "nearly all hot": Tuning(hot_above=2),
     "more hot keys than are carried": Tuning(hot_above=5, carried=2),
     "more twins than are kept": Tuning(hot_above=5, twins_kept=2),
+    "too large to broadcast": Tuning(hot_above=5, carried=6),
 }
 
 
@@ -49,7 +50,10 @@ def best(probe: int, scores: dict[int, float], k: int, at_least: float = 1e-9) -
 @pytest.fixture(scope="module", params=TUNINGS)
 def index(request, spark) -> OverlapIndex:
     postings = frame(spark, "item_features", [(entry, key) for entry, keys in SETS.items() for key in keys])
-    return OverlapIndex(postings.toDF("entry", "key"), TUNINGS[request.param])
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "too large to broadcast":
+            patch.setattr("tastemesh.operators.overlap.SMALL_INDEX_ROWS", 0)
+        return OverlapIndex(postings.toDF("entry", "key"), TUNINGS[request.param])
 
 
 def test_best_matches_are_exact(index):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tastemesh.queries import live
@@ -104,6 +106,8 @@ def test_each_landed_file_is_merged_once(spark, tmp_path, stopped_before):
     land({"a.csv": "h\n1,1,4\n1,1,6\nh\nbad\n", "b.csv": "1,1,9\n1,1,5\n2,2,2\n"})
     with stopped_before("ratings/000000000002.changes"):
         land({"later/c.csv": "h\n1,1,3\n2,2,8\n1;1;1\n"})
-    job = land({"d.csv": "h\n3,3,3\n"})
+    write_files(tmp_path / "landing", {"old.csv": "h\n3,3,3\n"})
+    os.utime(tmp_path / "landing" / "old.csv", (1, 1))
+    job = land({})
     assert_rows(job.read(), [(1, 1, 6, 4, 3), (2, 2, 8, 2, 2), (3, 3, 3, 1, 1)])
     assert_rows(job.quarantined(), [("a.csv", "bad"), ("later/c.csv", "1;1;1")])
