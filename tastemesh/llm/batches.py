@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -128,7 +129,7 @@ class Words:
     def __init__(self, texts: pa.Array, lower: bool = False):
         data, self.byte_bounds = flat_bytes(texts)
         self.data = np.frombuffer(data.tobytes().lower(), np.uint8) if lower else data
-        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        self._in_word = in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = in_word[:-1] & in_word[1:]
         joined[self.byte_bounds] = False
@@ -136,8 +137,18 @@ class Words:
         self.ends = np.flatnonzero(in_word & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
-        encoded = binary_array(self.data[in_word], bounds_of(self.ends - self.starts)).dictionary_encode()
-        self.ids, self.distinct = encoded.indices.to_numpy(), encoded.dictionary
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return binary_array(self.data[self._in_word], bounds_of(self.ends - self.starts)).dictionary_encode()
+
+    @property
+    def ids(self) -> np.ndarray:
+        return self._encoded.indices.to_numpy()
+
+    @property
+    def distinct(self) -> pa.Array:
+        return self._encoded.dictionary
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
