@@ -2,6 +2,7 @@
 
 Each applies one operator to a whole table and reports a row per input row, with digests in place
 of bulky outputs. Vocabularies come from the folder in the environment variable ``TOKENIZER_DIR``.
+Where plain SQL can state a result, a ``*_SQL`` constant in DuckDB's dialect stands beside the query.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from tastemesh.llm.exact_dedup import copy_groups
 from tastemesh.llm.language import LanguageIdentifier
 from tastemesh.llm.lattice import SubwordModel
 from tastemesh.llm.mixing import Mixer
-from tastemesh.llm.rows import fold
+from tastemesh.llm.near_dedup import Resemblance, near_copy_groups
+from tastemesh.llm.rows import fold, single_spaced
 from tastemesh.llm.secret_scan import scan_secrets
+from tastemesh.llm.substrings import remove_repeats
 from tastemesh.llm.warc_format import PAGE_ID_FIELD
 from tastemesh.llm.word_counts import WordCounts
 from tastemesh.sources.scratch import materialize, scratch_path
@@ -50,11 +53,39 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_groups(read_documents(spark, data_dir))
 
 
+EXACT_COPIES_SQL = r"""WITH texts AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[ \t-\r]+', ' ', 'g') AS text FROM documents)
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    row_number() OVER (equal ORDER BY doc_id) = 1 AS kept, sha256(text) AS text_sha256
+FROM texts WINDOW equal AS (PARTITION BY text)"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus, weighted 3, 1, 2."""
     return TRAINING_MIX.draw(read_documents(spark, data_dir)).usage()
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 20-word passages that occur earlier, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), window=20).selectExpr(
+        "doc_id", "n_words", "n_removed", f"sha2(trim({single_spaced('kept_text')}), 256) AS kept_sha256"
+    )
+
+
+REPEATED_PASSAGES_SQL = r"""WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, count(*) OVER ahead = 20 AS is_whole, string_agg(word, ' ') OVER ahead AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
+repeats AS (
+    SELECT *, is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats FROM windows),
+marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the bytes that they decode to."""
     tokenizer = BytePairTokenizer(vocabulary_file(RANK_FILE, tokenizer_dir))
@@ -107,6 +138,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of texts that share 80% of their four-word shingles, and whether it stays."""
+    return near_copy_groups(read_documents(spark, data_dir), Resemblance(shingle_words=4))
+
+
+NEAR_COPIES_SQL = r"""WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \t-\r]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i + 1 : i + 4] FOR i IN range(greatest(len(words) - 3, 1))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS MATERIALIZED (
+    SELECT a, b
+    FROM (SELECT x.doc_id a, y.doc_id b, count(*) shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY a, b)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b WHERE 100 * shared >= 80 * (x.n + y.n - shared)),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, its probability of being good by the rules' votes, and whether it stays."""
     measured = materialize(quality.measure(read_documents(spark, data_dir).select("doc_id", "text")).drop("text"))
