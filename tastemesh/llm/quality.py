@@ -94,7 +94,9 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_non_letters": r"regexp_count(concat_ws('', words), r'[^\p{L}\p{M}]')",
         "n_letterless_words": r"size(filter(words, word -> word NOT RLIKE r'\p{L}'))",
     }
-    return unpack(texts, **{name: f"bigint({count})" for name, count in counts.items()})
+    # A later filter cannot be pushed through a generator, where it would recompute the arrays for every word.
+    fields = ", ".join(f"bigint({count}) AS {name}" for name, count in counts.items())
+    return unpack(texts.selectExpr("row", f"inline(array(struct({fields})))"), **{name: name for name in counts})
 
 
 @dataclass(frozen=True)
