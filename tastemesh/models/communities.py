@@ -11,7 +11,7 @@ from tastemesh.operators.graph import follow_merges, redraw
 from tastemesh.operators.relational import join_skewed, summarize, top_k, top_row
 from tastemesh.operators.user_cf import FEW_NEIGHBORS, UserCF
 from tastemesh.operators.voting import LIST_LENGTH
-from tastemesh.sources.scratch import materialize, materialize_measured
+from tastemesh.sources.scratch import LoopState, materialize
 
 LEAST_MODULARITY_GAIN = 1e-3
 
@@ -24,13 +24,14 @@ def modular_roots(neighbors: DataFrame, resolution: float = 1.0) -> DataFrame:
     graph of groups shrinks with each pass. A higher ``resolution`` gives smaller communities.
     """
     both_ways = "stack(2, user_id, neighbor_id, neighbor_id, user_id) AS (a, b)"
-    links, whole = materialize_measured(neighbors.selectExpr(both_ways, "similarity AS weight"), weight="sum(weight)")
+    state = LoopState(neighbors.sparkSession)
+    links, whole = state.store_measured(neighbors.selectExpr(both_ways, "similarity AS weight"), weight="sum(weight)")
     total = whole["weight"] or 1.0
     by_chance = f"{resolution / total}D * volume"
     merges, reached = [], -math.inf
     while True:
         volumes = summarize(links, "a", volume="sum(weight)")
-        links, measured = materialize_measured(
+        links, measured = state.store_measured(
             join_skewed(links, volumes, "a"),
             modularity=f"coalesce(sum(weight * (int(a = b) - {by_chance})), 0D) / {total}D",
         )

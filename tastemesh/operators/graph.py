@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.operators.linear import solve
 from tastemesh.operators.ratings import rated_pairs
 from tastemesh.operators.relational import join_skewed, summarize
-from tastemesh.sources.scratch import materialize, materialize_measured
+from tastemesh.sources.scratch import LoopState, materialize
 
 
 def redraw(links: DataFrame, merge: DataFrame) -> DataFrame:
@@ -36,10 +36,10 @@ def connected_roots(links: DataFrame) -> DataFrame:
     and the links are redrawn between what is left. Fresh hashes shrink any graph by a steady factor,
     so even a long chain takes only logarithmically many passes.
     """
-    merges = []
+    merges, state = [], LoopState(links.sparkSession)
     while True:
         links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, size = materialize_measured(links, n="count(*)")
+        links, size = state.store_measured(links, n="count(*)")
         if not size["n"]:
             return follow_merges(links.sparkSession, merges)
         salt = len(merges)
@@ -70,13 +70,14 @@ def dense_core(unique_ratings: DataFrame, min_items: int = 5, min_users: int = 5
 
     Thin users and items are peeled off until a pass finds none; each may leave others thin.
     """
-    core, size = materialize_measured(unique_ratings, n="count(*)")
+    state = LoopState(unique_ratings.sparkSession)
+    core, size = state.store_measured(unique_ratings, n="count(*)")
     while True:
         peeled = core
         for key, least in (("user_id", min_items), ("item_id", min_users)):
             thin = summarize(peeled, key, n="count(*)").where(f"n < {least}")
             peeled = join_skewed(peeled, thin, key, "left_anti")
-        core, remaining = materialize_measured(peeled.select(*unique_ratings.columns), n="count(*)")
+        core, remaining = state.store_measured(peeled.select(*unique_ratings.columns), n="count(*)")
         if remaining == size:
             return core
         size = remaining

@@ -54,14 +54,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the intermediate tables made inside the block when it ends, as a long-lived job must."""
-    folder = ScratchFolder(spark, _root(spark), "scope")
+def _writing_into(folder: ScratchFolder) -> Iterator[None]:
     token = _scoped_root.set(folder.path)
     try:
         yield
     finally:
         _scoped_root.reset(token)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate tables made inside the block when it ends, as a long-lived job must."""
+    folder = ScratchFolder(spark, _root(spark), "scope")
+    try:
+        with _writing_into(folder):
+            yield
+    finally:
         folder.discard()
 
 
@@ -78,3 +86,30 @@ def materialize_measured(frame: DataFrame, **measures: str) -> tuple[DataFrame,
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
     return materialize(observed), observation.get
+
+
+class LoopState:
+    """The table that a loop hands from pass to pass. Storing the next one frees the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, _root(spark)
+        self._held: ScratchFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """``materialize`` the next state."""
+        with self._replacing():
+            return materialize(frame)
+
+    def store_measured(self, frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """``materialize_measured`` the next state."""
+        with self._replacing():
+            return materialize_measured(frame, **measures)
+
+    @contextmanager
+    def _replacing(self) -> Iterator[None]:
+        folder = ScratchFolder(self._spark, self._parent, "pass")
+        with _writing_into(folder):
+            yield
+        if self._held:
+            self._held.discard()
+        self._held = folder
