@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tastemesh.functions.scores import LIKED_FROM, MID_RATING
 from tastemesh.models.logistic import fit_probability
 from tastemesh.operators.ratings import PAIR
-from tastemesh.operators.relational import join_skewed, spread, summarize
+from tastemesh.operators.relational import join_skewed, summarize
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 SIGNALS = ("item_effect", "user_effect", "feature_effect", "taste_effect")
@@ -59,6 +59,6 @@ def _feature_effects(rows: DataFrame, features: DataFrame) -> DataFrame:
 def _taste_effects(rows: DataFrame, features: DataFrame) -> DataFrame:
     """Per pair, how far above expectation the user rated their other items with this item's features."""
     surprises = rows.selectExpr(*PAIR, "excess - item_effect - user_effect AS surprise")
-    carried = join_skewed(spread(surprises, *PAIR), features, "item_id")
+    carried = join_skewed(surprises, features, "item_id")
     related = _others(carried, ["user_id", "feature_id"], "surprise").where("n_others > 0")
     return summarize(related, PAIR, taste_effect=f"sum(others_total) / (sum(n_others) + {PRIOR_RATINGS})")

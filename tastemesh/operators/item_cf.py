@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tastemesh.operators.overlap import Tuning
 from tastemesh.operators.ratings import PAIR
-from tastemesh.operators.relational import join_skewed, spread, summarize
+from tastemesh.operators.relational import join_skewed, summarize
 from tastemesh.operators.similarity import Similarity
 from tastemesh.operators.voting import LIST_LENGTH, best_scored
 
@@ -21,7 +21,7 @@ def nearest_items(ratings: DataFrame, k: int = N_ITEM_NEIGHBORS) -> DataFrame:
 def score_histories(histories: DataFrame, item_neighbors: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """``user_id, rank, item_id, score``: the best ``n`` neighbours of each user's items that are not in ``seen``."""
     neighbors = item_neighbors.select("item_id", "neighbor_id", "similarity")
-    votes = join_skewed(spread(histories, *PAIR), neighbors, "item_id")
+    votes = join_skewed(histories, neighbors, "item_id")
     votes = votes.selectExpr("user_id", "neighbor_id AS item_id", "similarity")
     candidates = summarize(votes, PAIR, score="sum(similarity)").join(seen, PAIR, "left_anti")
     return best_scored(candidates, n)
