@@ -1,8 +1,9 @@
 """Profiles of users, items and features: each key's members gathered into sorted arrays.
 
 No other operator builds on these arrays; they are views for export. A hit item's raters can
-outgrow any single row, so every profile takes a ``page_size``. With it, a key that has more members
-gets several rows of about that many, built by different tasks. Without it, each key has one row.
+outgrow any single row, so every profile takes a ``page_size``. With it, every key's ascending members
+are cut into rows of that many, each with its ``page`` from 1 and the key's ``n_pages``, and a hot key
+is built by many tasks. Without it, each key has one row.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tastemesh.operators.ratings import PAIR
-from tastemesh.operators.relational import join_skewed, lanes_for, spread, summarize, top_k
+from tastemesh.operators.relational import join_skewed, lanes_for, number_within, summarize, top_k
 
-EXPORT_PAGE_SIZE = 1_000_000
+EXPORT_PAGE_SIZE = 10_000
 
 
 def gather(
@@ -24,15 +25,19 @@ def gather(
 
     Only rows that meet ``keep`` become members, but every key stays, if need be with empty arrays.
     """
-    members = f"sort_array(collect_list(if({keep}, struct({', '.join(arrays)}), NULL)))"
+    member = f"struct({', '.join(arrays)})"
+    columns = [f"coalesce(members.{column}, array()) AS {name}" for column, name in arrays.items()]
     if page_size is None:
-        gathered = summarize(rows, key, members=members)
-    else:
-        sizes = summarize(rows, key, n_members=f"count_if({keep})").where(f"n_members > {page_size}")
-        paged = join_skewed(rows, sizes, key, "left").where(f"n_members IS NULL OR {keep}")
-        page = f"pmod(xxhash64({next(iter(arrays))}), {lanes_for('n_members', page_size)})"
-        gathered = summarize(paged.selectExpr("*", f"{page} AS page"), [key, "page"], members=members)
-    return gathered.selectExpr(key, *(f"members.{column} AS {name}" for column, name in arrays.items()))
+        whole = summarize(rows, key, members=f"sort_array(collect_list(if({keep}, {member}, NULL)))")
+        return whole.selectExpr(key, *columns)
+    numbered = number_within(rows.where(keep).select(key, *arrays), key, list(arrays)).selectExpr(
+        "*", f"int({lanes_for('place', page_size)}) AS page", f"int({lanes_for('n_places', page_size)}) AS n_pages"
+    )
+    pages = summarize(numbered, [key, "page", "n_pages"], members=f"sort_array(collect_list({member}))")
+    if keep != "true":
+        empty = summarize(rows, key, n=f"count_if({keep})").where("n = 0").selectExpr(key, "1 AS page", "1 AS n_pages")
+        pages = pages.unionByName(empty, allowMissingColumns=True)
+    return pages.selectExpr(key, "page", "n_pages", *columns)
 
 
 def user_rating_maps(unique_ratings: DataFrame, page_size: int | None = None) -> DataFrame:
@@ -75,7 +80,7 @@ def feature_counts(pairs: DataFrame, features: DataFrame, how: str = "inner") ->
 
     With ``how="left"``, featureless items are counted under a null feature.
     """
-    carried = join_skewed(spread(pairs, *PAIR), features, "item_id", how)
+    carried = join_skewed(pairs, features, "item_id", how)
     return summarize(carried, ["user_id", "feature_id"], n_items="count(*)")
 
 
@@ -91,7 +96,7 @@ def favorite_features(relative: DataFrame, features: DataFrame, n: int = 5) -> D
     An item is on one side only here: that of its highest rating.
     """
     balance = summarize(
-        join_skewed(spread(relative.select(*PAIR, "is_positive"), *PAIR), features, "item_id"),
+        join_skewed(relative.select(*PAIR, "is_positive"), features, "item_id"),
         ["user_id", "feature_id"],
         n_positive="count_if(is_positive)",
         n_negative="count_if(NOT is_positive)",

@@ -103,27 +103,47 @@ def first_rows(frame: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     return lined_up.selectExpr("posexplode(rows.row) AS (offset, row)").selectExpr("row.*", "offset + 1 AS rank")
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 by the ascending, unique ``order`` expressions, in parallel.
-
-    The rows are sorted into ranges and numbered within each. Only the ranges' sizes, one number per
-    partition, are fetched to become offsets.
-    """
+def _sorted_into_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     keys = [F.expr(key) for key in order]
     ranges = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    numbered = materialize(
+    return materialize(
         ranges.selectExpr(
             "*",
             "spark_partition_id() AS range_id",
             f"monotonically_increasing_id() % {2**ROW_NUMBER_BITS} + 1 AS place_in_range",
         )
     )
+
+
+def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 by the ascending, unique ``order`` expressions, in parallel.
+
+    The rows are sorted into ranges and numbered within each. Only the ranges' sizes, one number per
+    partition, are fetched to become offsets.
+    """
+    numbered = _sorted_into_ranges(frame, order)
     sizes = dict(summarize(numbered, "range_id", n="count(*)").collect())
     starts = accumulate((sizes.get(range_id, 0) for range_id in range(max(sizes, default=0))), initial=0)
     rows_before = vector(f"{start}L" for start in starts)
     return numbered.selectExpr(*frame.columns, f"{rows_before}[range_id] + place_in_range AS {name}")
 
 
+def number_within(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` from 1 among the ``n_places`` rows of its ``key``, by the unique ``order``.
+
+    Unlike a window, this numbers a hot key in as many tasks as it fills.
+    """
+    numbered = _sorted_into_ranges(frame, [key, *order])
+    pieces = summarize(numbered, [key, "range_id"], n="count(*)", last="max(place_in_range)").selectExpr(
+        key,
+        "range_id",
+        f"sum(n) OVER (PARTITION BY {key} ORDER BY range_id) - last AS shift",
+        f"sum(n) OVER (PARTITION BY {key}) AS n_places",
+    )
+    placed = numbered.join(pieces, [key, "range_id"])
+    return placed.selectExpr(*frame.columns, "place_in_range + shift AS place", "n_places")
+
+
 def count_up_to(frame: DataFrame, key: str, limit: str, name: str) -> DataFrame:
     """One row per number from 1 to the row's positive ``limit``; long counts are shared out in blocks."""
     blocks = frame.selectExpr("*", f"explode(sequence(1L, {limit}, {COUNT_BLOCK}L)) AS block_start")

@@ -1,4 +1,4 @@
-"""User, item and feature profiles, each key with all of its members in one row."""
+"""User, item and feature profiles, each key with all of its members in one row or in numbered pages."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from tastemesh.operators.ratings import highest_ratings, rated_pairs, relative_r
 from tastemesh.queries.definitions import CLEAN_TABLES, ranked
 from tastemesh.sources.tables import read_features, read_ratings
 
+PAGE_SIZE = 1000
+
 
 def _members_by_mean(key: str, member: str, comparison: str) -> str:
     return f"""WITH {CLEAN_TABLES}
@@ -115,3 +117,42 @@ balance AS (
     FROM best JOIN means USING (user_id) JOIN links USING (item_id) GROUP BY ALL HAVING n_positive > n_negative)
 SELECT user_id, rank, feature_id, n_positive, n_negative
 FROM ({ranked("balance", "user_id", "n_positive - n_negative", "feature_id", 5)})"""
+
+
+def _in_pages(whole: str, key: str, *arrays: str) -> str:
+    cuts = ", ".join(f"{name}[{PAGE_SIZE} * (page - 1) + 1 : {PAGE_SIZE} * page] AS {name}" for name in arrays)
+    return f"""SELECT {key}, page::INT AS page, n_pages, {cuts}
+FROM (SELECT *, greatest(1, ceil(len({arrays[0]}) / {PAGE_SIZE}))::INT AS n_pages FROM ({whole})),
+     range(1, n_pages + 1) AS pages(page)"""
+
+
+def item_rating_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's raters and their ratings in pages of 1,000, so that a hit never has to fit in one row."""
+    return profiles.item_rating_maps(highest_ratings(read_ratings(spark, data_dir)), PAGE_SIZE)
+
+
+ITEM_RATING_PAGES_SQL = _in_pages(ITEM_RATING_MAP_SQL, "item_id", "user_ids", "user_ratings")
+
+
+def feature_item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's items in pages of 1,000."""
+    return profiles.items_by_feature(read_features(spark, data_dir), PAGE_SIZE)
+
+
+FEATURE_ITEM_PAGES_SQL = _in_pages(FEATURE_ITEM_SETS_SQL, "feature_id", "item_ids")
+
+
+def item_positive_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who rated each item at or above their own mean, in pages of 1,000; none make one empty page."""
+    return profiles.users_by_item(relative_ratings(read_ratings(spark, data_dir)), "is_positive", PAGE_SIZE)
+
+
+ITEM_POSITIVE_USER_PAGES_SQL = _in_pages(ITEM_POSITIVE_USERS_SQL, "item_id", "user_ids")
+
+
+def item_negative_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who rated each item below their own mean, in pages of 1,000; none make one empty page."""
+    return profiles.users_by_item(relative_ratings(read_ratings(spark, data_dir)), "is_negative", PAGE_SIZE)
+
+
+ITEM_NEGATIVE_USER_PAGES_SQL = _in_pages(ITEM_NEGATIVE_USERS_SQL, "item_id", "user_ids")

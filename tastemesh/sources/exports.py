@@ -1,4 +1,4 @@
-"""The two CSV output formats, each with a reader that undoes its writer.
+"""The CSV output formats, each with a reader that undoes its writer.
 
 An export is a folder of parts. Rows ascend by key within a part and from each part to the next,
 so the parts in name order read as one sorted file. Sorting samples its input first, so pass a
@@ -70,3 +70,19 @@ def read_keyed(spark: SparkSession, path: str, key: str, value: str, value_type:
     rows = spark.read.csv(path, f"{key} BIGINT, {value} STRING", escape='"')
     parsed = f"from_json({value}, '{value_type}')" if "<" in value_type else f"CAST({value} AS {value_type})"
     return rows.selectExpr(key, f"{parsed} AS {value}")
+
+
+def write_pages(pages: DataFrame, path: str) -> None:
+    """Write a key, ``page``, ``n_pages`` and a collection as ``key,value`` lines, a key's pages in order.
+
+    The value is always the JSON ``{"page": 1, "n_pages": 2, "members": ...}``, also for a single page.
+    """
+    key, _, _, members = pages.columns
+    lines = pages.selectExpr(key, "page", f"to_json(struct(page, n_pages, {members} AS members)) AS value")
+    _csv_writer(lines.orderBy(key, "page").drop("page"), single_file=False).csv(path)
+
+
+def read_pages(spark: SparkSession, path: str, key: str, members: str, members_type: str) -> DataFrame:
+    """Read a paged export back, as ``read_keyed`` does."""
+    lines = read_keyed(spark, path, key, "value", f"STRUCT<page: INT, n_pages: INT, members: {members_type}>")
+    return lines.select(key, "value.*").withColumnRenamed("members", members)

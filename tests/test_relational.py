@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 
-from tastemesh.operators.graph import connected_roots
-from tastemesh.operators.profiles import gather
+from tastemesh.operators.graph import connected_roots, dense_core
+from tastemesh.operators.profiles import feature_counts, gather
 from tastemesh.operators.relational import (
     count_up_to,
     join_in_lanes,
@@ -16,6 +18,7 @@ from tastemesh.operators.relational import (
     summarize,
     top_k,
 )
+from tastemesh.sources.scratch import scratch_scope
 from tests.support import assert_rows, frame, settings
 
 LIKE_A_LARGE_JOB = {
@@ -81,10 +84,26 @@ def test_shared_members_are_found_from_either_side(spark):
 
 def test_pages_split_a_large_profile_and_lose_nothing(spark):
     rows = spark.range(1003).selectExpr("if(id < 1000, 0, id) AS key", "id")
-    pages = gather(rows, "key", {"id": "ids"}, page_size=50, keep="id % 2 = 0").collect()
-    assert sorted(member for key, ids in pages if key == 0 for member in ids) == list(range(0, 1000, 2))
-    assert max(len(ids) for _, ids in pages) < 100
-    assert_rows([page for page in pages if page.key], [(1000, [1000]), (1001, []), (1002, [1002])])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pages = gather(rows, "key", {"id": "ids"}, page_size=50, keep="id % 2 = 0").collect()
+    hot = [(0, page + 1, 10, list(range(100 * page, 100 * page + 100, 2))) for page in range(10)]
+    assert_rows(pages, [*hot, (1000, 1, 1, [1000]), (1001, 1, 1, []), (1002, 1, 1, [1002])])
+
+
+def test_counting_features_shuffles_only_to_join_and_to_count(spark):
+    with settings(spark, LIKE_A_LARGE_JOB):
+        counts = feature_counts(frame(spark, "ratings", [(1, 1, 1)] * 2), frame(spark, "item_features", [(1, 1)] * 2))
+        assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+
+
+def test_peeling_a_long_chain_holds_one_copy_at_the_end(spark):
+    square = [(user, item, 5) for user in (-1, 0) for item in (-1, 0)]
+    chain = [(user, item, 5) for user in range(1, 6) for item in (user - 1, user)]
+    with scratch_scope(spark):
+        core = dense_core(frame(spark, "ratings", square + chain), 2, 2)
+        assert_rows(core, square)
+        scope = Path(core.inputFiles()[0].removeprefix("file://")).parents[2]
+        assert len(list(scope.rglob("step-*"))) == 1
 
 
 def test_long_chains_are_connected(spark):
