@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
 from tastemesh.models.factors import FactorBased
+from tastemesh.operators.diversity import Diverse
 from tastemesh.operators.holdout import Holdout
 from tastemesh.operators.lists import ItemBased, MostPopular, UserBased
 from tastemesh.operators.user_cf import N_NEIGHBORS
@@ -17,27 +19,39 @@ from tastemesh.plans.profiles import export_profiles
 from tastemesh.plans.recommend import recommend_files
 from tastemesh.queries import all_queries
 from tastemesh.session import create_session
-from tastemesh.sources.deliveries import LAYOUTS
+from tastemesh.sources.deliveries import LAYOUTS, Delivery, HiddenFile, locate
 
 SHOWN_ROWS = 20
+RECOMMENDERS = {
+    "users": lambda args: UserBased(args.neighbors),
+    "diverse": lambda args: Diverse(args.neighbors),
+    "items": lambda args: ItemBased(),
+    "popular": lambda args: MostPopular(),
+    "factors": lambda args: FactorBased(),
+}
+
+
+def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
+    """Each kind of file from the path of its own option, or else from the input folder."""
+    paths = {}
+    for layout in LAYOUTS:
+        with suppress(FileNotFoundError):
+            paths[layout.name] = getattr(args, layout.name) or locate(spark, args.input_dir, layout)
+    return paths
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write five items for every target."""
-    recommend_files(spark, args.input_dir, args.output_dir, args.neighbors, args.single_file)
+    recommender = RECOMMENDERS[args.by](args)
+    recommend_files(spark, _delivery(spark, args), args.output_dir, recommender, args.fill, args.single_file)
     print(f"The lists are in {args.output_dir}/lists")
     return 0
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Score a recommender on held-out ratings."""
-    recommenders = {
-        "users": UserBased(args.neighbors),
-        "items": ItemBased(),
-        "popular": MostPopular(),
-        "factors": FactorBased(),
-    }
-    report = evaluate_files(spark, args.input_dir, args.output_dir, recommenders[args.by], Holdout(seed=args.seed))
+    recommender, holdout = RECOMMENDERS[args.by](args), Holdout(seed=args.seed)
+    report = evaluate_files(spark, _delivery(spark, args), args.output_dir, recommender, holdout, args.fill)
     first = report.select("map_at_5").first()
     print(f"MAP@5 = {first.map_at_5:.6f}" if first else "No user has enough liked items to be tested")
     return 0
@@ -45,7 +59,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write the user, item and feature profiles."""
-    export_profiles(spark, args.input_dir, args.output_dir)
+    export_profiles(spark, _delivery(spark, args), args.output_dir)
     print(f"The profiles are in {args.output_dir}")
     return 0
 
@@ -59,8 +73,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Show the files with malformed lines or without a header; exit with 1 if there are any."""
-    faulty = validate_files(spark, args.input_dir).where("NOT loadable OR header_missing")
+    """Show the files with malformed lines, a hidden name or no header; exit with 1 if there are any."""
+    try:
+        faulty = validate_files(spark, _delivery(spark, args)).where("NOT loadable OR header_missing")
+    except HiddenFile as error:
+        print(error)
+        return 1
     if faulty.isEmpty():
         print("All files are sound")
         return 0
@@ -87,15 +105,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         for path in paths:
             added.add_argument(path)
+        if "input_dir" in paths:
+            for layout in LAYOUTS:
+                added.add_argument(f"--{layout.name}", help=f"a file or folder of {layout.name}, if not in input_dir")
         return added
 
     recommend = command(_recommend, "input_dir", "output_dir")
     recommend.add_argument("--single-file", action="store_true", help="write the lists as one part; for small runs")
     evaluate = command(_evaluate, "input_dir", "output_dir")
-    evaluate.add_argument("--by", choices=["users", "items", "popular", "factors"], default="users")
     evaluate.add_argument("--seed", type=int, default=Holdout().seed, help="decides which users are tested")
-    for with_neighbors in (recommend, evaluate):
-        with_neighbors.add_argument("--neighbors", type=int, default=N_NEIGHBORS, help="similar users who vote")
+    for listing in (recommend, evaluate):
+        listing.add_argument("--by", choices=RECOMMENDERS, default="users")
+        listing.add_argument("--neighbors", type=int, default=N_NEIGHBORS, help="similar users who vote")
+        listing.add_argument("--no-fill", dest="fill", action="store_false", help="add no popular items to short lists")
     command(_profiles, "input_dir", "output_dir")
     load = command(_load, "source", "output_dir")
     load.add_argument("--kind", choices=[layout.name for layout in LAYOUTS], default="ratings")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from dataclasses import is_dataclass
+from dataclasses import dataclass, field, is_dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators.relational import summarize
 
@@ -17,8 +18,29 @@ def describe_rows(frame: DataFrame) -> dict[str, Any]:
     return summarize(frame, rows="count(*)", checksum=checksum).first().asDict()
 
 
+def describe_files(spark: SparkSession, path: str) -> dict[str, Any]:
+    """``describe_rows`` of the path, length and modification time of each file under ``path``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return describe_rows(files.select("path", "length", "modificationTime"))
+
+
+@dataclass(frozen=True)
+class Named:
+    """A function under a ``name`` that its owner changes whenever its results would change."""
+
+    name: str
+    function: Callable[..., DataFrame] = field(repr=False)
+
+    def __call__(self, *arguments: DataFrame, **named: DataFrame) -> DataFrame:
+        return self.function(*arguments, **named)
+
+
 def describe_callable(function: Callable[..., object]) -> str:
-    """A name that is the same in every process; a dataclass also shows its parameters."""
-    if is_dataclass(function):
+    """A dataclass of plain values is known by them.
+
+    Nothing tells whether any other callable is the one of an earlier run, so it is always taken to
+    be new. Wrap it in ``Named`` to be able to resume.
+    """
+    if is_dataclass(function) and " at 0x" not in repr(function):
         return repr(function)
-    return getattr(function, "__qualname__", type(function).__qualname__)
+    return f"unnamed {uuid.uuid4().hex}"

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators.relational import union_all
-from tastemesh.sources.deliveries import LAYOUTS, Layout, check_files, locate, number_lines, parse_text, read_text
+from tastemesh.plans.identity import describe_files
+from tastemesh.session import side_by_side
+from tastemesh.sources.deliveries import (
+    LAYOUTS,
+    Delivery,
+    Layout,
+    check_files,
+    locate,
+    number_lines,
+    parse_text,
+    read_text,
+)
 from tastemesh.sources.folders import Folder, RunFolder
 
 
@@ -57,21 +70,31 @@ def ingest(folder: Folder, source: str, layout: Layout, strict: bool = False) ->
 
 def load_files(spark: SparkSession, source: str, output_dir: str, layout: Layout, strict: bool = False) -> Loaded:
     """``ingest`` as a run of its own."""
-    run = RunFolder(spark, output_dir, {"job": "load", layout.name: Folder(spark, source).summary(), "strict": strict})
+    run = RunFolder(spark, output_dir, {"job": "load", layout.name: describe_files(spark, source), "strict": strict})
     loaded = ingest(run, source, layout, strict)
     run.mark_complete()
     return loaded
 
 
-def validate_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """``check_files`` for every kind of file that the delivery in ``input_dir`` has."""
+def start_run(
+    spark: SparkSession, delivery: Delivery, output_dir: str, layouts: Sequence[Layout], **settings: object
+) -> tuple[RunFolder, list[DataFrame]]:
+    """Open or resume the run folder of a job on a delivery, and ``ingest`` the rows of each layout into it."""
+    sources = {layout.name: locate(spark, delivery, layout) for layout in layouts}
+    described = side_by_side(spark, partial(describe_files, spark), sources.values())
+    run = RunFolder(spark, output_dir, settings | dict(zip(sources, described)))
+    return run, side_by_side(spark, lambda layout: ingest(run, sources[layout.name], layout).rows, layouts)
+
+
+def validate_files(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """``check_files`` for every kind of file that the delivery has."""
     reports = []
     for layout in LAYOUTS:
         try:
-            source = locate(spark, input_dir, layout)
+            source = locate(spark, delivery, layout)
         except FileNotFoundError:
             continue
         reports.append(check_files(number_lines(read_text(spark, source), source), layout))
     if not reports:
-        raise FileNotFoundError(f"{input_dir} holds no ratings, features or targets")
+        raise FileNotFoundError(f"{delivery} holds no ratings, features or targets")
     return union_all(reports)

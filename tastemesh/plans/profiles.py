@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,50 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.operators import profiles
 from tastemesh.operators.ratings import PAIR, relative_ratings, user_means
 from tastemesh.operators.relational import summarize
-from tastemesh.plans.ingest import ingest
+from tastemesh.plans.ingest import start_run
 from tastemesh.session import side_by_side
-from tastemesh.sources.deliveries import FEATURES, RATINGS, locate
-from tastemesh.sources.exports import read_keyed, write_keyed
-from tastemesh.sources.folders import Folder, RunFolder
+from tastemesh.sources.deliveries import FEATURES, RATINGS, Delivery
+from tastemesh.sources.exports import read_keyed, read_pages, write_keyed, write_pages
 from tastemesh.sources.scratch import materialize
 
 
-def _as_map(profile: DataFrame) -> DataFrame:
-    key, members, values = profile.columns
-    return profile.selectExpr(key, f"map_from_arrays({members}, {values}) AS value")
-
-
-def all_profiles(relative: DataFrame, features: DataFrame, page_size: int | None) -> dict[str, DataFrame]:
-    """Each profile's name and its key and value columns, from ``relative_ratings`` and distinct features."""
+def paged_profiles(relative: DataFrame, features: DataFrame) -> dict[str, Callable[[int], DataFrame]]:
+    """By name, what builds each profile for a page size, from ``relative_ratings`` and distinct features."""
     return {
-        "user_mean": user_means(relative).select("user_id", "mean_rating"),
-        "user_ratings": _as_map(profiles.user_rating_maps(relative, page_size)),
-        "user_centered_ratings": _as_map(profiles.user_centered_maps(relative, page_size)),
-        "user_positive_items": profiles.items_by_user(relative, "is_positive", page_size),
-        "user_negative_items": profiles.items_by_user(relative, "is_negative", page_size),
-        "user_feature_counts": _as_map(profiles.user_feature_profiles(relative.select(*PAIR), features, page_size)),
-        "item_ratings": _as_map(profiles.item_rating_maps(relative, page_size)),
-        "item_positive_users": profiles.users_by_item(relative, "is_positive", page_size),
-        "item_negative_users": profiles.users_by_item(relative, "is_negative", page_size),
-        "item_features": profiles.features_by_item(features, page_size),
-        "feature_items": profiles.items_by_feature(features, page_size),
+        "user_ratings": partial(profiles.user_rating_maps, relative),
+        "user_centered_ratings": partial(profiles.user_centered_maps, relative),
+        "user_positive_items": partial(profiles.items_by_user, relative, "is_positive"),
+        "user_negative_items": partial(profiles.items_by_user, relative, "is_negative"),
+        "user_feature_counts": partial(profiles.user_feature_profiles, relative.select(*PAIR), features),
+        "item_ratings": partial(profiles.item_rating_maps, relative),
+        "item_positive_users": partial(profiles.users_by_item, relative, "is_positive"),
+        "item_negative_users": partial(profiles.users_by_item, relative, "is_negative"),
+        "item_features": partial(profiles.features_by_item, features),
+        "feature_items": partial(profiles.items_by_feature, features),
     }
 
 
+def _write_profile(build: Callable[[int], DataFrame], page_size: int, path: str) -> None:
+    pages = build(page_size)
+    arrays = pages.columns[3:]
+    members = arrays[0] if len(arrays) == 1 else f"map_from_arrays({', '.join(arrays)})"
+    write_pages(pages.selectExpr(*pages.columns[:3], f"{members} AS members"), path)
+
+
 def export_profiles(
-    spark: SparkSession, input_dir: str, output_dir: str, page_size: int = profiles.EXPORT_PAGE_SIZE
+    spark: SparkSession, delivery: Delivery, output_dir: str, page_size: int = profiles.EXPORT_PAGE_SIZE
 ) -> DataFrame:
-    """Write ``all_profiles`` of the rating and feature files and return ``summarize_export``.
-
-    A key with more than ``page_size`` members continues on further lines with the same key.
-    """
-    layouts = (RATINGS, FEATURES)
-    sources = {layout.name: locate(spark, input_dir, layout) for layout in layouts}
-    inputs = {name: Folder(spark, source).summary() for name, source in sources.items()}
-    run = RunFolder(spark, output_dir, {"job": "profiles", "page_size": page_size, **inputs})
-    ratings, features = side_by_side(spark, lambda layout: ingest(run, sources[layout.name], layout).rows, layouts)
-    exports = all_profiles(materialize(relative_ratings(ratings)), materialize(features.distinct()), page_size)
-    side_by_side(spark, lambda name: run.publish(name, partial(write_keyed, exports[name])), exports)
+    """Write ``user_mean`` and the ``paged_profiles`` of the rating and feature files; return ``summarize_export``."""
+    run, (ratings, features) = start_run(
+        spark, delivery, output_dir, [RATINGS, FEATURES], job="profiles", page_size=page_size
+    )
+    relative = materialize(relative_ratings(ratings))
+    builders = paged_profiles(relative, materialize(features.distinct()))
+    writers = {name: partial(_write_profile, build, page_size) for name, build in builders.items()}
+    writers["user_mean"] = partial(write_keyed, user_means(relative).select("user_id", "mean_rating"))
+    side_by_side(spark, lambda name: run.publish(name, writers[name]), writers, at_once=6)
     run.mark_complete()
     return summarize_export(spark, output_dir)
 
@@ -60,20 +59,20 @@ def export_profiles(
 def summarize_export(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per user that sums up their profiles as they stand in the written files."""
 
-    def totals(name: str, value_type: str, **aggregates: str) -> DataFrame:
-        lines = read_keyed(spark, f"{output_dir}/{name}", "user_id", "value", value_type)
+    def totals(name: str, members_type: str, **aggregates: str) -> DataFrame:
+        lines = read_pages(spark, f"{output_dir}/{name}", "user_id", "members", members_type)
         return summarize(lines, "user_id", **aggregates)
 
     summary, *others = [
-        totals("user_ratings", "MAP<STRING, INT>", n_items="sum(size(value))"),
-        totals("user_mean", "DOUBLE", mean_rating="max(value)"),
-        totals("user_positive_items", "ARRAY<BIGINT>", n_positive="sum(size(value))"),
-        totals("user_negative_items", "ARRAY<BIGINT>", n_negative="sum(size(value))"),
+        totals("user_ratings", "MAP<STRING, INT>", n_items="sum(size(members))"),
+        read_keyed(spark, f"{output_dir}/user_mean", "user_id", "mean_rating", "DOUBLE"),
+        totals("user_positive_items", "ARRAY<BIGINT>", n_positive="sum(size(members))"),
+        totals("user_negative_items", "ARRAY<BIGINT>", n_negative="sum(size(members))"),
         totals(
             "user_feature_counts",
             "MAP<STRING, BIGINT>",
-            n_features="sum(size(value))",
-            n_feature_links="sum(aggregate(map_values(value), 0L, (total, n) -> total + n))",
+            n_features="sum(size(members))",
+            n_feature_links="sum(aggregate(map_values(members), 0L, (total, n) -> total + n))",
         ),
     ]
     for other in others:

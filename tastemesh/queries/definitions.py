@@ -61,6 +61,24 @@ lists AS (
     FROM (SELECT DISTINCT user_id FROM {asking}) LEFT JOIN top5 USING (user_id) GROUP BY user_id)"""
 
 
+def diverse_picks(features: str) -> str:
+    """CTE ``picks``: five of each user's ``candidates`` by ``turn``, marked down for likeness to earlier picks."""
+    steps = [
+        f"""open_1 AS MATERIALIZED (
+    SELECT user_id, item_id, score, score AS worth, coalesce(tags, []) AS tags FROM candidates
+    LEFT JOIN (SELECT item_id, list(DISTINCT feature_id) AS tags FROM {features} GROUP BY ALL) USING (item_id))"""
+    ]
+    overlap = "len(list_intersect(a.tags, b.tags)) / greatest(1, len(list_distinct(a.tags || b.tags)))"
+    for turn in range(1, 6):
+        steps.append(f"""
+pick_{turn} AS MATERIALIZED ({ranked(f"open_{turn}", "user_id", "worth", "item_id", 1)}),
+open_{turn + 1} AS MATERIALIZED (
+    SELECT user_id, a.item_id, a.score, least(a.worth, a.score * (1 - {overlap})) AS worth, a.tags
+    FROM open_{turn} a JOIN pick_{turn} b USING (user_id) WHERE a.item_id <> b.item_id)""")
+    picks = " UNION ALL ".join(f"SELECT user_id, {turn} AS turn, item_id FROM pick_{turn}" for turn in range(1, 6))
+    return f"{', '.join(steps)}, picks AS ({picks})"
+
+
 def draw(text: str) -> str:
     """The first 32 bits of the MD5 of a text, as an integer."""
     return f"('0x' || substr(md5({text}), 1, 8))::BIGINT"

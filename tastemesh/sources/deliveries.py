@@ -7,6 +7,7 @@ text of a bad line apart from an empty field, so files are read as text and pars
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,6 +19,15 @@ from tastemesh.sources.scratch import materialize
 from tastemesh.sources.tables import BATCH_BYTES, file_stream
 
 INTEGER_FIELD = r"[ \t]*[+-]?[0-9]+[ \t]*"
+# Hidden names that hold no delivered rows: job markers, checksums, and copies still on their way.
+KNOWN_MARKER = r"_SUCCESS|_temporary|_spark_metadata|\.DS_Store|.*\.(crc|tmp)"
+
+Delivery = str | Mapping[str, str]
+"""A folder that holds each kind of file under its usual name, or for each kind's name a path of its own."""
+
+
+class HiddenFile(ValueError):
+    """A delivery has a file that Spark would pass over in silence."""
 
 
 @dataclass(frozen=True)
@@ -47,13 +57,26 @@ TARGETS = Layout("targets", {"user_id": "BIGINT"}, allows_more_fields=False)
 LAYOUTS = (RATINGS, FEATURES, TARGETS)
 
 
-def locate(spark: SparkSession, input_dir: str, layout: Layout) -> str:
-    """Where a delivery keeps one kind of file: in a folder such as ``ratings``, or in ``ratings.csv``."""
-    folder = Folder(spark, input_dir)
+def locate(spark: SparkSession, delivery: Delivery, layout: Layout) -> str:
+    """Where a delivery keeps one kind of file: at its own path, in a folder such as ``ratings``, or in a CSV."""
+    if isinstance(delivery, Mapping):
+        if layout.name not in delivery:
+            raise FileNotFoundError(f"No path is given for {layout.name}")
+        return delivery[layout.name]
+    folder = Folder(spark, delivery)
     for name in (layout.name, f"{layout.name}.csv"):
         if folder.holds(name):
             return folder.child(name)
-    raise FileNotFoundError(f"{input_dir} has neither {layout.name}/ nor {layout.name}.csv")
+    raise FileNotFoundError(f"{delivery} has neither {layout.name}/ nor {layout.name}.csv")
+
+
+def refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    """Raise ``HiddenFile`` if a name under ``path`` starts with ``_`` or ``.`` and is no known marker."""
+    folder = Folder(spark, path)
+    for found in [folder.path.rpartition("/")[2]] if folder.is_file() else folder.find("[_.]*"):
+        names = found.split("/")
+        if names[-1].startswith(("_", ".")) and not any(re.fullmatch(KNOWN_MARKER, name) for name in names):
+            raise HiddenFile(f"Spark cannot read {found} in {path}: rename it so that it starts with neither _ nor .")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -62,11 +85,13 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, split, line`` for every line under ``path``; a large file is read in parallel splits."""
+    refuse_hidden_files(spark, path)
     return _with_origin(spark.read.option("recursiveFileLookup", True).text(path))
 
 
 def stream_text(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``read_text`` as a stream of the files that land in a folder; a batch holds whole files."""
+    refuse_hidden_files(spark, path)
     return _with_origin(file_stream(spark, batch_bytes).option("recursiveFileLookup", True).text(path))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +38,22 @@ class Folder:
         """The full path without scheme and host."""
         return self._files.makeQualified(self._root).toUri().getPath()
 
-    def summary(self) -> dict[str, object]:
-        """Where the folder is and how much it holds, which gives away most changes to an input."""
-        content = self._files.getContentSummary(self._root)
-        return {"path": self.absolute_path(), "files": content.getFileCount(), "bytes": content.getLength()}
+    def is_file(self) -> bool:
+        return self._files.isFile(self._root)
+
+    def size_of(self, name: str) -> int:
+        """The bytes of all files under ``name``."""
+        return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
+    def find(self, name_pattern: str) -> Iterator[str]:
+        """The relative paths, at any depth, of the files and folders whose name fits a glob."""
+        above = self.path
+        for depth in count(1):
+            if not self._files.globStatus(self._hadoop_path(f"{above}/*")):
+                return
+            for status in self._files.globStatus(self._hadoop_path(f"{above}/{name_pattern}")):
+                yield "/".join(status.getPath().toString().split("/")[-depth:])
+            above += "/*"
 
     def create(self) -> None:
         self._files.mkdirs(self._root)

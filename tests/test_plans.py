@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tastemesh.cli import main
+from tastemesh.operators.diversity import Diverse
 from tastemesh.operators.holdout import Holdout
 from tastemesh.plans.evaluate import evaluate_files
+from tastemesh.plans.identity import Named
 from tastemesh.plans.ingest import MalformedLine, load_files, validate_files
 from tastemesh.plans.profiles import export_profiles
 from tastemesh.plans.recommend import apply_recommender, list_table, recommend_all_users, recommend_files, refresh_lists
 from tastemesh.plans.upkeep import CatalogueTable, RatingTable
 from tastemesh.queries.recommendations import RECOMMEND_ALL_USERS_RESUMABLE_SQL
-from tastemesh.sources.deliveries import RATINGS
+from tastemesh.sources.deliveries import RATINGS, HiddenFile
 from tastemesh.sources.tables import read_ratings
 from tests.odd_tables import DAY, START
 from tests.support import assert_matches_sql, assert_rows, exported_text, frame, write_files
@@ -41,6 +44,12 @@ def part_files(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("part-*") if "_pending" not in str(path)}
 
 
+def single_pages(folder: Path) -> str:
+    """The lines of an export without quotes, and without the wrapping of keys that have one page."""
+    lines = exported_text(folder).replace('"', "").split()
+    return " ".join(re.sub(r"\{page:1,n_pages:1,members:(.*)\}", r"\1", line) for line in lines)
+
+
 def test_the_main_job_resumes_to_one_complete_list_file(spark, input_dir, output, stopped_before):
     with stopped_before("lists"):
         recommend_files(spark, input_dir, str(output))
@@ -66,13 +75,48 @@ def test_a_load_quarantines_bad_lines_and_a_strict_one_fails(spark, input_dir, o
     assert load_files(spark, f"{source}/b.csv", str(output / "sound"), RATINGS, strict=True).rows.count() == 2
 
 
-def test_a_changed_input_is_not_mistaken_for_a_rerun(spark, input_dir, output):
+@pytest.mark.parametrize("change", [{"c.csv": "header\n5,5,5\n"}, {"b.csv": "9,9,9\n2,30,5\n3,40,2\n"}])
+def test_a_changed_input_is_not_mistaken_for_a_rerun(spark, input_dir, output, change):
     load_files(spark, f"{input_dir}/ratings", str(output), RATINGS)
-    write_files(Path(input_dir), {"ratings/c.csv": "header\n5,5,5\n"})
+    write_files(Path(input_dir, "ratings"), change)
     with pytest.raises(ValueError, match="other settings"):
         load_files(spark, f"{input_dir}/ratings", str(output), RATINGS)
 
 
+def test_a_second_function_is_not_mistaken_for_the_first(spark, output):
+    first, second = (
+        lambda ratings, targets, item=item: targets.selectExpr("user_id", "1 AS rank", f"{item}L AS item_id")
+        for item in (1, 2)
+    )
+    inputs = frame(spark, "ratings", []), frame(spark, "target_users", [(1,)]), str(output)
+    apply_recommender(first, *inputs)
+    with pytest.raises(ValueError, match="other settings"):
+        apply_recommender(second, *inputs)
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "late/.b.csv", "_late/b.csv"])
+def test_a_file_that_spark_would_hide_is_refused(spark, input_dir, output, name):
+    source = write_files(Path(input_dir, "ratings"), {"_SUCCESS": "", "_temporary/0/_x": "", ".c.csv.tmp": "h"})
+    validate_files(spark, {"ratings": source})
+    write_files(Path(source), {name: "header\n1,2,3\noops\n"})
+    with pytest.raises(HiddenFile):
+        load_files(spark, source, str(output), RATINGS, strict=True)
+    with pytest.raises(HiddenFile):
+        validate_files(spark, input_dir)
+
+
+def test_any_recommender_runs_on_files_of_any_name(spark, tmp_path, output):
+    files = {
+        "train.csv": "h\n1,1,5\n" + "".join(f"2,{item},5\n" for item in range(1, 7)),
+        "tags/part.txt": "h\n2,7\n3,7\n4,7\n4,8\n5,9\n",
+        "who.csv": "h\n1\n9\n",
+    }
+    write_files(tmp_path, files)
+    paths = {"ratings": f"{tmp_path}/train.csv", "features": f"{tmp_path}/tags", "targets": f"{tmp_path}/who.csv"}
+    recommend_files(spark, paths, str(output), Diverse(n=2, shortlist=2), fill=False)
+    assert exported_text(output / "lists") == "userId,RecommendedItemIds\r\n1,2 5 \r\n9,\r\n"
+
+
 def test_validation_points_at_the_first_bad_line_and_at_missing_headers(spark, input_dir):
     report = validate_files(spark, input_dir).select("source", "file_name", "first_bad_line_no", "header_missing")
     expected = [
@@ -88,10 +132,11 @@ def test_evaluation_hides_the_held_out_pairs_from_any_recommender(spark, tmp_pat
     text = "header\n" + "".join(f"1,{item},9\n" for item in range(1, 7)) + "2,1,3\n2,1,4\n"
     input_dir, shown = write_files(tmp_path / "liked", {"ratings.csv": text}), []
 
-    def fixed_list(ratings, targets):
+    def same_items(ratings, targets):
         shown.append(ratings.collect())
         return targets.selectExpr("user_id", "stack(3, 1, 2L, 2, 6L, 3, 5L) AS (rank, item_id)")
 
+    fixed_list = Named("fixed list", same_items)
     with stopped_before("report"):
         evaluate_files(spark, input_dir, str(output), fixed_list, Holdout(share=1.0))
     [row] = evaluate_files(spark, input_dir, str(output), fixed_list, Holdout(share=1.0)).collect()
@@ -100,7 +145,8 @@ def test_evaluation_hides_the_held_out_pairs_from_any_recommender(spark, tmp_pat
     assert row.scored_items == [2, 6, 5] and set(row.item_ids[3:]) <= {1, 6}
     assert row.scored_precision == pytest.approx((1 + 2 / 3) / 5)
     assert exported_text(output / "test") == '1,"[1,2,3,4,5]"\r\n'
-    assert exported_text(output / "train") == '1,"[""6[9]""]"\r\n2,"[""1[3]"",""1[4]""]"\r\n'
+    assert single_pages(output / "train") == "1,[6[9]] 2,[1[3],1[4]]"
+    assert exported_text(output / "trace").startswith("1,1/1 2/3")
 
 
 def test_any_recommender_is_applied_to_the_distinct_targets(spark, output):
@@ -128,9 +174,12 @@ def test_every_profile_gets_its_own_export(spark, input_dir, output):
         "item_features": "10,[7] 20,[7,8] 50,[8]",
         "feature_items": "7,[10,20] 8,[20,50]",
     }
-    written = {name: " ".join(exported_text(output / "whole" / name).replace('"', "").split()) for name in expected}
-    assert written == expected
+    assert {name: single_pages(output / "whole" / name) for name in expected} == expected
     assert_rows(export_profiles(spark, input_dir, str(output / "paged"), page_size=1), summary)
+    line = '{},"{{""page"":{},""n_pages"":{},""members"":[{}]}}"\r\n'
+    whole, paged = (exported_text(output / run / "feature_items") for run in ("whole", "paged"))
+    assert whole.startswith(line.format(7, 1, 1, "10,20"))
+    assert paged.startswith(line.format(7, 1, 2, 10) + line.format(7, 2, 2, 20))
 
 
 def test_a_resumed_run_for_all_users_skips_finished_shards(spark, odd_dir, output, stopped_before):
