@@ -12,6 +12,7 @@ from tastemesh.functions.scores import LIKED_FROM
 from tastemesh.operators.popularity import POOL_SIZE, rating_counts
 from tastemesh.operators.relational import first_rows, summarize, top_k
 from tastemesh.sources.keyed_table import KeyedTable
+from tastemesh.sources.scratch import materialize
 from tastemesh.sources.tables import IS_WHOLE_RATING, SCHEMAS
 from tastemesh.streaming.job import MICROS_PER_HOUR, StreamJob, once_each
 
@@ -61,8 +62,6 @@ class TrendingItems(StreamJob):
     Lateness is read from the event itself, so it does not depend on how the feed is batched.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -74,25 +73,22 @@ class TrendingItems(StreamJob):
         super().__init__(spark, output_dir)
         self._size, self._horizon = size, horizon
         self._is_late = f"unix_micros(received_at) - unix_micros(rated_at) > {late_after_hours * MICROS_PER_HOUR}"
-        schema = "day DATE, rank INT, item_id BIGINT, n_ratings BIGINT, n_liked BIGINT"
-        self._charts = KeyedTable(spark, self.folder.child("charts"), schema, ["day", "rank"])
+        schema = "item_id BIGINT, n_ratings BIGINT, n_liked BIGINT"
+        self._counts = KeyedTable(spark, self.folder.child("counts"), f"day DATE, {schema}", ["item_id", "day"])
+        self._charts = KeyedTable(spark, self.folder.child("charts"), f"day DATE, rank INT, {schema}", ["day", "rank"])
         self.late_events = KeyedTable(spark, self.folder.child("late"), SCHEMAS["rating_events"], ["event_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A late event is a group of its own, which lets one query and one checkpoint feed both outputs.
-        events = once_each(stream.dropna(), self._horizon).selectExpr(
-            f"date_from_unix_date(int(floor(unix_seconds(rated_at) / {24 * 3600}))) AS day",
-            "item_id",
-            "rating",
-            f"if({self._is_late}, struct({', '.join(self.late_events.columns)}), NULL) AS late_event",
-        )
-        liked = f"count_if(rating >= {LIKED_FROM})"
-        return summarize(events, ["day", "item_id", "late_event"], n_ratings="count(*)", n_liked=liked)
+        return once_each(stream.dropna(), self._horizon)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        self.late_events.commit(batch.where("late_event IS NOT NULL").select("late_event.*"), version)
-        risers = batch.where("late_event IS NULL").drop("late_event")
-        contenders = self._charts.read(version - 1, only=risers.select("day")).drop("rank").unionByName(risers)
+        self.late_events.commit(batch.where(self._is_late), version)
+        day = f"date_from_unix_date(int(floor(unix_seconds(rated_at) / {24 * 3600}))) AS day"
+        timely = batch.where(f"NOT ({self._is_late})").selectExpr(day, "item_id", f"rating >= {LIKED_FROM} AS liked")
+        added = materialize(summarize(timely, self._counts.keys, n_ratings="count(*)", n_liked="count_if(liked)"))
+        self._counts.accumulate(added, version, n_ratings="sum(n_ratings)", n_liked="sum(n_liked)")
+        risers = self._counts.read(version, only=added.select(*self._counts.keys))
+        contenders = self._charts.read(version - 1, only=added.select("day")).drop("rank").unionByName(risers)
         contenders = summarize(contenders, ["day", "item_id"], n_ratings="max(n_ratings)", n_liked="max(n_liked)")
         self._charts.commit(top_k(contenders, "day", "n_ratings DESC, item_id", self._size), version)
 

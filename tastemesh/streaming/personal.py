@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators.item_cf import N_ITEM_NEIGHBORS, nearest_items, score_histories
+from tastemesh.operators.profiles import feature_counts
 from tastemesh.operators.ratings import PAIR, rated_pairs
-from tastemesh.operators.relational import join_skewed, summarize
+from tastemesh.operators.relational import summarize
 from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.keyed_table import KeyedTable
+from tastemesh.sources.scratch import materialize
 from tastemesh.sources.tables import IS_WHOLE_RATING
 from tastemesh.streaming.job import StreamJob
 
@@ -16,8 +18,6 @@ from tastemesh.streaming.job import StreamJob
 class FeatureProfiles(StreamJob):
     """Counts, per user and feature, the distinct streamed items that carry it in a fixed catalogue."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output_dir: str, features: DataFrame):
         super().__init__(spark, output_dir)
         self._features = self.folder.publish_table("catalogue", lambda: features)
@@ -25,11 +25,12 @@ class FeatureProfiles(StreamJob):
         self._profiles = KeyedTable(spark, self.folder.child("profiles"), schema, ["user_id", "feature_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        new_pairs = stream.where(IS_WHOLE_RATING).select(*PAIR).dropDuplicates()
-        return summarize(new_pairs.join(self._features, "item_id"), self._profiles.keys, n_items="count(*)")
+        return stream.where(IS_WHOLE_RATING).select(*PAIR).dropDuplicates()
 
     def update(self, batch: DataFrame, version: int) -> None:
-        self._profiles.commit(batch, version)
+        # Outside the streaming plan, adaptive execution can split a hit item's share of this join.
+        additions = materialize(feature_counts(batch, self._features))
+        self._profiles.accumulate(additions, version, n_items="sum(n_items)")
 
     def read(self) -> DataFrame:
         return self._profiles.read()
@@ -52,9 +53,15 @@ class LiveRecommendations(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self._n = n
-        self._stored_pairs = self.folder.publish_table("stored_pairs", lambda: rated_pairs(stored_ratings))
-        self._item_neighbors = self.folder.publish_table("model", lambda: nearest_items(self._stored_pairs, k))
-        self._streamed = KeyedTable(spark, self.folder.child("streamed"), "user_id BIGINT, item_id BIGINT", PAIR)
+        self._stored, self._streamed = (
+            KeyedTable(spark, self.folder.child(name), "user_id BIGINT, item_id BIGINT", PAIR)
+            for name in ("stored", "streamed")
+        )
+        self._stored.commit(rated_pairs(stored_ratings), 0)
+        schema = "item_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
+        self._model = KeyedTable(spark, self.folder.child("model"), schema, ["item_id", "neighbor_id"])
+        if self._model.latest_version() < 0:
+            self._model.commit(nearest_items(self._stored.read(), k), 0)
         schema = "user_id BIGINT, items ARRAY<STRUCT<rank: INT, item_id: BIGINT, score: DOUBLE>>"
         self._lists = KeyedTable(spark, self.folder.child("lists"), schema, ["user_id"])
 
@@ -67,9 +74,9 @@ class LiveRecommendations(StreamJob):
     def update(self, batch: DataFrame, version: int) -> None:
         self._streamed.commit(batch, version)
         users = batch.select("user_id").distinct()
-        histories = self._streamed.read(version, only=users)
-        seen = histories.unionByName(join_skewed(self._stored_pairs, users, "user_id", "left_semi"))
-        ranked = score_histories(histories, self._item_neighbors, seen, self._n)
+        histories = materialize(self._streamed.read(version, only=users))
+        seen = histories.unionByName(self._stored.read(only=users))
+        ranked = score_histories(histories, self._model.read(only=histories.select("item_id")), seen, self._n)
         lists = summarize(ranked, "user_id", items="sort_array(collect_list(struct(rank, item_id, score)))")
         self._lists.commit(users.join(lists, "user_id", "left"), version, delete_if="items IS NULL")
 

@@ -8,7 +8,7 @@ from tastemesh.functions.scores import LIKED_FROM
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.relational import summarize
 from tastemesh.plans.upkeep import RatingTable
-from tastemesh.sources.deliveries import RATINGS, parse_text
+from tastemesh.sources.deliveries import RATINGS, parse_text, refuse_hidden_files
 from tastemesh.sources.folders import Folder
 from tastemesh.sources.keyed_table import KeyedTable
 from tastemesh.sources.scratch import materialize
@@ -30,6 +30,7 @@ class RatingFileLoader(StreamJob):
         self._landing_dir = landing_dir
 
     def prepare(self, batch: DataFrame) -> DataFrame:
+        refuse_hidden_files(self.spark, self._landing_dir)
         return parse_text(batch, RATINGS, self._landing_dir)
 
     def update(self, batch: DataFrame, version: int) -> None:
@@ -86,8 +87,10 @@ class UserMeans(CurrentRatings):
         self._users.commit(summarize(self._counted(self.ratings.table.read(0), 1), "user_id", **self.TOTALS), 0)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        super().update(batch, version)
-        before, after = (self.ratings.table.read(at, only=batch.select(*PAIR)) for at in (version - 1, version))
+        applied = self.ratings.apply_events(batch, version)
+        before, after = (
+            applied.selectExpr("user_id", f"{name} AS rating").dropna() for name in ("stored_rating", "rating")
+        )
         moves = summarize(self._counted(after, 1).unionByName(self._counted(before, -1)), "user_id", **self.TOTALS)
         self._users.accumulate(materialize(moves), version, delete_if="n_items = 0", **self.TOTALS)
 

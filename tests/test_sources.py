@@ -102,6 +102,19 @@ class TestKeyedTable:
             table.accumulate(additions, 1, feature_id="sum(feature_id)")
             assert_rows(table.read(), [(1, 6), (2, 5)])
 
+    def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(self, spark, tmp_path):
+        large = KeyedTable(spark, str(tmp_path), "id BIGINT, n BIGINT", ["id"], compact_after=2, group_bytes=2**15)
+        large.commit(spark.range(300_000).selectExpr("id", "1 AS n"))
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = large.read(only=spark.range(5))
+            assert len(found.collect()) == 5
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 5 <= scan.metrics().apply("numOutputRows").value() < 30_000
+        for version in (1, 2, 3):
+            large.accumulate(spark.range(version).selectExpr("id", "1 AS n"), version, n="sum(n)")
+        assert [len(list(tmp_path.glob(f"*.{kind}"))) for kind in ("full", "merged")] == [1, 2]
+        assert_rows(large.read(only=spark.range(4)), [(0, 4), (1, 3), (2, 2), (3, 1)])
+
 
 class TestFolders:
     def test_a_run_folder_refuses_another_run(self, spark, tmp_path):
