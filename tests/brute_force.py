@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from hashlib import md5
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tastemesh.queries.definitions import CLEAN_TABLES, holdout, precisions, ranked, similarities, user_cf
+from tastemesh.queries.definitions import CLEAN_TABLES, LATEST_LISTS, holdout, precisions, ranked, similarities, user_cf
 from tests.support import assert_rows, run_sql
 
 TEN_NEAREST = similarities("clean", "user_id", "means", 10)
@@ -328,3 +328,20 @@ def item_embedding_neighbors(rows, data_dir):
     attainable = np.mean([len(list(islice(others, 10))) / 10 for others in relatives])
     assert related - by_chance > 0.8 * (attainable - by_chance)
     return {"related": related, "by_chance": by_chance, "attainable": attainable}
+
+
+def run_difference_intervals(rows, data_dir):
+    liked = set(select(data_dir, "SELECT user_id, item_id FROM rating_events WHERE rating >= 8"))
+    targets = [user for (user,) in select(data_dir, "FROM targets")]
+    precision = defaultdict(lambda: defaultdict(float))
+    for run, user, items in select(data_dir, "FROM latest", LATEST_LISTS):
+        places = [place for place, item in enumerate(items[:5], 1) if (user, item) in liked]
+        precision[run][user] = sum(n / place for n, place in enumerate(places, 1)) / 5
+    assert sorted(tuple(row[:2]) for row in rows) == list(combinations(sorted(precision), 2))
+    for row in rows:
+        a, b = (np.array([precision[run][user] for user in targets]) for run in row[:2])
+        assert tuple(row[2:6]) == pytest.approx((len(targets), np.count_nonzero((a - b).round(9)), a.mean(), b.mean()))
+        means = np.random.default_rng(1).choice(a - b, (5000, len(targets))).mean(axis=1)
+        low, high = np.percentile(means, [2.5, 97.5])
+        assert row.low <= row.high
+        assert row.n_differing < 30 or max(abs(row.low - low), abs(row.high - high)) <= 0.05 * (high - low)
