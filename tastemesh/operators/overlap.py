@@ -11,7 +11,8 @@ trillion pairs. So keys with many holders, the *hot* keys, are treated apart:
 1. Each probe and entry *carries* its hot keys along in a short array. Once a pair has met for any
    reason, the hot part of its overlap is read from the two arrays.
 2. A probe meets all holders of its ordinary keys, but only the smallest few holders of each hot
-   key, its *leaders*. Its k-th best score among those is the *bar* that others must clear.
+   key, its *leaders*. Where entries hold many hot keys each, it also meets its *lookalikes*, which
+   sort next to it by several hot keys at once. Its k-th best score is the *bar* that others must clear.
 3. An entry not met yet shares only hot keys with the probe. Take the least popular of them: their
    score depends on nothing but the entry's size and which more popular keys it holds. Holders that
    agree in both are *twins*. They are scored once as a group, only groups small enough to clear
@@ -29,12 +30,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import best_first, rank_key
-from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for, spread, summarize, top_k, union_all
+from tastemesh.operators.relational import (
+    join_in_lanes,
+    join_skewed,
+    lanes_for,
+    number_rows,
+    spread,
+    summarize,
+    top_k,
+    union_all,
+)
 from tastemesh.session import full_width
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 HIGHEST_ID = UNLIMITED = 2**63 - 1
 LARGEST_HANDFUL = 12
+MANY_HOT_KEYS = 4
 MEETINGS_PER_TASK = 10_000_000
 SMALL_INDEX_ROWS = 1_000_000
 PAIR_COLUMNS = ("probe", "entry", "probe_size", "entry_size", "n_excluded")
@@ -68,12 +79,19 @@ class Probes:
     probe's hot keys, most popular first, to their weights. ``largest``: the highest ``probe_size``.
     ``overflows``: some probe has more hot keys than it carries. ``excluded``: the ``probe, entry`` pairs
     that must not match, or None if the probes are entries and must only not match themselves.
+    ``least_size`` and ``most_size``: SQL over ``probe_size`` for the sizes of the entries that may match.
     """
 
     rows: DataFrame
     largest: int
     overflows: bool
     excluded: DataFrame | None = None
+    least_size: str = "0"
+    most_size: str = f"{UNLIMITED}"
+
+    @property
+    def size_fits(self) -> str:
+        return f"entry_size >= {self.least_size} AND entry_size <= {self.most_size}"
 
     def allowed(self, pairs: DataFrame) -> DataFrame:
         if self.excluded is None:
@@ -114,6 +132,7 @@ class OverlapIndex:
         self._handful = min(LARGEST_HANDFUL, 1 + math.ceil(1.5 * measured["usually_carried"]))
         self._is_small = measured["n"] * (1 + measured["usually_carried"] / self._handful) <= SMALL_INDEX_ROWS
         self._has_hot_keys = measured["n_hot"] > 0
+        self._n_rounds = measured["n"].bit_length() if measured["usually_carried"] >= MANY_HOT_KEYS else 0
         self._overflows = measured["n_hot"] > measured["n_carried"]
         self._postings = self.rows.selectExpr("* EXCEPT (hot_holders)", "array_contains(hot_keys, key) AS is_carried")
 
@@ -161,7 +180,8 @@ class OverlapIndex:
     def best_matches(self, probes: Probes, score: str, k: int, at_least: float = 0.0) -> DataFrame:
         """Each probe's ``k`` best entries, with their ``rank``, among those that share a key and score ``at_least``."""
         leaders = self._leaders(k + 1)
-        best = self._best_met(probes, leaders, score, k, at_least)
+        n_rounds = self._n_rounds if probes.excluded is None else 0
+        best = self._best_met(probes, leaders, score, k, at_least, n_rounds)
         if not self._has_hot_keys:
             return best
 
@@ -174,15 +194,15 @@ class OverlapIndex:
             f"{k} + n_excluded AS wanted",
         )
         most_wanted = k + 1 if probes.excluded is None else UNLIMITED
-        challengers = self._challengers(seekers, leaders, score, most_wanted)
+        challengers = self._challengers(probes, seekers, leaders, score, most_wanted)
         return top_k(self._merge(best, challengers, probes, score), "probe", BEST_FIRST, k)
 
-    def likely_matches(self, probes: Probes, score: str, k: int, n_leaders: int) -> DataFrame:
-        """An approximate ``best_matches`` that stops after meeting ``n_leaders`` holders per hot key.
+    def likely_matches(self, probes: Probes, score: str, k: int, n_rounds: int) -> DataFrame:
+        """An approximate ``best_matches`` of entries, which stops after the leaders and ``n_rounds`` of lookalikes.
 
         Scores are true, but a better entry that shares only hot keys with the probe can be missed.
         """
-        return self._best_met(probes, self._leaders(max(n_leaders, k + 1)), score, k, 0.0)
+        return self._best_met(probes, self._leaders(k + 1), score, k, 0.0, n_rounds)
 
     def matches_from(self, probes: Probes, score: str, at_least: float) -> DataFrame:
         """Every pair that shares a key and scores ``at_least``."""
@@ -193,7 +213,7 @@ class OverlapIndex:
         seekers = probes.rows.where(self._is_hot).selectExpr(
             "*", f"{rank_key(at_least)} AS bar", f"{HIGHEST_ID} AS bar_entry", f"{UNLIMITED} AS wanted"
         )
-        return self._merge(met, self._challengers(seekers, no_leaders, score, UNLIMITED), probes, score)
+        return self._merge(met, self._challengers(probes, seekers, no_leaders, score, UNLIMITED), probes, score)
 
     def _hottest(self, counted: DataFrame, owner: str, value: str) -> DataFrame:
         """Per owner, the hot keys that it carries, most popular first, each with its ``value``."""
@@ -203,25 +223,44 @@ class OverlapIndex:
     def _leaders(self, count: int) -> DataFrame:
         return top_k(self._postings.where("is_carried"), "key", "entry_size, entry", count).drop("rank")
 
-    def _best_met(self, probes: Probes, leaders: DataFrame, score: str, k: int, at_least: float) -> DataFrame:
-        met = self._meet(probes, leaders, score, at_least)
+    def _lookalikes(self, probes: Probes, n_rounds: int, block_size: int) -> DataFrame:
+        """Meetings within blocks of entries that are sorted, in each round, by the lowest hashes of their hot keys."""
+        entries = self.rows.where("size(hot_keys) > 1 AND key = get(hot_keys, 0)")
+        signature = "sort_array(transform(hot_keys, hot_key -> xxhash64(round, hot_key))) AS signature"
+        signed = entries.selectExpr("entry", "entry_size", "hot_keys", f"explode(sequence(1, {n_rounds})) AS round")
+        lined_up = number_rows(signed.selectExpr("*", signature), ["signature", "entry"], "position")
+        blocks = lined_up.selectExpr("*", f"position div {block_size} AS block", "signature[0] AS lowest")
+        asking = probes.rows.where("key = get(map_keys(carried), 0)")
+        asking = asking.join(blocks.selectExpr("entry AS probe", "block", "lowest"), "probe")
+        shown = self._in_handfuls(blocks.select("block", "lowest", "entry", "entry_size", "hot_keys"))
+        return spread(asking, "block", "lowest").join(shown, ["block", "lowest"])
+
+    def _best_met(
+        self, probes: Probes, leaders: DataFrame, score: str, k: int, at_least: float, n_rounds: int
+    ) -> DataFrame:
+        lookalikes = self._lookalikes(probes, n_rounds, max(k + 1, 32)) if n_rounds else None
+        met = self._meet(probes, leaders, score, at_least, lookalikes)
         if probes.excluded is not None:
             # Trimming the pairs where they are leaves few to shuffle for the exclusions.
             place = f"row_number() OVER (PARTITION BY probe, part ORDER BY {BEST_FIRST}) AS place"
             met = met.selectExpr("*", place).where(f"place <= {k} + n_excluded")
         return top_k(probes.allowed(met), "probe", BEST_FIRST, k)
 
-    def _meet(self, probes: Probes, leaders: DataFrame, score: str, at_least: float) -> DataFrame:
-        """True scores of the pairs that share a key which is not carried by both, or meet at a leader."""
+    def _meet(
+        self, probes: Probes, leaders: DataFrame, score: str, at_least: float, lookalikes: DataFrame | None = None
+    ) -> DataFrame:
+        """True scores of the pairs that share a key which is not carried by both, meet at a leader or look alike."""
         in_reach = f"NOT ({self._is_hot}) OR map_contains_key(carried, key)" if probes.overflows else "true"
         terms = self._join_shown(probes.rows.where(in_reach), leaders).selectExpr("*", "NOT is_carried AS key_counts")
         if probes.overflows:
             beyond = probes.rows.where(f"NOT ({in_reach})")
             overflow = join_in_lanes(beyond, self._in_handfuls(self._postings), "key", self._lanes, "entry")
             terms = terms.unionByName(overflow.selectExpr("*", "true AS key_counts"))
+        if lookalikes is not None:
+            terms = terms.unionByName(lookalikes.selectExpr("*", "false AS key_counts"), allowMissingColumns=True)
 
         weights = [f"try_element_at(carried, hot_{place})" for place in range(self._handful)]
-        terms = terms.selectExpr(
+        terms = terms.where(probes.size_fits).selectExpr(
             *PAIR_COLUMNS,
             "is_first",
             "if(is_first AND key_counts, weight, NULL) AS key_weight",
@@ -251,7 +290,9 @@ class OverlapIndex:
         asking = asking.selectExpr("*", f"pmod(xxhash64(probe), {self._lanes}) AS lane")
         return asking.join(shown, ["key", "lane"]).drop("lane")
 
-    def _challengers(self, seekers: DataFrame, leaders: DataFrame, score: str, most_wanted: int) -> DataFrame:
+    def _challengers(
+        self, probes: Probes, seekers: DataFrame, leaders: DataFrame, score: str, most_wanted: int
+    ) -> DataFrame:
         """The holders of hot keys, leaders aside, that clear their probe's bar.
 
         ``seekers`` are probe rows on hot keys with ``bar`` and ``bar_entry``, the score and id to beat,
@@ -265,12 +306,13 @@ class OverlapIndex:
         followers = followers.selectExpr(
             "key", "entry_size", "slice(hot_keys, 1, array_position(hot_keys, key)) AS leading_keys", "entry", "holders"
         )
-        groups = summarize(top_k(followers, kind, "entry", kept), kind, twins="sort_array(collect_list(entry))")
+        firsts = top_k(followers, kind, "entry", kept)
+        groups = summarize(firsts, kind, twins="sort_array(collect_list(entry))", holders="max(holders)")
 
         def clears_bar(entry: str) -> str:
             return f"{rank_key(score)} >= bar + int({entry} > bar_entry)"
 
-        reached = self._promising(seekers, groups, score).selectExpr(
+        reached = self._promising(probes, seekers, groups, score).selectExpr(
             "*",
             "bigint(size(array_intersect(leading_keys, map_keys(carried)))) AS n_shared",
             "aggregate(leading_keys, 0D, (total, k) -> total + coalesce(try_element_at(carried, k), 0D)) AS overlap",
@@ -283,11 +325,12 @@ class OverlapIndex:
             found = found.unionByName(join_in_lanes(reached.where(needs_all), followers, kind, self._lanes, "entry"))
         return found.where(clears_bar("entry"))
 
-    def _promising(self, seekers: DataFrame, groups: DataFrame, score: str) -> DataFrame:
-        """Join each seeker to those groups of its key that two cheap bounds cannot rule out.
+    def _promising(self, probes: Probes, seekers: DataFrame, groups: DataFrame, score: str) -> DataFrame:
+        """Join each seeker to those groups of its key that three ever closer bounds cannot rule out.
 
         Groups are banded by size, from 2^band up, and a seeker joins only the bands in which sharing
-        all of its leading keys would be enough. Bit masks of both sides' keys then limit how many they share.
+        all of its leading keys would be enough. Bit masks of both sides' keys then limit how many they
+        share, and last their first keys are looked up. All of it is compiled into the join, which runs in lanes.
         """
         could_clear_bar = f"{rank_key(score)} + 1 >= bar"
         seekers = seekers.selectExpr("*", "array_position(map_keys(carried), key) AS n_leading").where("n_leading > 0")
@@ -298,16 +341,26 @@ class OverlapIndex:
             "aggregate(slice(map_values(carried), 1, n_leading), 0D, (total, w) -> total + w) AS overlap",
         )
         in_bands = (
-            (spread(seekers, "probe") if self._is_small else seekers)
-            .selectExpr("*", f"explode(sequence(0, {self.largest_entry.bit_length() - 1})) AS band")
+            seekers.selectExpr("*", f"explode(sequence(0, {self.largest_entry.bit_length() - 1})) AS band")
             .selectExpr("*", "shiftleft(1L, band) AS entry_size")
-            .where(could_clear_bar)
+            .where(f"{could_clear_bar} AND entry_size <= {probes.most_size}")
             .drop("overlap", "entry_size")
         )
         groups = groups.selectExpr("*", "length(bin(entry_size)) - 1 AS band", f"{_key_mask('leading_keys')} AS mask")
         most_shared = "size(leading_keys) - bit_count(mask & ~probe_mask)"
-        paired = in_bands.join(groups, ["key", "band"]).selectExpr("*", f"({most_shared}) * top_weight AS overlap")
-        return paired.where(could_clear_bar).drop("overlap")
+        n_columns = min(2 * self._handful, self.largest_entry)
+        looked_up = [f"coalesce(try_element_at(carried, get(leading_keys, {i})), 0D)" for i in range(n_columns)]
+        if self._is_small:
+            paired = spread(in_bands, "probe").join(F.broadcast(groups.drop("holders")), ["key", "band"])
+        else:
+            paired = join_in_lanes(groups, in_bands, ["key", "band"], self._lanes, "probe")
+        paired = paired.where(probes.size_fits)
+        for overlap in (
+            f"({most_shared}) * top_weight",
+            " + ".join([*looked_up, f"greatest(size(leading_keys) - {n_columns}, 0) * top_weight"]),
+        ):
+            paired = paired.selectExpr("*", f"{overlap} AS overlap").where(could_clear_bar).drop("overlap")
+        return paired
 
     def _merge(self, met: DataFrame, challengers: DataFrame, probes: Probes, score: str) -> DataFrame:
         parts = (part.select(*PAIR_COLUMNS, "n_shared", "overlap") for part in (met, probes.allowed(challengers)))

@@ -7,6 +7,9 @@ their item counts. For two items the roles are swapped. Rating values play no pa
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tastemesh.operators.overlap import OverlapIndex, Probes, Tuning
@@ -37,20 +40,23 @@ class Similarity:
         """
         return self._as_neighbors(self.index.best_matches(self._probes(only), COSINE, k))
 
-    def probably_nearest(self, k: int, n_leaders: int) -> DataFrame:
-        """Like ``nearest``, but may miss a neighbour with whom only popular ground is shared."""
-        return self._as_neighbors(self.index.likely_matches(self._probes(None), COSINE, k, n_leaders))
+    def probably_nearest(self, k: int, n_rounds: int, only: DataFrame | None = None) -> DataFrame:
+        """Like ``nearest``, but may miss a neighbour with whom only popular ground is shared; more rounds miss less."""
+        return self._as_neighbors(self.index.likely_matches(self._probes(only), COSINE, k, n_rounds))
 
     def pairs_from(self, min_similarity: float) -> DataFrame:
         """Every pair at least this similar, once, with the lower id first.
 
         Columns: the subject, ``neighbor_id, n_shared, cooccurrence, similarity``, where
-        ``cooccurrence`` is the similarity before it is divided.
+        ``cooccurrence`` is the similarity before it is divided. Only the larger of two looks for the
+        other. Shared ground weighs 1 / ln 3 at most, which limits how much smaller that one can be.
         """
-        matches = self.index.matches_from(self._probes(None), COSINE, min_similarity).where("probe < entry")
-        return matches.selectExpr(
-            f"probe AS {self.subject}",
-            "entry AS neighbor_id",
+        least_share = (max(0.0, min_similarity - 1e-9) * math.log(3)) ** 2
+        probes = replace(self._probes(None), least_size=f"{least_share}D * probe_size", most_size="probe_size")
+        matches = self.index.matches_from(probes, COSINE, min_similarity)
+        return matches.where("entry_size < probe_size OR probe < entry").selectExpr(
+            f"least(probe, entry) AS {self.subject}",
+            "greatest(probe, entry) AS neighbor_id",
             "n_shared",
             "overlap AS cooccurrence",
             "score AS similarity",
