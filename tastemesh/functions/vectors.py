@@ -6,7 +6,11 @@ The terms are written out one by one, which keeps them inside whole-stage code g
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterable
+from itertools import batched
+
+PERPENDICULAR_SIGNS = ("++++", "+-+-", "++--", "+--+")
 
 
 def vector(terms: Iterable[str]) -> str:
@@ -22,3 +26,18 @@ def dot(left: str, right: str, length: int) -> str:
 def norm(column: str, length: int) -> str:
     """The Euclidean length of an array column."""
     return f"sqrt({dot(column, column, length)})"
+
+
+def side_code(column: str, length: int, n_planes: int, chance: random.Random) -> str:
+    """Where an array column's sides of some random planes stand in Gray code order; close directions sort close.
+
+    In that order adjacent patterns differ in a single side. The planes come in fours that stand at
+    right angles to each other and touch only four coordinates, which keeps them cheap.
+    """
+    planes = []
+    while len(planes) < n_planes:
+        coordinates = [f"{chance.choice('+-')}{column}[{i}]" for i in chance.sample(range(length), length)]
+        for four in batched(coordinates, 4):
+            planes += [" ".join(f"{sign} ({x})" for sign, x in zip(signs, four)) for signs in PERPENDICULAR_SIGNS]
+    flips = (f"if({plane} > 0, {2 ** (n_planes - place) - 1}L, 0L)" for place, plane in enumerate(planes[:n_planes]))
+    return " ^ ".join(flips)

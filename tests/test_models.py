@@ -3,24 +3,27 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.recommendation import ALS
 
+from tastemesh.models.biases import fit_biases
 from tastemesh.models.clusters import taste_clusters
-from tastemesh.models.embeddings import nearest_embeddings
-from tastemesh.models.factors import Factors, factorize
+from tastemesh.models.embeddings import embed_items, nearest_embeddings
+from tastemesh.models.factors import Factors, factorize, predict_by_factors
+from tastemesh.models.least_squares import AlternatingLeastSquares
+from tastemesh.plans.evaluate import evaluate_reranker
 from tastemesh.queries import graph, learned
 from tastemesh.session import side_by_side
 from tastemesh.sources.scratch import materialize
+from tastemesh.sources.tables import read_features, read_ratings
 from tests import brute_force
 from tests.odd_tables import HIT_ITEM, odd_tables
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, sample_dir, write_tables
 
 
 def vectors(spark, values: np.ndarray, id_column: str, column: str):
     return materialize(spark.createDataFrame(pa.table({id_column: np.arange(len(values)), column: values.tolist()})))
 
 
-def test_the_search_by_vector_length_finds_the_exact_best_items(spark):
+def test_the_search_by_blocks_finds_the_exact_best_items(spark):
     chance = np.random.default_rng(5)
     users, items = chance.normal(size=(20, 3)), np.abs(chance.normal(size=(300, 3))) * chance.lognormal(size=(300, 1))
     users[0], users[1], items[0] = 0, -1, 0
@@ -36,22 +39,67 @@ def test_the_search_by_vector_length_finds_the_exact_best_items(spark):
     assert_rows(found.drop("score"), expected)
 
 
-def test_keys_fitted_in_shards_still_reproduce_their_values(spark):
-    rows = spark.range(1200).selectExpr("id div 6 AS user_id", "id % 6 * 10000000000 AS item_id")
-    rows = rows.selectExpr("*", "(1 + user_id % 3) * (1 + item_id / 5e10) AS value")
-    factors = factorize(rows, ALS(rank=1, regParam=0.001, nonnegative=True, maxIter=8, seed=1), rows_per_shard=50)
-    assert factors.items.count() == 6
-    assert factors.with_affinity(rows).selectExpr("max(abs(affinity / value - 1))").first()[0] < 0.05
-
-
-def test_most_true_nearest_embeddings_are_found(spark):
-    chance = np.random.default_rng(6)
-    points = chance.normal(size=(40, 16)).repeat(50, axis=0) + 0.4 * chance.normal(size=(2000, 16))
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    exact = {(item, int(other)) for item, row in enumerate(np.argsort(-points @ points.T)) for other in row[1:11]}
-    found = nearest_embeddings(vectors(spark, points, "item_id", "embedding")).collect()
-    assert all(row.similarity == pytest.approx(points[row.item_id] @ points[row.neighbor_id]) for row in found)
-    assert len(exact & {(row.item_id, row.neighbor_id) for row in found}) > 0.9 * len(exact)
+def test_the_share_of_items_scored_falls_as_the_catalogue_grows(spark):
+    chance = np.random.default_rng(7)
+    tastes = chance.normal(size=(60, 8))
+
+    def around_tastes(n: int, side: str):
+        points = chance.choice(tastes, n) + 0.2 * chance.normal(size=(n, 8))
+        return vectors(spark, points, f"{side}_id", f"{side}_vector")
+
+    users, seen = around_tastes(50, "user"), frame(spark, "ratings", [])
+    models = {n: Factors(users, around_tastes(n, "item"), 8) for n in (500, 16_000)}
+    small, large = side_by_side(spark, lambda n: models[n].contenders(users, seen, 5).count() / (50 * n), models)
+    assert large < small / 4
+
+
+@pytest.mark.parametrize("confidence", [None, 10.0])
+def test_keys_fitted_in_lanes_get_their_true_vectors(spark, confidence):
+    values = np.random.default_rng(8).integers(0, 4, (200, 12))
+    rows = frame(spark, "ratings", [(*pair, values[pair]) for pair in zip(*values.nonzero())])
+    learners = [AlternatingLeastSquares(2, 0.1, 1, confidence, lane_rows=lane_rows) for lane_rows in (1000, 4)]
+    whole, in_lanes = side_by_side(spark, lambda it: factorize(rows.withColumnRenamed("rating", "value"), it), learners)
+    assert_rows(in_lanes.with_affinity(rows), whole.with_affinity(rows).collect())
+
+    users, items = (np.array([row[1] for row in sorted(side.collect())]) for side in (in_lanes.users, in_lanes.items))
+    weights, goals = (1 + confidence * values, values > 0) if confidence else (values > 0, values)
+    gradient = (weights * (users @ items.T - goals)) @ items + 0.1 * np.count_nonzero(values, axis=1)[:, None] * users
+    assert np.abs(gradient).max() < 1e-9
+
+
+def test_factors_find_tastes_that_biases_cannot(spark):
+    chance = np.random.default_rng(9)
+    tastes = 5 + 2 * chance.choice([-1, 1], (200, 2)) @ chance.choice([-1, 1], (2, 60))
+    is_known = chance.random(tastes.shape) < 0.5
+    known, asked = (
+        materialize(frame(spark, "ratings", [(*pair, tastes[pair]) for pair in zip(*chosen.nonzero())]))
+        for chosen in (is_known, ~is_known)
+    )
+    by_biases = fit_biases(known, max_error=0.01).with_baseline(asked).selectExpr("avg(abs(baseline - rating))")
+    by_factors = predict_by_factors(known, asked).selectExpr("avg(abs(prediction - rating))")
+    assert by_factors.first()[0] < 0.4 * by_biases.first()[0]
+
+
+def test_the_reranker_learns_when_features_decide(spark):
+    """Users like the items of one tag, but their neighbours' votes go to untagged hits that nobody likes."""
+    chance, ratings = np.random.default_rng(10), []
+    for user in range(400):
+        ratings += [(user, 10 * (user % 40) + item, 9) for item in chance.choice(10, 7, replace=False)]
+        ratings += [(user, 1000 + hit, 3) for hit in chance.choice(30, 10, replace=False)]
+    features = frame(spark, "item_features", [(item, item // 10) for item in range(400)])
+    report = evaluate_reranker(materialize(frame(spark, "ratings", ratings)), features).first()
+    assert report.cf_map_at_5 < 0.05 and report.reranked_map_at_5 > 0.4
+
+
+def test_nearly_all_true_neighbours_of_learned_embeddings_are_found(spark):
+    data_dir = sample_dir("sf0.01")
+    embeddings = materialize(embed_items(read_ratings(spark, data_dir), read_features(spark, data_dir)))
+    ids, points = map(np.array, zip(*sorted(embeddings.collect())))
+    cosines = points @ points.T - 9 * np.eye(len(ids))
+    found = nearest_embeddings(embeddings).toPandas()
+    items, neighbors = np.searchsorted(ids, found.item_id), np.searchsorted(ids, found.neighbor_id)
+    assert np.allclose(found.similarity, cosines[items, neighbors])
+    assert (found.similarity >= np.sort(cosines)[items, -10] - 1e-9).sum() >= 0.95 * 10 * len(ids)
 
 
 def test_empty_clusters_restart_from_badly_served_users(spark):
