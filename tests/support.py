@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh import create_session
@@ -63,6 +64,9 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
 
 
 def sample_dir(scale: str) -> str:
+    """The sample tables of one scale; the test that asks is skipped if ``TEST_DATA_DIR`` is not set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
