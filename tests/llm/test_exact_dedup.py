@@ -41,7 +41,8 @@ def test_the_exchange_suspects_every_repeat_and_little_else(spark):
     content = "if(id < 400, id % 200, id)"
     digests = spark.range(0, 20_000, 1, 4).selectExpr("id AS doc_id", f"sha2(string({content}), 256) AS text_sha256")
     suspects = exchange_fingerprints(digests.repartition(4, "doc_id"), spare_bits=10)
-    ids = {row.id for row in spark.range(20_000).selectExpr("id", "xxhash64(id) AS tag").join(suspects, "tag").collect()}
+    tags = spark.range(20_000).selectExpr("id", "xxhash64(id) AS tag")
+    ids = {row.id for row in tags.join(suspects, "tag").collect()}
     assert set(range(400)) <= ids and len(ids) < 460
 
 

@@ -30,7 +30,8 @@ ROWS = [
 
 
 def record(kind: str, record_id: str, *links: str, block: bytes = b"") -> bytes:
-    lines = [f"WARC-Type: {kind}", f"warc-record-id:\r\n <{record_id}>", *(f"WARC-Concurrent-To: <{to}>" for to in links)]
+    lines = [f"WARC-Type: {kind}", f"warc-record-id:\r\n <{record_id}>"]
+    lines += [f"WARC-Concurrent-To: <{link}>" for link in links]
     return "\r\n".join(["WARC/1.0", *lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
 
 
