@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tastemesh.queries import live
-from tastemesh.sources.deliveries import stream_text
+from tastemesh.sources.deliveries import HiddenFile, stream_text
 from tastemesh.sources.tables import read_features, read_ratings, stream_table
 from tastemesh.streaming.charts import PopularPool, TrendingItems
 from tastemesh.streaming.conversions import ListConversions, interleave
@@ -111,3 +111,5 @@ def test_each_landed_file_is_merged_once(spark, tmp_path, stopped_before):
     job = land({})
     assert_rows(job.read(), [(1, 1, 6, 4, 3), (2, 2, 8, 2, 2), (3, 3, 3, 1, 1)])
     assert_rows(job.quarantined(), [("a.csv", "bad"), ("later/c.csv", "1;1;1")])
+    with pytest.raises(HiddenFile, match="_b.csv"):
+        land({"_b.csv": "h\n4,4,4\n"})
