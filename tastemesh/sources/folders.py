@@ -58,6 +58,12 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a child a name that is not taken."""
+        source, target = self._hadoop_path(self.child(name)), self._hadoop_path(self.child(new_name))
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"Could not create {self.child(new_name)}; is another job writing there?")
+
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Make ``name`` appear complete or not at all, and return its path.
 
@@ -65,11 +71,9 @@ class Folder:
         finished work: ``write`` is not called and nothing is replaced.
         """
         if not self.holds(name):
-            pending = self.child(f"{PENDING}{uuid.uuid4().hex}")
-            write(pending)
-            source, target = self._hadoop_path(pending), self._hadoop_path(self.child(name))
-            if self._files.exists(target) or not self._files.rename(source, target):
-                raise OSError(f"Could not publish {self.child(name)}; is another job writing there?")
+            pending = f"{PENDING}{uuid.uuid4().hex}"
+            write(self.child(pending))
+            self.rename(pending, name)
         return self.child(name)
 
     def publish_table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
