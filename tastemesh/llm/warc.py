@@ -16,6 +16,7 @@ from tastemesh.llm.rows import text_bytes
 from tastemesh.llm.sieve import Sieve
 from tastemesh.llm.warc_format import capture_members, parse_archive
 from tastemesh.operators.relational import join_skewed, summarize
+from tastemesh.sources.folders import Folder
 from tastemesh.sources.scratch import materialize
 
 RECORD_SCHEMA = """record_id STRING, record_type STRING, date STRING, target_uri STRING, concurrent_to ARRAY<STRING>,
@@ -60,7 +61,7 @@ def write_archives(
 ) -> None:
     """Write a request, a response or revisit, and a metadata record for each ``page_id, url, html`` row.
 
-    ``path`` must be new. Its ``part-*`` files are gzipped record by record. Of pages with equal
+    ``path`` must be new. Its ``*.warc.gz`` files are gzipped record by record. Of pages with equal
     payloads of at least ``min_revisit_bytes``, one with the largest id is the response and the others,
     repeated rows too, revisit it. A null html is an empty payload, a null id is the smallest and is
     left out of the metadata, and a null URL becomes ``about:blank``. Other columns are ignored.
@@ -71,6 +72,10 @@ def write_archives(
     # Spark's text writer commits task by task on any file system, but ends every row with a separator.
     # A short gzip member always ends in a zero byte, so the rows leave that byte for the writer to add.
     members.selectExpr("string(members)").write.option("maxRecordsPerFile", pages_per_file).text(path, "none", "\0")
+    folder = Folder(pages.sparkSession, path)
+    for name in folder.names():
+        if name.endswith(".txt"):
+            folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_pages_round_trip_through_files_of_one_gzip_member_per_record(spark, tmp
     pages = with_clashes(spark.createDataFrame(table(PAGES, ROWS)))
     warc.write_archives(pages, path, min_revisit_bytes=4, pages_per_file=9)
     members = []
-    for part in (tmp_path / "archives").glob("part-*"):
+    for part in (tmp_path / "archives").glob("*.warc.gz"):
         rest = part.read_bytes()
         while rest:
             inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
