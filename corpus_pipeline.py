@@ -7,6 +7,8 @@ passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tastemesh.llm.language import LanguageIdentifier
 from tastemesh.llm.near_dedup import drop_near_copies
 from tastemesh.llm.queries import RANK_FILE, TRAINING_MIX, read_documents, vocabulary_file
 from tastemesh.llm.rows import text_bytes
+from tastemesh.session import create_session
 from tastemesh.sources.scratch import materialize
 
 
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.data_dir).write.parquet(arguments.output)
