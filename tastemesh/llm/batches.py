@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,18 @@ from tastemesh.llm.rows import pack, text_bytes, unpack
 Kernel = Callable[..., Mapping[str, Any]]
 
 CHUNK_BYTES = 2**20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have the frame's session send Python ``BATCH_BYTES`` at a time, unless it has chosen a size itself.
+
+    Spark's own 64 MiB of text, with its results and their copies, take several hundred MB per task.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return frame
 
 
 def chunks(batch: pa.RecordBatch, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -50,11 +62,11 @@ def map_chunks(frame: DataFrame, kernel: Kernel, schema: str, limit: int = CHUNK
             for chunk in chunks(batch, limit):
                 yield _apply(kernel, chunk, arrow_schema)
 
-    return frame.mapInArrow(run, schema)
+    return in_small_batches(frame).mapInArrow(run, schema)
 
 
-def per_row(kernel: Kernel, schema: str, *inputs: str, limit: int = CHUNK_BYTES) -> Column:
-    """A struct column from a ``kernel`` that returns one row for each row of the SQL ``inputs``."""
+def per_row(frame: DataFrame, kernel: Kernel, schema: str, *inputs: str, limit: int = CHUNK_BYTES) -> DataFrame:
+    """Add the struct ``result``, from a ``kernel`` that returns one row for each row of the SQL ``inputs``."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -64,14 +76,15 @@ def per_row(kernel: Kernel, schema: str, *inputs: str, limit: int = CHUNK_BYTES)
         return pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
 
     # The mark keeps the optimizer from copying the call into a later filter and so running it twice.
-    return F.arrow_udf(run, struct).asNondeterministic()(*map(F.expr, inputs))
+    result = F.arrow_udf(run, struct).asNondeterministic()(*map(F.expr, inputs))
+    return in_small_batches(frame).withColumn("result", result)
 
 
 def annotate(
     docs: DataFrame, kernel: Kernel, schema: str, value: str = text_bytes("row.text"), limit: int = CHUNK_BYTES
 ) -> DataFrame:
     """``docs`` with the columns that ``kernel`` computes from each text, or from another ``value`` of the ``row``."""
-    annotated = pack(docs).withColumn("result", per_row(kernel, schema, value, limit=limit))
+    annotated = per_row(pack(docs), kernel, schema, value, limit=limit)
     return unpack(annotated, **{name: f"result.{name}" for name in StructType.fromDDL(schema).names})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemesh.llm.batches import Kernel, chunks
+from tastemesh.llm.batches import Kernel, chunks, in_small_batches
 from tastemesh.operators.relational import join_skewed, summarize
 
 COUNTS_HELD = 1_000_000
@@ -38,7 +38,7 @@ def tally(frame: DataFrame, kernel: Kernel, keys: str, count_type: str = "BIGINT
                     held = []
         yield from merged(held)
 
-    return summarize(frame.mapInArrow(count, schema), names, n="sum(n)")
+    return summarize(in_small_batches(frame).mapInArrow(count, schema), names, n="sum(n)")
 
 
 def most_frequent(counts: DataFrame, limit: int, per: str | None = None) -> DataFrame:

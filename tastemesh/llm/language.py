@@ -10,6 +10,7 @@ bit. Dropping the last byte, ``gram >> 8``, gives its context in the same form.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,8 +27,8 @@ from tastemesh.sources.scratch import materialize
 UNDETERMINED = "und"
 MAX_ORDER = 6
 GUESS_SCHEMA = "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE"
-# Each distinct gram of a chunk is coded once, so larger chunks save work.
-GUESS_BYTES = 4 * CHUNK_BYTES
+# Each distinct gram of a slice is coded once, so larger slices save work and cost memory.
+SLICE_BYTES = 2 * CHUNK_BYTES
 
 
 def _suffix(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
@@ -40,15 +41,21 @@ def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return places, ascending[places] == wanted
 
 
-def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram that ends at each byte of the texts, and the texts' bounds; no context leaves its text."""
+def byte_grams(texts: pa.Array, order: int, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, the gram that ends at each byte and the texts' bounds in the slice.
+
+    A context reaches back into the slice before, but never into the text before.
+    """
     data, bounds = flat_bytes(texts)
     padded = np.concatenate((np.zeros(7, np.uint8), data))
-    grams = _suffix(np.ndarray(len(data), ">i8", padded, strides=(1,)).astype(np.int64), order + 1)
-    for length in range(1, order + 1):
-        early = bounds[:-1][np.diff(bounds) >= length] + length - 1
-        grams[early] = _suffix(grams[early], length)
-    return grams, bounds
+    for start in range(0, max(len(data), 1), slice_bytes):
+        size = min(slice_bytes, len(data) - start)
+        grams = _suffix(np.ndarray(size, ">i8", padded, start, strides=(1,)).astype(np.int64), order + 1)
+        for length in range(1, order + 1):
+            early = bounds[:-1][np.diff(bounds) >= length] + length - 1 - start
+            early = early[(early >= 0) & (early < size)]
+            grams[early] = _suffix(grams[early], length)
+        yield grams, np.clip(bounds - start, 0, size)
 
 
 class ContextTree:
@@ -83,11 +90,12 @@ class ContextTree:
 
 
 def _count_grams(order: int, texts: pa.Array, labels: pa.Array) -> dict:
-    languages = labels.unique()
-    parts = (texts.filter(pc.equal(labels, lang)) for lang in languages)
-    grams, counts = zip(*(np.unique(byte_grams(part, order)[0], return_counts=True) for part in parts))
-    owners = np.repeat(np.arange(len(languages)), list(map(len, grams)))
-    return {"lang": languages.take(owners), "gram": np.concatenate(grams), "n": np.concatenate(counts)}
+    counted = []
+    for lang in labels.unique():
+        for part, _ in byte_grams(texts.filter(pc.equal(labels, lang)), order):
+            grams, counts = np.unique(part, return_counts=True)
+            counted.append(pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts}))
+    return {name: pa.concat_tables(counted)[name].combine_chunks() for name in ("lang", "gram", "n")}
 
 
 @dataclass(frozen=True)
@@ -126,7 +134,7 @@ class LanguageIdentifier:
         goes to the first in the alphabet. A null or empty text, one without a letter, and any text if
         no language was learned, gets ``und``, 0 and null.
         """
-        return annotate(docs, partial(_guess, self.order, self.trees), GUESS_SCHEMA, limit=GUESS_BYTES)
+        return annotate(docs, partial(_guess, self.order, self.trees), GUESS_SCHEMA, limit=SLICE_BYTES)
 
     def accept(self, docs: DataFrame, min_score: float = 0.65, max_bits_per_byte: float = 8.0) -> DataFrame:
         """The rows, unchanged, whose language is clear and whose text that language compresses at all.
@@ -136,24 +144,24 @@ class LanguageIdentifier:
         if not self.trees:
             return docs.where(rf"{text_of()} RLIKE r'\p{{L}}'")
         kernel = partial(_guess, self.order, self.trees)
-        guess = per_row(kernel, GUESS_SCHEMA, text_bytes("row.text"), limit=GUESS_BYTES)
-        guessed = pack(docs).withColumn("guess", guess)
-        return unpack(guessed.where(f"guess.score >= {min_score} AND guess.bits_per_byte <= {max_bits_per_byte}"))
+        guessed = per_row(pack(docs), kernel, GUESS_SCHEMA, text_bytes("row.text"), limit=SLICE_BYTES)
+        return unpack(guessed.where(f"result.score >= {min_score} AND result.bits_per_byte <= {max_bits_per_byte}"))
 
 
 def _guess(order: int, trees: dict[str, ContextTree], texts: pa.Array) -> dict:
     if not trees:
         no_guess = {"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None}
         return {name: [value] * len(texts) for name, value in no_guess.items()}
-    grams, bounds = byte_grams(texts, order)
-    encoded = pa.array(grams).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    places = places[encoded.indices.to_numpy()]
-    bits = np.array([group_sums(tree.code_lengths(distinct)[places], bounds) for tree in trees.values()])
+    bits = np.zeros((len(trees), len(texts)))
+    for grams, bounds in byte_grams(texts, order):
+        encoded = pa.array(grams).dictionary_encode()
+        distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        places = places[encoded.indices.to_numpy()]
+        bits += [group_sums(tree.code_lengths(distinct)[places], bounds) for tree in trees.values()]
     fewest = bits.min(axis=0)
     has_letter = pc.match_substring_regex(texts.cast(pa.large_binary()).view(pa.large_string()), r"\pL").to_numpy(False)
     return {
         "lang_pred": pa.array([*trees, UNDETERMINED]).take(np.where(has_letter, bits.argmin(axis=0), len(trees))),
         "score": np.where(has_letter, 1 / np.exp2(fewest - bits).sum(axis=0), 0.0),
-        "bits_per_byte": pa.array(fewest / np.maximum(np.diff(bounds), 1), mask=~has_letter),
+        "bits_per_byte": pa.array(fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=~has_letter),
     }

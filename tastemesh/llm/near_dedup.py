@@ -174,9 +174,9 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFra
 
 def _grouped(docs: DataFrame, rule: Resemblance) -> DataFrame:
     """``place, n_shingles, first`` per row, where a place is the row's ``doc`` and a unique ``serial``."""
-    signature = per_row(rule.signatures, "n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>", text_bytes())
-    signed = docs.selectExpr(f"{doc_key()} AS doc", "text").withColumn("it", signature)
-    signed = materialize(signed.selectExpr("struct(doc, monotonically_increasing_id() AS serial) AS place", "it.*"))
+    schema = "n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>"
+    signed = per_row(docs.selectExpr(f"{doc_key()} AS doc", "text"), rule.signatures, schema, text_bytes())
+    signed = materialize(signed.selectExpr("struct(doc, monotonically_increasing_id() AS serial) AS place", "result.*"))
     worded = signed.where("n_shingles > 0")
     nodes = materialize(top_row(worded, "digest", "place")).selectExpr("*", "place.serial AS node", "place.doc")
     rooted = nodes.join(_components(docs, nodes, rule), "node", "left")

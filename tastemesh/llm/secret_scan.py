@@ -35,7 +35,7 @@ WORTH_SCANNING = ASSIGNMENT + r"|AKIA|[0-9a-f]{24}|[0-9][A-Za-z0-9+_-]{9}|[A-Za-
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your|xxxx|12345"
 MIN_ENTROPY_BITS = 30
 
-CANDIDATE_FIELDS = "start: INT, end: INT, kind: STRING, value_sha256: STRING, looks_live: BOOLEAN"
+FOUND_SCHEMA = "found ARRAY<STRUCT<start: INT, end: INT, kind: STRING, value_sha256: STRING, looks_live: BOOLEAN>>"
 
 
 def looks_live(value: str) -> bool:
@@ -59,7 +59,7 @@ def _scan(texts: pa.Array) -> dict:
     found = [[]] * len(texts)
     for row in np.flatnonzero(pc.match_substring_regex(texts, WORTH_SCANNING)):
         found[row] = _candidates_in(texts[row].as_py().decode(errors="replace"))
-    return {"candidates": found}
+    return {"found": found}
 
 
 def scan_secrets(
@@ -83,14 +83,9 @@ def scan_secrets(
     Null owners count as one owner, and so do an owner's null repositories. Repeated rows each get
     their findings and change no count. A null or empty text has none; an empty table gives no rows.
     """
-    scanned = materialize(
-        docs.select(
-            "doc_id",
-            F.monotonically_increasing_id().alias("serial"),
-            F.expr(f"named_struct('owner', {owner}, 'repository', {repository}) AS holder"),
-            per_row(_scan, f"candidates ARRAY<STRUCT<{CANDIDATE_FIELDS}>>", text_bytes()).candidates.alias("found"),
-        )
-    )
+    holder = f"named_struct('owner', {owner}, 'repository', {repository}) AS holder"
+    scanned = per_row(docs.selectExpr("doc_id", holder, "text"), _scan, FOUND_SCHEMA, text_bytes())
+    scanned = materialize(scanned.selectExpr("doc_id", "holder", "result.*", "monotonically_increasing_id() AS serial"))
     candidates = scanned.selectExpr("doc_id", "serial", "holder", "posexplode(found) AS (place, candidate)")
     candidates = candidates.select("doc_id", "serial", "holder", "place", "candidate.*")
     holders = candidates.select("value_sha256", "holder.*").distinct()

@@ -209,8 +209,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, anchor_words: int | None =
         raise ValueError("An anchor needs at least one word and at most a window")
     kernel = partial(_winnow, window, anchor_words)
     winnowed = docs.selectExpr(f"{doc_key()} AS doc", "text")
-    winnowed = winnowed.withColumn("found", per_row(kernel, f"anchors {ANCHORS}, repeats {SPANS}", text_bytes()))
-    winnowed = materialize(winnowed.select("doc", "found.*"))
+    winnowed = per_row(winnowed, kernel, f"anchors {ANCHORS}, repeats {SPANS}", text_bytes())
+    winnowed = materialize(winnowed.select("doc", "result.*"))
 
     compared = _extend_stretches(docs, _stretches(winnowed, window), window)
     left_open = compared.where("digest IS NOT NULL")
@@ -224,7 +224,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, anchor_words: int | None =
     repeats = materialize(summarize(repeats, "doc", spans="collect_set(struct(start, stop))"))
 
     schema = f"kept_text BINARY, n_words BIGINT, n_removed BIGINT, repeats {SPANS}"
-    cut = attach(docs, repeats).withColumn("cut", per_row(_cut, schema, text_bytes("row.text"), "spans"))
-    return unpack(
-        cut, kept_text="string(cut.kept_text)", n_words="cut.n_words", n_removed="cut.n_removed", repeats="cut.repeats"
-    )
+    cut = per_row(attach(docs, repeats), _cut, schema, text_bytes("row.text"), "spans")
+    others = {name: f"result.{name}" for name in ("n_words", "n_removed", "repeats")}
+    return unpack(cut, kept_text="string(result.kept_text)", **others)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemesh.llm.batches import CHUNK_BYTES, map_chunks
+from tastemesh.llm.batches import CHUNK_BYTES, in_small_batches, map_chunks
 from tastemesh.llm.rows import text_bytes
 from tastemesh.llm.sieve import Sieve
 from tastemesh.llm.warc_format import capture_members, parse_archive
@@ -98,7 +98,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                         held, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, RECORD_SCHEMA)
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return in_small_batches(files).mapInArrow(parse, RECORD_SCHEMA)
 
 
 def _capture_ids(records: DataFrame) -> DataFrame:

@@ -68,10 +68,9 @@ class WordCounts:
         spellings = common["word"].cast(pa.large_binary()).combine_chunks()
         look_up = partial(_look_up, spellings, np.log10(1 + common["n"].to_numpy() / smoothing))
         schema = "n_words BIGINT, log_counts DOUBLE, rare ARRAY<BINARY>"
-        found = per_row(look_up, schema, text_bytes("row.text"), limit=4 * CHUNK_BYTES)
-        scanned = pack(docs).withColumn("found", found)
+        scanned = per_row(pack(docs), look_up, schema, text_bytes("row.text"), limit=4 * CHUNK_BYTES)
         scanned = scanned.withColumn("row", scanned["row"].dropFields("text"))
-        scanned = materialize(scanned.selectExpr("row", "found.*", "monotonically_increasing_id() AS serial"))
+        scanned = materialize(scanned.selectExpr("row", "result.*", "monotonically_increasing_id() AS serial"))
         rare = scanned.selectExpr("serial", "explode(rare) AS word").join(self.table, "word")
         rare = summarize(rare, "serial", n_rare_known="count(*)", rare_log_counts=f"sum(log10(1 + n / {smoothing}D))")
         totals = scanned.selectExpr("* EXCEPT (rare)", "size(rare) AS n_rare").join(rare, "serial", "left")

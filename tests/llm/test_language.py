@@ -54,11 +54,19 @@ def test_code_lengths_equal_a_plain_coder(spark, model):
             assert 1 / 3 <= guess.score <= 1
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 3, 7])
+def test_slicing_changes_no_gram(slice_bytes):
+    texts = pa.array([b"abcdefghij", b"", b"k", b"lmnopq"])
+    [(whole, bounds)] = byte_grams(texts, 4)
+    grams, own_bounds = zip(*byte_grams(texts, 4, slice_bytes))
+    assert np.array_equal(np.concatenate(grams), whole) and np.array_equal(sum(own_bounds), bounds)
+
+
 def test_a_pruned_model_is_bounded_proper_and_still_right(spark):
     small = LanguageIdentifier.fit(documents(spark, unruly_documents()), max_grams=600)
     assert 300 < sum(len(tree.grams) for tree in small.trees.values()) <= 600
     for context in (b"", b"the ", b"keit", b"\xff\xfe"):
-        grams, bounds = byte_grams(pa.array([context + bytes([byte]) for byte in range(256)]), small.order)
+        [(grams, bounds)] = byte_grams(pa.array([context + bytes([byte]) for byte in range(256)]), small.order)
         for tree in small.trees.values():
             assert np.exp2(-tree.code_lengths(grams[bounds[1:] - 1])).sum() == pytest.approx(1)
     rng = random.Random(9)
