@@ -122,12 +122,15 @@ def _excerpt(docs: pa.Array, texts: pa.Array, spans: pa.Array) -> dict:
     return {"doc": docs.take(text), **asked, "excerpt": words.joined(starts, stops)}
 
 
-def _compare(window: int, docs: pa.Array, starts: pa.Array, skips: pa.Array, own: pa.Array, source: pa.Array) -> dict:
-    """The repeats in each stretch, and with a ``digest`` each of its windows that differs from the source."""
-    n, skips = len(docs), skips.to_numpy()
-    words = Words(pa.concat_arrays([own, source]))
-    lengths = np.minimum(words.counts[:n] - skips, words.counts[n:])
-    first, stop = _extend(words, words.bounds[:n] + skips, words.bounds[n:-1], lengths, window)
+def _compare(window: int, docs: pa.Array, starts: pa.Array, lags: pa.Array, own: pa.Array, source: pa.Array) -> dict:
+    """The repeats in each stretch, and with a ``digest`` each of its windows that differs from the source.
+
+    A stretch's first word faces word ``lag`` of the source's excerpt; that may lie before the source begins.
+    """
+    n, words = len(docs), Words(pa.concat_arrays([own, source]))
+    skips = np.maximum(np.append(-lags.to_numpy(), lags.to_numpy()), 0)
+    facing, available = words.bounds[:-1] + skips, words.counts - skips
+    first, stop = _extend(words, facing[:n], facing[n:], np.minimum(available[:n], available[n:]), window)
     stretch, place = enumerate_groups(words.counts[:n] - window + 1)
     windows = words.bounds[stretch] + place
     windows = windows[~_covered(len(words.ids), first, stop - window + 1)[windows]]
@@ -174,21 +177,27 @@ def _stretches(winnowed: DataFrame, window: int) -> DataFrame:
 
 
 def _extend_stretches(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
-    """Bring each stretch and its source together for ``_compare``; only those words travel, not whole texts."""
+    """Bring each stretch and its source together for ``_compare``; only those words travel, not whole texts.
+
+    A source's range is rounded outwards to a grid that is coarser for longer stretches. However many
+    texts borrow from one document, it is thus asked for a few excerpts per word at most.
+    """
     key = stretches.schema["doc"].dataType.simpleString()
-    sides = stretches.selectExpr(
+    low, high = "greatest(start - shift, 0) div grid * grid", "(stop - shift + grid - 1) div grid * grid"
+    sides = stretches.selectExpr("*", "shiftleft(1L, greatest(length(bin(stop - start)) - 2, 0)) AS grid").selectExpr(
         "struct(doc, start, stop) AS own",
-        "named_struct('doc', source, 'start', greatest(start - shift, 0), 'stop', stop - shift) AS source",
-        "greatest(shift - start, 0) AS skip",
+        f"named_struct('doc', source, 'start', {low}, 'stop', {high}) AS source",
+        f"start - shift - {low} AS lag",
     )
     asked = sides.selectExpr("own.*", "false AS is_source").union(sides.selectExpr("source.*", "true AS is_source"))
     asked = materialize(summarize(asked, "doc", spans="collect_set(struct(start, stop, is_source))"))
     schema = f"doc {key}, start BIGINT, stop BIGINT, is_source BOOLEAN, excerpt BINARY"
     excerpts = materialize(map_chunks(fetch_texts(docs, asked).select("doc", "text", "spans"), _excerpt, schema))
-    for side, condition in (("source", "is_source"), ("own", "NOT is_source")):
+    # The source may be a hot key. It comes last, when the rows are large enough for Spark to notice and split it.
+    for side, condition in (("own", "NOT is_source"), ("source", "is_source")):
         found = excerpts.where(condition).selectExpr(f"struct(doc, start, stop) AS {side}", f"excerpt AS {side}_words")
         sides = sides.join(found, side)
-    pairs = sides.select("own.doc", "own.start", "skip", "own_words", "source_words")
+    pairs = sides.select("own.doc", "own.start", "lag", "own_words", "source_words")
     schema = f"doc {key}, start BIGINT, stop BIGINT, digest BINARY"
     return materialize(map_chunks(pairs, partial(_compare, window), schema))
 
