@@ -105,10 +105,13 @@ def _buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, facts: DataFrame, *columns: str) -> DataFrame:
-    """``a, b`` with the given columns of each end's ``node``, as ``a_<column>`` and then ``b_<column>``."""
-    for end in ("a", "b"):
+    """``a, b`` with the given columns of each end's ``node``, as ``a_<column>`` and then ``b_<column>``.
+
+    ``a`` may be a hot key. It is joined last, when the rows are large enough for Spark to notice and split it.
+    """
+    for end in ("b", "a"):
         pairs = pairs.join(facts.selectExpr(f"node AS {end}", *(f"{name} AS {end}_{name}" for name in columns)), end)
-    return pairs.selectExpr("a", "b", "* EXCEPT (a, b)")
+    return pairs.select("a", "b", *(f"{end}_{name}" for end in "ab" for name in columns))
 
 
 def _confirmed(pairs: DataFrame, evidence: DataFrame, rule: Resemblance) -> DataFrame:
