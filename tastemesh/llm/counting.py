@@ -14,6 +14,8 @@ from tastemesh.llm.batches import Kernel, chunks, in_small_batches
 from tastemesh.operators.relational import join_skewed, summarize
 
 COUNTS_HELD = 1_000_000
+# Counts within about 9% of each other share a level, so there are at most 504 levels.
+COUNT_LEVEL = "floor(8 * log2(n))"
 
 
 def tally(frame: DataFrame, kernel: Kernel, keys: str, count_type: str = "BIGINT") -> DataFrame:
@@ -44,14 +46,14 @@ def tally(frame: DataFrame, kernel: Kernel, keys: str, count_type: str = "BIGINT
 def most_frequent(counts: DataFrame, limit: int, per: str | None = None) -> DataFrame:
     """At most ``limit`` rows of a stored table of counts ``n``: those with the highest, in all or ``per`` a column.
 
-    Groups get equal shares of the limit. The cut comes from a histogram of the counts, so nothing
-    is sorted, and rows with the same count stay or go together.
+    Groups get equal shares of the limit. The cut comes from a histogram of the counts' levels, so the
+    rows are never sorted, and those on one level stay or go together.
     """
     groups = [per] if per else []
-    histogram = summarize(counts, [*groups, "n"], n_rows="count(*)")
+    histogram = summarize(counts.selectExpr(*groups, f"{COUNT_LEVEL} AS level"), [*groups, "level"], n_rows="count(*)")
     share = limit // max(1, counts.select(per).distinct().count()) if per else limit
-    reached = f"sum(n_rows) OVER ({f'PARTITION BY {per}' if per else ''} ORDER BY n DESC) AS reached"
-    cuts = summarize(histogram.selectExpr("*", reached).where(f"reached <= {share}"), groups, cut="min(n)")
+    reached = f"sum(n_rows) OVER ({f'PARTITION BY {per}' if per else ''} ORDER BY level DESC) AS reached"
+    cuts = summarize(histogram.selectExpr("*", reached).where(f"reached <= {share}"), groups, cut="min(level)")
     if per:
-        return join_skewed(counts, cuts, per).where("n >= cut").drop("cut")
-    return counts.where(F.col("n") >= cuts.scalar())
+        return join_skewed(counts, cuts, per).where(f"{COUNT_LEVEL} >= cut").drop("cut")
+    return counts.where(F.expr(COUNT_LEVEL) >= cuts.scalar())
