@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -113,3 +113,10 @@ class LoopState:
         if self._held:
             self._held.discard()
         self._held = folder
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and free all tables that it made on the way."""
+    result = LoopState(spark)
+    with scratch_scope(spark):
+        return result.store(compute())
