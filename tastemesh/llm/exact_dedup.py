@@ -22,7 +22,7 @@ from tastemesh.llm.batches import bounds_of, lists_by, map_chunks
 from tastemesh.llm.rows import pack, single_spaced, unpack
 from tastemesh.llm.sieve import Sieve
 from tastemesh.operators.relational import join_skewed, summarize, top_row
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_result
 
 HASH_BITS = 60
 ROWS_PER_SENDING = 2_000_000
@@ -93,12 +93,11 @@ def exchange_fingerprints(digests: DataFrame, spare_bits: int) -> DataFrame:
     outbox = materialize(outbox.selectExpr("*", "monotonically_increasing_id() AS message"))
     inboxes = outbox.select("owner", "message", "code").groupBy("owner")
     answered = outbox.join(inboxes.applyInArrow(_answer, "message BIGINT, bitmap BINARY"), "message")
-    return materialize(map_chunks(answered.select("tags", "slots", "bitmap"), _receive, "tag BIGINT"))
+    return map_chunks(answered.select("tags", "slots", "bitmap"), _receive, "tag BIGINT")
 
 
-def _screen(docs: DataFrame, spare_bits: int) -> tuple[DataFrame, Sieve]:
-    digests = materialize(docs.selectExpr("doc_id", f"sha2({single_spaced()}, 256) AS text_sha256"))
-    return digests, Sieve(exchange_fingerprints(digests, spare_bits), "tag")
+def _digests(docs: DataFrame) -> DataFrame:
+    return materialize(docs.selectExpr("doc_id", f"sha2({single_spaced()}, 256) AS text_sha256"))
 
 
 def copy_groups(docs: DataFrame, spare_bits: int = 12) -> DataFrame:
@@ -108,7 +107,8 @@ def copy_groups(docs: DataFrame, spare_bits: int = 12) -> DataFrame:
     such. A null id loses to every other. Null and empty texts are equal. Other columns are ignored,
     and an empty table gives no rows.
     """
-    digests, sieve = _screen(docs, spare_bits)
+    digests = _digests(docs)
+    sieve = Sieve(materialize_result(docs.sparkSession, lambda: exchange_fingerprints(digests, spare_bits)), "tag")
     _, cleared = sieve.split(digests, "xxhash64(doc_id)")
     suspects, _ = sieve.split(docs.select("doc_id", "text"), "xxhash64(doc_id)")
     place = "named_struct('no_id', doc_id IS NULL, 'id', doc_id, 'serial', monotonically_increasing_id())"
@@ -124,8 +124,8 @@ def copy_groups(docs: DataFrame, spare_bits: int = 12) -> DataFrame:
 
 def drop_copies(docs: DataFrame, spare_bits: int = 12) -> DataFrame:
     """The rows that ``copy_groups`` keeps, with all their columns; of a repeated row one stays."""
-    _, sieve = _screen(docs, spare_bits)
-    suspects, cleared = sieve.split(pack(docs), "xxhash64(row.doc_id)")
+    tags = materialize_result(docs.sparkSession, lambda: exchange_fingerprints(_digests(docs), spare_bits))
+    suspects, cleared = Sieve(tags, "tag").split(pack(docs), "xxhash64(row.doc_id)")
     suspects = suspects.selectExpr("row", f"binary({single_spaced('row.text')}) AS text")
     firsts = top_row(suspects, "text", "row.doc_id NULLS LAST, xxhash64(row.text)")
     return unpack(cleared.unionByName(firsts.select("row")))

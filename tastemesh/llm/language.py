@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from tastemesh.llm.batches import CHUNK_BYTES, annotate, flat_bytes, group_sums, per_row
 from tastemesh.llm.counting import most_frequent, tally
 from tastemesh.llm.rows import pack, text_bytes, text_of, unpack
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -119,8 +119,9 @@ class LanguageIdentifier:
         markers = ", ".join(f"{1 << 8 * length}L" for length in range(1, order + 2))
         suffixes = longest.selectExpr("*", f"explode(array({markers})) AS marker").where("marker <= gram")
         suffixes = suffixes.selectExpr("lang", "gram % marker + marker AS gram", "n")
-        counts = materialize(suffixes.groupBy("lang", "gram").sum("n").toDF("lang", "gram", "n"))
-        kept = most_frequent(counts, max_grams, per="lang").toArrow()
+        with scratch_scope(labelled.sparkSession):
+            counts = materialize(suffixes.groupBy("lang", "gram").sum("n").toDF("lang", "gram", "n"))
+            kept = most_frequent(counts, max_grams, per="lang").toArrow()
         trees = {}
         for lang in sorted(kept["lang"].unique().to_pylist()):
             own = kept.filter(pc.equal(kept["lang"], lang))

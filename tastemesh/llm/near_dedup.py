@@ -33,7 +33,7 @@ from tastemesh.llm.setsketch import JointLikelihood, SetSketch
 from tastemesh.llm.sieve import Sieve, attach, fetch_texts
 from tastemesh.operators.graph import connected_roots
 from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for, summarize, top_row
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_result
 
 ENTRIES_PER_LANE = 256
 
@@ -197,15 +197,18 @@ def near_copy_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> Data
     null text, or one without words, is a component of its own. Other columns are ignored, and an empty
     table gives no rows.
     """
-    return _grouped(docs, rule).selectExpr(
+    return materialize_result(docs.sparkSession, lambda: _grouped(docs, rule)).selectExpr(
         "place.doc.id AS doc_id", "n_shingles", "first.doc.id AS component_id", "place = first AS kept"
     )
 
 
 def drop_near_copies(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The rows that ``near_copy_groups`` keeps, with all their columns."""
-    dropped = _grouped(docs, rule).where("place != first")
-    dropped = materialize(dropped.selectExpr("place.doc", "place.doc = first.doc AS is_first").distinct())
-    marked = attach(docs, dropped)
+
+    def dropped() -> DataFrame:
+        later = _grouped(docs, rule).where("place != first")
+        return later.selectExpr("place.doc", "place.doc = first.doc AS is_first").distinct()
+
+    marked = attach(docs, materialize_result(docs.sparkSession, dropped))
     repeated_firsts = top_row(marked.where("is_first"), doc_key("row.doc_id", "row.text"), "row.doc_id")
     return unpack(marked.where("is_first IS NULL").unionByName(repeated_firsts))

@@ -35,7 +35,7 @@ from tastemesh.llm.batches import (
 from tastemesh.llm.rows import doc_key, text_bytes, unpack
 from tastemesh.llm.sieve import Sieve, attach, fetch_texts
 from tastemesh.operators.relational import join_skewed, summarize, union_all
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_result
 
 SPANS = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 ANCHORS = "ARRAY<STRUCT<anchor: BIGINT, at: BIGINT, lead: BIGINT, n_windows: BIGINT>>"
@@ -202,20 +202,8 @@ def _extend_stretches(docs: DataFrame, stretches: DataFrame, window: int) -> Dat
     return materialize(map_chunks(pairs, partial(_compare, window), schema))
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, anchor_words: int | None = None) -> DataFrame:
-    """Every row with ``kept_text``, ``n_words``, ``n_removed`` and the maximal word spans of its ``repeats``.
-
-    A word is removed, with the white space after it, if it lies in ``window`` consecutive words that
-    also start earlier: in a document with a smaller id, or in its own. ``anchor_words``, by default
-    half a window, changes the cost and never the result.
-
-    Rows with the same id and text are one document, and each gets its result. Null ids come last, and
-    different texts under one id come in the order of a hash. A null text has no words and an empty
-    ``kept_text``; an empty table gives no rows.
-    """
-    anchor_words = anchor_words or (window + 1) // 2
-    if not 0 < anchor_words <= window:
-        raise ValueError("An anchor needs at least one word and at most a window")
+def _repeated_spans(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """``doc, spans`` for the documents that repeat anything; the spans may overlap."""
     kernel = partial(_winnow, window, anchor_words)
     winnowed = docs.selectExpr(f"{doc_key()} AS doc", "text")
     winnowed = per_row(winnowed, kernel, f"anchors {ANCHORS}, repeats {SPANS}", text_bytes())
@@ -230,8 +218,24 @@ def remove_repeats(docs: DataFrame, window: int = 50, anchor_words: int | None =
         join_skewed(left_open, firsts, "digest").where("first != struct(doc, start)"),
     ]
     repeats = union_all(part.select("doc", "start", "stop") for part in repeats)
-    repeats = materialize(summarize(repeats, "doc", spans="collect_set(struct(start, stop))"))
+    return summarize(repeats, "doc", spans="collect_set(struct(start, stop))")
+
 
+def remove_repeats(docs: DataFrame, window: int = 50, anchor_words: int | None = None) -> DataFrame:
+    """Every row with ``kept_text``, ``n_words``, ``n_removed`` and the maximal word spans of its ``repeats``.
+
+    A word is removed, with the white space after it, if it lies in ``window`` consecutive words that
+    also start earlier: in a document with a smaller id, or in its own. ``anchor_words``, by default
+    half a window, changes the cost and never the result.
+
+    Rows with the same id and text are one document, and each gets its result. Null ids come last, and
+    different texts under one id come in the order of a hash. A null text has no words and an empty
+    ``kept_text``; an empty table gives no rows.
+    """
+    anchor_words = anchor_words or (window + 1) // 2
+    if not 0 < anchor_words <= window:
+        raise ValueError("An anchor needs at least one word and at most a window")
+    repeats = materialize_result(docs.sparkSession, lambda: _repeated_spans(docs, window, anchor_words))
     schema = f"kept_text BINARY, n_words BIGINT, n_removed BIGINT, repeats {SPANS}"
     cut = per_row(attach(docs, repeats), _cut, schema, text_bytes("row.text"), "spans")
     others = {name: f"result.{name}" for name in ("n_words", "n_removed", "repeats")}
