@@ -132,7 +132,7 @@ class OverlapIndex:
         self._handful = min(LARGEST_HANDFUL, 1 + math.ceil(1.5 * measured["usually_carried"]))
         self._is_small = measured["n"] * (1 + measured["usually_carried"] / self._handful) <= SMALL_INDEX_ROWS
         self._has_hot_keys = measured["n_hot"] > 0
-        self._n_rounds = measured["n"].bit_length() if measured["usually_carried"] >= MANY_HOT_KEYS else 0
+        self._n_orders = measured["n"].bit_length() if measured["usually_carried"] >= MANY_HOT_KEYS else 0
         self._overflows = measured["n_hot"] > measured["n_carried"]
         self._postings = self.rows.selectExpr("* EXCEPT (hot_holders)", "array_contains(hot_keys, key) AS is_carried")
 
@@ -180,8 +180,8 @@ class OverlapIndex:
     def best_matches(self, probes: Probes, score: str, k: int, at_least: float = 0.0) -> DataFrame:
         """Each probe's ``k`` best entries, with their ``rank``, among those that share a key and score ``at_least``."""
         leaders = self._leaders(k + 1)
-        n_rounds = self._n_rounds if probes.excluded is None else 0
-        best = self._best_met(probes, leaders, score, k, at_least, n_rounds)
+        n_orders = self._n_orders if probes.excluded is None else 0
+        best = self._best_met(probes, leaders, score, k, at_least, n_orders)
         if not self._has_hot_keys:
             return best
 
@@ -197,12 +197,12 @@ class OverlapIndex:
         challengers = self._challengers(probes, seekers, leaders, score, most_wanted)
         return top_k(self._merge(best, challengers, probes, score), "probe", BEST_FIRST, k)
 
-    def likely_matches(self, probes: Probes, score: str, k: int, n_rounds: int) -> DataFrame:
-        """An approximate ``best_matches`` of entries, which stops after the leaders and ``n_rounds`` of lookalikes.
+    def likely_matches(self, probes: Probes, score: str, k: int, n_orders: int) -> DataFrame:
+        """An approximate ``best_matches`` of entries, which stops after the leaders and ``n_orders`` of lookalikes.
 
         Scores are true, but a better entry that shares only hot keys with the probe can be missed.
         """
-        return self._best_met(probes, self._leaders(k + 1), score, k, 0.0, n_rounds)
+        return self._best_met(probes, self._leaders(k + 1), score, k, 0.0, n_orders)
 
     def matches_from(self, probes: Probes, score: str, at_least: float) -> DataFrame:
         """Every pair that shares a key and scores ``at_least``."""
@@ -223,11 +223,11 @@ class OverlapIndex:
     def _leaders(self, count: int) -> DataFrame:
         return top_k(self._postings.where("is_carried"), "key", "entry_size, entry", count).drop("rank")
 
-    def _lookalikes(self, probes: Probes, n_rounds: int, block_size: int) -> DataFrame:
-        """Meetings within blocks of entries that are sorted, in each round, by the lowest hashes of their hot keys."""
+    def _lookalikes(self, probes: Probes, n_orders: int, block_size: int) -> DataFrame:
+        """Meetings within blocks of entries that are sorted, several times, by the lowest hashes of their hot keys."""
         entries = self.rows.where("size(hot_keys) > 1 AND key = get(hot_keys, 0)")
-        signature = "sort_array(transform(hot_keys, hot_key -> xxhash64(round, hot_key))) AS signature"
-        signed = entries.selectExpr("entry", "entry_size", "hot_keys", f"explode(sequence(1, {n_rounds})) AS round")
+        signature = "sort_array(transform(hot_keys, hot_key -> xxhash64(ordering, hot_key))) AS signature"
+        signed = entries.selectExpr("entry", "entry_size", "hot_keys", f"explode(sequence(1, {n_orders})) AS ordering")
         lined_up = number_rows(signed.selectExpr("*", signature), ["signature", "entry"], "position")
         blocks = lined_up.selectExpr("*", f"position div {block_size} AS block", "signature[0] AS lowest")
         asking = probes.rows.where("key = get(map_keys(carried), 0)")
@@ -236,9 +236,9 @@ class OverlapIndex:
         return spread(asking, "block", "lowest").join(shown, ["block", "lowest"])
 
     def _best_met(
-        self, probes: Probes, leaders: DataFrame, score: str, k: int, at_least: float, n_rounds: int
+        self, probes: Probes, leaders: DataFrame, score: str, k: int, at_least: float, n_orders: int
     ) -> DataFrame:
-        lookalikes = self._lookalikes(probes, n_rounds, max(k + 1, 32)) if n_rounds else None
+        lookalikes = self._lookalikes(probes, n_orders, max(k + 1, 32)) if n_orders else None
         met = self._meet(probes, leaders, score, at_least, lookalikes)
         if probes.excluded is not None:
             # Trimming the pairs where they are leaves few to shuffle for the exclusions.

@@ -40,9 +40,9 @@ class Similarity:
         """
         return self._as_neighbors(self.index.best_matches(self._probes(only), COSINE, k))
 
-    def probably_nearest(self, k: int, n_rounds: int, only: DataFrame | None = None) -> DataFrame:
-        """Like ``nearest``, but may miss a neighbour with whom only popular ground is shared; more rounds miss less."""
-        return self._as_neighbors(self.index.likely_matches(self._probes(only), COSINE, k, n_rounds))
+    def probably_nearest(self, k: int, n_orders: int, only: DataFrame | None = None) -> DataFrame:
+        """Like ``nearest``, but may miss a neighbour with whom only popular ground is shared; more orders miss less."""
+        return self._as_neighbors(self.index.likely_matches(self._probes(only), COSINE, k, n_orders))
 
     def pairs_from(self, min_similarity: float) -> DataFrame:
         """Every pair at least this similar, once, with the lower id first.
