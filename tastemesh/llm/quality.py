@@ -60,7 +60,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` are the code points in words. ``n_lines`` counts lines with a word, and
     ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the words in
-    any three-word window that the text has more than once, its first occurrence included.
+    any three-word window that the text has more than once, its first occurrence included. Store the
+    result if it is used both to fit and to judge.
     """
     window = ", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW))
     heads = f"slice(words, 1, greatest(size(words) - {REPEAT_WINDOW - 1}, 0))"
