@@ -1,8 +1,9 @@
 """Document likelihood under a unigram model of subword pieces, summed over all segmentations.
 
 The model draws pieces independently until it draws the end. A text is read as its words, with A to
-Z in lower case and a space before each. No piece spans two words, so a text's lattice is a chain of
-word lattices, and the forward recursion runs for many words side by side.
+Z in lower case and a space before each. Every segmentation has a boundary between two words, and
+between two bytes that are neighbours in no piece. A text's lattice is thus a chain of the lattices of
+such *runs*, and the forward recursion goes through many of them side by side.
 """
 
 from __future__ import annotations
@@ -43,6 +44,13 @@ class PieceTrie:
         self.branches = pd.Index(list(nodes))
         self.piece_at = np.full(len(nodes) + 1, -1, np.int32)
         self.piece_at[ends] = np.arange(len(pieces))
+        self.are_neighbors = np.zeros((256, 256), bool)
+        for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+            self.are_neighbors[pair] = True
+
+    def forced_cuts(self, data: np.ndarray) -> np.ndarray:
+        """The places between two bytes that no piece spans."""
+        return np.flatnonzero(~self.are_neighbors[data[:-1], data[1:]]) + 1
 
     def pieces_ending(self, data: np.ndarray, ends: np.ndarray, room: np.ndarray) -> np.ndarray:
         """A row per end, holding the piece of 1, 2, ... bytes that ends there within ``room`` bytes, or -1."""
@@ -57,45 +65,70 @@ class PieceTrie:
         return np.stack(columns, axis=1)
 
 
+class Edges:
+    """The ``pieces`` that end at some places, with their ``starts`` and ``ends``; a run's start is place 0.
+
+    The places come in order of their ``depths`` in their runs, and those of one depth make a step.
+    """
+
+    def __init__(self, trie: PieceTrie, data: np.ndarray, places: np.ndarray, depths: np.ndarray):
+        found = trie.pieces_ending(data, places, depths)
+        rows, columns = np.nonzero(found >= 0)
+        self.pieces, self.ends = found[rows, columns], places[rows]
+        self.starts = np.where(columns + 1 == depths[rows], 0, self.ends - columns - 1)
+        self._place_bounds = np.append(np.flatnonzero(columns == 0), len(rows))
+        self._step_bounds = np.searchsorted(depths, np.arange(depths[0], depths[-1] + 2))
+
+    def steps(self) -> list[tuple[slice, np.ndarray]]:
+        """Each step's edges, and where among them those of each of its places begin."""
+        edge_bounds = pairwise(self._place_bounds[self._step_bounds].tolist())
+        return [
+            (slice(first, last), self._place_bounds[low:high] - first)
+            for (first, last), (low, high) in zip(edge_bounds, pairwise(self._step_bounds.tolist()))
+        ]
+
+
 class Lattice:
-    """All segmentations of some words, with the forward log probability of each place in them.
+    """All segmentations of some words, with the forward log probability of each place in its run.
 
-    Place ``p`` follows the ``p``-th byte of the words laid end to end, and place 0 stands for the
-    start of any word. Edges are ordered in steps by how far into its word each one ends.
+    Place ``p`` follows the ``p``-th byte of the words laid end to end. Edges far outnumber bytes, so
+    they are built for ``LATTICE_BYTES`` places at a time, however long a word is.
     """
 
     def __init__(self, trie: PieceTrie, log_probs: np.ndarray, words: pa.Array):
         data, bounds = flat_bytes(words)
         data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
-        depths = enumerate_groups(np.diff(bounds))[1] + 1
-        places = np.argsort(depths, kind="stable") + 1
-        depths = depths[places - 1]
-        found = trie.pieces_ending(data, places, depths)
-        rows, columns = np.nonzero(found >= 0)
-        self.pieces, self.ends, self.word_ends = found[rows, columns], places[rows], bounds[1:]
-        self.starts = np.where(columns + 1 == depths[rows], 0, self.ends - columns - 1)
-        self.weights = log_probs[self.pieces]
-        first_edges = np.append(np.flatnonzero(columns == 0), len(rows))
-        first_rows = np.searchsorted(depths, np.arange(1, depths[-1] + 2))
-        self.steps = first_edges[first_rows]
+        cuts = np.union1d(bounds, trie.forced_cuts(data))
+        self._trie, self._log_probs, self._data = trie, log_probs, data
+        self._run_ends, self._word_runs = cuts[1:], np.searchsorted(cuts, bounds)
+        self._depths = enumerate_groups(np.diff(cuts))[1] + 1
+        places = np.argsort(self._depths, kind="stable") + 1
+        self._portions = np.split(places, range(LATTICE_BYTES, len(places), LATTICE_BYTES))
         self.forward = np.zeros(len(data) + 1)
-        for (low, high), (first, last) in zip(pairwise(first_rows), pairwise(self.steps)):
-            arriving = self.forward[self.starts[first:last]] + self.weights[first:last]
-            self.forward[places[low:high]] = np.logaddexp.reduceat(arriving, first_edges[low:high] - first)
+        for edges in map(self._edges, self._portions):
+            weights = log_probs[edges.pieces]
+            for step, heads in edges.steps():
+                arriving = self.forward[edges.starts[step]] + weights[step]
+                self.forward[edges.ends[step][heads]] = np.logaddexp.reduceat(arriving, heads)
+
+    def _edges(self, places: np.ndarray) -> Edges:
+        return Edges(self._trie, self._data, places, self._depths[places - 1])
 
     def log_marginals(self) -> np.ndarray:
         """The natural log of each word's probability."""
-        return self.forward[self.word_ends]
+        return group_sums(self.forward[self._run_ends], self._word_runs)
 
     def expected_uses(self, word_counts: np.ndarray) -> np.ndarray:
-        """How often each edge is expected to be used, given how often each word occurs."""
-        shares = np.exp(self.forward[self.starts] + self.weights - self.forward[self.ends])
-        visits, uses = np.zeros_like(self.forward), np.zeros_like(shares)
-        visits[self.word_ends] = word_counts
-        for last, first in pairwise(self.steps[::-1]):
-            uses[first:last] = visits[self.ends[first:last]] * shares[first:last]
-            visits[self.starts[first:last]] += uses[first:last]
-        return uses
+        """How often each piece is expected to be used, given how often each word occurs."""
+        visits, totals = np.zeros_like(self.forward), np.zeros_like(self._log_probs)
+        visits[self._run_ends] = np.repeat(word_counts, np.diff(self._word_runs))
+        for edges in map(self._edges, reversed(self._portions)):
+            uses = np.exp(self.forward[edges.starts] + self._log_probs[edges.pieces] - self.forward[edges.ends])
+            for step, _ in reversed(edges.steps()):
+                uses[step] *= visits[edges.ends[step]]
+                visits[edges.starts[step]] += uses[step]
+            totals += np.bincount(edges.pieces, uses, len(totals))
+        return totals
 
 
 def _score(trie: PieceTrie, log_probs: np.ndarray, log_end: float, texts: pa.Array) -> dict:
@@ -108,8 +141,7 @@ def _score(trie: PieceTrie, log_probs: np.ndarray, log_end: float, texts: pa.Arr
 def _count_pieces(trie: PieceTrie, log_probs: np.ndarray, words: pa.Array, counts: pa.Array) -> dict:
     uses = np.zeros(len(log_probs))
     for part in chunks(pa.record_batch({"word": words, "n": counts}), LATTICE_BYTES):
-        lattice = Lattice(trie, log_probs, part["word"])
-        uses += np.bincount(lattice.pieces, lattice.expected_uses(part["n"].to_numpy()), len(uses))
+        uses += Lattice(trie, log_probs, part["word"]).expected_uses(part["n"].to_numpy())
     return {"piece": np.flatnonzero(uses), "n": uses[uses > 0]}
 
 

@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import math
 import random
+import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tastemesh.llm.lattice import SubwordModel
+from tastemesh.llm.lattice import Lattice, PieceTrie, SubwordModel
 from tastemesh.llm.queries import PIECE_FILE, vocabulary_file
 from tastemesh.llm.word_counts import WordCounts
 from tests.llm.support import documents, lower_words, prose, unruly_documents, with_clashes
@@ -54,6 +57,56 @@ def test_adapting_adds_the_expected_uses_of_each_piece(spark, model):
     assert np.allclose(adapted.shares, np.array(list(uses.values())) / sum(uses.values()), atol=0)
 
 
+@pytest.mark.parametrize("portion", [1, 3, 2**16])
+def test_a_lattice_is_the_same_in_portions_of_any_size(model, monkeypatch, portion):
+    monkeypatch.setattr("tastemesh.llm.lattice.LATTICE_BYTES", portion)
+    words, counts = [b"-" * 11, "qzx漢字tion".encode(), b"a"], [2, 3, 5]
+    chances, marginals, uses = dict(zip(model.pieces, np.exp(model.log_probs))), [], Counter()
+    for word, count in zip(words, counts):
+        paths = segmentations(b" " + word, chances)
+        marginals.append(sum(chance for _, chance in paths))
+        for pieces, chance in paths:
+            for piece in pieces:
+                uses[piece] += count * chance / marginals[-1]
+    lattice = Lattice(PieceTrie(model.pieces), model.log_probs, pa.array(words))
+    assert np.allclose(lattice.log_marginals(), np.log(marginals))
+    assert np.allclose(lattice.expected_uses(np.array(counts)), [uses[piece] for piece in model.pieces], atol=0)
+
+
+def test_a_word_with_many_pieces_at_every_byte_takes_little_memory(model, monkeypatch):
+    monkeypatch.setattr("tastemesh.llm.lattice.LATTICE_BYTES", 256)
+    trie, n_bytes = PieceTrie(model.pieces), 20_000
+    Lattice(trie, model.log_probs, pa.array([b"warm"]))
+    tracemalloc.start()
+    uses = Lattice(trie, model.log_probs, pa.array([b"-" * n_bytes])).expected_uses(np.ones(1))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * n_bytes
+    assert uses @ list(map(len, model.pieces)) == pytest.approx(n_bytes + 1)
+
+
+def unigram_model_file(chances: dict[str, float]) -> bytes:
+    """A made-up SentencePiece model, in protocol buffer encoding; its type defaults to unigram."""
+
+    def piece(spelling: str, score: float, kind: int) -> bytes:
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(spelling.encode()), spelling.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    normal, unknown = 1, 2
+    known = (piece(spelling, math.log(chance), normal) for spelling, chance in chances.items())
+    return piece("<unk>", 0, unknown) + b"".join(known)
+
+
+def test_a_unigram_vocabulary_keeps_its_own_scores(spark, tmp_path):
+    chances = {"▁ab": 0.4, "▁a": 0.3, "b": 0.2, "ab": 0.06, "▁": 0.04, "zz": 1e-12}
+    (tmp_path / "unigram.model").write_bytes(unigram_model_file(chances))
+    model = SubwordModel.from_sentencepiece(tmp_path / "unigram.model")
+    goes_on = 1 - model.end_probability
+    marginal = 0.4 * goes_on + (0.3 * 0.2 + 0.04 * 0.06) * goes_on**2
+    expected = math.log10(marginal * model.end_probability)
+    assert model.score(documents(spark, [(1, "Ab")])).first().score == pytest.approx(expected)
+
+
 def test_adapting_helps_unseen_prose_but_not_noise(spark, model):
     rng = random.Random(11)
     text = prose(rng, 200, "de")
