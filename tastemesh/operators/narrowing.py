@@ -1,0 +1,88 @@
+"""Pairing up sets that must share several keys, without pairing all holders of any one of them.
+
+A *cell* holds the seekers and the groups that have certain keys in common, at first a single one.
+Joining it costs the product of its two sides, so a crowded cell is split: each row moves into one
+smaller cell for every key that could be the next one shared, from rare to popular. Pairs that share
+enough keys stay together and most others part. A cell is split only if exact counts show that this
+is cheaper than joining it, so the depth follows the data and no pair is lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for, summarize, union_all
+from tastemesh.sources.scratch import materialize, materialize_measured
+
+CELL = ["key", "band", "signature"]
+TILE_SIDE = 2048
+
+
+def join_narrowed(seekers: DataFrame, groups: DataFrame, copy_cost: float) -> DataFrame:
+    """Those rows of the join on ``key, band`` that may share the seeker's ``n_further`` other keys too.
+
+    A seeker has a ``probe`` and its ``probe_keys``, and a group its ``leading_keys``. Both arrays run
+    from the most popular key to ``key``. A pair that shares enough may meet several times, and exactly
+    once with ``is_first_meeting``. ``copy_cost`` is how many meetings cost as much as moving one row.
+    """
+    seekers = seekers.selectExpr("*", "0L AS signature", "size(probe_keys) - 1 AS n_open")
+    groups = groups.selectExpr("*", "0L AS signature", "size(leading_keys) - 1 AS n_offered")
+    n_matched = "size(array_intersect(slice(probe_keys, n_open + 1, size(probe_keys)), leading_keys))"
+    levels = []
+    while True:
+        seekers, groups = materialize(seekers), materialize(groups)
+        cells, measured = materialize_measured(_cells(seekers, groups, copy_cost), n_split="count_if(is_split)")
+        asking, shown = join_skewed(seekers, cells, CELL), join_skewed(groups, cells, CELL)
+        met = _join_in_tiles(asking.where("n_further = 0 OR NOT is_split"), shown.where("n_staying > 0"))
+        levels.append(met.selectExpr("*", f"{n_matched} = {len(levels) + 1} AS is_first_meeting"))
+        if not measured["n_split"]:
+            return union_all(levels)
+        seekers = _moved_seekers(asking.where("is_split")).select(seekers.columns)
+        groups = _moved_groups(shown.where("is_split")).select(groups.columns)
+
+
+def _cells(seekers: DataFrame, groups: DataFrame, copy_cost: float) -> DataFrame:
+    """Each cell that has both sides, with ``n_groups``, whether it ``is_split``, and its ``n_staying`` seekers."""
+    asking = summarize(
+        seekers,
+        CELL,
+        n_seekers="count(*)",
+        n_movable="count_if(n_further > 0)",
+        seeker_copies="sum(if(n_further > 0, n_open - n_further + 1, 0))",
+    )
+    shown = summarize(groups, CELL, n_groups="count(*)", group_copies="sum(n_offered)")
+    saving = f"double(n_movable) * n_groups - {copy_cost}D * (seeker_copies + group_copies) AS most_saved"
+    cells = materialize(asking.join(shown, CELL).selectExpr("*", saving))
+
+    crowded = cells.where("most_saved > 0").select(CELL)
+    asked = summarize(_moved_seekers(join_skewed(seekers, crowded, CELL)), [*CELL, "parent"], n_asked="count(*)")
+    held = summarize(_moved_groups(join_skewed(groups, crowded, CELL)), [*CELL, "parent"], n_held="count(*)")
+    parts = asked.join(held, [*CELL, "parent"]).withColumn("signature", F.col("parent"))
+    cells = cells.join(summarize(parts, CELL, n_remaining="sum(double(n_asked) * n_held)"), CELL, "left")
+    cells = cells.selectExpr("*", "most_saved > coalesce(n_remaining, 0) AS is_split")
+    return cells.selectExpr(*CELL, "n_groups", "is_split", "n_seekers - if(is_split, n_movable, 0) AS n_staying")
+
+
+def _moved(rows: DataFrame, keys: str, n_left: str, lowest: str) -> DataFrame:
+    """A row for each of ``keys`` from place ``lowest`` to place ``n_left``, in that key's part of the ``parent``."""
+    rows = rows.where(f"{lowest} BETWEEN 1 AND {n_left}")
+    rows = rows.selectExpr("*", "signature AS parent", f"explode(sequence({lowest}, {n_left})) AS place")
+    return rows.withColumns({"signature": F.expr(f"xxhash64(parent, {keys}[place - 1])"), n_left: F.expr("place - 1")})
+
+
+def _moved_seekers(seekers: DataFrame) -> DataFrame:
+    """A seeker's next key must leave enough more popular ones for the rest that it needs."""
+    return _moved(seekers, "probe_keys", "n_open", "n_further").withColumn("n_further", F.expr("n_further - 1"))
+
+
+def _moved_groups(groups: DataFrame) -> DataFrame:
+    return _moved(groups, "leading_keys", "n_offered", "1")
+
+
+def _join_in_tiles(seekers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join within cells, in tiles of about ``TILE_SIDE`` rows a side, so that neither side of a cell is in one task."""
+    n_strips = lanes_for("n_groups", TILE_SIDE)
+    seekers = seekers.selectExpr("*", f"explode(sequence(0L, {n_strips} - 1)) AS strip")
+    groups = groups.selectExpr("*", f"pmod(xxhash64(leading_keys), {n_strips}) AS strip")
+    return join_in_lanes(groups, seekers, [*CELL, "strip"], lanes_for("n_staying", TILE_SIDE), "probe")

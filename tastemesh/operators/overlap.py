@@ -17,8 +17,10 @@ trillion pairs. So keys with many holders, the *hot* keys, are treated apart:
    score depends on nothing but the entry's size and which more popular keys it holds. Holders that
    agree in both are *twins*. They are scored once as a group, only groups small enough to clear
    the bar are looked at, and of a group only the lowest ids can win the tie.
+4. The bar also says how many keys a group must share. In a large index, probes and groups are joined
+   on as many of those keys at once as pays off (see ``narrowing``).
 
-No match is lost: what steps 2 and 3 leave out provably ranks below the k-th.
+No match is lost: what steps 2 to 4 leave out provably ranks below the k-th.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import best_first, rank_key
+from tastemesh.operators.narrowing import join_narrowed
 from tastemesh.operators.relational import (
     join_in_lanes,
     join_skewed,
@@ -59,11 +62,13 @@ class Tuning:
     ``hot_above``: a key with more holders is hot. ``carried``: how many hot keys travel with a
     probe or entry; any further, less popular ones are joined like ordinary keys. ``twins_kept``:
     how many ids a group of twins keeps at hand; a probe that needs more joins the whole group.
+    ``copy_cost``: how many comparisons inside a join cost as much as storing and shuffling one row.
     """
 
     hot_above: int = 1000
     carried: int = 128
     twins_kept: int = 512
+    copy_cost: float = 20
 
     @classmethod
     def for_top(cls, k: int) -> Tuning:
@@ -330,9 +335,10 @@ class OverlapIndex:
 
         Groups are banded by size, from 2^band up, and a seeker joins only the bands in which sharing
         all of its leading keys would be enough. Bit masks of both sides' keys then limit how many they
-        share, and last their first keys are looked up. All of it is compiled into the join, which runs in lanes.
+        share, and last their first keys are looked up. All of it is compiled into the join.
         """
         could_clear_bar = f"{rank_key(score)} + 1 >= bar"
+        too_few = f"filter(transform(sequence(1, n_leading), n -> n * top_weight), overlap -> NOT ({could_clear_bar}))"
         seekers = seekers.selectExpr("*", "array_position(map_keys(carried), key) AS n_leading").where("n_leading > 0")
         seekers = seekers.selectExpr(
             "*",
@@ -344,23 +350,25 @@ class OverlapIndex:
             seekers.selectExpr("*", f"explode(sequence(0, {self.largest_entry.bit_length() - 1})) AS band")
             .selectExpr("*", "shiftleft(1L, band) AS entry_size")
             .where(f"{could_clear_bar} AND entry_size <= {probes.most_size}")
-            .drop("overlap", "entry_size")
+            .drop("overlap")
         )
         groups = groups.selectExpr("*", "length(bin(entry_size)) - 1 AS band", f"{_key_mask('leading_keys')} AS mask")
         most_shared = "size(leading_keys) - bit_count(mask & ~probe_mask)"
         n_columns = min(2 * self._handful, self.largest_entry)
         looked_up = [f"coalesce(try_element_at(carried, get(leading_keys, {i})), 0D)" for i in range(n_columns)]
         if self._is_small:
-            paired = spread(in_bands, "probe").join(F.broadcast(groups.drop("holders")), ["key", "band"])
+            asking = spread(in_bands.selectExpr("* EXCEPT (entry_size)", "true AS is_first_meeting"), "probe")
+            paired = asking.join(F.broadcast(groups.drop("holders")), ["key", "band"])
         else:
-            paired = join_in_lanes(groups, in_bands, ["key", "band"], self._lanes, "probe")
+            needs = ("slice(map_keys(carried), 1, n_leading) AS probe_keys", f"size({too_few}) AS n_further")
+            paired = join_narrowed(in_bands.selectExpr("* EXCEPT (entry_size)", *needs), groups, self._tuning.copy_cost)
         paired = paired.where(probes.size_fits)
         for overlap in (
             f"({most_shared}) * top_weight",
             " + ".join([*looked_up, f"greatest(size(leading_keys) - {n_columns}, 0) * top_weight"]),
         ):
             paired = paired.selectExpr("*", f"{overlap} AS overlap").where(could_clear_bar).drop("overlap")
-        return paired
+        return paired.where("is_first_meeting")
 
     def _merge(self, met: DataFrame, challengers: DataFrame, probes: Probes, score: str) -> DataFrame:
         parts = (part.select(*PAIR_COLUMNS, "n_shared", "overlap") for part in (met, probes.allowed(challengers)))

@@ -1,0 +1,46 @@
+"""The narrowed join against the plain join on one key."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
+
+from tastemesh.operators.narrowing import join_narrowed
+from tastemesh.operators.overlap import Tuning
+from tests.support import assert_rows
+
+COMMON_KEY = 10_000
+
+
+def random_sets(n_sets: int, size: int, n_keys: int) -> list[list[int]]:
+    """Sets of ``size`` out of ``n_keys`` keys, each followed by the key that all of them hold."""
+    chosen = np.sort(np.random.default_rng(n_sets).random((n_sets, n_keys)).argsort()[:, :size])
+    return [[*keys, COMMON_KEY] for keys in chosen.tolist()]
+
+
+def meetings(spark, sets: list[list[int]], n_further: str, copy_cost: float = Tuning.copy_cost) -> DataFrame:
+    rows = spark.createDataFrame(pa.table({"id": range(len(sets)), "keys": sets}))
+    cell = (f"{COMMON_KEY}L AS key", "0 AS band")
+    seekers = rows.selectExpr(*cell, "id AS probe", "keys AS probe_keys", f"int({n_further}) AS n_further")
+    return join_narrowed(seekers, rows.selectExpr(*cell, "id AS entry", "keys AS leading_keys"), copy_cost)
+
+
+@pytest.mark.parametrize("copy_cost", [0, 1e9])
+def test_every_pair_that_shares_enough_has_one_first_meeting(spark, monkeypatch, copy_cost):
+    monkeypatch.setattr("tastemesh.operators.narrowing.TILE_SIDE", 7)
+    sets = [*random_sets(120, 5, 40), [COMMON_KEY]]
+    met = meetings(spark, sets, "id % 3", copy_cost)
+    enough = met.where("is_first_meeting AND size(array_intersect(probe_keys, leading_keys)) > probe % 3")
+    expected = [(a, b) for a, own in enumerate(sets) for b, other in enumerate(sets) if len({*own} & {*other}) > a % 3]
+    assert_rows(enough.select("probe", "entry"), expected)
+
+
+def test_holders_of_one_key_meet_a_few_others_each(spark):
+    """The plain join would have each of them meet all 20,000."""
+    assert meetings(spark, random_sets(20_000, 6, 120), "4").count() < 20_000 * 400
+
+
+def test_a_cell_stays_whole_if_its_parts_would_overlap(spark):
+    assert meetings(spark, random_sets(300, 30, 33), "25", copy_cost=0).count() == 300 * 300

@@ -20,6 +20,7 @@ TUNINGS = {
     "more hot keys than are carried": Tuning(hot_above=5, carried=2),
     "more twins than are kept": Tuning(hot_above=5, twins_kept=2),
     "too large to broadcast": Tuning(hot_above=5, carried=6),
+    "too large to broadcast, and joined on several keys": Tuning(hot_above=2, twins_kept=2, copy_cost=0),
 }
 
 
@@ -51,7 +52,7 @@ def best(probe: int, scores: dict[int, float], k: int, at_least: float = 1e-9) -
 def index(request, spark) -> OverlapIndex:
     postings = frame(spark, "item_features", [(entry, key) for entry, keys in SETS.items() for key in keys])
     with pytest.MonkeyPatch.context() as patch:
-        if request.param == "too large to broadcast":
+        if request.param.startswith("too large to broadcast"):
             patch.setattr("tastemesh.operators.overlap.SMALL_INDEX_ROWS", 0)
         return OverlapIndex(postings.toDF("entry", "key"), TUNINGS[request.param])
 
