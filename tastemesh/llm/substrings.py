@@ -39,6 +39,8 @@ from tastemesh.sources.scratch import materialize, materialize_result
 
 SPANS = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 ANCHORS = "ARRAY<STRUCT<anchor: BIGINT, at: BIGINT, lead: BIGINT, n_windows: BIGINT>>"
+# Windows and stretches overlap, so they are spelled out only so many words at a time.
+WORDS_AT_ONCE = 2**18
 
 
 def _covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -69,16 +71,28 @@ def _flat_spans(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return text, starts, np.minimum(stops, words.bounds[text + 1])
 
 
+def _matches(ids: np.ndarray, own: np.ndarray, other: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
+    pair, place = enumerate_groups(lengths + 1)
+    mine, theirs = own[pair] + place, other[pair] + place
+    agree = (place < lengths[pair]) & (ids.take(mine, mode="clip") == ids.take(theirs, mode="clip"))
+    ranges = mine[np.flatnonzero(np.diff(agree, prepend=False))].reshape(-1, 2)
+    return ranges[ranges[:, 1] - ranges[:, 0] >= window]
+
+
 def _extend(
     words: Words, own: np.ndarray, other: np.ndarray, lengths: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Compare the stretches at ``own`` with those at ``other``; the own ranges of the long maximal matches."""
-    pair, place = enumerate_groups(lengths + 1)
-    mine, theirs = own[pair] + place, other[pair] + place
-    agree = (place < lengths[pair]) & (words.ids.take(mine, mode="clip") == words.ids.take(theirs, mode="clip"))
-    starts, stops = mine[np.flatnonzero(np.diff(agree, prepend=False))].reshape(-1, 2).T
-    is_long = stops - starts >= window
-    return starts[is_long], stops[is_long]
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // WORDS_AT_ONCE)) + 1
+    portions = zip(*(np.split(column, cuts) for column in (own, other, lengths)))
+    starts, stops = np.concatenate([_matches(words.ids, *portion, window) for portion in portions]).T
+    return starts, stops
+
+
+def _lowest_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """For each place, how far ahead the first lowest of the next ``width`` values is."""
+    ahead = sliding_window_view(values, width)
+    return np.concatenate([part.argmin(axis=1) for part in np.array_split(ahead, ahead.size // WORDS_AT_ONCE + 1)])
 
 
 def _winnow(window: int, anchor_words: int, texts: pa.Array) -> dict:
@@ -94,7 +108,7 @@ def _winnow(window: int, anchor_words: int, texts: pa.Array) -> dict:
         grams = scramble(grams + hashes[step : step + len(grams)])
     text, place = enumerate_groups(np.maximum(words.counts - window + 1, 0))
     windows = words.bounds[text] + place
-    chosen = windows + sliding_window_view(grams, window - anchor_words + 1).argmin(axis=1)[windows]
+    chosen = windows + _lowest_ahead(grams, window - anchor_words + 1)[windows]
     changes = np.flatnonzero(np.diff(chosen, prepend=-1))
     text, at, first, n_windows = text[changes], chosen[changes], windows[changes], np.diff(changes, append=len(chosen))
 

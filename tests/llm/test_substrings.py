@@ -44,6 +44,12 @@ def test_odd_rows_edited_copies_and_a_passage_in_most_texts(spark):
     assert_equal_to_a_plain_scan(with_clashes(documents(spark, rows)), 20)
 
 
+def test_texts_that_loop_for_many_portions(spark, monkeypatch):
+    monkeypatch.setattr("tastemesh.llm.substrings.WORDS_AT_ONCE", 50)
+    rows = [(1, "a " * 3000), (2, "b " + "a " * 500 + "c d e " * 700 + "f"), (3, "d e c " * 40)]
+    assert_equal_to_a_plain_scan(documents(spark, rows), 20)
+
+
 def test_the_layout_of_what_stays_is_kept(spark):
     docs = documents(spark, [(1, "a b c"), (2, "Title\n\na\tb  c\nThe  end\n")])
     kept = dict(remove_repeats(docs, window=3).select("doc_id", "kept_text").collect())
