@@ -48,9 +48,11 @@ class PieceTrie:
         for pair in {pair for piece in pieces for pair in pairwise(piece)}:
             self.are_neighbors[pair] = True
 
-    def forced_cuts(self, data: np.ndarray) -> np.ndarray:
-        """The places between two bytes that no piece spans."""
-        return np.flatnonzero(~self.are_neighbors[data[:-1], data[1:]]) + 1
+    def run_bounds(self, data: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+        """The words' bounds, and the places between two bytes that no piece spans."""
+        is_spanned = np.pad(self.are_neighbors[data[:-1], data[1:]], 1)
+        is_spanned[word_bounds] = False
+        return np.flatnonzero(~is_spanned)
 
     def pieces_ending(self, data: np.ndarray, ends: np.ndarray, room: np.ndarray) -> np.ndarray:
         """A row per end, holding the piece of 1, 2, ... bytes that ends there within ``room`` bytes, or -1."""
@@ -98,11 +100,11 @@ class Lattice:
     def __init__(self, trie: PieceTrie, log_probs: np.ndarray, words: pa.Array):
         data, bounds = flat_bytes(words)
         data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
-        cuts = np.union1d(bounds, trie.forced_cuts(data))
+        cuts = trie.run_bounds(data, bounds)
         self._trie, self._log_probs, self._data = trie, log_probs, data
         self._run_ends, self._word_runs = cuts[1:], np.searchsorted(cuts, bounds)
         self._depths = enumerate_groups(np.diff(cuts))[1] + 1
-        places = np.argsort(self._depths, kind="stable") + 1
+        places = np.argsort(self._depths.astype(np.min_scalar_type(self._depths.max())), kind="stable") + 1
         self._portions = np.split(places, range(LATTICE_BYTES, len(places), LATTICE_BYTES))
         self.forward = np.zeros(len(data) + 1)
         for edges in map(self._edges, self._portions):
@@ -131,11 +133,10 @@ class Lattice:
         return totals
 
 
-def _score(trie: PieceTrie, log_probs: np.ndarray, log_end: float, texts: pa.Array) -> dict:
-    words = Words(texts, lower=True)
+def _score(trie: PieceTrie, log_probs: np.ndarray, log_end: float, words: Words) -> np.ndarray:
     parts = chunks(pa.record_batch({"word": words.distinct}), LATTICE_BYTES)
     marginals = np.concatenate([[], *(Lattice(trie, log_probs, part["word"]).log_marginals() for part in parts)])
-    return {"score": (group_sums(marginals[words.ids], words.bounds) + log_end) / math.log(10)}
+    return (group_sums(marginals[words.ids], words.bounds) + log_end) / math.log(10)
 
 
 def _count_pieces(trie: PieceTrie, log_probs: np.ndarray, words: pa.Array, counts: pa.Array) -> dict:
@@ -196,10 +197,17 @@ class SubwordModel:
             model = replace(self, shares=uses / uses.sum(), end_probability=ends / (ends + uses.sum()))
         return model
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, baseline: WordCounts | None = None) -> DataFrame:
         """Every row with ``score``, the log10 probability of its whole text and the end after it.
 
-        Rows are scored one by one, whatever their ids. A null or empty text is the end alone.
+        Rows are scored one by one, whatever their ids. A null or empty text is the end alone. With a
+        ``baseline``, the columns of its own ``score`` replace the text and come from the same scan.
         """
-        kernel = partial(_score, PieceTrie(self.pieces), self.log_probs, math.log(self.end_probability))
+        scorer = partial(_score, PieceTrie(self.pieces), self.log_probs, math.log(self.end_probability))
+        if baseline:
+            return baseline.score(docs, score=scorer)
+
+        def kernel(texts: pa.Array) -> dict:
+            return {"score": scorer(Words(texts, lower=True))}
+
         return annotate(docs, kernel, "score DOUBLE", limit=4 * CHUNK_BYTES)

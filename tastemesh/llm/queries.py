@@ -174,5 +174,5 @@ def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs = read_documents(spark, data_dir).selectExpr("doc_id", f"{fold(10)} = 0 AS held_out", "text")
     counts = WordCounts.of(docs.where("NOT held_out"))
     model = SubwordModel.from_sentencepiece(vocabulary_file(PIECE_FILE, tokenizer_dir)).adapted(counts)
-    scored = counts.score(model.score(docs))
+    scored = model.score(docs, baseline=counts)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -6,6 +6,7 @@ A text's tokens are its words, with A to Z in lower case, and then one end token
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +21,8 @@ from tastemesh.llm.rows import pack, text_bytes, unpack
 from tastemesh.operators.relational import summarize
 from tastemesh.sources.scratch import materialize
 
+Scorer = Callable[[Words], np.ndarray]
+
 # At most so many words of at most so many bytes are sent to every task; all others are joined.
 COMMON_WORDS, COMMON_WORD_BYTES = 500_000, 32
 
@@ -29,7 +32,7 @@ def _count(texts: pa.Array) -> dict:
     return {"word": words.distinct, "n": np.bincount(words.ids)}
 
 
-def _look_up(common: pa.Array, log_counts: np.ndarray, texts: pa.Array) -> dict:
+def _look_up(common: pa.Array, log_counts: np.ndarray, others: Mapping[str, Scorer], texts: pa.Array) -> dict:
     words = Words(texts, lower=True)
     places = pc.index_in(words.distinct, common).fill_null(len(common)).to_numpy()[words.ids]
     is_rare = places == len(common)
@@ -38,6 +41,7 @@ def _look_up(common: pa.Array, log_counts: np.ndarray, texts: pa.Array) -> dict:
         "n_words": words.counts,
         "log_counts": group_sums(np.append(log_counts, 0.0)[places], words.bounds),
         "rare": lists_by(text[is_rare], len(texts), words.distinct.take(words.ids[is_rare])),
+        **{name: scorer(words) for name, scorer in others.items()},
     }
 
 
@@ -56,18 +60,22 @@ class WordCounts:
         table = materialize(tally(docs.selectExpr(f"{text_bytes()} AS text"), _count, "word BINARY"))
         return WordCounts(table, docs.count(), *summarize(table, n="coalesce(sum(n), 0)", kinds="count(*)").first())
 
-    def score(self, docs: DataFrame, smoothing: float = 0.1, n_common: int = COMMON_WORDS) -> DataFrame:
+    def score(
+        self, docs: DataFrame, smoothing: float = 0.1, n_common: int = COMMON_WORDS, **others: Scorer
+    ) -> DataFrame:
         """Every row, less its text, with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
         The score is the sum of the tokens' log10 shares, after ``smoothing`` is added to the count
         of each known token and of one unknown. A null or empty text is the end token alone, and ids
         play no part. The ``n_common`` most frequent words are looked up inside the scan; the rest
-        are joined, so that no frequent word makes a hot key. That number changes no result.
+        are joined, so that no frequent word makes a hot key. That number changes no result. Each of
+        the ``others`` gives a further column, from the words that the scan has split already.
         """
         common = most_frequent(self.table.where(f"length(word) <= {COMMON_WORD_BYTES}"), n_common).toArrow()
         spellings = common["word"].cast(pa.large_binary()).combine_chunks()
-        look_up = partial(_look_up, spellings, np.log10(1 + common["n"].to_numpy() / smoothing))
+        look_up = partial(_look_up, spellings, np.log10(1 + common["n"].to_numpy() / smoothing), others)
         schema = "n_words BIGINT, log_counts DOUBLE, rare ARRAY<BINARY>"
+        schema += "".join(f", {name} DOUBLE" for name in others)
         scanned = per_row(pack(docs), look_up, schema, text_bytes("row.text"), limit=4 * CHUNK_BYTES)
         scanned = scanned.withColumn("row", scanned["row"].dropFields("text"))
         scanned = materialize(scanned.selectExpr("row", "result.*", "monotonically_increasing_id() AS serial"))
@@ -83,4 +91,5 @@ class WordCounts:
             n_known=f"n_words - n_rare + coalesce(n_rare_known, 0) + {knows_end}",
             train_tokens=f"{train_tokens}L",
             base_score=f"(n_words + 1) * {unknown}D + log_counts + coalesce(rare_log_counts, 0) + {end}D",
+            **{name: name for name in others},
         )

@@ -44,6 +44,13 @@ def test_the_score_sums_over_every_segmentation(spark, model):
         assert row.score == pytest.approx(sum(map(math.log10, [*marginals, model.end_probability])))
 
 
+def test_one_scan_for_both_scores_equals_a_scan_for_each(spark, model):
+    docs = with_clashes(documents(spark, enumerate(TEXTS)))
+    counts = WordCounts.of(docs.where("doc_id < 2"))
+    together = model.score(docs, baseline=counts)
+    assert_rows(together, counts.score(model.score(docs)).select(together.columns).collect())
+
+
 def test_adapting_adds_the_expected_uses_of_each_piece(spark, model):
     chances = dict(zip(model.pieces, np.exp(model.log_probs)))
     uses = {piece: 5 * chance for piece, chance in chances.items()}
