@@ -10,6 +10,7 @@ from tastemesh.operators.relational import summarize, top_row
 
 BITS_PER_KEY = 16
 LONGS_PER_PAGE = 16
+BITS_PER_PAGE = 64 * LONGS_PER_PAGE
 MAX_PAGES = 2**19
 
 
@@ -17,11 +18,14 @@ class Sieve:
     """A Bloom filter over the SQL expression ``key`` of a stored table, held as a broadcast table.
 
     It never has more than ``MAX_PAGES`` pages, 64 MiB of bits. Beyond some thirty million keys it
-    lets more strangers through, which costs shuffle volume and changes no result.
+    lets more strangers through, which costs shuffle volume and changes no result. With more keys than
+    bits it would stop hardly any, so it is then neither built nor sent, and all rows go on in one scan.
     """
 
     def __init__(self, table: DataFrame, key: str):
-        self.n_pages = min(MAX_PAGES, table.count() * BITS_PER_KEY // (64 * LONGS_PER_PAGE) + 1)
+        n_keys = table.count()
+        self.n_pages = min(MAX_PAGES, n_keys * BITS_PER_KEY // BITS_PER_PAGE + 1)
+        self.is_full = n_keys > self.n_pages * BITS_PER_PAGE
         page, slot, mask = self._address(key)
         marks = table.selectExpr(f"{page} AS sieve_page", f"{slot} AS slot", f"{mask} AS mask")
         longs = ", ".join(f"bit_or(if(slot = {place}, mask, 0L))" for place in range(LONGS_PER_PAGE))
@@ -36,6 +40,8 @@ class Sieve:
 
     def split(self, frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``key`` may be in the table, and those whose key is certainly not."""
+        if self.is_full:
+            return frame, frame.where("false")
         page, slot, mask = self._address(key)
         probed = frame.join(F.broadcast(self.pages), F.expr(f"sieve_page = {page}"), "left")
         passes = f"{mask} & ~coalesce(sieve_bits[{slot}], 0L) = 0"
