@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ RECORD_SCHEMA = """record_id STRING, record_type STRING, date STRING, target_uri
     refers_to STRING, stated_digest STRING, http_head STRING, fields MAP<STRING, ARRAY<STRING>>,
     payload BINARY, payload_bytes BIGINT, payload_digest STRING"""
 RECORD_OVERHEAD_BYTES = 512
+RECORD_START = b"WARC/1."
 CAPTURE_COLUMNS = ("record_id", "page_id", "url", "payload", "original")
 IS_COMPANION = "record_type IN ('request', 'metadata')"
 IS_ANSWER = "record_type IN ('response', 'revisit', 'resource')"
@@ -78,28 +81,46 @@ def write_archives(
             folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
 
+def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """``path, piece``: every archive's bytes, in order and within one task.
+
+    Spark's text reader inflates a ``*.gz`` file as it goes and never splits it, so such a file comes cut
+    at each ``RECORD_START``. It would split other files where no task could tell a record from a
+    payload that imitates one, so those come whole.
+    """
+    is_gzipped = "endswith(_metadata.file_name, '.gz')"
+    streamed = spark.read.text(path, lineSep=RECORD_START.decode()).where(is_gzipped)
+    whole = spark.read.format("binaryFile").load(path).where(f"NOT {is_gzipped}").select("path", "content")
+    return streamed.selectExpr("_metadata.file_path AS path", "binary(value) AS piece").union(whole)
+
+
+def _parse_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for name, own_rows in groupby(rows, itemgetter(0)):
+        pieces = (RECORD_START + piece if place else piece for place, (_, piece) in enumerate(own_rows))
+        yield from parse_archive(name, pieces)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` per record of the plain or gzipped archives under ``path``.
 
-    A task holds one stored file at a time, so files must be under 2 GB. The payload of an HTTP record
-    is its body; ``payload_bytes`` and ``payload_digest`` are computed from the bytes read.
+    A ``*.gz`` file is streamed a few records at a time, whatever its size. Any other file is held whole
+    and must be under 2 GB. The payload of an HTTP record is its body; ``payload_bytes`` and
+    ``payload_digest`` are computed from the bytes read.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_bytes = [], 0
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                for record in parse_archive(name.as_py(), content.as_py()):
-                    held.append(record)
-                    n_bytes += record["payload_bytes"] + RECORD_OVERHEAD_BYTES
-                    if n_bytes >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(held, schema)
-                        held, n_bytes = [], 0
+        for record in _parse_pieces(batches):
+            held.append(record)
+            n_bytes += record["payload_bytes"] + RECORD_OVERHEAD_BYTES
+            if n_bytes >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return in_small_batches(files).mapInArrow(parse, RECORD_SCHEMA)
+    return in_small_batches(_read_pieces(spark, path)).mapInArrow(parse, RECORD_SCHEMA)
 
 
 def _capture_ids(records: DataFrame) -> DataFrame:

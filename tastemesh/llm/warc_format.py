@@ -9,11 +9,11 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
-GZIP_MAGIC = b"\x1f\x8b"
+GZIP_FIRST_BYTE = b"\x1f"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 BLANK_LINE = b"\r\n\r\n"
 # The profile that the standard gives to a revisit with the same payload as an earlier record.
@@ -111,10 +111,29 @@ def _record(headers: Mapping[str, list[str]], block: bytes) -> dict:
     }
 
 
-def parse_archive(name: str, content: bytes) -> Iterator[dict]:
-    """The records of a plain or gzipped archive, framed by their stated lengths; a broken one is an error."""
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
+class _JoinedPieces(io.RawIOBase):
+    """Consecutive pieces of bytes as one stream, which holds a single piece at a time."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._unread = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._pieces, b""))
+        n_bytes = min(len(buffer), len(unread))
+        buffer[:n_bytes], self._unread = unread[:n_bytes], unread[n_bytes:]
+        return n_bytes
+
+
+def parse_archive(name: str, pieces: Iterable[bytes]) -> Iterator[dict]:
+    """The records of a plain or gzipped archive, framed by their stated lengths; a broken one is an error.
+
+    The archive's bytes may be cut into ``pieces`` anywhere.
+    """
+    stream = io.BufferedReader(_JoinedPieces(pieces))
+    if stream.peek(1).startswith(GZIP_FIRST_BYTE):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     try:
         while version := stream.readline():

@@ -3,8 +3,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from collections import defaultdict
+from operator import length_hint
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,7 +87,36 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path)
     )
 
 
+def test_a_gzipped_archive_streams_in_small_pieces_whatever_its_payloads_hold(spark, tmp_path):
+    rng = random.Random(6)
+    # Made-up payloads of broken UTF-8, line ends, and whole and partial starts of a record.
+    fragments = [b"\xff\x00\xc3", b"\xef\xbb\xbf", b"\r", b"\n", b"WARC/1.1\r\n", *(b"WARC/1."[:n] for n in range(1, 8))]
+    blocks = {f"r{n}": b"".join(rng.choices(fragments, k=rng.randint(0, 3000))) for n in range(300)}
+    members = [gzip.compress(record("resource", name, block=block)) for name, block in blocks.items()]
+    (tmp_path / "1.warc.gz").write_bytes(b"".join(members[:200]))
+    (tmp_path / "2.warc.gz").write_bytes(b"".join(members[200:]))
+    assert_rows(warc.read_records(spark, str(tmp_path)).select("record_id", "payload"), list(blocks.items()))
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_an_archive_is_parsed_as_its_pieces_arrive(pack):
+    rng = random.Random(7)
+    whole = pack(b"".join(record("resource", f"r{n}", block=rng.randbytes(9000)) for n in range(200)))
+    pieces = iter([b"", whole[:1], *(whole[start : start + 777] for start in range(1, len(whole), 777))])
+    records = parse_archive("cut.warc", pieces)
+    first = next(records)
+    assert length_hint(pieces) > len(whole) // 777 // 2
+    assert [first, *records] == list(parse_archive("whole.warc", [whole]))
+
+
+def test_a_deliberately_truncated_gzip_file_fails_the_read(spark, tmp_path):
+    members = [gzip.compress(record("response", name, block=b"0123456789")) for name in "ab"]
+    (tmp_path / "bad.warc.gz").write_bytes(b"".join(members)[:-20])
+    with pytest.raises(Exception, match="bad.warc.gz"):
+        warc.read_records(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("damage", [lambda whole: whole[:-8], lambda whole: gzip.compress(whole)[:-9], bytes.swapcase])
 def test_a_deliberately_damaged_archive_is_refused(damage):
     with pytest.raises(ValueError, match="bad.warc is not a whole WARC file"):
-        list(parse_archive("bad.warc", damage(record("response", "a", block=b"0123456789"))))
+        list(parse_archive("bad.warc", [damage(record("response", "a", block=b"0123456789"))]))
