@@ -16,6 +16,10 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+QUERY_NAMES = (
+    "predicted_languages exact_copies source_mix repeated_passages token_round_trips archived_pages secret_spans "
+    "near_copies quality_verdicts document_likelihoods"
+).split()
 SYLLABLES = {
     "en": "th ing wh ea ly ed the of and tion".split(),
     "de": "sch ung ei ü keit ver pf tz der ß".split(),

@@ -87,10 +87,10 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path)
     )
 
 
-def test_a_gzipped_archive_streams_in_small_pieces_whatever_its_payloads_hold(spark, tmp_path):
+def test_a_streamed_archive_keeps_every_byte_whatever_its_payloads_hold(spark, tmp_path):
     rng = random.Random(6)
     # Made-up payloads of broken UTF-8, line ends, and whole and partial starts of a record.
-    fragments = [b"\xff\x00\xc3", b"\xef\xbb\xbf", b"\r", b"\n", b"WARC/1.1\r\n", *(b"WARC/1."[:n] for n in range(1, 8))]
+    fragments = [b"\xff\x00\xc3", b"\xef\xbb\xbf", b"\r", b"\n", *(b"WARC/1.1\r\n"[:n] for n in range(1, 11))]
     blocks = {f"r{n}": b"".join(rng.choices(fragments, k=rng.randint(0, 3000))) for n in range(300)}
     members = [gzip.compress(record("resource", name, block=block)) for name, block in blocks.items()]
     (tmp_path / "1.warc.gz").write_bytes(b"".join(members[:200]))
