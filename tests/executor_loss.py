@@ -14,10 +14,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def lose_executor(spark: SparkSession) -> None:
-    """Report a local session's only executor as dead, so that Spark forgets its shuffle output and blocks."""
+    """Report the machine of a local session's only executor as gone, so that Spark forgets its shuffle output.
+
+    Reporting the executor itself would also unregister the block manager, which later tests need.
+    """
     context = spark._jsc.sc()
-    reason = getattr(spark._jvm, "org.apache.spark.scheduler.ExecutorLossReason")("lost by the test")
-    context.dagScheduler().executorLost(context.env().executorId(), reason)
+    host = context.env().blockManager().shuffleServerId().host()
+    context.dagScheduler().workerRemoved("local", host, "lost by the test")
 
 
 def assert_unharmed_by_losses(spark: SparkSession, queries: Sequence[Query], data_dir: str) -> int:
