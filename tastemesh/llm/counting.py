@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemesh.llm.batches import Kernel, chunks, in_small_batches
-from tastemesh.operators.relational import join_skewed, summarize
+from tastemesh.operators.relational import summarize
 
 COUNTS_HELD = 1_000_000
 # Counts within about 9% of each other share a level, so there are at most 504 levels.
@@ -43,17 +43,13 @@ def tally(frame: DataFrame, kernel: Kernel, keys: str, count_type: str = "BIGINT
     return summarize(in_small_batches(frame).mapInArrow(count, schema), names, n="sum(n)")
 
 
-def most_frequent(counts: DataFrame, limit: int, per: str | None = None) -> DataFrame:
-    """At most ``limit`` rows of a stored table of counts ``n``: those with the highest, in all or ``per`` a column.
+def most_frequent(counts: DataFrame, limit: int, size: str = "1") -> DataFrame:
+    """The rows of a stored table with the highest counts ``n`` whose ``size`` (SQL) adds up to ``limit`` at most.
 
-    Groups get equal shares of the limit. The cut comes from a histogram of the counts' levels, so the
-    rows are never sorted, and those on one level stay or go together.
+    The cut comes from a histogram of the counts' levels, so the rows are never sorted, and those on
+    one level stay or go together.
     """
-    groups = [per] if per else []
-    histogram = summarize(counts.selectExpr(*groups, f"{COUNT_LEVEL} AS level"), [*groups, "level"], n_rows="count(*)")
-    share = limit // max(1, counts.select(per).distinct().count()) if per else limit
-    reached = f"sum(n_rows) OVER ({f'PARTITION BY {per}' if per else ''} ORDER BY level DESC) AS reached"
-    cuts = summarize(histogram.selectExpr("*", reached).where(f"reached <= {share}"), groups, cut="min(level)")
-    if per:
-        return join_skewed(counts, cuts, per).where(f"{COUNT_LEVEL} >= cut").drop("cut")
+    histogram = summarize(counts.selectExpr("*", f"{COUNT_LEVEL} AS level"), "level", size=f"sum({size})")
+    reached = "sum(size) OVER (ORDER BY level DESC) AS reached"
+    cuts = summarize(histogram.selectExpr("*", reached).where(f"reached <= {limit}"), cut="min(level)")
     return counts.where(F.expr(COUNT_LEVEL) >= cuts.scalar())

@@ -6,11 +6,15 @@ text is coded, and the language that needs the fewest bits wins.
 
 A *gram* is a byte with up to ``order`` bytes before it, stored as an integer behind a leading one
 bit. Dropping the last byte, ``gram >> 8``, gives its context in the same form.
+
+Every count is used. The frequent contexts go to the tasks whole, with all their grams in all
+languages. What any other context changes in a byte's code length depends only on it and on its
+parent, the context one byte shorter, so these changes are stored in a table, joined and added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,16 +23,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tastemesh.llm.batches import CHUNK_BYTES, annotate, flat_bytes, group_sums, per_row
+from tastemesh.llm.batches import CHUNK_BYTES, annotate, enumerate_groups, flat_bytes, group_sums, lists_by, per_row
 from tastemesh.llm.counting import most_frequent, tally
 from tastemesh.llm.rows import pack, text_bytes, text_of, unpack
-from tastemesh.sources.scratch import materialize, scratch_scope
+from tastemesh.operators.relational import join_skewed, summarize
+from tastemesh.sources.scratch import LoopState, materialize, materialize_result, scratch_scope
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 GUESS_SCHEMA = "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE"
 # Each distinct gram of a slice is coded once, so larger slices save work and cost memory.
 SLICE_BYTES = 2 * CHUNK_BYTES
+EMPTY_CONTEXT = 1
+# Joined changes are added as integers, so that the order of the rows cannot break a tie.
+UNITS_PER_BIT = 2**30
+TEXT_DIGEST = f"unhex(sha2({text_bytes('row.text')}, 256)) AS digest"
 
 
 def _suffix(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
@@ -98,35 +107,77 @@ def _count_grams(order: int, texts: pa.Array, labels: pa.Array) -> dict:
     return {name: pa.concat_tables(counted)[name].combine_chunks() for name in ("lang", "gram", "n")}
 
 
+def _suffixes(grams: DataFrame, order: int, shortest: str = "1") -> DataFrame:
+    """Each row once for every suffix of its ``gram`` that has ``shortest`` (SQL) bytes or more."""
+    marker = "shiftleft(1L, 8 * length)"
+    rows = grams.selectExpr("*", f"explode(sequence({shortest}, {order + 1})) AS length").where(f"{marker} <= gram")
+    return rows.selectExpr("* EXCEPT (gram, length)", f"gram % {marker} + {marker} AS gram")
+
+
+def _context_nodes(longest: DataFrame, order: int) -> DataFrame:
+    """For each language and context, the counts of its ``followers``, their sum ``n`` and their number ``escapes``."""
+    counts = summarize(_suffixes(longest, order), ["lang", "gram"], n="sum(n)")
+    return summarize(
+        counts.selectExpr("*", "gram div 256 AS context"),
+        ["lang", "context"],
+        followers="map_from_entries(collect_list(struct(int(gram % 256), n)))",
+        n="sum(n)",
+        escapes="count(*)",
+    )
+
+
+def _changes(rare: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How much more a byte costs from each ``rare`` node than from its parent: ``if_seen``, by byte, or ``if_new``."""
+    marker = "shiftleft(1L, length(bin(context)) - 9)"
+    children = rare.selectExpr("*", "n + escapes AS choices", f"context % {marker} + {marker} AS parent")
+    parents = nodes.selectExpr("lang", "context AS parent", "followers AS in_parent", "n + escapes AS parent_choices")
+    ruled_out = "aggregate(map_keys(followers), 0L, (total, byte) -> total + in_parent[byte])"
+    seen = "log2(choices / times * in_parent[byte] / parent_choices)"
+    new = f"log2(choices / escapes * (parent_choices - {ruled_out}) / parent_choices)"
+    return children.join(parents, ["lang", "parent"]).selectExpr(
+        "context",
+        "lang",
+        f"transform_values(followers, (byte, times) -> bigint(rint({UNITS_PER_BIT} * {seen}))) AS if_seen",
+        f"bigint(rint({UNITS_PER_BIT} * {new})) AS if_new",
+    )
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A context tree for each language, in alphabetical order."""
+    """Each language's tree of frequent contexts, in alphabetical order, and a stored table of any ``rare`` ones."""
 
     order: int
     trees: dict[str, ContextTree]
+    rare: DataFrame | None = None
 
     @staticmethod
     def fit(labelled: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageIdentifier:
         """Count the grams of every whole text that has a ``lang``; a repeated row counts each time.
 
-        The trees share ``max_grams`` equally and keep their most frequent grams, which bounds the
-        model that is sent to the tasks at some 40 bytes a gram.
+        The trees that are sent to the tasks hold the most frequent contexts, up to ``max_grams``
+        grams of some 40 bytes each, and always the empty context. The rest are joined, so that
+        number changes no result beyond rounding.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be between 0 and {MAX_ORDER}")
+        spark = labelled.sparkSession
         texts = labelled.where("lang IS NOT NULL").selectExpr(f"{text_bytes()} AS text", "string(lang) AS lang")
         longest = tally(texts, partial(_count_grams, order), "lang STRING, gram BIGINT")
-        markers = ", ".join(f"{1 << 8 * length}L" for length in range(1, order + 2))
-        suffixes = longest.selectExpr("*", f"explode(array({markers})) AS marker").where("marker <= gram")
-        suffixes = suffixes.selectExpr("lang", "gram % marker + marker AS gram", "n")
-        with scratch_scope(labelled.sparkSession):
-            counts = materialize(suffixes.groupBy("lang", "gram").sum("n").toDF("lang", "gram", "n"))
-            kept = most_frequent(counts, max_grams, per="lang").toArrow()
+        lasting = LoopState(spark)
+        with scratch_scope(spark):
+            nodes = materialize(_context_nodes(longest, order))
+            contexts = materialize(summarize(nodes, "context", n="sum(n)", n_grams="sum(escapes)"))
+            frequent = most_frequent(contexts, max_grams, size="n_grams")
+            frequent = materialize(frequent.union(contexts.where(f"context = {EMPTY_CONTEXT}")).select("context"))
+            held = nodes.join(frequent, "context", "semi").selectExpr("lang", "context", "explode(followers)")
+            held = held.selectExpr("lang", "context * 256 + key AS gram", "value AS n").toArrow()
+            rest = nodes.join(frequent, "context", "anti")
+            rare = None if rest.isEmpty() else lasting.store(_changes(rest, nodes))
         trees = {}
-        for lang in sorted(kept["lang"].unique().to_pylist()):
-            own = kept.filter(pc.equal(kept["lang"], lang))
+        for lang in sorted(held["lang"].unique().to_pylist()):
+            own = held.filter(pc.equal(held["lang"], lang))
             trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy())
-        return LanguageIdentifier(order, trees)
+        return LanguageIdentifier(order, trees, rare)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Every row with ``lang_pred``, its ``score`` and its ``bits_per_byte``, judged by the text alone.
@@ -135,7 +186,11 @@ class LanguageIdentifier:
         goes to the first in the alphabet. A null or empty text, one without a letter, and any text if
         no language was learned, gets ``und``, 0 and null.
         """
-        return annotate(docs, partial(_guess, self.order, self.trees), GUESS_SCHEMA, limit=SLICE_BYTES)
+        if self.rare is None:
+            return annotate(docs, partial(_guess, self.order, self.trees), GUESS_SCHEMA, limit=SLICE_BYTES)
+        guesses = materialize_result(docs.sparkSession, lambda: self._joined_guesses(docs).dropDuplicates(["digest"]))
+        guessed = join_skewed(pack(docs).selectExpr("row", TEXT_DIGEST), guesses, "digest", "left")
+        return unpack(guessed, **{name: f"result.{name}" for name in guesses.schema["result"].dataType.names})
 
     def accept(self, docs: DataFrame, min_score: float = 0.65, max_bits_per_byte: float = 8.0) -> DataFrame:
         """The rows, unchanged, whose language is clear and whose text that language compresses at all.
@@ -144,9 +199,56 @@ class LanguageIdentifier:
         """
         if not self.trees:
             return docs.where(rf"{text_of()} RLIKE r'\p{{L}}'")
-        kernel = partial(_guess, self.order, self.trees)
-        guessed = per_row(pack(docs), kernel, GUESS_SCHEMA, text_bytes("row.text"), limit=SLICE_BYTES)
-        return unpack(guessed.where(f"result.score >= {min_score} AND result.bits_per_byte <= {max_bits_per_byte}"))
+        is_clear = f"result.score >= {min_score} AND result.bits_per_byte <= {max_bits_per_byte}"
+        if self.rare is None:
+            kernel = partial(_guess, self.order, self.trees)
+            guessed = per_row(pack(docs), kernel, GUESS_SCHEMA, text_bytes("row.text"), limit=SLICE_BYTES)
+            return unpack(guessed.where(is_clear))
+        # The rejected are usually few enough to be broadcast, and then no text is shuffled.
+        rejected = materialize_result(
+            docs.sparkSession,
+            lambda: self._joined_guesses(docs).where(f"({is_clear}) IS NOT TRUE").select("digest").distinct(),
+        )
+        return unpack(pack(docs).selectExpr("row", TEXT_DIGEST).join(rejected, "digest", "anti"))
+
+    def _joined_guesses(self, docs: DataFrame) -> DataFrame:
+        """For each row, the ``digest`` of its text and the ``result`` by the trees and the rare contexts together."""
+        schema = "bits ARRAY<DOUBLE>, n_bytes BIGINT, rare ARRAY<STRUCT<gram BIGINT, shortest INT, times INT>>"
+        frequent = np.unique(np.concatenate([tree.contexts for tree in self.trees.values()]))
+        kernel = partial(_scan, self.order, self.trees, frequent)
+        scanned = per_row(pack(docs), kernel, schema, text_bytes("row.text"), limit=SLICE_BYTES)
+        scanned = materialize(scanned.selectExpr(TEXT_DIGEST, "result.*", "monotonically_increasing_id() AS serial"))
+        grams = _suffixes(scanned.selectExpr("serial", "inline(rare)"), self.order, "shortest")
+        grams = grams.selectExpr("serial", "gram div 256 AS context", "int(gram % 256) AS byte", "times")
+        change = "sum(times * coalesce(try_element_at(if_seen, byte), if_new))"
+        changes = summarize(join_skewed(grams, self.rare, "context"), ["serial", "lang"], units=change)
+        changes = summarize(changes, "serial", changes="collect_list(struct(lang, units))")
+        totals = scanned.drop("rare").join(changes, "serial", "left")
+        guesses = per_row(totals, partial(_settle, list(self.trees)), GUESS_SCHEMA, "bits", "n_bytes", "changes")
+        return guesses.select("digest", "result")
+
+
+def _distinct_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slice by slice, the distinct grams in ascending order, each byte's place among them, and the texts' bounds."""
+    for grams, bounds in byte_grams(texts, order):
+        encoded = pa.array(grams).dictionary_encode()
+        distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        yield distinct, places[encoded.indices.to_numpy()], bounds
+
+
+def _judged_bytes(texts: pa.Array) -> np.ndarray:
+    """The length of each text, or 0 if it has no letter."""
+    has_letter = pc.match_substring_regex(texts.cast(pa.large_binary()).view(pa.large_string()), r"\pL").to_numpy(False)
+    return np.where(has_letter, pc.binary_length(texts).to_numpy(), 0)
+
+
+def _winners(langs: Sequence[str], bits: np.ndarray, n_bytes: np.ndarray) -> dict:
+    fewest, has_letter = bits.min(axis=0), n_bytes > 0
+    return {
+        "lang_pred": pa.array([*langs, UNDETERMINED]).take(np.where(has_letter, bits.argmin(axis=0), len(langs))),
+        "score": np.where(has_letter, 1 / np.exp2(fewest - bits).sum(axis=0), 0.0),
+        "bits_per_byte": pa.array(fewest / np.maximum(n_bytes, 1), mask=~has_letter),
+    }
 
 
 def _guess(order: int, trees: dict[str, ContextTree], texts: pa.Array) -> dict:
@@ -154,15 +256,36 @@ def _guess(order: int, trees: dict[str, ContextTree], texts: pa.Array) -> dict:
         no_guess = {"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None}
         return {name: [value] * len(texts) for name, value in no_guess.items()}
     bits = np.zeros((len(trees), len(texts)))
-    for grams, bounds in byte_grams(texts, order):
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        places = places[encoded.indices.to_numpy()]
+    for distinct, places, bounds in _distinct_grams(texts, order):
         bits += [group_sums(tree.code_lengths(distinct)[places], bounds) for tree in trees.values()]
-    fewest = bits.min(axis=0)
-    has_letter = pc.match_substring_regex(texts.cast(pa.large_binary()).view(pa.large_string()), r"\pL").to_numpy(False)
+    return _winners(list(trees), bits, _judged_bytes(texts))
+
+
+def _scan(order: int, trees: dict[str, ContextTree], frequent: np.ndarray, texts: pa.Array) -> dict:
+    """Each text's ``bits`` by the trees, and its ``rare`` grams with their ``shortest`` suffix in a rare context."""
+    bits, owners, rare = np.zeros((len(trees), len(texts))), [], []
+    for distinct, places, bounds in _distinct_grams(texts, order):
+        bits += [group_sums(tree.code_lengths(distinct)[places], bounds) for tree in trees.values()]
+        shortest = np.zeros(len(distinct), np.int32)
+        for length in range(order + 1, 1, -1):
+            shortest[(distinct >= 1 << 8 * length) & ~_find(frequent, _suffix(distinct, length) >> 8)[1]] = length
+        at = np.flatnonzero((shortest > 0)[places])
+        pairs = (np.searchsorted(bounds, at, "right") - 1) * len(distinct) + places[at]
+        pairs, times = np.unique(pairs, return_counts=True)
+        text, place = np.divmod(pairs, len(distinct))
+        fields = [distinct[place], shortest[place], times.astype(np.int32)]
+        owners.append(text)
+        rare.append(pa.StructArray.from_arrays(fields, ["gram", "shortest", "times"]))
     return {
-        "lang_pred": pa.array([*trees, UNDETERMINED]).take(np.where(has_letter, bits.argmin(axis=0), len(trees))),
-        "score": np.where(has_letter, 1 / np.exp2(fewest - bits).sum(axis=0), 0.0),
-        "bits_per_byte": pa.array(fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=~has_letter),
+        "bits": lists_by(np.arange(len(texts)).repeat(len(trees)), len(texts), pa.array(bits.T.ravel())),
+        "n_bytes": _judged_bytes(texts),
+        "rare": lists_by(np.concatenate(owners), len(texts), pa.concat_arrays(rare)),
     }
+
+
+def _settle(langs: Sequence[str], bits: pa.Array, n_bytes: pa.Array, changes: pa.Array) -> dict:
+    totals = bits.flatten().to_numpy().reshape(-1, len(langs)).T.copy()
+    text, _ = enumerate_groups(pc.list_value_length(changes).fill_null(0).to_numpy())
+    lang, units = changes.flatten().flatten()
+    totals[pc.index_in(lang, pa.array(langs, lang.type)).to_numpy(), text] += units.to_numpy() / UNITS_PER_BIT
+    return _winners(langs, totals, n_bytes.to_numpy())

@@ -74,6 +74,39 @@ def test_a_pruned_model_is_bounded_proper_and_still_right(spark):
     assert small.identify(unseen).where("lang != lang_pred").count() == 0
 
 
+@pytest.mark.parametrize(("order", "max_grams"), [(4, 2_000), (6, 0)])
+def test_a_long_tail_of_labels_costs_no_language_a_count(spark, order, max_grams):
+    rng = random.Random(4)
+    training = {lang: [prose(rng, 100, lang) for _ in range(2)] for lang in sorted(SYLLABLES)}
+    training |= {f"tail{n:02}": [prose(rng, 3, lang)] for n, lang in enumerate([*SYLLABLES] * 10)}
+    labelled = documents(spark, [(None, text, lang) for lang, texts in training.items() for text in texts])
+    unseen = [prose(rng, 30, lang) for lang in SYLLABLES] + ["a", "the мир\x00ing", "thing " * 9, *training["tail07"]]
+    rows = [(None, text) for text in [*unseen, unseen[0], None, "", "42"]]
+    guesses = LanguageIdentifier.fit(labelled, order, max_grams).identify(with_clashes(documents(spark, rows)))
+    guesses = guesses.collect()
+    assert Counter(guess.text for guess in guesses) == Counter(text for _, text in rows)
+    for guess in guesses:
+        if guess.text not in unseen:
+            assert (guess.lang_pred, guess.score, guess.bits_per_byte) == ("und", 0.0, None)
+            continue
+        bits = {lang: plain_code_length(texts, guess.text, order) for lang, texts in training.items()}
+        fewest = min(bits.values())
+        assert guess.bits_per_byte * len(guess.text.encode()) == pytest.approx(fewest, abs=1e-6)
+        assert guess.lang_pred == min(bits, key=bits.get)
+        assert guess.score == pytest.approx(1 / sum(2 ** (fewest - other) for other in bits.values()))
+
+
+def test_the_size_of_the_trees_changes_no_verdict(spark, model):
+    small = LanguageIdentifier.fit(documents(spark, unruly_documents()), max_grams=600)
+    several_slices = prose(random.Random(5), 500, "de") * 1_000
+    docs = with_clashes(documents(spark, [*unruly_documents(), (1, several_slices), (2, "привет мир")]))
+    joined, whole = ({row.text: row.bits_per_byte for row in one.identify(docs).collect()} for one in (small, model))
+    assert [joined[text] for text in whole] == pytest.approx(list(whole.values()), abs=1e-8)
+    accepted = small.accept(docs)
+    assert accepted.columns == docs.columns
+    assert Counter(accepted.collect()) == Counter(model.accept(docs).collect())
+
+
 def test_unknown_scripts_and_letterless_texts_are_rejected(spark, model):
     docs = with_clashes(documents(spark, [(1, prose(random.Random(3), 9, "fr")), (2, "привет мир"), (3, "42"), (4,)]))
     accepted = model.accept(docs)
