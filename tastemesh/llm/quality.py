@@ -89,7 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"size(array_distinct({covered}))",
         "n_lines": "size(lines)",
-        "n_finished_lines": r"""size(filter(lines, line -> right(line, 4) RLIKE r'[.?!"”»。？！]\s*$'))""",
+        "n_finished_lines": r"""size(filter(lines, line -> line RLIKE r'[.?!"”»。？！]\s*$'))""",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
         "n_non_letters": r"regexp_count(concat_ws('', words), r'[^\p{L}\p{M}]')",

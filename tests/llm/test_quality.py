@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tastemesh.llm.quality import LabelModel, Rule, measure
+from tastemesh.llm.quality import BAD, GOOD, RULES, LabelModel, Rule, measure
 from tests.llm.support import documents, invented_words, prose, unruly_documents, with_clashes, words_of
 
 
@@ -37,6 +37,19 @@ def test_counts_equal_a_plain_reading(spark):
         assert row.kept == (not row.base_failed and row.quality >= 0.5)
 
 
+def test_padding_does_not_make_a_line_unfinished(spark):
+    paddings = ["", "   ", "    ", " \t\x0b\x0c\r", " " * 5_000]
+    finished, unfinished = ["It ends.", "Does it?", "«Oui»", "好。"], ["No end", "Dr. No", "So,", "😀"]
+    rows = [
+        (n_finished, "\n".join(line + padding for line in [*lines, ""]))
+        for n_finished, lines in ((4, finished), (0, unfinished))
+        for padding in paddings
+    ]
+    [rule] = [rule for rule in RULES if rule.name == "unfinished_lines"]
+    counts = measure(documents(spark, rows)).selectExpr("doc_id", "n_lines", "n_finished_lines", rule.vote)
+    assert Counter(map(tuple, counts.collect())) == {(4, 4, 4, GOOD): len(paddings), (0, 4, 0, BAD): len(paddings)}
+
+
 def test_planted_accuracies_are_recovered_without_labels(spark):
     rng, accuracies = np.random.default_rng(0), [0.95, 0.9, 0.8, 0.7, 0.6, 0.5]
     is_bad = rng.random(20_000) < 0.3
