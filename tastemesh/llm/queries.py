@@ -1,4 +1,4 @@
-"""Ready-made ``(spark, data_dir)`` queries over the ``documents`` and ``pages`` tables of a folder.
+"""Ready-made ``(spark, data_dir)`` queries over the ``documents``, ``pages`` and ``embeddings`` tables of a folder.
 
 Each applies one operator to a whole table and reports a row per input row, with digests in place
 of bulky outputs. Vocabularies come from the folder in the environment variable ``TOKENIZER_DIR``.
@@ -14,20 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.llm import quality, warc
 from tastemesh.llm.bpe import BytePairTokenizer, with_token_bytes
+from tastemesh.llm.centroids import KMeans
 from tastemesh.llm.exact_dedup import copy_groups
 from tastemesh.llm.language import LanguageIdentifier
 from tastemesh.llm.lattice import SubwordModel
+from tastemesh.llm.manifest import Manifest, proof_digest
 from tastemesh.llm.mixing import Mixer
 from tastemesh.llm.near_dedup import Resemblance, near_copy_groups
+from tastemesh.llm.packing import Packer
 from tastemesh.llm.rows import fold, single_spaced
 from tastemesh.llm.secret_scan import scan_secrets
 from tastemesh.llm.substrings import remove_repeats
 from tastemesh.llm.warc_format import PAGE_ID_FIELD
+from tastemesh.llm.word_cache import CachingTokenizer
 from tastemesh.llm.word_counts import WordCounts
 from tastemesh.sources.scratch import materialize, scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
+PACKING_FILE = "byte_bpe_50k.json"
 TRAINING_MIX = Mixer(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -176,3 +181,53 @@ def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str
     model = SubwordModel.from_sentencepiece(vocabulary_file(PIECE_FILE, tokenizer_dir)).adapted(counts)
     scored = model.score(docs, baseline=counts)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional embedding's cluster among 40 after five rounds, with its distance and the inertias."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return KMeans(k=40, dimensions=64, rounds=5, seed=2).cluster(vectors).drop("embedding")
+
+
+EMBEDDING_CLUSTERS_SQL = """WITH RECURSIVE points AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+centroids(step, cluster, centre) AS (
+    SELECT 0, row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1 AS cluster, point FROM points QUALIFY cluster < 40
+    UNION ALL
+    SELECT step + 1, cluster, coalesce(mean, centre) FROM centroids LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY axis) AS mean FROM (
+            SELECT cluster, axis, floor(sum(point[axis]) / count(*))::BIGINT AS mean
+            FROM range(1, 65) axes(axis), (
+                SELECT point,
+                    min((list_sum([(point[i] - centre[i]) ** 2 FOR i IN range(1, 65)]), cluster))[2] AS cluster
+                FROM points, centroids GROUP BY vec_id, point)
+            GROUP BY ALL)
+        GROUP BY ALL) USING (cluster)
+    WHERE step < 5),
+assigned AS (
+    SELECT vec_id, cluster, centre, list_sum([(point[i] - centre[i]) ** 2 FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM points, centroids WHERE step = 5
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)
+SELECT vec_id, cluster::INT AS cluster, distance, sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia, sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM assigned"""
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids.
+
+    The aim is the fewest sequences, so documents and attention may take as much as the tokens allow.
+    """
+    packer, tokenizer = Packer(max_tokens=2048), CachingTokenizer(vocabulary_file(PACKING_FILE, tokenizer_dir))
+    pieces = packer.cut(read_documents(spark, data_dir), tokenizer)
+    return packer.place(pieces.selectExpr("* EXCEPT (token_bytes)", "crc32(token_bytes) AS ids_crc32"))
+
+
+def audit_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Whether each row of a ``copy`` leads to the root of the original's manifest, with a digest of its proof."""
+    return (
+        Manifest.of(original)
+        .verify(copy)
+        .selectExpr("doc_id", "leaf", "subroot", "root", f"{proof_digest()} AS proof_sha256", "folded_root", "verified")
+    )

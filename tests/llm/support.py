@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -16,6 +17,7 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 QUERY_NAMES = (
     "predicted_languages exact_copies source_mix repeated_passages token_round_trips archived_pages secret_spans "
     "near_copies quality_verdicts document_likelihoods"
@@ -28,7 +30,8 @@ SYLLABLES = {
 # Names that the operators use for results or for their own work.
 CLASHING_NAMES = (
     "row result doc place serial size score kept words lines windows found guess spans cut shard member "
-    "sieve_page sieve_bits n_words n_tokens token_ids digest first payload record_id votes is_first"
+    "sieve_page sieve_bits n_words n_tokens token_ids digest first payload record_id votes is_first "
+    "tree low high level leaf proof root piece start"
 ).split()
 
 
@@ -96,8 +99,18 @@ def unruly_documents() -> list[tuple]:
     return [*rows, rows[3], rows[3], *others]
 
 
+def odd_embeddings() -> list[tuple]:
+    """Vectors of 64 components with copies among them, then unusable ones, a repeated row and null ids."""
+    rng = random.Random(3)
+    vectors = [[rng.gauss(n % 3 / 9, 0.1) for _ in range(64)] for n in range(60)]
+    spoiled = [[*vectors[0][1:], value] for value in (None, math.nan, math.inf, -math.inf)]
+    rows = list(enumerate([*vectors, *[vectors[1]] * 20, [0.0] * 64, *spoiled, None, [], [0.5] * 63, [0.5] * 65], -5))
+    return [*rows, rows[0], (None, vectors[2]), (None, vectors[3])]
+
+
 def sql_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{Path(data_dir, 'documents.parquet')}'")
+        for name in ("documents", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, f'{name}.parquet')}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()

@@ -7,15 +7,22 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from tastemesh.llm import queries
 from tests.executor_loss import assert_unharmed_by_losses
-from tests.llm.support import DOCUMENTS, PAGES, QUERY_NAMES, table, unruly_documents
+from tests.llm.support import DOCUMENTS, EMBEDDINGS, PAGES, QUERY_NAMES, odd_embeddings, table, unruly_documents
+
+
+def audit_of_the_original(spark, data_dir: str):
+    docs = queries.read_documents(spark, data_dir)
+    return queries.audit_copy(docs, docs)
 
 
 def test_results_stay_the_same(spark, tmp_path, record_property):
     docs = unruly_documents()
     tables = {"documents": table(DOCUMENTS, docs), "pages": table(PAGES, [(row[0], None, row[1]) for row in docs])}
+    tables["embeddings"] = table(EMBEDDINGS, odd_embeddings())
     for name, rows in tables.items():
         pq.write_to_dataset(rows, tmp_path / f"{name}.parquet", max_rows_per_file=16, row_group_size=16)
     jobs = [corpus_pipeline.run, *(getattr(queries, name) for name in QUERY_NAMES)]
+    jobs += [queries.embedding_clusters, queries.packed_pieces, audit_of_the_original]
     n_losses = assert_unharmed_by_losses(spark, jobs, str(tmp_path))
     record_property("losses", n_losses)
     assert n_losses > 0
