@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field, is_dataclass
+from dataclasses import dataclass, field, fields, is_dataclass
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from enum import Enum
+from types import CodeType, FunctionType, ModuleType, NoneType
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemesh.operators.relational import summarize
 
+PLAIN_TYPES = (NoneType, bool, int, float, str, bytes, range, Decimal, date, datetime, timedelta)
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def describe_rows(frame: DataFrame) -> dict[str, Any]:
     """The row count and a checksum that does not depend on row order."""
@@ -36,11 +47,77 @@ class Named:
 
 
 def describe_callable(function: Callable[..., object]) -> str:
-    """A dataclass of plain values is known by them.
+    """A text that is the same for two recommenders only if they hold the same values and run the same code.
 
-    Nothing tells whether any other callable is the one of an earlier run, so it is always taken to
-    be new. Wrap it in ``Named`` to be able to resume.
+    A dataclass is known by the contents of all its attributes, hidden ones too: plain values, containers,
+    NumPy arrays, the rows of DataFrames and further dataclasses. The code of its methods counts as well,
+    with the outside values that they name. Module-level functions that they call count by name, and so
+    does a file whose path is a string. Whatever holds anything else, or is no dataclass, is always taken
+    to be new. Wrap it in ``Named`` to be able to resume.
     """
-    if is_dataclass(function) and " at 0x" not in repr(function):
-        return repr(function)
-    return f"unnamed {uuid.uuid4().hex}"
+    try:
+        return f"{type(function).__name__} {_digest(function)}"
+    except (_Opaque, RecursionError):
+        return f"unnamed {uuid.uuid4().hex}"
+
+
+class _Opaque(Exception):
+    """A value whose contents cannot be told."""
+
+
+def _digest(value: object) -> str:
+    kind = type(value)
+    return hashlib.sha256(repr((kind.__module__, kind.__qualname__, _contents(value))).encode()).hexdigest()
+
+
+def _contents(value: object) -> object:
+    kind = type(value)
+    if kind in PLAIN_TYPES:
+        return value
+    if kind is Named:
+        return _digest(value.name)
+    if isinstance(value, Enum):
+        return value.name, _digest(value.value)
+    if kind in (list, tuple, dict):
+        return [_digest(part) for part in (value.items() if kind is dict else value)]
+    if kind in (set, frozenset):
+        return sorted(map(_digest, value))
+    if kind is CodeType:
+        return value.co_code, value.co_names, _digest(value.co_consts)
+    if (kind is np.ndarray or isinstance(value, np.generic)) and not value.dtype.hasobject:
+        return str(value.dtype), value.shape, hashlib.sha256(value.tobytes()).hexdigest()
+    if isinstance(value, DataFrame) and not value.isStreaming:
+        # As text, a row also shows which of its values are null and where its arrays end.
+        return value.schema.simpleString(), describe_rows(value.select(F.to_json(F.struct("*"), EXACT_TIMES)))
+    if is_dataclass(kind):
+        held = {part.name: getattr(value, part.name, None) for part in fields(value)} | getattr(value, "__dict__", {})
+        return _digest(held), [_behaviour(ancestor, held) for ancestor in kind.__mro__[:-1]]
+    raise _Opaque
+
+
+def _behaviour(kind: type, overridden: dict[str, object]) -> list[tuple]:
+    """A class's own methods and constants, apart from those that Python and ``dataclass`` add."""
+    names = (name for name in vars(kind) if name == "__call__" or not name.startswith("__"))
+    return [(name, _definition(getattr(kind, name))) for name in names if name not in overridden]
+
+
+def _definition(value: object) -> object:
+    function = value.fget if isinstance(value, property) else getattr(value, "__func__", value)
+    if not isinstance(function, FunctionType):
+        return _digest(value)
+    named = {name: function.__globals__[name] for name in _names_in(function.__code__) if name in function.__globals__}
+    outside = [(name, _reference(used)) for name, used in (named | inspect.getclosurevars(function).nonlocals).items()]
+    return _digest((function.__code__, function.__defaults__, function.__kwdefaults__)), outside
+
+
+def _names_in(code: CodeType) -> list[str]:
+    inner = (constant for constant in code.co_consts if isinstance(constant, CodeType))
+    return [*code.co_names, *(name for part in inner for name in _names_in(part))]
+
+
+def _reference(value: object) -> object:
+    if isinstance(value, ModuleType):
+        return value.__name__
+    if (inspect.isfunction(value) or inspect.isclass(value)) and "<" not in value.__qualname__:
+        return value.__module__, value.__qualname__
+    return _definition(value)
