@@ -1,20 +1,40 @@
-"""How scores are compared and bounded."""
+"""How scores are computed, compared and bounded."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
+import numpy as np
+from pyspark.sql import Column
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+# How well two sets match, from their weighted overlap and their sizes. It is plain arithmetic, so that
+# one definition serves both Spark's columns and the arrays in a task.
+Score = Callable[[Numbers, Numbers, Numbers], Numbers]
+
+RANKS_PER_UNIT = 10**9
 MIN_RATING = 1
 MAX_RATING = 10
 MID_RATING = (MIN_RATING + MAX_RATING) / 2
 LIKED_FROM = 8
 
 
+def cosine(overlap: Numbers, probe_size: Numbers, entry_size: Numbers) -> Numbers:
+    return overlap / (probe_size * entry_size) ** 0.5
+
+
+def jaccard(overlap: Numbers, probe_size: Numbers, entry_size: Numbers) -> Numbers:
+    return overlap / (probe_size + entry_size - overlap)
+
+
 def rank_key(score: str | float) -> str:
     """The score in whole billionths.
 
     A floating-point sum depends on the order of its terms, and so on partitioning. Comparing
     scores at nine decimals lets equal scores tie however they were added up.
     """
-    return f"rint(double({score}) * 1e9)"
+    return f"rint(double({score}) * {RANKS_PER_UNIT}D)"
 
 
 def best_first(score: str, tie_breaker: str) -> str:

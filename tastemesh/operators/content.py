@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tastemesh.functions.scores import jaccard
 from tastemesh.operators.overlap import OverlapIndex, Tuning
 from tastemesh.operators.profiles import feature_counts
 from tastemesh.operators.ratings import highest_ratings, item_means, rated_pairs
@@ -14,8 +15,6 @@ from tastemesh.operators.relational import join_skewed, top_k
 from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.scratch import materialize
 
-JACCARD = "overlap / (probe_size + entry_size - overlap)"
-
 
 def _catalogue_index(features: DataFrame, tuning: Tuning) -> OverlapIndex:
     return OverlapIndex(materialize(features.selectExpr("item_id AS entry", "feature_id AS key")), tuning)
@@ -26,7 +25,7 @@ def similar_items(
 ) -> DataFrame:
     """``item_id, rank, neighbor_id, n_shared, similarity``: the ``k`` closest items by Jaccard similarity."""
     index = _catalogue_index(features, tuning or Tuning.for_top(k))
-    matches = index.best_matches(index.entries_as_probes("1"), JACCARD, k, at_least=min_similarity)
+    matches = index.best_matches(index.entries_as_probes("1"), jaccard, k, at_least=min_similarity)
     return matches.selectExpr("probe AS item_id", "rank", "entry AS neighbor_id", "n_shared", "score AS similarity")
 
 
@@ -47,7 +46,7 @@ def recommend_by_content(
         f"n_items * ln(1 + {n_items}D / holders)",
         excluded=histories.selectExpr("user_id AS probe", "item_id AS entry"),
     )
-    matches = index.best_matches(probes, "overlap / sqrt(entry_size)", n)
+    matches = index.best_matches(probes, lambda overlap, _, entry_size: overlap / entry_size**0.5, n)
     return matches.selectExpr("probe AS user_id", "rank", "entry AS item_id", "score")
 
 

@@ -2,25 +2,23 @@
 
 An *entry* is a set of *keys*: a user and their items, or an item and its features. A *probe* is a
 set of weighted keys. Their *overlap* is the sum of the probe's weights over the keys they share,
-and a *score* is any SQL expression over ``overlap``, ``probe_size`` and ``entry_size`` that rises
-with the overlap and does not rise with the entry's size.
+and a *score* is any function of the overlap and the two sizes that rises with the overlap and does
+not rise with the entry's size.
 
 Joining probes to entries by key finds every overlap, but a key with a million holders yields a
 trillion pairs. So keys with many holders, the *hot* keys, are treated apart:
 
-1. Each probe and entry *carries* its hot keys along in a short array. Once a pair has met for any
-   reason, the hot part of its overlap is read from the two arrays.
-2. A probe meets all holders of its ordinary keys, but only the smallest few holders of each hot
-   key, its *leaders*. Where entries hold many hot keys each, it also meets its *lookalikes*, which
-   sort next to it by several hot keys at once. Its k-th best score is the *bar* that others must clear.
-3. An entry not met yet shares only hot keys with the probe. Take the least popular of them: their
-   score depends on nothing but the entry's size and which more popular keys it holds. Holders that
-   agree in both are *twins*. They are scored once as a group, only groups small enough to clear
-   the bar are looked at, and of a group only the lowest ids can win the tie.
-4. The bar also says how many keys a group must share. In a large index, probes and groups are joined
-   on as many of those keys at once as pays off (see ``narrowing``).
-
-No match is lost: what steps 2 to 4 leave out provably ranks below the k-th.
+1. Each probe and entry *carries* its hot keys along in a short array, most popular first.
+2. A probe meets all holders of its ordinary keys in a join. The hot part of their overlap is read
+   from the two arrays.
+3. Any other match shares only hot keys with the probe. Take the least popular of them: their score
+   depends on nothing but the entry's size and which more popular keys it holds. Holders that agree
+   in both are *twins*, and only their lowest ids can win the tie. So a hit key shows few holders.
+4. Under each hot key, probes and the holders shown are scored by matrix products in tiles, which
+   give only each probe's best few (see ``tiles``). Where the tiles are many, step 2 and a first
+   tile set each probe a *bar*, and it skips the tiles whose entries are too large to clear that.
+
+No match is lost: what steps 3 and 4 leave out provably ranks below the k-th.
 """
 
 from __future__ import annotations
@@ -31,8 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.scores import best_first, rank_key
-from tastemesh.operators.narrowing import join_narrowed
+from tastemesh.functions.scores import Score, best_first, rank_key
 from tastemesh.operators.relational import (
     join_in_lanes,
     join_skewed,
@@ -43,15 +40,15 @@ from tastemesh.operators.relational import (
     top_k,
     union_all,
 )
+from tastemesh.operators.tiles import UNLIMITED, Strips, Tiling, raise_bars, with_bars, with_score
 from tastemesh.session import full_width
 from tastemesh.sources.scratch import materialize, materialize_measured
 
-HIGHEST_ID = UNLIMITED = 2**63 - 1
 LARGEST_HANDFUL = 12
-MANY_HOT_KEYS = 4
+MANY_HOT_KEYS = 3
 MEETINGS_PER_TASK = 10_000_000
 SMALL_INDEX_ROWS = 1_000_000
-PAIR_COLUMNS = ("probe", "entry", "probe_size", "entry_size", "n_excluded")
+PAIR_COLUMNS = ("probe", "entry", "probe_size", "entry_size", "copies")
 BEST_FIRST = best_first("score", "entry")
 
 
@@ -59,20 +56,19 @@ BEST_FIRST = best_first("score", "entry")
 class Tuning:
     """Sizes that decide how the work is laid out. No value changes an exact result.
 
-    ``hot_above``: a key with more holders is hot. ``carried``: how many hot keys travel with a
+    ``hot_above``: a key with more entries is hot. ``carried``: how many hot keys travel with a
     probe or entry; any further, less popular ones are joined like ordinary keys. ``twins_kept``:
-    how many ids a group of twins keeps at hand; a probe that needs more joins the whole group.
-    ``copy_cost``: how many comparisons inside a join cost as much as storing and shuffling one row.
+    how many of a group of twins are shown to every probe; one that needs more is shown the rest too.
     """
 
     hot_above: int = 1000
     carried: int = 128
     twins_kept: int = 512
-    copy_cost: float = 20
+    tiling: Tiling = Tiling()
 
     @classmethod
     def for_top(cls, k: int) -> Tuning:
-        """Sizes that suit a search for ``k`` matches: leaders pay off once a key has several times that many."""
+        """Sizes that suit a search for ``k`` matches: tiles pay off once a key has several times that many."""
         return cls(hot_above=max(200, 4 * k), twins_kept=max(cls.twins_kept, k + 1))
 
 
@@ -80,44 +76,41 @@ class Tuning:
 class Probes:
     """What asks an ``OverlapIndex`` for matches.
 
-    ``rows``: ``probe, key, weight, holders, probe_size, n_excluded`` and ``carried``, which maps the
+    ``rows``: ``probe, key, weight, n_entries, probe_size, n_excluded`` and ``carried``, which maps the
     probe's hot keys, most popular first, to their weights. ``largest``: the highest ``probe_size``.
-    ``overflows``: some probe has more hot keys than it carries. ``excluded``: the ``probe, entry`` pairs
-    that must not match, or None if the probes are entries and must only not match themselves.
-    ``least_size`` and ``most_size``: SQL over ``probe_size`` for the sizes of the entries that may match.
+    ``overflows``: some probe has more hot keys than it carries. ``most_excluded``: the highest
+    ``n_excluded``. ``excluded``: the ``probe, entry`` pairs that must not match, or None if the probes
+    are entries and exclude nothing but perhaps themselves.
     """
 
     rows: DataFrame
     largest: int
     overflows: bool
+    most_excluded: int
     excluded: DataFrame | None = None
-    least_size: str = "0"
-    most_size: str = f"{UNLIMITED}"
-
-    @property
-    def size_fits(self) -> str:
-        return f"entry_size >= {self.least_size} AND entry_size <= {self.most_size}"
 
     def allowed(self, pairs: DataFrame) -> DataFrame:
         if self.excluded is None:
-            return pairs.where("probe != entry")
+            return pairs.where("probe != entry") if self.most_excluded else pairs
         return pairs.join(self.excluded, ["probe", "entry"], "left_anti")
 
 
 class OverlapIndex:
     """Distinct ``entry, key`` rows, stored once with what is needed to search them.
 
-    ``postings`` is read several times, so pass a stored table. The ``rows`` attribute has the same
-    rows with ``holders``, ``entry_size`` and the entry's carried ``hot_keys`` and their ``hot_holders``.
-    Searches return at least ``probe, entry, n_shared, overlap, score``.
+    ``postings`` is read several times, so pass a stored table. It may say for how many ``copies`` an
+    entry stands. The ``rows`` attribute has the same rows with the key's ``n_entries`` and its ``holders``,
+    which counts the copies too, and with ``entry_size`` and the entry's carried ``hot_keys`` and their
+    ``hot_holders``. Searches return at least ``probe, entry, copies, n_shared, overlap, score``.
     """
 
     def __init__(self, postings: DataFrame, tuning: Tuning = Tuning()):
         self._tuning = tuning
-        self._is_hot = f"holders > {tuning.hot_above}"
-        self._lanes = f"least({lanes_for('holders', tuning.hot_above)}, {4 * full_width(postings.sparkSession)})"
+        self._is_hot = f"n_entries > {tuning.hot_above}"
+        self._lanes = f"least({lanes_for('n_entries', tuning.hot_above)}, {4 * full_width(postings.sparkSession)})"
 
-        counted = join_skewed(postings, summarize(postings, "key", holders="count(*)"), "key")
+        postings = postings if "copies" in postings.columns else postings.selectExpr("*", "1L AS copies")
+        counted = join_skewed(postings, _key_counts(postings), "key")
         entries = summarize(postings, "entry", entry_size="count(*)")
         entries = entries.join(self._hottest(counted, "entry", "holders"), "entry", "left").selectExpr(
             "entry",
@@ -132,31 +125,36 @@ class OverlapIndex:
             n_carried="count_if(array_contains(hot_keys, key))",
             usually_carried="coalesce(avg(size(hot_keys)), 0D)",
             largest_entry="coalesce(max(entry_size), 0)",
+            most_entries="coalesce(max(n_entries), 0)",
         )
         self.largest_entry: int = measured["largest_entry"]
+        self._most_entries = measured["most_entries"]
         self._handful = min(LARGEST_HANDFUL, 1 + math.ceil(1.5 * measured["usually_carried"]))
         self._is_small = measured["n"] * (1 + measured["usually_carried"] / self._handful) <= SMALL_INDEX_ROWS
         self._has_hot_keys = measured["n_hot"] > 0
-        self._n_orders = measured["n"].bit_length() if measured["usually_carried"] >= MANY_HOT_KEYS else 0
+        self._is_dense = measured["usually_carried"] >= MANY_HOT_KEYS
         self._overflows = measured["n_hot"] > measured["n_carried"]
-        self._postings = self.rows.selectExpr("* EXCEPT (hot_holders)", "array_contains(hot_keys, key) AS is_carried")
+        self._postings = self.rows.selectExpr(
+            "* EXCEPT (holders, hot_holders)", "array_contains(hot_keys, key) AS is_carried"
+        )
 
-    def entries_as_probes(self, weight: str, only: DataFrame | None = None) -> Probes:
+    def entries_as_probes(self, weight: str, only: DataFrame | None = None, find_themselves: bool = False) -> Probes:
         """The entries themselves as probes; ``weight`` is positive SQL over a key's number of ``holders``.
 
         ``only`` lists in an ``entry`` column which entries ask. All of them can still be found.
         """
         rows = self.rows if only is None else join_skewed(self.rows, only, "entry", "left_semi")
+        n_excluded = 0 if find_themselves else 1
         rows = rows.selectExpr(
             "entry AS probe",
             "key",
             f"double({weight}) AS weight",
-            "holders",
+            "n_entries",
             "entry_size AS probe_size",
-            "1L AS n_excluded",
+            f"{n_excluded}L AS n_excluded",
             f"map_from_arrays(hot_keys, transform(hot_holders, holders -> double({weight}))) AS carried",
         )
-        return Probes(rows, self.largest_entry, self._overflows)
+        return Probes(rows, self.largest_entry, self._overflows, n_excluded)
 
     def weighted_probes(self, probe_keys: DataFrame, weight: str, excluded: DataFrame) -> Probes:
         """Probes from distinct ``probe, key`` rows; ``weight`` is positive SQL over them and ``holders``.
@@ -164,14 +162,15 @@ class OverlapIndex:
         Keys that no entry holds are left out, also from ``probe_size``. ``excluded`` lists distinct
         ``probe, entry`` pairs that must not match.
         """
-        counted = join_skewed(probe_keys, summarize(self.rows, "key", holders="count(*)"), "key")
-        counted = materialize(counted.selectExpr("probe", "key", f"double({weight}) AS weight", "holders"))
+        counted = join_skewed(probe_keys, _key_counts(self.rows), "key")
+        counted = materialize(counted.selectExpr("probe", "key", f"double({weight}) AS weight", "n_entries"))
         probes, measured = materialize_measured(
             summarize(counted, "probe", probe_size="count(*)", n_hot=f"count_if({self._is_hot})")
             .join(self._hottest(counted, "probe", "weight"), "probe", "left")
             .join(summarize(excluded, "probe", n_excluded="count(*)"), "probe", "left"),
             largest="coalesce(max(probe_size), 0)",
             most_hot="coalesce(max(n_hot), 0)",
+            most_excluded="coalesce(max(n_excluded), 0)",
         )
         probes = probes.selectExpr(
             "probe",
@@ -179,55 +178,54 @@ class OverlapIndex:
             "coalesce(n_excluded, 0) AS n_excluded",
             "coalesce(map_from_arrays(hottest.key, hottest.weight), map()) AS carried",
         )
-        overflows = measured["most_hot"] > self._tuning.carried
-        return Probes(join_skewed(counted, probes, "probe"), measured["largest"], overflows, excluded)
+        rows, overflows = join_skewed(counted, probes, "probe"), measured["most_hot"] > self._tuning.carried
+        return Probes(rows, measured["largest"], overflows, measured["most_excluded"], excluded)
 
-    def best_matches(self, probes: Probes, score: str, k: int, at_least: float = 0.0) -> DataFrame:
+    def best_matches(self, probes: Probes, score: Score, k: int, at_least: float = 0.0) -> DataFrame:
         """Each probe's ``k`` best entries, with their ``rank``, among those that share a key and score ``at_least``."""
-        leaders = self._leaders(k + 1)
-        n_orders = self._n_orders if probes.excluded is None else 0
-        best = self._best_met(probes, leaders, score, k, at_least, n_orders)
+        best = self._best_met(probes, self.joined_matches(probes, score, at_least), k)
         if not self._has_hot_keys:
             return best
-
-        best = materialize(best)
-        bars = best.where(f"rank = {k}").selectExpr("probe", "score AS last_score", "entry AS last_entry")
-        seekers = join_skewed(probes.rows.where(self._is_hot), bars, "probe", "left").selectExpr(
-            "*",
-            f"{rank_key(f'coalesce(last_score, {at_least})')} AS bar",
-            f"coalesce(last_entry, {HIGHEST_ID}) AS bar_entry",
-            f"{k} + n_excluded AS wanted",
-        )
-        most_wanted = k + 1 if probes.excluded is None else UNLIMITED
-        challengers = self._challengers(probes, seekers, leaders, score, most_wanted)
-        return top_k(self._merge(best, challengers, probes, score), "probe", BEST_FIRST, k)
-
-    def likely_matches(self, probes: Probes, score: str, k: int, n_orders: int) -> DataFrame:
-        """An approximate ``best_matches`` of entries, which stops after the leaders and ``n_orders`` of lookalikes.
-
-        Scores are true, but a better entry that shares only hot keys with the probe can be missed.
+        strips = self._strips(k + probes.most_excluded)
+        seekers = with_bars(self._seekers(probes, f"{k} + n_excluded"), at_least)
+        if strips.are_many or self._is_dense or probes.excluded is not None:
+            best = materialize(best)
+            seekers = strips.scouted(raise_bars(seekers, best.where(f"rank = {k}")), score, "is_rarest")
+        return top_k(self._merge(best, strips.best(seekers, score), probes, score), "probe", BEST_FIRST, k)
+
+    def likely_matches(self, probes: Probes, score: Score, k: int, n_orders: int) -> DataFrame:
+        """An approximate ``best_matches`` of entries, whose work per probe does not grow with the index.
+
+        Under a hot key a probe meets only the smallest few holders, its *leaders*, and ``n_orders`` blocks
+        of *lookalikes*, which sort next to it by several hot keys at once. Scores are true, but a better
+        entry that shares only hot keys with the probe can be missed.
         """
-        return self._best_met(probes, self._leaders(k + 1), score, k, 0.0, n_orders)
-
-    def matches_from(self, probes: Probes, score: str, at_least: float) -> DataFrame:
-        """Every pair that shares a key and scores ``at_least``."""
-        no_leaders = self._postings.limit(0)
-        met = probes.allowed(self._meet(probes, no_leaders, score, at_least))
+        n_wanted = k + probes.most_excluded
+        leaders = top_k(self._postings.where("is_carried"), "key", "entry_size, entry", n_wanted).drop("rank")
+        lookalikes = self._lookalikes(probes, n_orders, max(n_wanted, 32)) if n_orders else None
+        return self._best_met(probes, self._meet(probes, score, "true", leaders, lookalikes), k)
+
+    def matches_from(self, probes: Probes, score: Score, at_least: float, size_fits: str = "true") -> DataFrame:
+        """Every pair that shares a key, scores ``at_least`` and whose sizes satisfy the SQL ``size_fits``."""
+        met = probes.allowed(self.joined_matches(probes, score, at_least, size_fits))
         if not self._has_hot_keys:
             return met
-        seekers = probes.rows.where(self._is_hot).selectExpr(
-            "*", f"{rank_key(at_least)} AS bar", f"{HIGHEST_ID} AS bar_entry", f"{UNLIMITED} AS wanted"
-        )
-        return self._merge(met, self._challengers(probes, seekers, no_leaders, score, UNLIMITED), probes, score)
+        found = self._strips(UNLIMITED).best(with_bars(self._seekers(probes, f"{UNLIMITED}"), at_least), score)
+        return self._merge(met, found.where(size_fits), probes, score)
+
+    def joined_matches(self, probes: Probes, score: Score, at_least: float = 0.0, size_fits: str = "true") -> DataFrame:
+        """``matches_from``, but only pairs that share a key which not both carry, and excluded ones too.
+
+        ``hot_overlap`` is the part of the overlap that comes from the keys which both do carry.
+        """
+        met = self._meet(probes, score, size_fits, self._postings.limit(0))
+        return met.where(f"{rank_key('score')} >= {rank_key(at_least)}") if at_least else met
 
     def _hottest(self, counted: DataFrame, owner: str, value: str) -> DataFrame:
         """Per owner, the hot keys that it carries, most popular first, each with its ``value``."""
-        kept = top_k(counted.where(self._is_hot), owner, "holders DESC, key", self._tuning.carried)
+        kept = top_k(counted.where(self._is_hot), owner, "n_entries DESC, key", self._tuning.carried)
         return summarize(kept, owner, hottest=f"sort_array(collect_list(struct(rank, key, {value})))")
 
-    def _leaders(self, count: int) -> DataFrame:
-        return top_k(self._postings.where("is_carried"), "key", "entry_size, entry", count).drop("rank")
-
     def _lookalikes(self, probes: Probes, n_orders: int, block_size: int) -> DataFrame:
         """Meetings within blocks of entries that are sorted, several times, by the lowest hashes of their hot keys."""
         entries = self.rows.where("size(hot_keys) > 1 AND key = get(hot_keys, 0)")
@@ -240,11 +238,7 @@ class OverlapIndex:
         shown = self._in_handfuls(blocks.select("block", "lowest", "entry", "entry_size", "hot_keys"))
         return spread(asking, "block", "lowest").join(shown, ["block", "lowest"])
 
-    def _best_met(
-        self, probes: Probes, leaders: DataFrame, score: str, k: int, at_least: float, n_orders: int
-    ) -> DataFrame:
-        lookalikes = self._lookalikes(probes, n_orders, max(k + 1, 32)) if n_orders else None
-        met = self._meet(probes, leaders, score, at_least, lookalikes)
+    def _best_met(self, probes: Probes, met: DataFrame, k: int) -> DataFrame:
         if probes.excluded is not None:
             # Trimming the pairs where they are leaves few to shuffle for the exclusions.
             place = f"row_number() OVER (PARTITION BY probe, part ORDER BY {BEST_FIRST}) AS place"
@@ -252,7 +246,7 @@ class OverlapIndex:
         return top_k(probes.allowed(met), "probe", BEST_FIRST, k)
 
     def _meet(
-        self, probes: Probes, leaders: DataFrame, score: str, at_least: float, lookalikes: DataFrame | None = None
+        self, probes: Probes, score: Score, size_fits: str, leaders: DataFrame, lookalikes: DataFrame | None = None
     ) -> DataFrame:
         """True scores of the pairs that share a key which is not carried by both, meet at a leader or look alike."""
         in_reach = f"NOT ({self._is_hot}) OR map_contains_key(carried, key)" if probes.overflows else "true"
@@ -265,116 +259,74 @@ class OverlapIndex:
             terms = terms.unionByName(lookalikes.selectExpr("*", "false AS key_counts"), allowMissingColumns=True)
 
         weights = [f"try_element_at(carried, hot_{place})" for place in range(self._handful)]
-        terms = terms.where(probes.size_fits).selectExpr(
+        terms = terms.where(size_fits).selectExpr(
             *PAIR_COLUMNS,
+            "n_excluded",
             "is_first",
             "if(is_first AND key_counts, weight, NULL) AS key_weight",
             " + ".join(f"int({weight} IS NOT NULL)" for weight in weights) + " AS n_carried",
             " + ".join(f"coalesce({weight}, 0D)" for weight in weights) + " AS carried_weight",
         )
         # Every meeting of a pair brings all of the entry's handfuls, so their sum is divided by the meetings.
-        scored = self._per_pair(
+        hot_overlap = "sum(carried_weight) / count_if(is_first)"
+        return self._per_pair(
             terms,
             probes,
             score,
+            n_excluded="max(n_excluded)",
             n_shared="count(key_weight) + sum(n_carried) div count_if(is_first)",
-            overlap="coalesce(sum(key_weight), 0D) + sum(carried_weight) / count_if(is_first)",
+            overlap=f"coalesce(sum(key_weight), 0D) + {hot_overlap}",
+            hot_overlap=hot_overlap,
         )
-        return scored.where(f"{rank_key('score')} >= {rank_key(at_least)}") if at_least else scored
 
     def _join_shown(self, asking: DataFrame, leaders: DataFrame) -> DataFrame:
         """Join probe rows to their key's leaders and to the holders that do not carry it."""
         others = self._postings.where("NOT is_carried")
         if self._is_small:
             # The probes go to their final tasks first, so that no pair has to be shuffled.
-            shown = self._in_handfuls(others.unionByName(leaders)).drop("holders")
+            shown = self._in_handfuls(others.unionByName(leaders)).drop("n_entries")
             return spread(asking, "probe").join(F.broadcast(shown), "key")
         # The few holders that a hot key shows are copied to many lanes, and its probes share them out.
         shown = self._in_handfuls(others.unionByName(spread(leaders, "key", "entry")))
-        shown = shown.selectExpr("* EXCEPT (holders)", f"explode(sequence(0L, {self._lanes} - 1)) AS lane")
+        shown = shown.selectExpr("* EXCEPT (n_entries)", f"explode(sequence(0L, {self._lanes} - 1)) AS lane")
         asking = asking.selectExpr("*", f"pmod(xxhash64(probe), {self._lanes}) AS lane")
         return asking.join(shown, ["key", "lane"]).drop("lane")
 
-    def _challengers(
-        self, probes: Probes, seekers: DataFrame, leaders: DataFrame, score: str, most_wanted: int
-    ) -> DataFrame:
-        """The holders of hot keys, leaders aside, that clear their probe's bar.
+    def _seekers(self, probes: Probes, wanted: str) -> DataFrame:
+        """Each probe under each key that it carries, to be compared on that key and the more popular ones.
 
-        ``seekers`` are probe rows on hot keys with ``bar`` and ``bar_entry``, the score and id to beat,
-        and ``wanted``, how many of one group of twins could matter. Under each key a pair is scored on
-        that key and the more popular ones. That is too low except under the least popular key they
-        share, so the highest of a pair's scores is the true one.
+        That overlap is too low except under the least popular key that a pair shares, so the highest of a
+        pair's scores is the true one.
         """
-        kind = ["key", "entry_size", "leading_keys"]
-        kept = min(most_wanted, self._tuning.twins_kept)
-        followers = self._postings.where("is_carried").join(leaders, ["key", "entry"], "left_anti")
-        followers = followers.selectExpr(
-            "key", "entry_size", "slice(hot_keys, 1, array_position(hot_keys, key)) AS leading_keys", "entry", "holders"
+        placed = probes.rows.where(self._is_hot).selectExpr("*", "array_position(map_keys(carried), key) AS place")
+        seekers = placed.where("place > 0").selectExpr(
+            "probe",
+            "probe_size",
+            "key",
+            "slice(map_keys(carried), 1, place) AS keys",
+            "slice(map_values(carried), 1, place) AS weights",
+            "place = size(carried) AS is_rarest",
+            f"bigint({wanted}) AS wanted",
         )
-        firsts = top_k(followers, kind, "entry", kept)
-        groups = summarize(firsts, kind, twins="sort_array(collect_list(entry))", holders="max(holders)")
-
-        def clears_bar(entry: str) -> str:
-            return f"{rank_key(score)} >= bar + int({entry} > bar_entry)"
+        return seekers.selectExpr("*", "aggregate(weights, 0D, (total, weight) -> total + weight) AS overlap")
 
-        reached = self._promising(probes, seekers, groups, score).selectExpr(
-            "*",
-            "bigint(size(array_intersect(leading_keys, map_keys(carried)))) AS n_shared",
-            "aggregate(leading_keys, 0D, (total, k) -> total + coalesce(try_element_at(carried, k), 0D)) AS overlap",
+    def _strips(self, most_wanted: int) -> Strips:
+        """The holders that each hot key shows to seekers of up to ``most_wanted`` matches."""
+        holders = self._postings.where("is_carried").selectExpr(
+            "* EXCEPT (hot_keys, is_carried)", "slice(hot_keys, 1, array_position(hot_keys, key)) AS keys"
         )
-        reached = reached.where(clears_bar("twins[0]"))
-        needs_all = f"wanted > {kept} AND size(twins) = {kept}"
-        found = reached.where(f"NOT ({needs_all})")
-        found = found.selectExpr("*", f"explode(slice(twins, 1, least(wanted, {kept}))) AS entry")
-        if most_wanted > kept:
-            found = found.unionByName(join_in_lanes(reached.where(needs_all), followers, kind, self._lanes, "entry"))
-        return found.where(clears_bar("entry"))
-
-    def _promising(self, probes: Probes, seekers: DataFrame, groups: DataFrame, score: str) -> DataFrame:
-        """Join each seeker to those groups of its key that three ever closer bounds cannot rule out.
-
-        Groups are banded by size, from 2^band up, and a seeker joins only the bands in which sharing
-        all of its leading keys would be enough. Bit masks of both sides' keys then limit how many they
-        share, and last their first keys are looked up. All of it is compiled into the join.
-        """
-        could_clear_bar = f"{rank_key(score)} + 1 >= bar"
-        too_few = f"filter(transform(sequence(1, n_leading), n -> n * top_weight), overlap -> NOT ({could_clear_bar}))"
-        seekers = seekers.selectExpr("*", "array_position(map_keys(carried), key) AS n_leading").where("n_leading > 0")
-        seekers = seekers.selectExpr(
-            "*",
-            f"{_key_mask('slice(map_keys(carried), 1, n_leading)')} AS probe_mask",
-            "array_max(slice(map_values(carried), 1, n_leading)) AS top_weight",
-            "aggregate(slice(map_values(carried), 1, n_leading), 0D, (total, w) -> total + w) AS overlap",
-        )
-        in_bands = (
-            seekers.selectExpr("*", f"explode(sequence(0, {self.largest_entry.bit_length() - 1})) AS band")
-            .selectExpr("*", "shiftleft(1L, band) AS entry_size")
-            .where(f"{could_clear_bar} AND entry_size <= {probes.most_size}")
-            .drop("overlap")
-        )
-        groups = groups.selectExpr("*", "length(bin(entry_size)) - 1 AS band", f"{_key_mask('leading_keys')} AS mask")
-        most_shared = "size(leading_keys) - bit_count(mask & ~probe_mask)"
-        n_columns = min(2 * self._handful, self.largest_entry)
-        looked_up = [f"coalesce(try_element_at(carried, get(leading_keys, {i})), 0D)" for i in range(n_columns)]
-        if self._is_small:
-            asking = spread(in_bands.selectExpr("* EXCEPT (entry_size)", "true AS is_first_meeting"), "probe")
-            paired = asking.join(F.broadcast(groups.drop("holders")), ["key", "band"])
-        else:
-            needs = ("slice(map_keys(carried), 1, n_leading) AS probe_keys", f"size({too_few}) AS n_further")
-            paired = join_narrowed(in_bands.selectExpr("* EXCEPT (entry_size)", *needs), groups, self._tuning.copy_cost)
-        paired = paired.where(probes.size_fits)
-        for overlap in (
-            f"({most_shared}) * top_weight",
-            " + ".join([*looked_up, f"greatest(size(leading_keys) - {n_columns}, 0) * top_weight"]),
-        ):
-            paired = paired.selectExpr("*", f"{overlap} AS overlap").where(could_clear_bar).drop("overlap")
-        return paired.where("is_first_meeting")
-
-    def _merge(self, met: DataFrame, challengers: DataFrame, probes: Probes, score: str) -> DataFrame:
+        kept = min(most_wanted, self._tuning.twins_kept)
+        firsts = holders if most_wanted == UNLIMITED else top_k(holders, ["key", "entry_size", "keys"], "entry", kept)
+        shown = firsts.selectExpr(*holders.columns, "0 AS n_ahead")
+        if kept < most_wanted < UNLIMITED:
+            shown = shown.unionByName(holders.join(firsts, ["key", "entry"], "anti").withColumn("n_ahead", F.lit(kept)))
+        return Strips(shown, self._most_entries, self._tuning.tiling)
+
+    def _merge(self, met: DataFrame, challengers: DataFrame, probes: Probes, score: Score) -> DataFrame:
         parts = (part.select(*PAIR_COLUMNS, "n_shared", "overlap") for part in (met, probes.allowed(challengers)))
         return self._per_pair(union_all(parts), probes, score, n_shared="max(n_shared)", overlap="max(overlap)")
 
-    def _per_pair(self, rows: DataFrame, probes: Probes, score: str, **aggregates: str) -> DataFrame:
+    def _per_pair(self, rows: DataFrame, probes: Probes, score: Score, **aggregates: str) -> DataFrame:
         """Aggregate and score by pair where a probe's pairs can also be ranked; a huge probe gets several tasks."""
         keys_per_task = self._tuning.carried if probes.overflows else MEETINGS_PER_TASK // self._tuning.hot_above + 1
         if probes.largest > keys_per_task:
@@ -383,8 +335,7 @@ class OverlapIndex:
         else:
             rows = spread(rows, "probe").selectExpr("*", "0L AS part")
         unchanged = {name: f"max({name})" for name in PAIR_COLUMNS[2:]}
-        pairs = summarize(rows, ["probe", "part", "entry"], **unchanged, **aggregates)
-        return pairs.selectExpr("*", f"{score} AS score")
+        return with_score(summarize(rows, ["probe", "part", "entry"], **unchanged, **aggregates), score)
 
     def _in_handfuls(self, postings: DataFrame) -> DataFrame:
         """Lay ``hot_keys`` out in a few columns, on further rows if need be; a sum over an array is not compiled."""
@@ -394,5 +345,5 @@ class OverlapIndex:
         return starts.selectExpr("* EXCEPT (hot_keys, start)", "start = 0 AS is_first", *handful)
 
 
-def _key_mask(keys: str) -> str:
-    return f"aggregate({keys}, 0L, (bits, k) -> bits | shiftleft(1L, hash(k) & 63))"
+def _key_counts(postings: DataFrame) -> DataFrame:
+    return summarize(postings, "key", n_entries="count(*)", holders="sum(copies)")

@@ -30,8 +30,8 @@ def summarize(frame: DataFrame, by: Keys = (), **aggregates: str) -> DataFrame:
     return frame.groupBy(*_names(by)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:

@@ -8,65 +8,78 @@ their item counts. For two items the roles are swapped. Rating values play no pa
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tastemesh.functions.scores import cosine
+from tastemesh.operators.classes import Classes
 from tastemesh.operators.overlap import OverlapIndex, Probes, Tuning
 from tastemesh.operators.ratings import rated_pairs
 from tastemesh.sources.scratch import materialize
 
 DAMPED_WEIGHT = "1 / ln(1 + holders)"
-COSINE = "overlap / sqrt(double(probe_size) * entry_size)"
 
 
 class Similarity:
     """A searchable index of one side of the rating graph.
 
     ``subject`` is ``"user_id"`` or ``"item_id"``: the side whose members are compared. ``pairs``
-    holds the stored distinct user-item pairs.
+    holds the stored distinct user-item pairs. Subjects with the same ground form ``classes``. The
+    ``index`` holds one of each, so copies add to the results but not to the search.
     """
 
     def __init__(self, ratings: DataFrame, subject: str, tuning: Tuning = Tuning()):
         common_ground = {"user_id": "item_id", "item_id": "user_id"}[subject]
         self.subject = subject
         self.pairs = materialize(rated_pairs(ratings))
-        self.index = OverlapIndex(self.pairs.selectExpr(f"{subject} AS entry", f"{common_ground} AS key"), tuning)
+        self.classes = Classes(self.pairs.selectExpr(f"{subject} AS entry", f"{common_ground} AS key"))
+        self.index = OverlapIndex(self.classes.postings(), tuning)
 
     def nearest(self, k: int, only: DataFrame | None = None) -> DataFrame:
         """The exact ``k`` most similar others of every subject, or of those listed in ``only``.
 
         Columns: the subject, ``rank, neighbor_id, n_shared, similarity``.
         """
-        return self._as_neighbors(self.index.best_matches(self._probes(only), COSINE, k))
+        return self._as_neighbors(self.index.best_matches(self.probes(only), cosine, k + 1), k, only)
 
     def probably_nearest(self, k: int, n_orders: int, only: DataFrame | None = None) -> DataFrame:
         """Like ``nearest``, but may miss a neighbour with whom only popular ground is shared; more orders miss less."""
-        return self._as_neighbors(self.index.likely_matches(self._probes(only), COSINE, k, n_orders))
+        return self._as_neighbors(self.index.likely_matches(self.probes(only), cosine, k + 1, n_orders), k, only)
+
+    def class_pairs_from(self, min_similarity: float) -> DataFrame:
+        """``class_id, other_id, n_shared, cooccurrence, similarity``, once for every two classes this similar.
+
+        A class of several members may be paired with itself. ``cooccurrence`` is the similarity before it is
+        divided. Only the larger of two keeps the other. Shared ground weighs 1 / ln 3 at most, which limits
+        how much smaller that one can be.
+        """
+        least_share = (max(0.0, min_similarity - 1e-9) * math.log(3)) ** 2
+        size_fits = f"entry_size BETWEEN {least_share}D * probe_size AND probe_size"
+        matches = self.index.matches_from(self.probes(), cosine, min_similarity, size_fits)
+        return matches.where("entry_size < probe_size OR probe < entry OR probe = entry AND copies > 1").selectExpr(
+            "probe AS class_id", "entry AS other_id", "n_shared", "overlap AS cooccurrence", "score AS similarity"
+        )
 
     def pairs_from(self, min_similarity: float) -> DataFrame:
         """Every pair at least this similar, once, with the lower id first.
 
-        Columns: the subject, ``neighbor_id, n_shared, cooccurrence, similarity``, where
-        ``cooccurrence`` is the similarity before it is divided. Only the larger of two looks for the
-        other. Shared ground weighs 1 / ln 3 at most, which limits how much smaller that one can be.
+        Columns: the subject, ``neighbor_id, n_shared, cooccurrence, similarity``.
         """
-        least_share = (max(0.0, min_similarity - 1e-9) * math.log(3)) ** 2
-        probes = replace(self._probes(None), least_size=f"{least_share}D * probe_size", most_size="probe_size")
-        matches = self.index.matches_from(probes, COSINE, min_similarity)
-        return matches.where("entry_size < probe_size OR probe < entry").selectExpr(
-            f"least(probe, entry) AS {self.subject}",
-            "greatest(probe, entry) AS neighbor_id",
-            "n_shared",
-            "overlap AS cooccurrence",
-            "score AS similarity",
+        pairs = materialize(self.class_pairs_from(min_similarity)).selectExpr("*", "class_id AS a", "other_id AS b")
+        pairs = self.classes.expand(self.classes.expand(pairs, "a"), "b").where("class_id != other_id OR a < b")
+        return pairs.selectExpr(
+            f"least(a, b) AS {self.subject}", "greatest(a, b) AS neighbor_id", "n_shared", "cooccurrence", "similarity"
         )
 
-    def _probes(self, only: DataFrame | None) -> Probes:
-        entries = None if only is None else only.selectExpr(f"{self.subject} AS entry")
-        return self.index.entries_as_probes(DAMPED_WEIGHT, entries)
+    def probes(self, only: DataFrame | None = None) -> Probes:
+        """The classes of all subjects, or of those listed in ``only``, as probes that also find themselves."""
+        entries = None if only is None else self._askers(only).select("entry").distinct()
+        return self.index.entries_as_probes(DAMPED_WEIGHT, entries, find_themselves=True)
+
+    def _askers(self, only: DataFrame | None) -> DataFrame:
+        return self.classes.classify(None if only is None else only.select(self.subject))
 
-    def _as_neighbors(self, matches: DataFrame) -> DataFrame:
-        return matches.selectExpr(
+    def _as_neighbors(self, best_classes: DataFrame, k: int, only: DataFrame | None) -> DataFrame:
+        return self.classes.best_members(best_classes, self._askers(only), k).selectExpr(
             f"probe AS {self.subject}", "rank", "entry AS neighbor_id", "n_shared", "score AS similarity"
         )

@@ -62,7 +62,7 @@ class Ballots:
             voters = affected.selectExpr("user_id AS probe", "neighbor_id AS key", "similarity")
             own_items = self._votes.selectExpr("voter AS probe", "item_id AS entry")
             probes = self._items_by_voter.weighted_probes(voters, "similarity", own_items)
-            matches = self._items_by_voter.best_matches(probes, "overlap", n)
+            matches = self._items_by_voter.best_matches(probes, lambda overlap, *sizes: overlap, n)
             return matches.selectExpr("probe AS user_id", "rank", "entry AS item_id", "score")
 
         return self._route(neighbors, lambda tally: best_scored(tally, n), by_search)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from tastemesh.operators.overlap import OverlapIndex, Tuning
+from tastemesh.operators.tiles import Strips, Tiling
 from tastemesh.operators.user_cf import UserCF
 from tastemesh.queries import graph, neighbors, recommendations
+from tastemesh.sources.scratch import materialize
 from tastemesh.sources.tables import read_ratings, read_targets
 from tests import brute_force
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 def dense(n_users: int) -> np.ndarray:
@@ -93,19 +97,64 @@ def test_with_a_margin(outcomes, record_property, check, shape):
     record_property("figures", outcomes[check, shape].result())
 
 
-def test_the_exact_search_compares_rows_in_proportion(spark, tmp_path_factory, monkeypatch, record_property):
-    counts, promising = [], OverlapIndex._promising
+def searched(spark, folder, rated: np.ndarray, every: int, tuning: Tuning) -> Counter:
+    """The work of a search for 24 neighbours on the shuffle path, after its result has been checked.
 
-    def counted(*arguments):
-        rows = promising(*arguments)
-        counts.append(rows.count())
+    ``joined`` and ``tested`` count the pairs formed in joins and those scored inside tiles. Of the
+    latter, the ``emitted`` become rows.
+    """
+    work, map_tiles, join_shown = Counter(), Strips._map_tiles, OverlapIndex._join_shown
+
+    def area(seekers, shown):
+        yield {"probe": [len(seekers) * len(shown)]}
+
+    def counted_tiles(strips, seekers, *arguments):
+        work["tested"] += sum(row.probe for row in map_tiles(strips, seekers, area, "probe BIGINT").collect())
+        rows = materialize(map_tiles(strips, seekers, *arguments))
+        work["emitted"] += rows.count()
         return rows
 
-    monkeypatch.setattr(OverlapIndex, "_promising", counted)
-    for n_users in (2000, 4000, 8000):
-        data_dir = as_tables(tmp_path_factory.mktemp("dense"), dense(n_users), 10)
-        found = UserCF(read_ratings(spark, data_dir), 24, Tuning(hot_above=96)).neighbors(read_targets(spark, data_dir))
-    nearest = np.argsort(-similarities(dense(n_users), 10).round(9), kind="stable")[:, :24]
-    assert [row.neighbor_id for row in sorted(found.collect())] == nearest.ravel().tolist()
-    record_property("counts", counts)
-    assert counts[1] < 2.5 * counts[0] and counts[2] < 2.5 * counts[1]
+    def counted_join(*arguments):
+        work["joined"] += join_shown(*arguments).count()
+        return join_shown(*arguments)
+
+    data_dir = as_tables(folder, rated, every)
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr("tastemesh.operators.overlap.SMALL_INDEX_ROWS", 0)
+        patch.setattr(Strips, "_map_tiles", counted_tiles)
+        patch.setattr(OverlapIndex, "_join_shown", counted_join)
+        found = UserCF(read_ratings(spark, data_dir), 24, tuning).neighbors(read_targets(spark, data_dir)).collect()
+    nearest = np.argsort(-similarities(rated, every).round(9), kind="stable")[:, :24]
+    assert [row.neighbor_id for row in sorted(found)] == nearest.ravel().tolist()
+    return work
+
+
+def test_on_dense_data_the_exact_search_forms_rows_in_proportion(spark, tmp_path_factory, record_property):
+    """No bound parts such users, so the products grow with all pairs; the rows that leave them must not."""
+    sizes = (2000, 4000, 8000)
+    work = [searched(spark, tmp_path_factory.mktemp("dense"), dense(n), 10, Tuning(hot_above=48)) for n in sizes]
+    record_property("work", work)
+    rows = [counts["joined"] + counts["emitted"] for counts in work]
+    assert rows[1] < 2.5 * rows[0] and rows[2] < 2.5 * rows[1]
+    assert all(counts["tested"] < 1.6 * n * n / 10 for counts, n in zip(work, sizes))
+    assert rows[2] < work[2]["tested"] / 50
+
+
+def test_under_hit_items_the_pairs_tested_grow_in_proportion(spark, tmp_path_factory, record_property):
+    def with_hits(n_users: int) -> np.ndarray:
+        chance = np.random.default_rng(n_users)
+        rated = chance.random((n_users, n_users // 10), np.float32) < 30 / n_users
+        rated[:, :3] = chance.random((n_users, 3)) < [1, 0.5, 0.3]
+        return rated
+
+    tuning = Tuning(hot_above=96, tiling=Tiling(128, 64))
+    work = [searched(spark, tmp_path_factory.mktemp("hits"), with_hits(n), 10, tuning) for n in (2000, 4000, 8000)]
+    record_property("work", work)
+    assert all(later[name] < 2.5 * earlier[name] for earlier, later in pairwise(work) for name in later)
+
+
+def test_a_hundred_copies_of_every_user_add_no_comparisons(spark, tmp_path_factory):
+    rated, tuning = dense(400), Tuning(hot_above=100)
+    once = searched(spark, tmp_path_factory.mktemp("once"), rated, 1, tuning)
+    copied = searched(spark, tmp_path_factory.mktemp("copied"), rated.repeat(100, axis=0), 97, tuning)
+    assert copied == once and min(once.values()) > 0

@@ -8,9 +8,10 @@ from collections import Counter
 
 import pytest
 
-from tastemesh.operators.content import JACCARD
+from tastemesh.functions import scores as formulas
 from tastemesh.operators.overlap import OverlapIndex, Tuning
-from tastemesh.operators.similarity import COSINE, DAMPED_WEIGHT, Similarity
+from tastemesh.operators.similarity import DAMPED_WEIGHT, Similarity
+from tastemesh.operators.tiles import Tiling
 from tests.support import assert_rows, frame
 
 TUNINGS = {
@@ -20,7 +21,7 @@ TUNINGS = {
     "more hot keys than are carried": Tuning(hot_above=5, carried=2),
     "more twins than are kept": Tuning(hot_above=5, twins_kept=2),
     "too large to broadcast": Tuning(hot_above=5, carried=6),
-    "too large to broadcast, and joined on several keys": Tuning(hot_above=2, twins_kept=2, copy_cost=0),
+    "too large to broadcast, and in many tiles": Tuning(hot_above=2, twins_kept=2, tiling=Tiling(9, 20)),
 }
 
 
@@ -58,20 +59,20 @@ def index(request, spark) -> OverlapIndex:
 
 
 def test_best_matches_are_exact(index):
-    found = index.best_matches(index.entries_as_probes(DAMPED_WEIGHT), COSINE, 6)
+    found = index.best_matches(index.entries_as_probes(DAMPED_WEIGHT), formulas.cosine, 6)
     expected = [row for a in SETS for row in best(a, {b: cosine(a, b) for b in SETS if b != a}, 6)]
     with_counts = [(*row, len(SETS[row[0]] & SETS[row[2]])) for row in expected]
     assert_rows(found.select("probe", "rank", "entry", "score", "n_shared"), with_counts)
 
 
 def test_best_matches_respect_a_minimum_score(index):
-    found = index.best_matches(index.entries_as_probes("1"), JACCARD, 3, at_least=0.4)
+    found = index.best_matches(index.entries_as_probes("1"), formulas.jaccard, 3, at_least=0.4)
     expected = [row for a in SETS for row in best(a, {b: jaccard(a, b) for b in SETS if b != a}, 3, 0.4)]
     assert_rows(found.select("probe", "rank", "entry", "score"), expected)
 
 
 def test_all_pairs_above_a_score_are_found(index):
-    found = index.matches_from(index.entries_as_probes(DAMPED_WEIGHT), COSINE, 0.15)
+    found = index.matches_from(index.entries_as_probes(DAMPED_WEIGHT), formulas.cosine, 0.15)
     expected = [(a, b, cosine(a, b)) for a in SETS for b in SETS if a != b and cosine(a, b) >= 0.15]
     assert_rows(found.select("probe", "entry", "score"), expected)
 
@@ -91,7 +92,7 @@ def test_weighted_probes_skip_their_excluded_entries(spark, index):
     keys = frame(spark, "item_features", [(probe, key) for probe in probes for key in probes[probe]])
     pairs = frame(spark, "item_features", excluded).toDF("probe", "entry")
     weighted = index.weighted_probes(keys.toDF("probe", "key"), "1 + (probe + key) % 3", pairs)
-    found = index.best_matches(weighted, "overlap / sqrt(entry_size)", 4)
+    found = index.best_matches(weighted, lambda overlap, _, entry_size: overlap / entry_size**0.5, 4)
     expected = [row for probe in probes for row in best(probe, allowed(probe), 4)]
     assert_rows(found.select("probe", "rank", "entry", "score"), expected)
 
