@@ -6,7 +6,7 @@ import argparse
 from collections.abc import Sequence
 from contextlib import suppress
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.models.factors import FactorBased
 from tastemesh.operators.diversity import Diverse
@@ -14,6 +14,7 @@ from tastemesh.operators.holdout import Holdout
 from tastemesh.operators.lists import ItemBased, MostPopular, UserBased
 from tastemesh.operators.user_cf import N_NEIGHBORS
 from tastemesh.plans.evaluate import evaluate_files
+from tastemesh.plans.graph import graph_files, read_graph
 from tastemesh.plans.ingest import load_files, validate_files
 from tastemesh.plans.profiles import export_profiles
 from tastemesh.plans.recommend import recommend_files
@@ -64,6 +65,20 @@ def _profiles(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _graph(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store the whole graph of users who share an item."""
+    graph_files(spark, _delivery(spark, args), args.output_dir)
+    print(f"The graph is in {args.output_dir}")
+    return 0
+
+
+def _links(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List all links of some users from a stored graph, strongest first."""
+    users = spark.createDataFrame([(user,) for user in args.users], "user_id BIGINT")
+    links = read_graph(spark, args.graph_dir).links_of(users)
+    return _present(links.orderBy("user_id", links.similarity.desc(), "neighbor_id"), args)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load one kind of CSV file into a typed table."""
     layout = next(layout for layout in LAYOUTS if layout.name == args.kind)
@@ -88,7 +103,10 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    return _present(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -119,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
         listing.add_argument("--neighbors", type=int, default=N_NEIGHBORS, help="similar users who vote")
         listing.add_argument("--no-fill", dest="fill", action="store_false", help="add no popular items to short lists")
     command(_profiles, "input_dir", "output_dir")
+    command(_graph, "input_dir", "output_dir")
+    links = command(_links, "graph_dir")
+    links.add_argument("users", type=int, nargs="+")
     load = command(_load, "source", "output_dir")
     load.add_argument("--kind", choices=[layout.name for layout in LAYOUTS], default="ratings")
     load.add_argument("--strict", action="store_true", help="fail on any malformed line")
@@ -126,7 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
+    for asking in (links, query):
+        asking.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 

@@ -247,6 +247,11 @@ class TestCommandLine:
         assert main(["evaluate", input_dir, str(output), "--by", "popular"]) == 0
         assert "No user" in capsys.readouterr().out
 
+    def test_graph_and_links(self, spark, input_dir, output, tmp_path):
+        assert main(["graph", input_dir, str(output)]) == 0
+        assert main(["links", str(output), "2", "3", "--output", str(tmp_path / "links")]) == 0
+        assert_rows(spark.read.parquet(str(tmp_path / "links")), [(2, 1, 1, 0.910239, 0.455120)], tolerance=1e-6)
+
     def test_validate_fails_on_a_faulty_delivery(self, input_dir, capsys):
         assert main(["validate", input_dir]) == 1
         assert "a.csv" in capsys.readouterr().out
