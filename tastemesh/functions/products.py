@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,14 @@ from tastemesh.functions.scores import RANKS_PER_UNIT, Score
 CELLS_AT_ONCE = 2**17
 # Adding to one cell by its address costs about as much as this many terms of a dense product.
 SCATTER_COST = 300
-MOST_DENSE_KEYS = 256
+# The dense part of either side has at most this many cells.
+MOST_DENSE_CELLS = 2**22
 
 
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row and the value of each member of some lists."""
     lists = lists.combine_chunks()
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    return np.arange(len(lists), dtype=np.int32).repeat(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
 
 
 class SparseProduct:
@@ -32,40 +34,53 @@ class SparseProduct:
     def __init__(self, left: pa.ChunkedArray, right: pa.ChunkedArray):
         self.n_rows, self.n_columns = len(left), len(right)
         (self._rows, left_keys), (columns, right_keys) = _flat(left), _flat(right)
-        keys, numbers = np.unique(np.concatenate((left_keys, right_keys)), return_inverse=True)
-        left_keys, right_keys = np.split(numbers, [len(left_keys)])
+        numbered = pa.array(np.concatenate((left_keys, right_keys))).dictionary_encode()
+        keys, (left_keys, right_keys) = numbered.dictionary, np.split(numbered.indices.to_numpy(), [len(left_keys)])
         n_left, n_right = (np.bincount(side, minlength=len(keys)) for side in (left_keys, right_keys))
 
-        dense = np.argsort(-n_left * n_right)[:MOST_DENSE_KEYS]
+        dense = np.argsort(-n_left * n_right)[: MOST_DENSE_CELLS // max(self.n_rows, self.n_columns)]
         dense = dense[SCATTER_COST * n_left[dense] * n_right[dense] > self.n_rows * self.n_columns]
-        slots = np.full(len(keys), -1)
+        slots = np.full(len(keys), -1, np.int32)
         slots[dense] = np.arange(len(dense))
         is_dense = slots[right_keys] >= 0
-        self._dense = np.zeros((len(dense), self.n_columns))
+        # Single precision counts exactly up to 2^24, and twice as fast.
+        self._dense = np.zeros((len(dense), self.n_columns), np.float32 if len(keys) < 2**24 else float)
         self._dense[slots[right_keys[is_dense]], columns[is_dense]] = 1
-        self._dense_counts = self._dense.astype(np.float32)
-
-        self._slots = slots[left_keys]
-        self._partners = columns[np.argsort(right_keys, kind="stable")]
-        self._first_partner = (np.cumsum(n_right) - n_right)[left_keys]
-        self._n_partners = np.where(self._slots < 0, n_right[left_keys], 0)
-
-    def blocks(self, weights: pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For a few rows at a time, the number of keys shared with each right set and the sum of their ``weights``."""
-        weights, height = _flat(weights)[1], max(16, CELLS_AT_ONCE // self.n_columns)
-        for start in range(0, self.n_rows, height):
-            rows = slice(start, min(start + height, self.n_rows))
-            terms = slice(*np.searchsorted(self._rows, (rows.start, rows.stop)))
-            row, slot, n = self._rows[terms] - start, self._slots[terms], self._n_partners[terms]
-            partner = np.arange(n.sum()) + np.repeat(self._first_partner[terms] - (np.cumsum(n) - n), n)
-            cells = np.repeat(row * self.n_columns, n) + self._partners[partner]
-            sums = []
-            for right, values in ((self._dense_counts, np.ones(len(row), np.float32)), (self._dense, weights[terms])):
-                left = np.zeros((rows.stop - start, len(right)), right.dtype)
-                left[row[slot >= 0], slot[slot >= 0]] = values[slot >= 0]
-                sums.append(left @ right)
-                np.add.at(sums[-1].reshape(-1), cells, np.repeat(values, n))
-            yield rows, *sums
+
+        self._keys, self._slots, self._n_partners = left_keys, slots, np.where(slots < 0, n_right, 0)
+        self._partners = columns[~is_dense][np.argsort(right_keys[~is_dense])]
+        self._first_partner = np.cumsum(self._n_partners) - self._n_partners
+
+    def blocks(self) -> Iterator[slice]:
+        """The rows, a few at a time."""
+        height = max(16, CELLS_AT_ONCE // self.n_columns)
+        return (slice(start, min(start + height, self.n_rows)) for start in range(0, self.n_rows, height))
+
+    def counts(self, rows: slice) -> np.ndarray:
+        """How many keys each of some left sets shares with each right set."""
+        terms = self._terms(rows)
+        return self._times(self._dense, rows, np.ones(terms.stop - terms.start, self._dense.dtype))
+
+    def sums(self, rows: slice, weights: np.ndarray) -> np.ndarray:
+        """The sums over those shared keys of ``weights``, which has one for each key of each left set, end to end."""
+        return self._times(self._dense_doubles, rows, weights[self._terms(rows)])
+
+    @cached_property
+    def _dense_doubles(self) -> np.ndarray:
+        return self._dense.astype(float)
+
+    def _terms(self, rows: slice) -> slice:
+        return slice(*self._rows.searchsorted(np.int32([rows.start, rows.stop])))
+
+    def _times(self, dense: np.ndarray, rows: slice, values: np.ndarray) -> np.ndarray:
+        row, keys = self._rows[self._terms(rows)] - rows.start, self._keys[self._terms(rows)]
+        slot, n = self._slots[keys], self._n_partners[keys]
+        left = np.zeros((rows.stop - rows.start, len(dense)), dense.dtype)
+        left[row[slot >= 0], slot[slot >= 0]] = values[slot >= 0]
+        product = left @ dense
+        partner = np.arange(n.sum()) + np.repeat(self._first_partner[keys] - (np.cumsum(n) - n), n)
+        np.add.at(product.reshape(-1), np.repeat(row * self.n_columns, n) + self._partners[partner], values.repeat(n))
+        return product
 
 
 def leading_cells(ranks: np.ndarray, bars: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +104,9 @@ def best_in_tile(score: Score, seekers: pa.Table, shown: pa.Table) -> Iterator[d
     found = {name: shown[name].to_numpy() for name in ("entry", "entry_size", "copies")}
     bars, bar_entries = seekers["bar"].to_numpy(), seekers["bar_entry"].to_numpy()
     probe_sizes, entry_sizes = asker["probe_size"].astype(float), found["entry_size"].astype(float)
-    for rows, n_shared, overlap in SparseProduct(seekers["keys"], shown["keys"]).blocks(seekers["weights"]):
+    product, (_, weights) = SparseProduct(seekers["keys"], shown["keys"]), _flat(seekers["weights"])
+    for rows in product.blocks():
+        n_shared, overlap = product.counts(rows), product.sums(rows, weights)
         ranks = score(overlap, probe_sizes[rows, None], entry_sizes) * RANKS_PER_UNIT
         row, column = leading_cells(np.rint(ranks, out=ranks), bars[rows], int(asker["wanted"][rows].max()))
         clears = (ranks[row, column] > bars[rows][row]) | (found["entry"][column] <= bar_entries[rows][row])
@@ -109,7 +126,9 @@ def reach_in_tile(seekers: pa.Table, shown: pa.Table) -> Iterator[dict]:
     """
     probes, entries = seekers["probe"].to_numpy(), shown["entry"].to_numpy()
     copies, scales = shown["copies"].to_numpy().astype(float), shown["entry_size"].to_numpy() ** -0.5
-    for rows, n_shared, overlap in SparseProduct(seekers["keys"], shown["keys"]).blocks(seekers["weights"]):
+    product, (_, weights) = SparseProduct(seekers["keys"], shown["keys"]), _flat(seekers["weights"])
+    for rows in product.blocks():
+        n_shared, overlap = product.counts(rows), product.sums(rows, weights)
         overlap *= scales
         overlap[probes[rows, None] == entries] = 0
         yield {

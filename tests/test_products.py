@@ -17,14 +17,14 @@ from tastemesh.functions.products import SparseProduct, leading_cells
 
 @pytest.mark.parametrize("most_dense_keys", [0, 3, 256])
 def test_dense_and_scattered_keys_add_up_to_the_overlaps(monkeypatch, most_dense_keys):
-    monkeypatch.setattr(products, "MOST_DENSE_KEYS", most_dense_keys)
+    monkeypatch.setattr(products, "MOST_DENSE_CELLS", 70 * most_dense_keys)
     monkeypatch.setattr(products, "CELLS_AT_ONCE", 1)
     chance, keys = random.Random(1), range(-(2**40), 300 - 2**40)
     sets = [list({*chance.choices(keys, [1 / n for n in range(1, 301)], k=n % 9)}) for n in range(120)]
     left, right = sets[:50], sets[50:]
     weights = [[chance.random() for _ in own] for own in left]
     product = SparseProduct(pa.chunked_array([left]), pa.chunked_array([right]))
-    blocks = list(product.blocks(pa.chunked_array([weights])))
+    blocks = [(rows, product.counts(rows), product.sums(rows, np.concatenate(weights))) for rows in product.blocks()]
     shared = [[[w for key, w in zip(*own) if key in other] for other in right] for own in zip(left, weights)]
     assert [row for rows, _, _ in blocks for row in range(50)[rows]] == list(range(50))
     assert np.vstack([block[1] for block in blocks]).tolist() == [list(map(len, row)) for row in shared]
