@@ -22,8 +22,10 @@ def redraw(links: DataFrame, merge: DataFrame) -> DataFrame:
 
 def follow_merges(spark: SparkSession, merges: Sequence[DataFrame]) -> DataFrame:
     """``node, root``: where successive merges take each node of the first, composed from the smallest up."""
-    roots = spark.range(0).selectExpr("id AS node", "id AS root")
-    for merge in reversed(merges):
+    if not merges:
+        return spark.range(0).selectExpr("id AS node", "id AS root")
+    roots = merges[-1].selectExpr("node", "merged AS root")
+    for merge in reversed(merges[:-1]):
         followed = join_skewed(merge, roots.withColumnRenamed("node", "merged"), "merged", "left")
         roots = followed.selectExpr("node", "coalesce(root, merged) AS root")
     return roots
