@@ -105,7 +105,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = scratch_path(spark, "archives")
     warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), archives)
     captures = warc.assemble_captures(warc.read_records(spark, archives).drop("payload"))
-    return warc.resolve_revisits(captures.drop("request")).selectExpr(
+    return warc.resolve_revisits(captures.drop("requests")).selectExpr(
         f"bigint(metadata[0].fields['{PAGE_ID_FIELD}'][0]) AS page_id",
         "coalesce(original.response.payload_bytes, response.payload_bytes) AS payload_bytes",
         "coalesce(original.response.payload_digest, response.payload_digest) AS payload_digest",

@@ -17,6 +17,7 @@ from tastemesh.llm.batches import CHUNK_BYTES, in_small_batches, map_chunks
 from tastemesh.llm.rows import text_bytes
 from tastemesh.llm.sieve import Sieve
 from tastemesh.llm.warc_format import capture_members, parse_archive
+from tastemesh.operators.graph import connected_roots
 from tastemesh.operators.relational import join_skewed, summarize
 from tastemesh.sources.folders import Folder
 from tastemesh.sources.scratch import materialize
@@ -124,28 +125,38 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _capture_ids(records: DataFrame) -> DataFrame:
-    """``record_id, capture_id`` for the records that are linked to an answer, directly or through one other."""
+    """``record_id, capture_id`` for every record with a link, answers aside.
+
+    One that is linked to answers joins the lowest of them. The others form connected groups, and each group
+    joins the lowest capture that it touches, or else is a capture named by its lowest record.
+    """
     links = records.selectExpr("record_id AS own", "explode(concurrent_to) AS other")
     links = links.selectExpr("stack(2, own, other, other, own) AS (record_id, partner)")
-    answers = records.where(IS_ANSWER).selectExpr("record_id AS partner", "record_id AS capture_id")
-    linked = materialize(links.join(answers, "partner", "left"))
-    direct = linked.where("capture_id IS NOT NULL").select("record_id", "capture_id")
-    open_links = linked.where("capture_id IS NULL").drop("capture_id")
-    indirect = open_links.join(direct.withColumnRenamed("record_id", "partner"), "partner")
-    found = direct.selectExpr("*", "true AS is_direct").unionByName(
-        indirect.where("record_id != capture_id").selectExpr("record_id", "capture_id", "false AS is_direct")
-    )
-    return summarize(found, "record_id", capture_id="coalesce(min(if(is_direct, capture_id, NULL)), min(capture_id))")
+    answers = records.where(IS_ANSWER).select("record_id")
+    direct = join_skewed(links, answers.withColumnRenamed("record_id", "partner"), "partner", "semi")
+    direct = materialize(summarize(direct, "record_id", capture_id="min(partner)"))
+    loose = materialize(join_skewed(links, answers.union(direct.select("record_id")), "record_id", "anti"))
+    if loose.isEmpty():
+        return direct
+
+    loose = materialize(join_skewed(loose, direct.withColumnRenamed("record_id", "partner"), "partner", "left"))
+    roots = connected_roots(loose.where("capture_id IS NULL").selectExpr("record_id AS a", "partner AS b"))
+    present = records.where(IS_COMPANION).selectExpr("record_id", "record_id AS own_id").distinct()
+    members = summarize(loose, "record_id", touched="min(capture_id)").join(present, "record_id", "left")
+    members = members.join(roots.selectExpr("string(node) AS record_id", "string(root)"), "record_id", "left")
+    members = materialize(members.selectExpr("* EXCEPT (root)", "coalesce(root, record_id) AS root"))
+    groups = summarize(members, "root", capture_id="coalesce(min(touched), min(own_id))")
+    return direct.unionByName(join_skewed(members, groups, "root").select("record_id", "capture_id"))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """``capture_id, request, response, metadata``: the records of each transaction as structs in one row.
+    """``capture_id, requests, response, metadata``: the records of each transaction as structs in one row.
 
-    Records belong together by ``concurrent_to``, whichever of them states the link and whichever
-    files they are in. ``response`` is the response, revisit or resource record and gives the capture
-    its id; ``metadata`` is an array. Of several requests the one with the lowest id is taken. A
-    request or metadata record without an answer is a capture of its own, and missing parts are null.
-    The structs hold the columns of ``records``, so drop ``payload`` first if it is not needed.
+    Records belong together by ``concurrent_to``, whichever of them states the link, through however many
+    others and whichever files they are in. ``response`` is the response, revisit or resource record and
+    gives the capture its id. ``requests`` and ``metadata`` are arrays in order of id, and every such record
+    is in exactly one capture, without a response if no link leads to one. Missing parts are null. The
+    structs hold the columns of ``records``, so drop ``payload`` first if it is not needed.
     """
     records = materialize(records)
     companions = records.where(IS_COMPANION).selectExpr("record_id", "struct(*) AS record")
@@ -156,7 +167,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     answers = records.where(IS_ANSWER).selectExpr("record_id AS capture_id", "struct(*) AS response")
     return answers.join(grouped, "capture_id", "full").selectExpr(
         "capture_id",
-        "get(filter(records, it -> it.record_type = 'request'), 0) AS request",
+        "filter(records, it -> it.record_type = 'request') AS requests",
         "response",
         "filter(records, it -> it.record_type = 'metadata') AS metadata",
     )
@@ -172,5 +183,5 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     others = captures.where(f"NOT ({is_revisit})")
     originals = others.selectExpr("capture_id AS original_id", "struct(response, metadata) AS original")
     revisits = captures.where(is_revisit).selectExpr("*", "response.refers_to AS original_id")
-    resolved = revisits.join(originals, "original_id", "left").drop("original_id")
+    resolved = join_skewed(revisits, originals, "original_id", "left").drop("original_id")
     return resolved.unionByName(others, allowMissingColumns=True)

@@ -70,7 +70,8 @@ def test_pages_round_trip_through_files_of_one_gzip_member_per_record(spark, tmp
     restored = captures.selectExpr(page_id, "string(coalesce(original.response, response).payload)")
     assert_rows(restored, [(row[0], row[2] or "") for row in ROWS])
     assert captures.where("original IS NOT NULL").count() == 3
-    assert captures.where(f"{page_id} = 1").first().request.http_head == "GET /x?y=1 HTTP/1.1\r\nHost: a.example"
+    [request] = captures.where(f"{page_id} = 1").first().requests
+    assert request.http_head == "GET /x?y=1 HTTP/1.1\r\nHost: a.example"
 
 
 def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path):
@@ -81,9 +82,23 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path)
     (tmp_path / "2.warc.gz").write_bytes(gzip.compress(second + third + record("response", "alone")))
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
     assert_rows(
-        captures.select("capture_id", "request.record_id", "response.payload", "metadata.record_id"),
-        [("a1", "q1", b"body", ["m1"]), ("a2", "q2", b"", ["m2", "m3"]), ("alone", None, b"", None)]
-        + [("lost", "lost", None, [])],
+        captures.select("capture_id", "requests.record_id", "response.payload", "metadata.record_id"),
+        [("a1", ["q1"], b"body", ["m1"]), ("a2", ["q2"], b"", ["m2", "m3"]), ("alone", None, b"", None)]
+        + [("lost", ["lost"], None, [])],
+    )
+
+
+def test_every_record_is_in_one_capture_however_long_its_chain(spark, tmp_path):
+    chain = [f"m{n:02}" for n in range(40)]
+    records = [record("response", "a"), record("request", "q1", "a"), record("request", "q2", "a")]
+    records += [record("metadata", name, before) for before, name in zip(["q1", *chain], chain)]
+    records += [record("response", "b", "q3"), record("request", "q3"), record("metadata", "between", "q3", "q2")]
+    records += [record("request", "x", "gone"), record("metadata", "y", "gone"), record("metadata", "z", "z")]
+    (tmp_path / "1.warc").write_bytes(b"".join(records))
+    captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
+    assert_rows(
+        captures.select("capture_id", "requests.record_id", "metadata.record_id"),
+        [("a", ["q1", "q2"], ["between", *chain]), ("b", ["q3"], []), ("x", ["x"], ["y"]), ("z", [], ["z"])],
     )
 
 
