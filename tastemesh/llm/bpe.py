@@ -24,6 +24,8 @@ SAFE_CUT = r"(?<=\P{White_Space})(?=\p{White_Space})|(?<=[0-9A-Za-zぁ-ゖ一-
 PART_CHARS = 16_384
 # tiktoken's matcher runs out of stack on runs of about a million characters.
 LONGEST_MATCHED_PART = 200_000
+# For each class of characters in the split pattern, a member that plays no other part in it.
+STAND_INS = {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\t", r"[^\s\p{L}\p{N}]": "#"}
 
 
 def safe_parts(text: str, part_chars: int) -> Iterator[str]:
@@ -35,6 +37,20 @@ def safe_parts(text: str, part_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
+def pattern_matches(text: str) -> list[str]:
+    """The matches of the split pattern as tiktoken would find them, however long they are.
+
+    The ``regex`` package knows newer letters and digits than tiktoken. So tiktoken is asked for the class
+    of each character, and the pattern runs over stand-ins on which the two agree.
+    """
+    unusual = "".join(character for character in set(text) if not " " <= character <= "~")
+    single_bytes, replaced = {bytes([byte]): byte for byte in range(256)}, {}
+    for pattern, stand_in in STAND_INS.items():
+        probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        replaced |= dict.fromkeys(map(ord, bytes(probe.encode_ordinary(unusual)).decode()), stand_in)
+    return [text[match.start() : match.end()] for match in regex.finditer(SPLIT_PATTERN, text.translate(replaced))]
+
+
 class _Codec:
     """The task side: the rank file's bytes travel, and each task builds its own encoder from them."""
 
@@ -60,7 +76,7 @@ class _Codec:
             if len(part) <= LONGEST_MATCHED_PART:
                 ids.append(self.splitting.encode_to_numpy(part, disallowed_special=()))
             else:
-                matches = regex.findall(SPLIT_PATTERN, part)
+                matches = pattern_matches(part)
                 ids += [self.merging_only.encode_to_numpy(match, disallowed_special=()) for match in matches]
         return np.concatenate(ids)
 

@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemesh.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, safe_parts, with_token_bytes
+from tastemesh.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, pattern_matches, safe_parts, with_token_bytes
 from tastemesh.llm.queries import RANK_FILE, vocabulary_file
 from tests.llm.support import documents, unruly_documents, with_clashes
 
@@ -34,6 +34,7 @@ def test_cutting_never_changes_the_tokens(library, text, part_chars):
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, tokenizer, library):
     rows = [*unruly_documents(), (900, "漢字の文。" * 500), (901, " " * 250_000 + "it's")]
+    rows += [(902, "é" * n + "\u0558's") for n in (1_000, 210_000)]
     results = tokenizer.decode(with_token_bytes(tokenizer.encode(with_clashes(documents(spark, rows))))).collect()
     assert len(results) == len(rows)
     for row in results:
@@ -42,6 +43,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, tokenizer, library)
         assert row.decoded == (row.text or "").encode()
 
 
+def test_long_parts_are_split_by_the_library_s_own_classes_of_characters(library):
+    """Before 's, only a letter, a digit or white space leaves the apostrophe to start a match."""
+    text = "".join(f"{chr(code)}'s" for code in range(0x34000) if not 0xD800 <= code < 0xE000)
+    by_matches = [token for match in pattern_matches(text) for token in library._encode_single_piece(match)]
+    assert by_matches == library.encode_ordinary(text)
+
+
 def test_a_run_of_a_million_characters_round_trips(spark, tokenizer):
     docs = documents(spark, [(1, "\n" * 1_100_000 + "end"), (2, "ab" * 600_000)])
     assert tokenizer.decode(tokenizer.encode(docs)).where("decoded = binary(text)").count() == 2
