@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastemesh.llm import golomb
 from tastemesh.llm.batches import bounds_of, lists_by, map_chunks
@@ -108,9 +109,11 @@ def copy_groups(docs: DataFrame, spare_bits: int = 12) -> DataFrame:
     and an empty table gives no rows.
     """
     digests = _digests(docs)
-    sieve = Sieve(materialize_result(docs.sparkSession, lambda: exchange_fingerprints(digests, spare_bits)), "tag")
-    _, cleared = sieve.split(digests, "xxhash64(doc_id)")
-    suspects, _ = sieve.split(docs.select("doc_id", "text"), "xxhash64(doc_id)")
+    tags = materialize_result(docs.sparkSession, lambda: exchange_fingerprints(digests, spare_bits).distinct())
+    sieve, is_tagged = Sieve(tags, "tag"), F.expr("tag = xxhash64(doc_id)")
+    doubtful, cleared = sieve.split(digests, "xxhash64(doc_id)")
+    cleared = cleared.unionByName(doubtful.join(tags, is_tagged, "anti"))
+    suspects = sieve.passing(docs.select("doc_id", "text"), "xxhash64(doc_id)")
     place = "named_struct('no_id', doc_id IS NULL, 'id', doc_id, 'serial', monotonically_increasing_id())"
     suspects = suspects.selectExpr(f"{place} AS place", f"binary({single_spaced()}) AS text")
     suspects = materialize(suspects.selectExpr("*", "xxhash64(text) AS text_hash"))
@@ -119,7 +122,8 @@ def copy_groups(docs: DataFrame, spare_bits: int = 12) -> DataFrame:
     verified = join_skewed(suspects, groups, ["text_hash", "text"]).selectExpr(
         "place.id AS doc_id", "first.id AS keep_id", "group_size", "place = first AS kept", "text_sha256"
     )
-    return verified.unionByName(cleared.selectExpr("*", "doc_id AS keep_id", "1L AS group_size", "true AS kept"))
+    alone = cleared.selectExpr("*", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
+    return verified.join(tags, is_tagged).drop("tag").unionByName(alone)
 
 
 def drop_copies(docs: DataFrame, spare_bits: int = 12) -> DataFrame:

@@ -2,50 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.rows import doc_key, pack, text_bytes
-from tastemesh.operators.relational import summarize, top_row
+from tastemesh.operators.relational import summarize, top_row, union_all
+from tastemesh.sources.scratch import materialize
 
 BITS_PER_KEY = 16
 LONGS_PER_PAGE = 16
-BITS_PER_PAGE = 64 * LONGS_PER_PAGE
+KEYS_PER_PAGE = 64 * LONGS_PER_PAGE // BITS_PER_KEY
 MAX_PAGES = 2**19
 
 
 class Sieve:
-    """A Bloom filter over the SQL expression ``key`` of a stored table, held as a broadcast table.
+    """Bloom filters over the SQL expression ``key`` of a stored table, which pass about one stranger in a hundred.
 
-    It never has more than ``MAX_PAGES`` pages, 64 MiB of bits. Beyond some thirty million keys it
-    lets more strangers through, which costs shuffle volume and changes no result. With more keys than
-    bits it would stop hardly any, so it is then neither built nor sent, and all rows go on in one scan.
+    A filter is broadcast and has at most ``MAX_PAGES`` pages: 64 MiB, for some thirty million keys. With more
+    keys, a join of the keys alone first finds which of them lie in which file of the sifted frame. Its files
+    are then sifted a group at a time, each group by a filter of its own keys, and the result is stored.
+    So every text is still read once and not shuffled, however many keys there are.
     """
 
     def __init__(self, table: DataFrame, key: str):
-        n_keys = table.count()
-        self.n_pages = min(MAX_PAGES, n_keys * BITS_PER_KEY // BITS_PER_PAGE + 1)
-        self.is_full = n_keys > self.n_pages * BITS_PER_PAGE
-        page, slot, mask = self._address(key)
-        marks = table.selectExpr(f"{page} AS sieve_page", f"{slot} AS slot", f"{mask} AS mask")
-        longs = ", ".join(f"bit_or(if(slot = {place}, mask, 0L))" for place in range(LONGS_PER_PAGE))
-        self.pages = summarize(marks, "sieve_page", sieve_bits=f"array({longs})")
-
-    def _address(self, key: str) -> tuple[str, str, str]:
-        def field(shift: int, size: int) -> str:
-            return f"int(shiftrightunsigned(xxhash64({key}), {shift}) % {size})"
+        self._hashes = table.selectExpr(f"xxhash64({key}) AS hash")
+        self._n_keys = table.count()
 
-        mask = " | ".join(f"shiftleft(1L, {field(shift, 64)})" for shift in (0, 6, 12))
-        return field(24, self.n_pages), field(18, LONGS_PER_PAGE), f"({mask})"
+    def passing(self, frame: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` may be in the table."""
+        return self._sift(frame, key, lambda marked: marked.where("sieve_passes")).select(frame.columns)
 
     def split(self, frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose ``key`` may be in the table, and those whose key is certainly not."""
-        if self.is_full:
-            return frame, frame.where("false")
-        page, slot, mask = self._address(key)
-        probed = frame.join(F.broadcast(self.pages), F.expr(f"sieve_page = {page}"), "left")
-        passes = f"{mask} & ~coalesce(sieve_bits[{slot}], 0L) = 0"
-        return probed.where(passes).select(frame.columns), probed.where(f"NOT ({passes})").select(frame.columns)
+        """The rows whose ``key`` may be in the table, and those whose key is certainly not.
+
+        Which strangers pass can differ from one frame to another.
+        """
+        marked = self._sift(frame, key, lambda marked: marked)
+        return tuple(marked.where(which).select(frame.columns) for which in ("sieve_passes", "NOT sieve_passes"))
+
+    def _sift(self, frame: DataFrame, key: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        n_groups = self._n_keys // (MAX_PAGES * KEYS_PER_PAGE) + 1
+        if n_groups == 1:
+            return keep(_marked(frame, key, self._hashes, self._n_keys))
+        frame, file_path = _in_files(frame)
+        group = F.pmod(F.xxhash64(file_path), n_groups)
+        found = frame.select(F.expr(f"xxhash64({key}) AS hash"), group.alias("group")).join(self._hashes, "hash", "semi")
+        found = materialize(found.distinct().repartitionByRange("group", "hash"))
+        sizes = dict(found.groupBy("group").count().collect())
+        return union_all(
+            materialize(keep(_marked(frame.where(group == n), key, found.where(found.group == n), sizes.get(n, 0))))
+            for n in range(n_groups)
+        )
+
+
+def _in_files(frame: DataFrame) -> tuple[DataFrame, Column]:
+    """The frame, stored first unless it is a scan, and each row's file; a filter on that skips whole files."""
+    try:
+        file_path = frame.metadataColumn("_metadata")["file_path"]
+        frame.select(file_path)
+    except AnalysisException:
+        return _in_files(materialize(frame))
+    return frame, file_path
+
+
+def _marked(frame: DataFrame, key: str, hashes: DataFrame, n_keys: int) -> DataFrame:
+    """The frame with ``sieve_passes``, by one filter of about ``n_keys`` values of ``hash``."""
+    n_pages = min(MAX_PAGES, n_keys // KEYS_PER_PAGE + 1)
+
+    def address(hashed: str) -> tuple[str, str, str]:
+        def field(shift: int, size: int) -> str:
+            return f"int(shiftrightunsigned({hashed}, {shift}) % {size})"
+
+        bits = " | ".join(f"shiftleft(1L, {field(shift, 64)})" for shift in (0, 6, 12))
+        return field(24, n_pages), field(18, LONGS_PER_PAGE), f"({bits})"
+
+    page, slot, mask = address("hash")
+    marks = hashes.selectExpr(f"{page} AS sieve_page", f"{slot} AS slot", f"{mask} AS mask")
+    longs = ", ".join(f"bit_or(if(slot = {place}, mask, 0L))" for place in range(LONGS_PER_PAGE))
+    pages = summarize(marks, "sieve_page", sieve_bits=f"array({longs})")
+    page, slot, mask = address(f"xxhash64({key})")
+    probed = frame.join(F.broadcast(pages), F.expr(f"sieve_page = {page}"), "left")
+    return probed.select(*frame.columns, F.expr(f"{mask} & ~coalesce(sieve_bits[{slot}], 0L) = 0 AS sieve_passes"))
 
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -60,6 +100,6 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted``, a stored table with one row per ``doc``, with that document's ``text`` as bytes."""
-    likely, _ = Sieve(wanted, "doc.id").split(docs.select("doc_id", "text"), "doc_id")
+    likely = Sieve(wanted, "doc.id").passing(docs.select("doc_id", "text"), "doc_id")
     texts = likely.selectExpr(f"{doc_key()} AS doc", f"{text_bytes()} AS text")
     return top_row(texts, "doc", "doc").join(wanted, "doc")

@@ -59,3 +59,19 @@ def test_dropping_keeps_whole_rows_even_if_the_sieve_is_full(spark, monkeypatch)
     kept = drop_copies(docs).collect()
     assert set(kept) <= set(docs.collect())
     assert_rows([(row.doc_id,) for row in kept], [group[:1] for group in plain_groups(rows) if group[3]])
+
+
+def test_only_about_the_suspects_texts_move_however_small_the_filter(spark, monkeypatch, tmp_path):
+    rows = [(n, f"text {n if n % 10 else n % 1000}") for n in range(10_000)]
+    documents(spark, rows).repartition(30).write.parquet(str(tmp_path / "docs"))
+    n_moved, passing = [], sieve.Sieve.passing
+
+    def counted(*arguments):
+        texts = passing(*arguments)
+        n_moved.append(texts.count())
+        return texts
+
+    monkeypatch.setattr(sieve, "MAX_PAGES", 3)
+    monkeypatch.setattr(sieve.Sieve, "passing", counted)
+    assert_rows(copy_groups(spark.read.parquet(str(tmp_path / "docs"))), plain_groups(rows))
+    assert 1000 <= sum(n_moved) < 1400

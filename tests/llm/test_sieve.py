@@ -10,8 +10,8 @@ from tests.support import assert_rows
 
 
 @pytest.fixture
-def one_page(monkeypatch):
-    monkeypatch.setattr(sieve, "MAX_PAGES", 1)
+def small_filters(monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_PAGES", 8)
 
 
 def test_every_key_passes_and_few_strangers_do(spark):
@@ -21,15 +21,16 @@ def test_every_key_passes_and_few_strangers_do(spark):
     assert others.count() == 20_000 - len(passed)
 
 
-def test_a_full_sieve_is_not_broadcast(spark, one_page, capsys):
-    likely, others = Sieve(spark.range(2_000), "id").split(spark.range(5_000), "id")
-    likely.union(others).explain()
-    assert "Broadcast" not in capsys.readouterr().out
-    assert (likely.count(), others.count()) == (5_000, 0)
+def test_keys_beyond_one_filter_let_no_more_strangers_pass(spark, small_filters, tmp_path):
+    spark.range(0, 20_000, 1, 40).write.parquet(str(tmp_path / "rows"))
+    likely, others = Sieve(spark.range(0, 20_000, 5), "id").split(spark.read.parquet(str(tmp_path / "rows")), "id")
+    passed = {row.id for row in likely.collect()}
+    assert set(range(0, 20_000, 5)) <= passed and len(passed) < 4_600
+    assert others.count() == 20_000 - len(passed)
 
 
 @pytest.mark.parametrize("n_wanted", [0, 10, 900, 1_500])
-def test_joins_give_the_same_rows_however_crowded_the_sieve_is(spark, one_page, n_wanted):
+def test_joins_give_the_same_rows_however_crowded_the_sieve_is(spark, small_filters, n_wanted):
     docs = documents(spark, [(n, f"text {n}") for n in range(2_000)])
     facts = docs.where(f"doc_id < {n_wanted}").selectExpr(f"{doc_key()} AS doc", "-doc_id AS fact")
     attached = attach(docs, facts).select("row.doc_id", "fact")
