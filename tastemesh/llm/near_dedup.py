@@ -6,12 +6,14 @@
 3. A pair that the joint likelihood of its sketches does not rule out is verified on the full sets.
 4. A bucket is *open* if its other members still lie in several components, as they might be linked
    with each other. An exact prefix filter finds the pairs among such nodes that are worth step 3.
+5. Where that filter would still pair up a crowd, the full sets are compared in tiles (see ``crowds``).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,17 @@ from tastemesh.llm.batches import (
     per_row,
     scramble,
 )
+from tastemesh.llm.crowds import Crowds
 from tastemesh.llm.rows import doc_key, text_bytes, unpack
 from tastemesh.llm.setsketch import JointLikelihood, SetSketch
 from tastemesh.llm.sieve import Sieve, attach, fetch_texts
 from tastemesh.operators.graph import connected_roots
-from tastemesh.operators.relational import join_in_lanes, join_skewed, lanes_for, summarize, top_row
-from tastemesh.sources.scratch import materialize, materialize_result
+from tastemesh.operators.relational import join_skewed, spread, summarize, top_row, union_all
+from tastemesh.sources.scratch import materialize, materialize_measured, materialize_result
 
-ENTRIES_PER_LANE = 256
+IS_CROWDED = "n_entries > 64"
+# Up to so many blocks, comparing all with all costs no more than trying to merge within each first.
+FEW_BLOCKS = 3
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +105,7 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     """``band, node, n_members`` for the bands that several nodes share."""
     bands = nodes.selectExpr("node", "explode(bands) AS band")
     shared = materialize(summarize(bands, "band", n_members="count(*)").where("n_members > 1"))
-    likely, _ = Sieve(shared, "band").split(bands, "band")
-    return materialize(likely.join(shared, "band"))
+    return materialize(Sieve(shared, "band").passing(bands, "band").join(shared, "band"))
 
 
 def _with_both(pairs: DataFrame, facts: DataFrame, *columns: str) -> DataFrame:
@@ -122,13 +126,13 @@ def _confirmed(pairs: DataFrame, evidence: DataFrame, rule: Resemblance) -> Data
     return _with_both(plausible, evidence, "shingles").where(is_link).select("a", "b")
 
 
-def _prefix_pairs(members: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs of stored ``node, root, size, shingles`` rows that might link two components.
+def _prefix_entries(members: DataFrame, min_percent: int) -> DataFrame:
+    """``shingle, node, root, size, reach``: where stored ``node, root, size, shingles`` rows can meet a near copy.
 
     Order shingles from rare to common, and take the first that two sets share. Their overlap is at
     most what either has left from there on, which limits the size of a possible partner: the
     entry's ``reach``. Edits and a text's own words are rare, so texts that are merely alike have used
-    up their reach before any common shingle. Pairs within a shingle's main component are never formed.
+    up their reach before any common shingle.
     """
     shingles = members.selectExpr("node", "root", "size", "explode(shingles) AS shingle")
     shared = summarize(shingles, "shingle", n_holders="count(*)").where("n_holders > 1")
@@ -136,16 +140,23 @@ def _prefix_pairs(members: DataFrame, min_percent: int) -> DataFrame:
     entries = join_skewed(shingles, shared, "shingle").selectExpr("*", n_left)
     entries = entries.where(f"100L * n_left >= {min_percent} * size")
     reach = f"{100 + min_percent}L * n_left div {min_percent} - size AS reach"
-    entries = materialize(entries.selectExpr("shingle", f"struct(node, root, size, {reach}) AS entry"))
+    return materialize(entries.selectExpr("shingle", "node", "root", "size", reach))
 
-    parts = summarize(entries, ["shingle", "entry.root"], n="count(*)", size="min(entry.size)")
-    contested = summarize(parts, "shingle", main="max(struct(n, root))", n_entries="sum(n)", least_size="min(size)")
-    entries = join_skewed(entries, contested.where("main.n < n_entries"), "shingle").where("entry.reach >= least_size")
-    outsiders = entries.where("entry.root != main.root").selectExpr("shingle", "n_entries", "entry AS outsider")
-    pairs = join_in_lanes(outsiders, entries, "shingle", lanes_for("n_entries", ENTRIES_PER_LANE), "entry.node")
-    pairs = pairs.where("outsider.root != entry.root AND entry.size <= outsider.reach AND outsider.size <= entry.reach")
-    ends = "outsider.node, entry.node"
-    return pairs.selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b").distinct()
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """The entries of shingles that several components share, and whether each ``is_outsider`` to the largest."""
+    parts = summarize(entries, ["shingle", "root"], n="count(*)", size="min(size)")
+    shingles = summarize(parts, "shingle", main="max(struct(n, root))", n_entries="sum(n)", least_size="min(size)")
+    contested = join_skewed(entries, shingles.where("main.n < n_entries"), "shingle").where("reach >= least_size")
+    return contested.selectExpr(*entries.columns, "n_entries", "root != main.root AS is_outsider")
+
+
+def _outside_pairs(contested: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` under one shingle that might link two components."""
+    outsiders = contested.where("is_outsider").selectExpr("shingle", "struct(node, root, size, reach) AS other")
+    pairs = spread(outsiders, "shingle").join(contested, "shingle")
+    pairs = pairs.where("other.root != root AND size <= other.reach AND other.size <= reach")
+    return pairs.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b").distinct()
 
 
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -170,9 +181,29 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFra
     spokes = spokes.join(roots, "node")
     open_buckets = summarize(spokes, "band", is_open="min(root) != max(root)").where("is_open")
     in_doubt = join_skewed(spokes, open_buckets, "band").select("node", "root").distinct()
-    in_doubt = materialize(in_doubt.join(evidence, "node"))
-    links = _confirmed(_prefix_pairs(in_doubt, rule.min_percent), in_doubt, rule)
-    return _merged(roots, _with_both(links, in_doubt, "root").selectExpr("a_root AS a", "b_root AS b"))
+    return _settled(materialize(in_doubt.join(evidence, "node")), roots, rule)
+
+
+def _settled(in_doubt: DataFrame, roots: DataFrame, rule: Resemblance) -> DataFrame:
+    """The ``roots`` once every link among the nodes ``in_doubt`` has been followed.
+
+    A large crowd is first merged within fresh blocks, for as long as that halves its components. If its
+    texts are linked at all, few are then left outside, and only those are compared with all.
+    """
+    entries, n_components, merges = _prefix_entries(in_doubt, rule.min_percent), math.inf, []
+    for turn in count():
+        contested, measured = materialize_measured(_contested(entries), n_crowded=f"count_if({IS_CROWDED})")
+        if not measured["n_crowded"]:
+            break
+        crowds = Crowds(contested.where(IS_CROWDED), turn)
+        if crowds.most_blocks <= FEW_BLOCKS or 2 * (n_left := crowds.count_components()) > n_components:
+            merges = [crowds.all_merges(in_doubt, rule.min_percent)]
+            break
+        roots, n_components = _merged(roots, crowds.merges_within_blocks(in_doubt, rule.min_percent)), n_left
+        entries = materialize(contested.drop("root").join(roots, "node").select(entries.columns))
+    links = _confirmed(_outside_pairs(contested.where(f"NOT {IS_CROWDED}")), in_doubt, rule)
+    merges.append(_with_both(links, roots, "root").selectExpr("a_root AS a", "b_root AS b"))
+    return _merged(roots, union_all(merges))
 
 
 def _grouped(docs: DataFrame, rule: Resemblance) -> DataFrame:

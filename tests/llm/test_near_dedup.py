@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tastemesh.llm import near_dedup
+from tastemesh.llm import crowds, near_dedup
 from tastemesh.llm.batches import bounds_of
 from tastemesh.llm.near_dedup import Resemblance, drop_near_copies, near_copy_groups
 from tastemesh.llm.setsketch import JointLikelihood, SetSketch
@@ -85,6 +85,23 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(n_pairs) < 0.01 * math.comb(1500, 2)
 
 
+@pytest.mark.parametrize("texts_per_block", [1000, 350, 120])
+def test_pages_of_one_template_are_linked_exactly_without_pairing_them_up(spark, monkeypatch, texts_per_block):
+    """Every tenth word takes one of two values, so all pairs are alike and about one in three hundred is linked."""
+    rng, n_pairs, confirmed = random.Random(8), [], near_dedup._confirmed
+
+    def counted(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    monkeypatch.setattr(crowds, "SHINGLES_PER_BLOCK", 400 * texts_per_block)
+    rows = [(n, " ".join(f"w{at}{rng.choice('ab') * (at % 10 == 5)}" for at in range(400))) for n in range(600)]
+    expected = plain_groups(rows, 4)
+    assert_rows(near_copy_groups(documents(spark, rows), Resemblance(shingle_words=4)), expected)
+    assert 50 < sum(kept for *_, kept in expected) < 200 and sum(n_pairs) < 30 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_dropping_keeps_whole_rows(spark):
     words = [f"w{n}" for n in range(400)]
     at_threshold = [(201, " ".join(words[:104])), (202, " ".join(words[:84]))]
