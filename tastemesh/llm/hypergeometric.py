@@ -3,6 +3,10 @@
 If all blocks were shuffled and the deck cut in two, each source's count in the first part would be
 multivariate hypergeometric. Drawing those counts at every node of a binary tree over the shards
 therefore gives each shard the composition that it would have after a global shuffle.
+
+The counts of bundles of sources are hypergeometric too, and so are a bundle's sources given its
+count. Many sources are therefore dealt as bundles first, and each bundle then goes down the tree
+in rows of its own.
 """
 
 from __future__ import annotations
@@ -10,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tastemesh.operators.relational import spread, summarize
+from tastemesh.sources.scratch import materialize
 
+SOURCES_PER_BUNDLE = 64
 LEVELS_PER_SHUFFLE = 8
 
 
@@ -36,45 +42,56 @@ def hypergeometric(population: str, marked: str, drawn: str, seed: str) -> str:
         so_far -> so_far.pick)"""
 
 
-def _halve(nodes: DataFrame, total: int, n_shards: int, seed: int) -> DataFrame:
-    """Split each node, the shards from ``low`` up to ``high`` with their ``parts`` of each source, in two."""
-
-    def blocks_before(shard: str) -> str:
-        return f"({shard} * {total // n_shards}L + least({shard}, {total % n_shards}L))"
-
-    draw = hypergeometric("urn.population", "part.n", "urn.drawn", f"{seed}, low, high, part.source_no")
+def _halve(nodes: DataFrame, width: int, seed: int) -> DataFrame:
+    """Halve each node, the ``parts`` of sources in ``width`` shards from ``low``; the first half gets ``drawn``."""
+    draw = hypergeometric("urn.population", "part.n", "urn.drawn", f"{seed}, low, low + {width}, part.source_no")
     counts = f"""aggregate(
         parts,
         named_struct(
-            'population', {blocks_before("high")} - {blocks_before("low")},
-            'drawn', {blocks_before("middle")} - {blocks_before("low")},
+            'population', aggregate(parts, 0L, (total, part) -> total + part.n),
+            'drawn', coalesce(drawn, 0L),
             'counts', cast(array() AS ARRAY<BIGINT>)),
         (urn, part) -> transform(array({draw}), k -> named_struct(
             'population', urn.population - part.n, 'drawn', urn.drawn - k, 'counts', urn.counts || array(k)))[0],
         urn -> urn.counts)"""
 
-    def child(low: str, high: str, first_slot: str, n: str) -> str:
+    def child(low: str, first_slot: str, n: str) -> str:
         part = f"named_struct('source_no', part.source_no, 'first_slot', {first_slot}, 'n', {n})"
         parts = f"filter(zip_with(parts, counts, (part, k) -> {part}), part -> part.n > 0)"
-        return f"named_struct('low', {low}, 'high', {high}, 'parts', {parts})"
+        return f"named_struct('low', {low}, 'parts', {parts})"
 
-    first = child("low", "middle", "part.first_slot", "k")
-    second = child("middle", "high", "part.first_slot + k", "part.n - k")
-    drawn = nodes.selectExpr("*", "(low + high) div 2 AS middle").selectExpr("*", f"{counts} AS counts")
-    return drawn.selectExpr(f"inline(array({first}, {second}))").where("size(parts) > 0")
+    first = child("low", "part.first_slot", "k")
+    second = child(f"low + {width // 2}", "part.first_slot + k", "part.n - k")
+    drawn = nodes.selectExpr("*", f"{counts} AS counts")
+    return drawn.selectExpr("bundle", f"inline(array({first}, {second}))").where("size(parts) > 0")
 
 
 def split_quotas(quotas: DataFrame, total: int, n_shards: int, seed: int) -> DataFrame:
     """``shard, source_no, first_slot, n``: each shard's range of the slots 0 to ``quota - 1`` of each source.
 
-    ``quotas`` has a bounded number of ``source_no, quota`` rows, which add up to ``total``. A source's
+    ``quotas`` has ``source_no, quota`` rows, numbered from 0, which add up to ``total``. A source's
     ranges are disjoint and use up its quota, and the shards' totals differ by one at most.
     """
+
+    def blocks_before(shard: str) -> str:
+        return f"(least({shard}, {n_shards}) * {total // n_shards}L + least({shard}, {total % n_shards}L))"
+
+    quotas = quotas.where("quota > 0").selectExpr("source_no", "quota", f"source_no div {SOURCES_PER_BUNDLE} AS bundle")
+    bundles = summarize(quotas, "bundle", quota="sum(quota)").withColumnRenamed("bundle", "source_no")
+    dealt = materialize(split_quotas(bundles, total, n_shards, seed + 1)) if bundles.count() > 1 else None
     part = "named_struct('source_no', source_no, 'first_slot', 0L, 'n', bigint(quota))"
-    root = summarize(quotas.where("quota > 0"), parts=f"sort_array(collect_list({part}))")
-    nodes = root.selectExpr("0L AS low", f"{n_shards}L AS high", "parts")
-    for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = _halve(nodes, total, n_shards, seed)
+    nodes = summarize(quotas, "bundle", parts=f"sort_array(collect_list({part}))").selectExpr("*", "0L AS low")
+    n_levels = (n_shards - 1).bit_length()
+    for level in range(1, n_levels + 1):
+        width = 2 << n_levels - level
+        if dealt is None:
+            nodes = nodes.selectExpr("*", f"{blocks_before(f'low + {width // 2}')} - {blocks_before('low')} AS drawn")
+        else:
+            firsts = dealt.where(f"shard % {width} < {width // 2}")
+            firsts = firsts.selectExpr("source_no AS bundle", f"shard - shard % {width} AS low", "n")
+            nodes = nodes.join(summarize(firsts, ["bundle", "low"], drawn="sum(n)"), ["bundle", "low"], "left")
+            nodes = spread(nodes, "low", "bundle")
+        nodes = _halve(nodes, width, seed)
         if level % LEVELS_PER_SHUFFLE == 0:
-            nodes = spread(nodes, "low")
+            nodes = spread(nodes, "low", "bundle")
     return nodes.selectExpr("low AS shard", "inline(parts)")
