@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.rows import WORD, pack, text_of, unpack
+from tastemesh.operators.relational import join_skewed, spread, summarize, top_row
+from tastemesh.sources.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 REPEAT_WINDOW = 3
@@ -23,6 +25,28 @@ REPEAT_WINDOW = 3
 MAX_RULES = 12
 # Before any data, a rule counts as right in PRIOR_ACCURACY of PRIOR_VOTES votes on each class.
 PRIOR_ACCURACY, PRIOR_VOTES = 0.8, 5.0
+# Arrays over a text's words take up to a hundred times its bytes, so a longer text is counted in rows.
+LONG_TEXT_BYTES = 2**20
+SEGMENT_CHARS = 2**16
+
+WORDS = f"regexp_extract_all(text, {WORD}, 0)"
+LINES = rf"filter(split(text, '\n'), line -> line RLIKE {WORD})"
+WINDOWS = f"""transform(
+    slice(words, 1, greatest(size(words) - {REPEAT_WINDOW - 1}, 0)),
+    (word, at) -> named_struct(
+        'gram', concat_ws(' ', {", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW))}), 'at', at))"""
+IS_FINISHED = r"""line RLIKE r'[.?!"”»。？！]\s*$'"""
+# Counts over a ``text`` and its ``words`` that add up over parts cut between words.
+WORD_COUNTS = {
+    "n_words": "size(words)",
+    "word_chars": "length(concat_ws('', words))",
+    "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
+    "n_capitals": r"regexp_count(text, r'\p{Lu}')",
+    "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
+    "n_non_letters": r"regexp_count(concat_ws('', words), r'[^\p{L}\p{M}]')",
+    "n_letterless_words": r"size(filter(words, word -> word NOT RLIKE r'\p{L}'))",
+}
+COUNTS = (*WORD_COUNTS, "n_lines", "n_dup_lines", "n_finished_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -63,41 +87,78 @@ def measure(docs: DataFrame) -> DataFrame:
     any three-word window that the text has more than once, its first occurrence included. Store the
     result if it is used both to fit and to judge.
     """
-    window = ", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW))
-    heads = f"slice(words, 1, greatest(size(words) - {REPEAT_WINDOW - 1}, 0))"
+    text, packed = text_of("row.text"), pack(docs)
+    is_long = f"octet_length({text}) > {LONG_TEXT_BYTES}"
+    measured = _count_in_arrays(packed.where(f"NOT {is_long}").selectExpr("row", f"{text} AS text"))
+    long = materialize(packed.where(is_long).selectExpr("row", f"unhex(sha2({text}, 256)) AS digest"))
+    if not long.isEmpty():
+        counts = _count_in_rows(long.selectExpr("digest", f"{text} AS text"))
+        measured = measured.unionByName(join_skewed(long, counts, "digest").select(measured.columns))
+    return unpack(measured, **{name: name for name in COUNTS})
+
+
+def _count_in_arrays(texts: DataFrame) -> DataFrame:
+    """Each ``row`` with the ``COUNTS`` of its ``text``, taken in place."""
     has_twin = "it.gram = get(windows, at - 1).gram OR it.gram = get(windows, at + 1).gram"
     covered = f"flatten(transform(repeats, it -> sequence(it.at, it.at + {REPEAT_WINDOW - 1})))"
     texts = (
-        pack(docs)
-        .selectExpr("row", f"{text_of('row.text')} AS text")
-        .selectExpr(
-            "*",
-            f"regexp_extract_all(text, {WORD}, 0) AS words",
-            rf"filter(split(text, '\n'), line -> line RLIKE {WORD}) AS lines",
-        )
-        .selectExpr(
-            "*",
-            f"sort_array(transform({heads}, (word, at) -> named_struct('gram', concat_ws(' ', {window}), 'at', at)))"
-            " AS windows",
-        )
+        texts.selectExpr("*", f"{WORDS} AS words", f"{LINES} AS lines")
+        .selectExpr("*", f"sort_array({WINDOWS}) AS windows")
         .selectExpr("*", f"filter(windows, (it, at) -> {has_twin}) AS repeats")
     )
-    counts = {
-        "n_words": "size(words)",
-        "word_chars": "length(concat_ws('', words))",
-        "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
+    counts = WORD_COUNTS | {
+        "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
+        "n_finished_lines": f"size(filter(lines, line -> {IS_FINISHED}))",
         "n_repeat_words": f"size(array_distinct({covered}))",
-        "n_lines": "size(lines)",
-        "n_finished_lines": r"""size(filter(lines, line -> line RLIKE r'[.?!"”»。？！]\s*$'))""",
-        "n_capitals": r"regexp_count(text, r'\p{Lu}')",
-        "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
-        "n_non_letters": r"regexp_count(concat_ws('', words), r'[^\p{L}\p{M}]')",
-        "n_letterless_words": r"size(filter(words, word -> word NOT RLIKE r'\p{L}'))",
     }
     # A later filter cannot be pushed through a generator, where it would recompute the arrays for every word.
     fields = ", ".join(f"bigint({count}) AS {name}" for name, count in counts.items())
-    return unpack(texts.selectExpr("row", f"inline(array(struct({fields})))"), **{name: name for name in counts})
+    return texts.selectExpr("row", f"inline(array(struct({fields})))")
+
+
+def _count_in_rows(texts: DataFrame) -> DataFrame:
+    """The ``COUNTS`` of each distinct ``digest, text``, with a row per line and per window, so that Spark can spill."""
+
+    def segments(tail: str) -> DataFrame:
+        found = f"posexplode(regexp_extract_all(text, r'(?s).{{1,{SEGMENT_CHARS}}}+{tail}', 0)) AS (segment, text)"
+        parts = spread(texts.selectExpr("digest", found), "digest", "segment")
+        return top_row(parts, ["digest", "segment"], "segment")
+
+    lines = segments(r"[^\n]*+").selectExpr("digest", f"explode({LINES}) AS line")
+    lines = summarize(lines, ["digest", "line"], n="count(*)")
+    lines = summarize(
+        lines, "digest", n_lines="sum(n)", n_dup_lines="sum(n - 1)", n_finished_lines=f"sum(n * int({IS_FINISHED}))"
+    )
+    # Every segment but the last ends with enough whole words to finish the windows that start in the one before.
+    worded = segments(rf"\S*+(?:\s++\S*+){{0,{REPEAT_WINDOW - 1}}}").selectExpr("*", f"{WORDS} AS words")
+    worded = materialize(
+        worded.selectExpr("* EXCEPT (text)", *(f"{count} AS {name}" for name, count in WORD_COUNTS.items()))
+    )
+    totals = summarize(worded, "digest", **{name: f"sum({name})" for name in WORD_COUNTS})
+    return totals.join(lines, "digest", "left").join(_repeat_words(worded), "digest", "left").fillna(0)
+
+
+def _repeat_words(worded: DataFrame) -> DataFrame:
+    """``digest, n_repeat_words`` from the ``words`` of each ``segment``, for the texts that have any."""
+    in_order = "OVER (PARTITION BY digest ORDER BY segment)"
+    seams = worded.selectExpr(
+        "digest",
+        "segment",
+        f"sum(n_words) {in_order} - n_words AS first_word",
+        f"coalesce(lead(slice(words, 1, {REPEAT_WINDOW - 1})) {in_order}, array()) AS next_words",
+    )
+    runs = spread(worded.join(seams, ["digest", "segment"]), "segment", "digest")
+    windows = runs.selectExpr("digest", "first_word", "words || next_words AS words").selectExpr(
+        "digest", "first_word", f"inline({WINDOWS})"
+    )
+    windows = windows.selectExpr("digest", "gram", "first_word + at AS at")
+    repeated = summarize(windows, ["gram", "digest"], n="count(*)").where("n > 1")
+    covered = join_skewed(windows, repeated, ["gram", "digest"], "semi")
+    covered = covered.selectExpr("digest", f"explode(sequence(at, at + {REPEAT_WINDOW - 1})) AS at")
+    bits = covered.selectExpr("digest", "at div 64 AS page", "shiftleft(1L, int(at % 64)) AS bit")
+    pages = summarize(bits, ["digest", "page"], bits="bit_or(bit)")
+    return summarize(pages, "digest", n_repeat_words="sum(bit_count(bits))")
 
 
 @dataclass(frozen=True)

@@ -37,6 +37,20 @@ def test_counts_equal_a_plain_reading(spark):
         assert row.kept == (not row.base_failed and row.quality >= 0.5)
 
 
+@pytest.mark.parametrize("segment_chars", [1, 40])
+def test_counting_in_rows_equals_counting_in_arrays(spark, monkeypatch, segment_chars):
+    rng = random.Random(10)
+    pieces = ["a", "B", "😀", "#!", "7.", " ", "   ", "\n", "\r\n", "\x85", "\x0b"]
+    rows = [(n % 50, "".join(rng.choices(pieces, k=n))) for n in range(150)] + [(None, " " * 99), (1, None)]
+    docs = with_clashes(documents(spark, [*rows, *rows[-9:], (7, "again " * 300), (8, prose(rng, 500))]))
+    in_arrays = measure(docs).collect()
+    monkeypatch.setattr("tastemesh.llm.quality.LONG_TEXT_BYTES", 3)
+    monkeypatch.setattr("tastemesh.llm.quality.SEGMENT_CHARS", segment_chars)
+    in_rows = measure(docs)
+    assert "Python" not in in_rows._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(in_rows.collect()) == Counter(in_arrays)
+
+
 def test_padding_does_not_make_a_line_unfinished(spark):
     paddings = ["", "   ", "    ", " \t\x0b\x0c\r", " " * 5_000]
     finished, unfinished = ["It ends.", "Does it?", "«Oui»", "好。"], ["No end", "Dr. No", "So,", "😀"]
