@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm.bpe import BytePairTokenizer
 from tastemesh.llm.exact_dedup import drop_copies
-from tastemesh.llm.language import LanguageIdentifier
+from tastemesh.llm.language_filter import drop_foreign_texts
 from tastemesh.llm.near_dedup import drop_near_copies
 from tastemesh.llm.queries import RANK_FILE, TRAINING_MIX, read_documents, vocabulary_file
 from tastemesh.llm.rows import text_bytes
@@ -25,9 +25,10 @@ from tastemesh.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and drop the texts that are clearly in none of them.
 
-    Null and empty texts go, as do all without a letter. A null ``lang`` or id is no reason to go.
+    No text is judged by a model that has seen it, so a label does not protect noise. Null and empty texts
+    go, as do all without a letter. A null ``lang`` or id is no reason to go.
     """
-    return LanguageIdentifier.fit(docs).accept(docs)
+    return drop_foreign_texts(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
