@@ -90,6 +90,11 @@ class _Codec:
         lists = token_ids.to_numpy(False)
         return {"decoded": [None if ids is None else self.splitting.decode_bytes(ids.tolist()) for ids in lists]}
 
+    def encode_checked(self, texts: pa.Array) -> dict:
+        encoded = self.encode(texts)
+        decoded = pa.array(self.decode(encoded["token_ids"])["decoded"], texts.type)
+        return encoded | {"round_trips": pc.equal(decoded, texts)}
+
 
 class BytePairTokenizer:
     """A vocabulary from a ``.tiktoken`` rank file, which only the submitting machine needs to have."""
@@ -107,6 +112,13 @@ class BytePairTokenizer:
         """
         return annotate(docs, self._codec.encode, "token_ids ARRAY<INT>, n_tokens BIGINT")
 
+    def encode_checked(self, docs: DataFrame) -> DataFrame:
+        """``encode``, with ``round_trips``: whether the ids decode to the text's bytes.
+
+        Unlike ``decode`` after ``encode``, this takes one Python worker per task and not two.
+        """
+        return annotate(docs, self._codec.encode_checked, "token_ids ARRAY<INT>, n_tokens BIGINT, round_trips BOOLEAN")
+
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Every row with ``decoded``, the raw bytes of its ``token_ids``, or null for null.
 
