@@ -17,7 +17,6 @@ from tastemesh.llm.exact_dedup import drop_copies
 from tastemesh.llm.language_filter import drop_foreign_texts
 from tastemesh.llm.near_dedup import drop_near_copies
 from tastemesh.llm.queries import RANK_FILE, TRAINING_MIX, read_documents, vocabulary_file
-from tastemesh.llm.rows import text_bytes
 from tastemesh.session import create_session
 from tastemesh.sources.scratch import materialize
 
@@ -57,9 +56,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens.
     """
-    tokenizer = BytePairTokenizer(vocabulary_file(RANK_FILE))
-    decoded = tokenizer.decode(tokenizer.encode(docs))
-    return decoded.withColumn("round_trips", F.expr(f"decoded = {text_bytes()}")).drop("text", "decoded")
+    return BytePairTokenizer(vocabulary_file(RANK_FILE)).encode_checked(docs).drop("text")
 
 
 STAGES = [
