@@ -10,6 +10,7 @@ import pytest
 from tastemesh.cli import main
 from tastemesh.operators.diversity import Diverse
 from tastemesh.operators.holdout import Holdout
+from tastemesh.plans.backtest import backtest_by_week
 from tastemesh.plans.evaluate import evaluate_files
 from tastemesh.plans.identity import Named
 from tastemesh.plans.ingest import MalformedLine, load_files, validate_files
@@ -237,6 +238,19 @@ def test_delivered_items_get_exactly_their_delivered_features(spark, output):
         assert_rows(catalogue.table.read(), [(1, 2), (1, 3), (2, 1), (3, 1)])
 
 
+def test_a_backtest_scores_each_week_by_the_weeks_before_it(spark, output):
+    """User 4 and item 40 are new in the first week, and so can get or be a recommendation only in the second."""
+    ratings = frame(spark, "ratings", [(1, 10, 5), (2, 10, 5), (2, 20, 5)])
+    rated = [(1, 20, 9, 0), (4, 10, 8, 1), (2, 40, 3, 6), (4, 40, 9, 7), (4, 50, 9, 8), (1, 40, 8, 9), (2, 10, 9, 9)]
+    events = [(n, *rating, START + day * DAY, START + day * DAY) for n, (*rating, day) in enumerate(rated)]
+    first, second = START.date(), (START + 7 * DAY).date()
+    assert_rows(
+        backtest_by_week(ratings, frame(spark, "rating_events", events), str(output)),
+        [(first, 1, 1, [20], 0.2), (first, 4, 1, [], 0.0), (second, 1, 1, [40], 0.2), (second, 4, 2, [20, 40], 0.1)],
+    )
+    assert_rows(spark.read.parquet(str(output / "summary")), [(first, 2, 0.1), (second, 2, 0.15)])
+
+
 @pytest.mark.usefixtures("spark")
 class TestCommandLine:
     def test_recommend(self, input_dir, output):
