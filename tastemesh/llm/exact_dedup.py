@@ -93,7 +93,8 @@ def exchange_fingerprints(digests: DataFrame, spare_bits: int) -> DataFrame:
     outbox = prints.mapInArrow(partial(_send, span), OUTBOX_SCHEMA)
     outbox = materialize(outbox.selectExpr("*", "monotonically_increasing_id() AS message"))
     inboxes = outbox.select("owner", "message", "code").groupBy("owner")
-    answered = outbox.join(inboxes.applyInArrow(_answer, "message BIGINT, bitmap BINARY"), "message")
+    # Stored, the answers cannot share a stage with their reading, where each task would hold two Python workers.
+    answered = outbox.join(materialize(inboxes.applyInArrow(_answer, "message BIGINT, bitmap BINARY")), "message")
     return map_chunks(answered.select("tags", "slots", "bitmap"), _receive, "tag BIGINT")
 
 
