@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tastemesh.llm.language import LanguageIdentifier
 from tastemesh.llm.rows import doc_key, text_of, unpack
 from tastemesh.llm.sieve import attach
-from tastemesh.operators.relational import join_skewed, summarize, union_all
+from tastemesh.operators.relational import broadcast_if_small, join_skewed, summarize, union_all
 from tastemesh.sources.scratch import materialize, materialize_result
 
 # Copies of a text are in the same half, so that they cannot vouch for each other.
@@ -22,35 +22,44 @@ HALF = f"pmod(xxhash64({text_of()}), 2)"
 STEPS_PER_BIT = 32
 
 
-def _rates(labelled: DataFrame, half: int) -> DataFrame:
+def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    """Whole texts, drawn by their hashes, that make about ``sample_bytes`` of each label or else all of it."""
+    totals = materialize(summarize(labelled, "lang", n_bytes=f"1 + sum(octet_length({text_of()}))"))
+    texts = labelled.select("lang", "text").join(broadcast_if_small(totals, 2 * totals.count()), "lang")
+    return materialize(texts.where(f"pmod(xxhash64(1, {text_of()}), n_bytes) <= {sample_bytes}"))
+
+
+def _rates(labelled: DataFrame, sample: DataFrame, half: int) -> DataFrame:
     """``doc, lang`` and the ``rate`` in steps per character of one half's texts, as the other half codes them."""
-    model = LanguageIdentifier.fit(labelled.where(f"{HALF} != {half}"))
+    model = LanguageIdentifier.fit(sample.where(f"{HALF} != {half}"))
     width = f"try_divide(octet_length({text_of()}), length({text_of()})) AS width"
     own = labelled.where(f"{HALF} = {half}").selectExpr(f"{doc_key()} AS doc", "lang", "text", width)
     return model.identify(own).selectExpr("doc", "lang", f"ceil({STEPS_PER_BIT} * bits_per_byte * width) AS rate")
 
 
-def _outliers(labelled: DataFrame, tolerance: float) -> DataFrame:
+def _outliers(labelled: DataFrame, tolerance: float, sample_bytes: int) -> DataFrame:
     """The ``doc`` of each text whose rate is far out for its label, or that has no letter."""
-    rates = union_all(materialize_result(labelled.sparkSession, partial(_rates, labelled, half)) for half in (0, 1))
+    spark, sample = labelled.sparkSession, _sample(labelled, sample_bytes)
+    rates = union_all(materialize_result(spark, partial(_rates, labelled, sample, half)) for half in (0, 1))
     quartiles = summarize(rates, "lang", q="percentile(rate, array(0.25, 0.5, 0.75))")
     limits = quartiles.selectExpr("lang", f"q[2] + greatest(3 * (q[2] - q[0]), {tolerance}D * q[1]) AS highest")
     outliers = join_skewed(rates, limits, "lang").where("rate IS NULL OR rate > highest")
     return outliers.selectExpr("doc", "true AS is_outlier").distinct()
 
 
-def drop_foreign_texts(docs: DataFrame, tolerance: float = 0.5) -> DataFrame:
+def drop_foreign_texts(docs: DataFrame, tolerance: float = 0.5, sample_bytes: int = 8_000_000) -> DataFrame:
     """The rows, unchanged, whose text is in a language that the rows with a ``lang`` show.
 
-    Each half of the labelled texts is coded by a model of the other half. A text is trusted unless its bits
+    The labelled texts are screened in two halves. Every text of one is coded by a model of the other, and
+    these two models together learn from about ``sample_bytes`` per label. A text is trusted unless its bits
     per character exceed its label's upper quartile by three interquartile ranges, and by ``tolerance`` times
-    the median. So a rare language is measured against itself. The trusted texts stay and train the model
-    that must ``accept`` each other one, those with a null ``lang`` included.
+    the median. So a rare language is measured against itself. The trusted texts stay, and all of them train
+    the model that must ``accept`` each other one, those with a null ``lang`` included.
 
     Null and empty texts go, as do all without a letter. Ids play no part, and repeated rows fare alike.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    marked = attach(docs, materialize_result(docs.sparkSession, lambda: _outliers(labelled, tolerance)))
+    marked = attach(docs, materialize_result(docs.sparkSession, lambda: _outliers(labelled, tolerance, sample_bytes)))
     is_trusted = "row.lang IS NOT NULL AND is_outlier IS NULL"
     trusted, doubtful = unpack(marked.where(is_trusted)), unpack(materialize(marked.where(f"NOT ({is_trusted})")))
     return trusted if doubtful.isEmpty() else trusted.union(LanguageIdentifier.fit(trusted).accept(doubtful))

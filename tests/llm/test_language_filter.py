@@ -4,13 +4,16 @@ import random
 from collections import Counter
 from string import ascii_lowercase
 
+import pytest
+
 from tastemesh.llm.language_filter import drop_foreign_texts
 from tests.llm.support import SYLLABLES, documents, prose, with_clashes
 
 CYRILLIC = "".join(map(chr, range(0x430, 0x450)))
 
 
-def test_labelled_noise_and_its_copies_go_while_clean_and_rare_texts_stay(spark):
+@pytest.mark.parametrize("sample_bytes", [40_000, 10**9])
+def test_labelled_noise_and_its_copies_go_while_clean_and_rare_texts_stay(spark, sample_bytes):
     rng = random.Random(11)
     clean = [(prose(rng, rng.choice([3, 40, 300]), lang), lang) for lang in [*SYLLABLES] * 120]
     clean += [(prose(rng, 80, "fr"), None), (prose(rng, 80, "de"), "en"), *clean[:5]]
@@ -23,7 +26,7 @@ def test_labelled_noise_and_its_copies_go_while_clean_and_rare_texts_stay(spark)
         for lang in [*SYLLABLES, None] * 5
     ]
     docs = with_clashes(documents(spark, [(n, *row) for n, row in enumerate(clean + rare + noise + noise[::4])]))
-    kept = drop_foreign_texts(docs)
+    kept = drop_foreign_texts(docs, sample_bytes=sample_bytes)
     assert kept.dtypes == docs.dtypes
     assert Counter((row.text, row.lang) for row in kept.collect()) == Counter(clean + rare)
 
