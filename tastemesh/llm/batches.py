@@ -35,7 +35,10 @@ def in_small_batches(frame: DataFrame) -> DataFrame:
 
 
 def chunks(batch: pa.RecordBatch, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of about ``limit`` bytes or list entries; a larger row is a slice of its own."""
+    """Consecutive slices of about ``limit`` bytes or list entries; a larger row is a slice of its own.
+
+    Arrow would keep the memory that work on them has freed for as long as the worker lives, so it is returned.
+    """
     sizes = np.ones(len(batch), np.int64)
     for column in batch.columns:
         if column.type in (pa.binary(), pa.large_binary()):
@@ -47,6 +50,7 @@ def chunks(batch: pa.RecordBatch, limit: int = CHUNK_BYTES) -> Iterator[pa.Recor
         stop = max(start + 1, np.searchsorted(bounds, bounds[start] + limit, "right") - 1)
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def _apply(kernel: Kernel, chunk: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:

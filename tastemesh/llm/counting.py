@@ -39,6 +39,8 @@ def tally(frame: DataFrame, kernel: Kernel, keys: str, count_type: str = "BIGINT
                     yield from merged(held)
                     held = []
         yield from merged(held)
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     return summarize(in_small_batches(frame).mapInArrow(count, schema), names, n="sum(n)")
 
