@@ -76,7 +76,7 @@ class Crowds:
         return _merge_in_tiles(visits, sets, min_percent)
 
     def all_merges(self, sets: DataFrame, min_percent: int) -> DataFrame:
-        """Pairs ``a, b`` of roots that join all that any link would; a node visits only blocks where it has a chance."""
+        """Pairs ``a, b`` of roots that join all that links would; a node visits only blocks where it has a chance."""
         entries = self._entries.join(self._nodes.select("node", "block"), "node")
         offers = summarize(
             entries, ["shingle", "block"], least_size="min(size)", most_reach="max(reach)", is_open="max(is_outsider)"

@@ -49,8 +49,8 @@ class Sieve:
             return keep(_marked(frame, key, self._hashes, self._n_keys))
         frame, file_path = _in_files(frame)
         group = F.pmod(F.xxhash64(file_path), n_groups)
-        found = frame.select(F.expr(f"xxhash64({key}) AS hash"), group.alias("group")).join(self._hashes, "hash", "semi")
-        found = materialize(found.distinct().repartitionByRange("group", "hash"))
+        found = frame.select(F.expr(f"xxhash64({key}) AS hash"), group.alias("group"))
+        found = materialize(found.join(self._hashes, "hash", "semi").distinct().repartitionByRange("group", "hash"))
         sizes = dict(found.groupBy("group").count().collect())
         return union_all(
             materialize(keep(_marked(frame.where(group == n), key, found.where(found.group == n), sizes.get(n, 0))))
