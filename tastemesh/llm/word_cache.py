@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from tastemesh.llm.batches import binary_array, bounds_of, flat_bytes
 
 WORDS_REMEMBERED = 500_000
 WORDS_AT_ONCE = 1_000_000
-WORDS_PER_CALL = 256
+WORDS_PER_PHRASE, PHRASES_PER_CALL = 64, 32
 SEARCHED_BYTES = 2**22
 
 
@@ -32,6 +33,10 @@ MAY_BEGIN_SPACE = ASCII_SPACE | _byte_class(b"\xc2\xe1\xe2\xe3")
 ENDS_A_WORD = (np.outer(PRINTABLE, ASCII_SPACE) | np.outer(ASCII_LETTER, ASCII_MARK)).ravel()
 
 
+def _is_leading_space(byte: np.ndarray, next_byte: np.ndarray) -> np.ndarray:
+    return (byte == ord(" ")) & ~MAY_BEGIN_SPACE[next_byte]
+
+
 def word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The places where UTF-8 texts, laid end to end, can be cut without changing their tokens.
 
@@ -43,7 +48,7 @@ def word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         after = data[start + 1 : start + 1 + SEARCHED_BYTES]
         before = data[start : start + len(after)]
         is_cut[start + 1 : start + 1 + len(after)] |= ENDS_A_WORD[before.astype(np.uint16) << 8 | after]
-        is_cut[start : start + len(after)] |= (before == ord(" ")) & ~MAY_BEGIN_SPACE[after]
+        is_cut[start : start + len(after)] |= _is_leading_space(before, after)
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -97,13 +102,19 @@ class CachingTokenizer:
         numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
         ids = pa.concat_arrays([self._known_ids, self._encode(numbered.dictionary[n_known:])])
         self._known_words, self._known_ids = numbered.dictionary[:WORDS_REMEMBERED], ids[:WORDS_REMEMBERED]
+        pa.default_memory_pool().release_unused()
         return ids.take(numbered.indices[n_known:])
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        spelled, ids = words.cast(pa.large_string()).to_numpy(False).tolist(), []
-        for first in range(0, len(spelled), WORDS_PER_CALL):
-            some = spelled[first : first + WORDS_PER_CALL]
-            ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, np.uint32)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words)[1])
+        """The library is fastest on longer texts, so a word that a space leads is left joined to the one before."""
+        data, bounds = flat_bytes(words)
+        is_joined = _is_leading_space(data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)])
+        is_joined[::WORDS_PER_PHRASE] = False
+        phrases = binary_array(data, np.delete(bounds, np.flatnonzero(is_joined))).cast(pa.large_string()).to_pylist()
+        ids = [np.zeros(0, np.uint32)]
+        for some in batched(phrases, PHRASES_PER_CALL):
+            [encoded] = self._tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.uint32))
+        ids = np.concatenate(ids)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
         return pa.LargeListArray.from_arrays(bounds, ids)
