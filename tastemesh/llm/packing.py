@@ -80,7 +80,8 @@ class Packer:
         """
         texts = docs.selectExpr("bigint(doc_id)", f"binary(make_valid_utf8({text_of()})) AS text")
         schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, token_bytes BINARY"
-        return map_chunks(texts, partial(self._pieces, encode), schema, BATCH_BYTES)
+        # Spark ends a batch just after the limit, and each call of an encoder may have a cost of its own.
+        return map_chunks(texts, partial(self._pieces, encode), schema, 2 * BATCH_BYTES)
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Every row of ``doc_id, piece, length`` with its ``sequence_id`` and its ``offset`` there.

@@ -102,7 +102,6 @@ class CachingTokenizer:
         numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
         ids = pa.concat_arrays([self._known_ids, self._encode(numbered.dictionary[n_known:])])
         self._known_words, self._known_ids = numbered.dictionary[:WORDS_REMEMBERED], ids[:WORDS_REMEMBERED]
-        pa.default_memory_pool().release_unused()
         return ids.take(numbered.indices[n_known:])
 
     def _encode(self, words: pa.Array) -> pa.Array:
