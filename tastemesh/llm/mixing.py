@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tastemesh.functions.draws import DEFAULT_SEED
 from tastemesh.llm.hypergeometric import split_quotas
 from tastemesh.llm.rows import WORD, doc_key, pack, text_of, unpack
-from tastemesh.operators.relational import spread, summarize, top_row
-from tastemesh.sources.scratch import materialize
+from tastemesh.llm.sieve import Sieve
+from tastemesh.operators.relational import join_skewed, spread, summarize, top_row
+from tastemesh.sources.scratch import materialize, materialize_measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -26,6 +27,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 MAX_SOURCES = 100_000
 # A prime above any quota: multiplying by it permutes the numbers below the quota.
 PERMUTING_PRIME = 999_999_999_999_999_989
+MEMBER = ("doc", "source_no")
+PLACE = ("shard", "position", "block_offset")
 
 
 def _weight(weights: Weights) -> Column:
@@ -64,13 +67,27 @@ class Mix:
         """The mixed rows of ``docs``, whole and once per use, each shard's together and in its order.
 
         A document goes where its middle word goes, so a source ends within half a document of its target.
+        Each text is shuffled once to meet its uses, and then once per use to its shard. Of rows that agree
+        in id, text and source, one stands for all, and their uses are shared out over as many tasks as needed.
         """
+        repeats, measured = materialize_measured(
+            summarize(self.members, MEMBER, n_rows="count(*)").where("n_rows > 1"), n="count(*)"
+        )
         uses = self.spans.where("size div 2 BETWEEN first_word AND first_word + n_words - 1")
-        uses = uses.join(F.broadcast(self.sources), "source_no")
-        uses = uses.selectExpr("struct(doc, source) AS member", "shard", "position", "block_offset")
         member = f"struct({doc_key('row.doc_id', 'row.text')} AS doc, string(row.source) AS source) AS member"
-        placed = top_row(pack(docs).selectExpr("row", member), "member", "member").join(uses, "member")
-        return unpack(spread(placed, "shard").sortWithinPartitions("shard", "position", "block_offset"))
+        rows = pack(docs).selectExpr("row", member)
+        if measured["n"]:
+            uses = materialize(join_skewed(uses, repeats, MEMBER, "left"))
+            stand_ins = top_row(Sieve(repeats, "doc.id").passing(rows, "row.doc_id"), "member", "member")
+            placed = self._placed(rows, uses.where("n_rows IS NULL"))
+            placed = placed.unionByName(self._placed(stand_ins, uses.where("n_rows > 1")))
+        else:
+            placed = self._placed(rows, uses)
+        return unpack(spread(placed, "shard").sortWithinPartitions(*PLACE))
+
+    def _placed(self, rows: DataFrame, uses: DataFrame) -> DataFrame:
+        uses = uses.join(F.broadcast(self.sources), "source_no").selectExpr("struct(doc, source) AS member", *PLACE)
+        return join_skewed(rows, uses, "member").select("row", *PLACE)
 
 
 @dataclass(frozen=True)
