@@ -12,6 +12,8 @@ from tastemesh.functions.scores import RANKS_PER_UNIT, Score
 
 # A block of the product this large, with its few copies, stays in the processor's cache.
 CELLS_AT_ONCE = 2**17
+# Each block reads the whole dense part, so against many dense keys a block is taller, up to this many cells.
+MOST_BLOCK_CELLS = 2**20
 # Adding to one cell by its address costs about as much as this many terms of a dense product.
 SCATTER_COST = 300
 # The dense part of either side has at most this many cells.
@@ -53,7 +55,7 @@ class SparseProduct:
 
     def blocks(self) -> Iterator[slice]:
         """The rows, a few at a time."""
-        height = max(16, CELLS_AT_ONCE // self.n_columns)
+        height = max(16, max(CELLS_AT_ONCE, min(self._dense.size, MOST_BLOCK_CELLS)) // self.n_columns)
         return (slice(start, min(start + height, self.n_rows)) for start in range(0, self.n_rows, height))
 
     def counts(self, rows: slice) -> np.ndarray:
