@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemesh.functions.components import contract
 from tastemesh.operators.linear import solve
 from tastemesh.operators.ratings import rated_pairs
 from tastemesh.operators.relational import join_skewed, summarize
 from tastemesh.sources.scratch import LoopState, materialize
 
+LINKS_PER_TASK = 250_000
+
 
 def redraw(links: DataFrame, merge: DataFrame) -> DataFrame:
     """Move both ends of ``a, b`` links to what their ``node`` is ``merged`` into."""
@@ -34,9 +38,10 @@ def follow_merges(spark: SparkSession, merges: Sequence[DataFrame]) -> DataFrame
 def connected_roots(links: DataFrame) -> DataFrame:
     """``node, root`` for the nodes of undirected ``a, b`` links; connected nodes have the same root.
 
-    In each pass every node merges into whichever of itself and its neighbours has the lowest hash,
-    and the links are redrawn between what is left. Fresh hashes shrink any graph by a steady factor,
-    so even a long chain takes only logarithmically many passes.
+    In each pass, tasks find the components of about ``LINKS_PER_TASK`` links at a time, as these are stored.
+    Every node merges into the one with the lowest hash that it reaches so, and the links are redrawn between
+    what is left. A node reaches at least its neighbours, so fresh hashes shrink any graph by a steady factor,
+    and even a long chain takes only logarithmically many passes. Which node becomes the root is not defined.
     """
     merges, state = [], LoopState(links.sparkSession)
     while True:
@@ -45,8 +50,9 @@ def connected_roots(links: DataFrame) -> DataFrame:
         if not size["n"]:
             return follow_merges(links.sparkSession, merges)
         salt = len(merges)
-        choice = f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b) AS choice"
-        ends = links.selectExpr("explode(array(a, b)) AS node", choice)
+        drawn = links.selectExpr("a", "b", *(f"xxhash64({salt}, {end}) AS lot_{end}" for end in "ab"))
+        drawn = drawn.coalesce(-(-size["n"] // LINKS_PER_TASK))
+        ends = drawn.mapInArrow(partial(contract, LINKS_PER_TASK), links.toDF("node", "choice").schema)
         merges.append(materialize(summarize(ends, "node", merged=f"min_by(choice, xxhash64({salt}, choice))")))
         links = redraw(links, merges[-1])
 
