@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tastemesh.functions.components import unite
 from tastemesh.functions.products import SparseProduct
 from tastemesh.operators.relational import join_skewed, lanes_for, spread, summarize
 from tastemesh.sources.scratch import materialize_measured
@@ -22,15 +23,6 @@ from tastemesh.sources.scratch import materialize_measured
 SHINGLES_PER_BLOCK = 800_000
 
 
-def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the groups of each ``a`` and ``b``; a member's label is the lowest member of its group."""
-    while (is_open := labels[a] != labels[b]).any():
-        a, b = labels[a[is_open]], labels[b[is_open]]
-        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
-        while (labels != labels[labels]).any():
-            labels[:] = labels[labels]
-
-
 def _merge_in_tile(min_percent: int, tile: pa.Table) -> pa.Table:
     left, right = (tile.filter(pc.equal(tile["block"], tile[end])) for end in ("low", "high"))
     roots = np.unique(tile["root"].to_numpy())
