@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import best_first, rank_key
 from tastemesh.operators.relational import join_skewed, lanes_for, spread, summarize, top_k
-from tastemesh.sources.scratch import materialize_measured
+from tastemesh.sources.scratch import materialize, materialize_measured
 
 MEMBERS_PER_LANE = 1024
 FINGERPRINT = {"size": "count(*)"} | {f"sum_{n}": f"sum(shiftright(xxhash64({n}, key), 32))" for n in range(4)}
@@ -34,10 +34,12 @@ class Classes:
         self.largest: int = measured["largest"]
 
     def postings(self) -> DataFrame:
-        """``entry, key, copies`` of one member per class."""
+        """``entry, key, copies`` of one member per class, stored because an index reads them five times."""
+        if self.largest == 1:
+            return self._postings.selectExpr("entry", "key", "1L AS copies")
         marked = join_skewed(self._postings.withColumnRenamed("entry", "member"), self.members, "member", "left")
         firsts = marked.where("entry IS NULL OR entry = member")
-        return firsts.selectExpr("member AS entry", "key", "coalesce(copies, 1L) AS copies")
+        return materialize(firsts.selectExpr("member AS entry", "key", "coalesce(copies, 1L) AS copies"))
 
     def classify(self, ids: DataFrame | None = None) -> DataFrame:
         """``member, entry``: the class of each distinct id in a one-column table, or of all entries."""

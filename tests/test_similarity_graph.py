@@ -110,6 +110,12 @@ def test_classes_are_the_users_with_equal_items(users):
     assert users.index.rows.count() == sum(len(HISTORIES[user]) for user, own in equals.items() if user == min(own))
 
 
+def test_reading_the_classes_postings_does_not_join_the_ratings_again(users, capsys):
+    users.classes.postings().explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("k", [1, 3, 20])
 def test_each_member_gets_its_own_nearest_users(spark, users, k):
     asked = list(HISTORIES)[k:]
