@@ -19,6 +19,7 @@ from tastemesh.llm.sieve import Sieve
 from tastemesh.llm.warc_format import capture_members, parse_archive
 from tastemesh.operators.graph import connected_roots
 from tastemesh.operators.relational import join_skewed, summarize
+from tastemesh.session import side_by_side
 from tastemesh.sources.folders import Folder
 from tastemesh.sources.scratch import materialize
 
@@ -27,6 +28,7 @@ RECORD_SCHEMA = """record_id STRING, record_type STRING, date STRING, target_uri
     payload BINARY, payload_bytes BIGINT, payload_digest STRING"""
 RECORD_OVERHEAD_BYTES = 512
 RECORD_START = b"WARC/1."
+RENAMES_AT_ONCE = 32
 CAPTURE_COLUMNS = ("record_id", "page_id", "url", "payload", "original")
 IS_COMPANION = "record_type IN ('request', 'metadata')"
 IS_ANSWER = "record_type IN ('response', 'revisit', 'resource')"
@@ -61,7 +63,7 @@ def write_archives(
     path: str,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
-    pages_per_file: int = 2_000,
+    pages_per_file: int | None = None,
 ) -> None:
     """Write a request, a response or revisit, and a metadata record for each ``page_id, url, html`` row.
 
@@ -69,18 +71,31 @@ def write_archives(
     payloads of at least ``min_revisit_bytes``, one with the largest id is the response and the others,
     repeated rows too, revisit it. A null html is an empty payload, a null id is the smallest and is
     left out of the metadata, and a null URL becomes ``about:blank``. Other columns are ignored.
+
+    Each task writes one file, so files are sized by bytes as Spark sizes its tasks, unless ``pages_per_file``
+    cuts them shorter.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     captures = _plan_captures(pages, min_revisit_bytes).select(*CAPTURE_COLUMNS)
     members = map_chunks(captures, partial(_serialize, date), "members BINARY")
     # Spark's text writer commits task by task on any file system, but ends every row with a separator.
     # A short gzip member always ends in a zero byte, so the rows leave that byte for the writer to add.
-    members.selectExpr("string(members)").write.option("maxRecordsPerFile", pages_per_file).text(path, "none", "\0")
-    folder = Folder(pages.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
+    writer = members.selectExpr("string(members)").write.option("maxRecordsPerFile", pages_per_file or 0)
+    writer.text(path, "none", "\0")
+    _name_as_archives(Folder(pages.sparkSession, path))
+
+
+def _name_as_archives(folder: Folder) -> None:
+    """Replace the ending that Spark's text writer gives every file."""
+
+    def rename(names: list[str]) -> None:
+        for name in names:
             folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
+    parts = [name for name in folder.names() if name.endswith(".txt")]
+    shares = [parts[first::RENAMES_AT_ONCE] for first in range(min(len(parts), RENAMES_AT_ONCE))]
+    side_by_side(folder.spark, rename, shares, RENAMES_AT_ONCE)
+
 
 def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
     """``path, piece``: every archive's bytes, in order and within one task.

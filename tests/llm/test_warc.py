@@ -74,6 +74,16 @@ def test_pages_round_trip_through_files_of_one_gzip_member_per_record(spark, tmp
     assert request.http_head == "GET /x?y=1 HTTP/1.1\r\nHost: a.example"
 
 
+@pytest.mark.parametrize("pages_per_file, n_files", [(None, 2), (50, 84)])
+def test_a_task_writes_one_archive_unless_asked_for_shorter_ones(spark, tmp_path, pages_per_file, n_files):
+    pages = spark.range(0, 4200, 1, 2).selectExpr("id AS page_id", "string(NULL) AS url", "string(id) AS html")
+    warc.write_archives(pages, str(tmp_path / "archives"), pages_per_file=pages_per_file)
+    parts = list((tmp_path / "archives").glob("part-*"))
+    assert all(part.name.endswith(".warc.gz") for part in parts)
+    responses = [gzip.decompress(part.read_bytes()).count(b"WARC-Type: response") for part in parts]
+    assert list(filter(None, responses)) == [4200 // n_files] * n_files
+
+
 def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path):
     first = record("warcinfo", "info") + record("request", "q1") + record("metadata", "m2", "a2", "q2")
     second = record("response", "a1", "q1", block=b"body") + record("metadata", "m1", "q1")
