@@ -27,7 +27,7 @@ def plain_spans(text: str) -> list[str]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -50,6 +50,13 @@ def test_pattern_spans_equal_a_plain_search(spark, tmp_path):
     assert all(any(row[count] for row in rows) for count in ("n_assign", "n_access", "n_hex", "n_live"))
 
 
+def test_an_assignment_is_spanned_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    texts = {1: f"é😀 Token = '{'ab' * 12}'", 2: "password: short", 3: f"secret={LEAKED}"}
+    pq.write_table(table(DOCUMENTS, texts.items()), tmp_path / "documents.parquet")
+    expected = [(1, "assign:3:36,hex:12:36"), (2, ""), (3, "assign:0:23,owned:7:23")]
+    assert_rows(secret_spans(spark, str(tmp_path)).select("doc_id", "spans"), expected)
+
+
 def test_ownership_separates_examples_from_live_keys(spark):
     rows = [(n, f"api_key = '{FROM_A_MANUAL}'", None, f"owner{n}") for n in range(3)]
     rows += [(10 + n, f"password: {LEAKED}", None, "careless") for n in range(12)]
