@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from tastemesh.operators.blocks import map_with_lists
 from tastemesh.operators.overlap import OverlapIndex, Tuning
 from tastemesh.operators.tiles import Strips, Tiling
 from tastemesh.operators.user_cf import UserCF
@@ -118,11 +119,17 @@ def searched(spark, folder, rated: np.ndarray, every: int, tuning: Tuning) -> Co
         work["joined"] += join_shown(*arguments).count()
         return join_shown(*arguments)
 
+    def counted_lists(askers, by, wanted, lists, *arguments):
+        met = askers.selectExpr(wanted).join(lists, ["key", "kind"])
+        work["joined"] += met.selectExpr("explode(entry)").count()
+        return map_with_lists(askers, by, wanted, lists, *arguments)
+
     data_dir = as_tables(folder, rated, every)
     with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr("tastemesh.operators.overlap.SMALL_INDEX_ROWS", 0)
         patch.setattr(Strips, "_map_tiles", counted_tiles)
         patch.setattr(OverlapIndex, "_join_shown", counted_join)
+        patch.setattr("tastemesh.operators.overlap.map_with_lists", counted_lists)
         found = UserCF(read_ratings(spark, data_dir), 24, tuning).neighbors(read_targets(spark, data_dir)).collect()
     nearest = np.argsort(-similarities(rated, every).round(9), kind="stable")[:, :24]
     assert [row.neighbor_id for row in sorted(found)] == nearest.ravel().tolist()
