@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from tastemesh.operators.neighborhood import with_feature_match
 from tastemesh.operators.overlap import OverlapIndex, Tuning
 from tastemesh.operators.user_cf import UserCF
 from tastemesh.operators.voting import Ballots
 from tastemesh.queries import recommendations
 from tastemesh.sources.tables import read_ratings, read_targets
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 @pytest.fixture
@@ -24,3 +25,11 @@ def no_pair_rows(monkeypatch):
 def test_lists_need_no_row_per_pair_or_vote(spark, odd_dir, no_pair_rows):
     model = UserCF(read_ratings(spark, odd_dir), tuning=Tuning(hot_above=30))
     assert_matches_sql(model.recommend(read_targets(spark, odd_dir)), recommendations.USER_CF_TOP5_SQL, odd_dir)
+
+
+def test_features_are_matched_without_a_row_per_candidate_and_feature(spark, monkeypatch):
+    monkeypatch.delattr("tastemesh.operators.neighborhood.shared_members")
+    pairs = frame(spark, "ratings", [(1, 1, 5), (1, 2, 5), (2, 9, 5)]).drop("rating")
+    features = frame(spark, "item_features", [(1, 7), (2, 7), (2, 8), (3, 7), (3, 9), (4, 8)])
+    expected = [(1, 3, 1, 0.5), (2, 3, None, 0.0), (1, 4, 3, 1.0), (1, 5, 4, 0.0), (3, 5, 5, 0.0)]
+    assert_rows(with_feature_match(frame(spark, "ratings", expected), pairs, features), expected)
