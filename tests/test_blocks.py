@@ -33,3 +33,10 @@ def test_features_are_matched_without_a_row_per_candidate_and_feature(spark, mon
     features = frame(spark, "item_features", [(1, 7), (2, 7), (2, 8), (3, 7), (3, 9), (4, 8)])
     expected = [(1, 3, 1, 0.5), (2, 3, None, 0.0), (1, 4, 3, 1.0), (1, 5, 4, 0.0), (3, 5, 5, 0.0)]
     assert_rows(with_feature_match(frame(spark, "ratings", expected), pairs, features), expected)
+
+
+def test_a_long_history_that_few_users_meet_needs_no_second_index(spark, monkeypatch):
+    monkeypatch.delattr(Ballots, "_items_by_voter")
+    rows = [(user, item, 5) for user in range(200) for item in (user // 2, 1000 + user)]
+    model = UserCF(frame(spark, "ratings", rows + [(0, item, 5) for item in range(2000, 2030)]), long_history=20)
+    assert_rows(model.recommend(n=1).select("user_id", "item_id"), [(user, 1000 + (user ^ 1)) for user in range(200)])
