@@ -8,7 +8,7 @@ from tastemesh.operators.neighborhood import with_feature_match
 from tastemesh.operators.overlap import OverlapIndex, Tuning
 from tastemesh.operators.user_cf import UserCF
 from tastemesh.operators.voting import Ballots
-from tastemesh.queries import recommendations
+from tastemesh.queries import neighbors, recommendations
 from tastemesh.sources.tables import read_ratings, read_targets
 from tests.support import assert_matches_sql, assert_rows, frame
 
@@ -40,3 +40,7 @@ def test_a_long_history_that_few_users_meet_needs_no_second_index(spark, monkeyp
     rows = [(user, item, 5) for user in range(200) for item in (user // 2, 1000 + user)]
     model = UserCF(frame(spark, "ratings", rows + [(0, item, 5) for item in range(2000, 2030)]), long_history=20)
     assert_rows(model.recommend(n=1).select("user_id", "item_id"), [(user, 1000 + (user ^ 1)) for user in range(200)])
+
+
+def test_the_graph_is_stored_without_shuffling_its_links(spark, odd_dir, no_pair_rows):
+    assert_matches_sql(neighbors.user_similarity_graph(spark, odd_dir), neighbors.USER_SIMILARITY_GRAPH_SQL, odd_dir)
