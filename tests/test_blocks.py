@@ -10,6 +10,7 @@ from tastemesh.operators.user_cf import UserCF
 from tastemesh.operators.voting import Ballots
 from tastemesh.queries import neighbors, recommendations
 from tastemesh.sources.tables import read_ratings, read_targets
+from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, frame
 
 
@@ -44,3 +45,7 @@ def test_a_long_history_that_few_users_meet_needs_no_second_index(spark, monkeyp
 
 def test_the_graph_is_stored_without_shuffling_its_links(spark, odd_dir, no_pair_rows):
     assert_matches_sql(neighbors.user_similarity_graph(spark, odd_dir), neighbors.USER_SIMILARITY_GRAPH_SQL, odd_dir)
+
+
+def test_approximate_lists_need_no_row_per_pair_or_vote(spark, odd_dir, no_pair_rows):
+    brute_force.approx_top5_all_users(recommendations.approx_top5_all_users(spark, odd_dir).collect(), odd_dir)
