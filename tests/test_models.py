@@ -9,6 +9,7 @@ from tastemesh.models.clusters import taste_clusters
 from tastemesh.models.embeddings import embed_items, nearest_embeddings
 from tastemesh.models.factors import Factors, factorize, predict_by_factors
 from tastemesh.models.least_squares import AlternatingLeastSquares
+from tastemesh.operators import personal_walks
 from tastemesh.plans.evaluate import evaluate_reranker
 from tastemesh.queries import graph, learned
 from tastemesh.session import side_by_side
@@ -127,3 +128,19 @@ def test_clusters_and_walks_hold_up_when_most_users_rated_only_one_hit(spark, tm
     data_dir = write_tables(tmp_path, **tables)
     brute_force.user_taste_clusters(learned.user_taste_clusters(spark, data_dir).collect(), data_dir)
     brute_force.personal_walk_top5(graph.personal_walk_top5(spark, data_dir).collect(), data_dir)
+
+
+def test_walking_in_turns_changes_no_list(spark, monkeypatch):
+    ratings = frame(spark, "ratings", [(user, user + step, 5) for user in range(8) for step in range(3)])
+    targets = frame(spark, "target_users", [(user,) for user in range(8)])
+    at_once = personal_walks.recommend_by_walks(ratings, targets, n=1, stop=0.95).collect()
+    walk, walkers = personal_walks._walk, []
+
+    def counted(edges, own, *arguments):
+        walkers.append(own.select("user_id").distinct().count())
+        return walk(edges, own, *arguments)
+
+    monkeypatch.setattr(personal_walks, "_walk", counted)
+    monkeypatch.setattr(personal_walks, "QUANTA_PER_CORE", 200 / spark.sparkContext.defaultParallelism)
+    assert_rows(personal_walks.recommend_by_walks(ratings, targets, n=1, stop=0.95), at_once)
+    assert len(at_once) == 8 and max(walkers) < 8
