@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tastemesh.models.biases import fit_biases
 from tastemesh.models.clusters import taste_clusters
-from tastemesh.models.embeddings import embed_items, nearest_embeddings
+from tastemesh.models.embeddings import N_ORDERS, _adjacent_pairs, embed_items, nearest_embeddings
 from tastemesh.models.factors import Factors, factorize, predict_by_factors
 from tastemesh.models.least_squares import AlternatingLeastSquares
 from tastemesh.operators import personal_walks
@@ -103,6 +105,16 @@ def test_nearly_all_true_neighbours_of_learned_embeddings_are_found(spark):
     assert (found.similarity >= np.sort(cosines)[items, -10] - 1e-9).sum() >= 0.95 * 10 * len(ids)
 
 
+def test_a_wide_embedding_search_gives_few_rows_per_item(spark):
+    points = np.random.default_rng(3).normal(size=(300, 4))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    items = vectors(spark, points, "item_id", "embedding").selectExpr("*", "double(NULL) AS bar")
+    cosines = points @ points.T - 9 * np.eye(300)
+    best = [(item, other, cosines[item, other]) for item in range(300) for other in cosines[item].argsort()[-3:]]
+    expected = [(item, int(other), float(cosine)) for item, other, cosine in best] * N_ORDERS
+    assert_rows(_adjacent_pairs(items, 3, 4, 300, random.Random(0)), expected)
+
+
 def test_empty_clusters_restart_from_badly_served_users(spark):
     ratings = frame(spark, "ratings", [(user, item, 5) for user in range(12) for item in range(1 + user % 4)])
     features = frame(spark, "item_features", [(0, 1), (1, 2), (2, 2), (3, 2)])
