@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from tastemesh.functions.scores import cosine
 from tastemesh.operators.neighborhood import with_feature_match
 from tastemesh.operators.overlap import OverlapIndex, Tuning
+from tastemesh.operators.similarity import Similarity
 from tastemesh.operators.user_cf import UserCF
 from tastemesh.operators.voting import Ballots
 from tastemesh.queries import neighbors, recommendations
@@ -49,3 +51,11 @@ def test_the_graph_is_stored_without_shuffling_its_links(spark, odd_dir, no_pair
 
 def test_approximate_lists_need_no_row_per_pair_or_vote(spark, odd_dir, no_pair_rows):
     brute_force.approx_top5_all_users(recommendations.approx_top5_all_users(spark, odd_dir).collect(), odd_dir)
+
+
+def test_only_items_too_large_for_a_block_are_joined_by_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("tastemesh.operators.overlap.MOST_GATHERED", 60)
+    items = Similarity(read_ratings(spark, odd_dir), "item_id", Tuning(hot_above=8, carried=2))
+    lists, rest = items.index.best_lists(items.probes(), cosine, 21)
+    assert lists.count() and rest.rows.count() and lists.join(rest.rows, "probe").isEmpty()
+    assert_matches_sql(items.nearest(20), neighbors.ITEM_NEIGHBORS_SQL, odd_dir)
