@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tastemesh.functions.packed import Runs, flat, in_chunks, lengths, look_up, numbered
 from tastemesh.functions.scores import LIKED_FROM, MID_RATING
 from tastemesh.models.logistic import fit_probability
+from tastemesh.operators.blocks import map_with_lists
 from tastemesh.operators.ratings import PAIR
-from tastemesh.operators.relational import join_skewed, summarize
+from tastemesh.operators.relational import join_skewed, spread, summarize
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 SIGNALS = ("item_effect", "user_effect", "feature_effect", "taste_effect")
 PRIOR_RATINGS = 3
+LONGEST_PACKED = 200_000
 
 
 def like_probabilities(unique_ratings: DataFrame, features: DataFrame, asked: DataFrame) -> DataFrame:
@@ -59,6 +66,41 @@ def _feature_effects(rows: DataFrame, features: DataFrame) -> DataFrame:
 def _taste_effects(rows: DataFrame, features: DataFrame) -> DataFrame:
     """Per pair, how far above expectation the user rated their other items with this item's features."""
     surprises = rows.selectExpr(*PAIR, "excess - item_effect - user_effect AS surprise")
+    sizes = summarize(rows, "user_id", n="count(*)")
+    sizes, seen = materialize_measured(sizes, total="coalesce(sum(n), 0)", most="coalesce(max(n), 0)")
+    long = sizes.where(f"n > {LONGEST_PACKED}").select("user_id")
+    usual = join_skewed(surprises, long, "user_id", "left_anti") if seen["most"] > LONGEST_PACKED else surprises
+    users = summarize(spread(usual, "user_id"), "user_id", own="collect_list(struct(item_id, surprise))")
+    users = materialize(users.select("user_id", "own.item_id", "own.surprise"))
+    lists, mean = materialize_measured(
+        summarize(features, "item_id", features="collect_list(feature_id)"), n="coalesce(avg(size(features)), 0D)"
+    )
+    n_members, schema = int(seen["total"] * (1 + mean["n"])), "user_id BIGINT, item_id BIGINT, taste_effect DOUBLE"
+    effects = map_with_lists(users, "user_id", "explode(item_id) AS item_id", lists, n_members, _tastes_in, schema)
+    if seen["most"] <= LONGEST_PACKED:
+        return effects
+    return effects.unionByName(_tastes_by_rows(join_skewed(surprises, long, "user_id", "left_semi"), features))
+
+
+def _tastes_in(users: pa.Table, lists: pa.Table) -> Iterator[dict]:
+    """``_taste_effects`` for a block of users' histories and their items' features."""
+    ids, items, surprises = users["user_id"].to_numpy(), flat(users["item_id"]), flat(users["surprise"])
+    histories, held = Runs(lengths(users["item_id"])), Runs(np.append(lengths(lists["features"]), 0))
+    places, (features, columns) = look_up(lists["item_id"].to_numpy(), items), numbered(flat(lists["features"]))
+    for chunk in in_chunks(np.add.reduceat(held.sizes[places] + 1, histories.starts)):
+        row, pair = histories.members(chunk)
+        which, term = held.members(places[pair])
+        group, own = numbered(row[which] * len(features) + columns[term])[1], surprises[pair][which]
+        total, n = (
+            np.bincount(which, np.bincount(group, values)[group] - values, len(pair))
+            for values in (np.nan_to_num(own), ~np.isnan(own))
+        )
+        effects = {"user_id": ids[chunk][row], "item_id": items[pair], "taste_effect": total / (n + PRIOR_RATINGS)}
+        yield {name: values[n > 0] for name, values in effects.items()}
+
+
+def _tastes_by_rows(surprises: DataFrame, features: DataFrame) -> DataFrame:
+    """``_taste_effects`` from a row per pair and feature, which spreads a huge history over many tasks."""
     carried = join_skewed(surprises, features, "item_id")
     related = _others(carried, ["user_id", "feature_id"], "surprise").where("n_others > 0")
     return summarize(related, PAIR, taste_effect=f"sum(others_total) / (sum(n_others) + {PRIOR_RATINGS})")

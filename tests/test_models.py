@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tastemesh.models import likes
 from tastemesh.models.biases import fit_biases
 from tastemesh.models.clusters import taste_clusters
 from tastemesh.models.embeddings import N_ORDERS, _adjacent_pairs, embed_items, nearest_embeddings
@@ -156,3 +157,12 @@ def test_walking_in_turns_changes_no_list(spark, monkeypatch):
     monkeypatch.setattr(personal_walks, "QUANTA_PER_CORE", 200 / spark.sparkContext.defaultParallelism)
     assert_rows(personal_walks.recommend_by_walks(ratings, targets, n=1, stop=0.95), at_once)
     assert len(at_once) == 8 and max(walkers) < 8
+
+
+@pytest.mark.parametrize("longest", [2, 10])
+def test_taste_effects_are_the_same_from_lists_and_from_rows(spark, monkeypatch, longest):
+    monkeypatch.setattr(likes, "LONGEST_PACKED", longest)
+    rows = frame(spark, "ratings", [(1, 1, 4), (1, 2, 8), (1, 3, None), (1, 9, 1), (2, 1, 2), (2, 2, None)])
+    rows = rows.selectExpr("*", "double(rating) AS excess", "0D AS item_effect", "0D AS user_effect")
+    features = frame(spark, "item_features", [(1, 7), (2, 7), (2, 8), (3, 7), (3, 8)])
+    assert_rows(likes._taste_effects(rows, features), [(1, 1, 2.0), (1, 2, 1.0), (1, 3, 20 / 6), (2, 2, 0.5)])
