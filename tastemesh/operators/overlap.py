@@ -8,7 +8,9 @@ not rise with the entry's size.
 Joining probes to entries by key finds every overlap, but a key with a million holders yields a
 trillion pairs. So keys with many holders, the *hot* keys, are treated apart:
 
-1. Each probe and entry *carries* its hot keys along in a short array, most popular first.
+1. Each probe and entry *carries* its hot keys along in a short array, most popular first. The array
+   is repeated under each of an entry's keys, so a large entry leaves out the hot keys that have fewer
+   holders than it has keys, and is joined under those as under ordinary ones.
 2. A probe meets all holders of its ordinary keys in a join. The hot part of their overlap is read
    from the two arrays.
 3. Any other match shares only hot keys with the probe. Take the least popular of them: their score
@@ -39,6 +41,7 @@ from tastemesh.functions.packed import all_in_lists, best_in_lists
 from tastemesh.functions.scores import Score, best_first, rank_key
 from tastemesh.operators.blocks import BlockKernel, map_with_lists
 from tastemesh.operators.relational import (
+    broadcast_if_small,
     join_in_lanes,
     join_skewed,
     lanes_for,
@@ -53,6 +56,7 @@ from tastemesh.session import full_width
 from tastemesh.sources.scratch import materialize, materialize_measured
 
 LARGEST_HANDFUL = 12
+LARGE_ENTRY = 256
 MANY_HOT_KEYS = 3
 MEETINGS_PER_TASK = 10_000_000
 SMALL_INDEX_ROWS = 1_000_000
@@ -127,9 +131,13 @@ class OverlapIndex:
         self._lanes = f"least({lanes_for('n_entries', tuning.hot_above)}, {4 * full_width(postings.sparkSession)})"
 
         postings = postings if "copies" in postings.columns else postings.selectExpr("*", "1L AS copies")
-        counted = join_skewed(postings, _key_counts(postings), "key")
+        counts, keys = materialize_measured(_key_counts(postings), n_hot=f"count_if({self._is_hot})")
+        counted = join_skewed(postings, counts, "key")
+        hot = join_skewed(postings, broadcast_if_small(counts.where(self._is_hot), 3 * keys["n_hot"]), "key")
         entries = summarize(postings, "entry", entry_size="count(*)")
-        entries = entries.join(self._hottest(counted, "entry", "holders"), "entry", "left").selectExpr(
+        entries = entries.join(self._hottest(hot, "entry", "holders, n_entries"), "entry", "left")
+        worth_carrying = f"filter(hottest, hot -> entry_size <= greatest({LARGE_ENTRY}, hot.n_entries))"
+        entries = entries.withColumn("hottest", F.expr(worth_carrying)).selectExpr(
             "entry",
             "entry_size",
             "coalesce(hottest.key, array()) AS hot_keys",
