@@ -23,30 +23,43 @@ def modular_roots(neighbors: DataFrame, resolution: float = 1.0) -> DataFrame:
     sizes would suggest. Two that pick each other merge, and so do all that picked one of the two. The
     graph of groups shrinks with each pass. A higher ``resolution`` gives smaller communities.
     """
-    both_ways = "stack(2, user_id, neighbor_id, neighbor_id, user_id) AS (a, b)"
-    state = LoopState(neighbors.sparkSession)
-    links, whole = state.store_measured(neighbors.selectExpr(both_ways, "similarity AS weight"), weight="sum(weight)")
+    state, picking = LoopState(neighbors.sparkSession), LoopState(neighbors.sparkSession)
+    links = neighbors.selectExpr("user_id AS a", "neighbor_id AS b", "similarity AS weight")
+    links, whole = state.store_measured(links, weight="2 * sum(weight)")
     total = whole["weight"] or 1.0
-    by_chance = f"{resolution / total}D * volume"
-    merges, reached = [], -math.inf
+    by_chance = f"{resolution / total}D"
+    groups = summarize(links.selectExpr("explode(array(a, b)) AS node", "weight"), "node", volume="sum(weight)")
+    merge = materialize(groups.selectExpr("node", "node AS merged", "volume"))
+    links, merges, reached = redraw(links, merge), [], -math.inf
     while True:
-        volumes = summarize(links, "a", volume="sum(weight)")
-        links, measured = state.store_measured(
-            join_skewed(links, volumes, "a"),
-            modularity=f"coalesce(sum(weight * (int(a = b) - {by_chance})), 0D) / {total}D",
-        )
+        # A link is stored once for both directions, beside the volumes of its two groups.
+        beyond_chance = f"weight * (2 * int(a = b) - {by_chance} * (a_volume + b_volume))"
+        links, measured = state.store_measured(links, modularity=f"coalesce(sum({beyond_chance}), 0D) / {total}D")
         if measured["modularity"] < reached + LEAST_MODULARITY_GAIN:
             return follow_merges(neighbors.sparkSession, merges[:-1])
         reached = measured["modularity"]
 
-        groups = summarize(links, "a", other_volume="max(volume)")
-        gains = join_skewed(links.where("a != b"), groups.withColumnRenamed("a", "b"), "b")
-        gains = gains.selectExpr("a", "b", f"weight - {by_chance} * other_volume AS gain")
-        picks = top_row(gains.where("gain > 0"), "a", best_first("gain", "b"))
-        mutual = picks.join(picks.selectExpr("b AS a", "a AS b"), ["a", "b"]).selectExpr("b", "least(a, b) AS core")
-        merge = groups.join(join_skewed(picks, mutual, "b"), "a", "left")
-        merges.append(materialize(merge.selectExpr("a AS node", "coalesce(core, a) AS merged")))
-        links = summarize(redraw(links, merges[-1]), ["a", "b"], weight="sum(weight)")
+        gains = links.selectExpr("a", "b", f"weight - {by_chance} * a_volume * b_volume AS gain")
+        gains = gains.where("a != b AND gain > 0").selectExpr("stack(2, a, b, b, a) AS (a, b)", "gain")
+        picks = picking.store(top_row(gains, "a", best_first("gain", "b")).drop("gain"))
+        merge = materialize(_merged(merge.where("node = merged").drop("merged"), picks))
+        merges.append(merge.drop("volume"))
+        links = _summed(redraw(links.select("a", "b", "weight"), merge))
+
+
+def _merged(groups: DataFrame, picks: DataFrame) -> DataFrame:
+    """For each ``node, volume``, the group into which it is ``merged`` and that group's ``volume``."""
+    mutual = picks.join(picks.selectExpr("b AS a", "a AS b"), ["a", "b"]).selectExpr("b", "least(a, b) AS core")
+    cores = join_skewed(picks, mutual, "b").selectExpr("a AS node", "core")
+    merge = groups.join(cores, "node", "left").selectExpr("node", "coalesce(core, node) AS merged", "volume")
+    return join_skewed(merge.drop("volume"), summarize(merge, "merged", volume="sum(volume)"), "merged")
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    """One link for every two groups, with the lower one first."""
+    volumes = ("if(a < b, a_volume, b_volume) AS of_lower", "if(a < b, b_volume, a_volume) AS of_higher")
+    turned = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "weight", *volumes)
+    return summarize(turned, ["a", "b"], weight="sum(weight)", a_volume="max(of_lower)", b_volume="max(of_higher)")
 
 
 def find_communities(ratings: DataFrame, k: int = FEW_NEIGHBORS, n: int = LIST_LENGTH) -> DataFrame:

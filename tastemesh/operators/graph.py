@@ -17,9 +17,14 @@ LINKS_PER_TASK = 250_000
 
 
 def redraw(links: DataFrame, merge: DataFrame) -> DataFrame:
-    """Move both ends of ``a, b`` links to what their ``node`` is ``merged`` into."""
+    """Move both ends of ``a, b`` links to what their ``node`` is ``merged`` into.
+
+    Any further column of ``merge`` is added for both ends, with ``a_`` and ``b_`` before its name.
+    """
+    further = [name for name in merge.columns if name not in ("node", "merged")]
     for end in ("a", "b"):
-        moved = join_skewed(links, merge.withColumnRenamed("node", end), end)
+        renamed = merge.withColumnsRenamed({"node": end} | {name: f"{end}_{name}" for name in further})
+        moved = join_skewed(links, renamed, end)
         links = moved.selectExpr(f"* EXCEPT ({end}, merged)", f"merged AS {end}")
     return links
 
