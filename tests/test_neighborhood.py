@@ -21,3 +21,17 @@ def test_ratings_are_predicted_without_a_row_per_pair_and_neighbour(spark, tmp_p
     data_dir = with_a_hit(tmp_path)
     found = recommendations.neighbor_rating_prediction(spark, data_dir)
     assert_matches_sql(found, recommendations.NEIGHBOR_RATING_PREDICTION_SQL, data_dir)
+
+
+def test_only_supporters_become_rows_of_an_explanation(spark, tmp_path, monkeypatch):
+    opinions, formed = neighborhood._opinions, []
+
+    def recorded(*arguments):
+        formed.append(opinions(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(neighborhood, "_opinions", recorded)
+    data_dir = with_a_hit(tmp_path)
+    found = recommendations.explain_top5(spark, data_dir)
+    assert_matches_sql(found, recommendations.EXPLAIN_TOP5_SQL, data_dir)
+    assert formed[0].count() == sum(row.n_supporters for row in found.collect())
