@@ -35,3 +35,9 @@ def test_only_supporters_become_rows_of_an_explanation(spark, tmp_path, monkeypa
     found = recommendations.explain_top5(spark, data_dir)
     assert_matches_sql(found, recommendations.EXPLAIN_TOP5_SQL, data_dir)
     assert formed[0].count() == sum(row.n_supporters for row in found.collect())
+
+
+def test_hybrid_lists_keep_their_neighbours_packed(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr("tastemesh.operators.voting.pack_runs")
+    found = recommendations.hybrid_top5(spark, odd_dir)
+    assert_matches_sql(found, recommendations.HYBRID_TOP5_SQL, odd_dir)
