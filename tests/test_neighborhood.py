@@ -41,3 +41,9 @@ def test_hybrid_lists_keep_their_neighbours_packed(spark, odd_dir, monkeypatch):
     monkeypatch.delattr("tastemesh.operators.voting.pack_runs")
     found = recommendations.hybrid_top5(spark, odd_dir)
     assert_matches_sql(found, recommendations.HYBRID_TOP5_SQL, odd_dir)
+
+
+def test_signed_lists_keep_their_neighbours_packed(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr("tastemesh.operators.voting.pack_runs")
+    found = recommendations.signed_feedback_top5(spark, odd_dir)
+    assert_matches_sql(found, recommendations.SIGNED_FEEDBACK_TOP5_SQL, odd_dir)
