@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from tastemesh.operators import neighborhood
+from tastemesh.operators.diversity import Diverse
 from tastemesh.queries import recommendations
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
 
 def with_a_hit(folder) -> str:
@@ -47,3 +48,10 @@ def test_signed_lists_keep_their_neighbours_packed(spark, odd_dir, monkeypatch):
     monkeypatch.delattr("tastemesh.operators.voting.pack_runs")
     found = recommendations.signed_feedback_top5(spark, odd_dir)
     assert_matches_sql(found, recommendations.SIGNED_FEEDBACK_TOP5_SQL, odd_dir)
+
+
+def test_diverse_lists_keep_their_neighbours_packed(spark, monkeypatch):
+    monkeypatch.delattr("tastemesh.operators.voting.pack_runs")
+    ratings = frame(spark, "ratings", [(1, 10, 5), (2, 10, 5), (2, 20, 5)])
+    found = Diverse(n=1)(ratings, frame(spark, "target_users", [(1,)]), frame(spark, "item_features", [(20, 7)]))
+    assert_rows(found.drop("score"), [(1, 1, 20)])
