@@ -80,6 +80,26 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places[encoded.indices.to_numpy()]
 
 
+def merged(pieces: pa.Table, keys: list[str]) -> pa.Table:
+    """One row per value of the ``keys``, with the lists in all other columns joined end to end."""
+    cells = np.zeros(len(pieces), np.int64)
+    for key in keys:
+        distinct, places = numbered(pieces[key].to_numpy().astype(np.int64))
+        cells = cells * len(distinct) + places
+    order, starts = grouped(cells)
+    if len(starts) == len(pieces):
+        return pieces
+    pieces = pieces.take(order)
+
+    def whole(name: str) -> pa.Array:
+        column = pieces[name].combine_chunks()
+        if name in keys:
+            return column.take(starts)
+        return as_lists(np.add.reduceat(lengths(pieces[name]), starts), column.flatten())
+
+    return pa.table({name: whole(name) for name in pieces.column_names})
+
+
 def ranked(rows: np.ndarray, scores: np.ndarray, k: int, max_boost: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """The order by ascending ``rows`` and then best score, ties to the earlier, and each one's place in its row.
 
@@ -214,6 +234,27 @@ def tally_lists(n: int | None, max_boost: float, users: pa.Table, ballots: pa.Ta
         }
 
 
+def best_of_histories(n: int, users: pa.Table, lists: pa.Table) -> Iterator[dict]:
+    """The best ``n`` neighbours of the items in each user's ``history``, leaving out what is ``seen``."""
+    users = merged(users, ["user_id"])
+    ids, histories, seen = users["user_id"].to_numpy(), Runs(lengths(users["history"])), Runs(lengths(users["seen"]))
+    asked, similarities = look_up(lists["item_id"].to_numpy(), flat(users["history"])), flat(lists["similarity"])
+    (items, columns), cast = numbered(flat(lists["neighbor_id"])), Runs(np.append(lengths(lists["neighbor_id"]), 0))
+    seen_columns, width = look_up(items, flat(users["seen"])), len(items) + 1
+    costs = np.bincount(np.arange(len(ids)).repeat(histories.sizes), cast.sizes[asked], len(ids))
+    for chunk in in_chunks(costs.astype(np.int64) + seen.sizes):
+        (row, request), (owner, own) = histories.members(chunk), seen.members(chunk)
+        which, term = cast.members(asked[request])
+        cells = row[which] * width + columns[term]
+        order, starts = grouped(cells)
+        cells, scores = cells[order[starts]], np.add.reduceat(similarities[term[order]], starts)
+        rated = find(cells, owner * width + seen_columns[own])
+        kept, (row, column) = np.delete(np.arange(len(cells)), rated[rated >= 0]), np.divmod(cells, width)
+        order, places = ranked(row[kept], scores[kept], n)
+        kept, ranks = kept[order[places < n]], places[places < n] + 1
+        yield {"user_id": ids[chunk][row[kept]], "rank": ranks, "item_id": items[column[kept]], "score": scores[kept]}
+
+
 def match_lists(candidates: pa.Table, sets: pa.Table) -> Iterator[dict]:
     """Rows of a ``user_id`` and a list of ``item_id``, with the share of each item's features that the user has too."""
     sets = sets.sort_by("is_user")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemesh.functions.packed import as_lists, grouped, stable_order
+from tastemesh.functions.packed import as_lists, grouped, merged, stable_order
 from tastemesh.functions.parcels import seal, unseal, unseal_all
 from tastemesh.operators.relational import spread
 from tastemesh.session import full_width
@@ -52,7 +52,8 @@ def map_with_lists(
     """``map_blocks`` over a stored table of ``askers``, hashed ``by`` some SQL, and the ``lists`` that they want.
 
     ``wanted`` is a SQL generator over an asker whose columns are the key of ``lists``. ``n_members``
-    estimates the summed length of the lists over all requests.
+    estimates the summed length of the lists over all requests. Lists whose other columns are all arrays may
+    come in several rows per key, which reach ``kernel`` as one.
     """
     width = full_width(askers.sparkSession)
     n_blocks = max(BLOCKS_PER_TASK * width, n_members // MEMBERS_PER_BLOCK)
@@ -69,7 +70,7 @@ def map_with_lists(
         return parcels.selectExpr("block AS home", f"{is_list} AS is_list", "parcel")
 
     def unpacking(asking: pa.Table, parcels: pa.Table) -> Iterator[dict]:
-        return kernel(unseal_all(asking["parcel"]), unseal_all(parcels["parcel"]))
+        return kernel(unseal_all(asking["parcel"]), merged(unseal_all(parcels["parcel"]), keys))
 
     homes = sent_home(requests, False).union(sent_home(lists, True)).repartitionById(n_homes, "home")
     served = homes.sortWithinPartitions("home", "is_list").mapInArrow(partial(_serve, keys), PARCEL_SCHEMA)

@@ -2,29 +2,70 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
+from tastemesh.functions.packed import best_of_histories
+from tastemesh.operators.blocks import map_with_lists, pack_runs
 from tastemesh.operators.overlap import Tuning
 from tastemesh.operators.ratings import PAIR
-from tastemesh.operators.relational import join_skewed, summarize
+from tastemesh.operators.relational import join_skewed, spread, summarize
 from tastemesh.operators.similarity import Similarity
 from tastemesh.operators.voting import LIST_LENGTH, best_scored
+from tastemesh.sources.scratch import materialize, materialize_measured
 
 N_ITEM_NEIGHBORS = 20
+# A user fits a block if their votes and seen items are at most this many.
+MOST_TERMS = 2_000_000
+SCORED_SCHEMA = "user_id BIGINT, rank INT, item_id BIGINT, score DOUBLE"
+
+
+def nearest_items(ratings: DataFrame, k: int = N_ITEM_NEIGHBORS, packed: bool = False) -> DataFrame:
+    """``item_id, rank, neighbor_id, n_shared, similarity``: each item's ``k`` most similar others.
+
+    If ``packed``, the last four are arrays, as from ``pack_runs``.
+    """
+    return Similarity(ratings, "item_id", Tuning.for_top(k)).nearest(k, packed=packed)
+
+
+def score_histories(
+    histories: DataFrame, item_neighbors: DataFrame, seen: DataFrame, n: int, k: int = N_ITEM_NEIGHBORS
+) -> DataFrame:
+    """``user_id, rank, item_id, score``: the best ``n`` neighbours of each user's items that are not in ``seen``.
+
+    The neighbours may be packed, and ``k``, their number per item, only sizes the work. Votes are summed inside
+    blocks of users. Only a user too large for a block gets a row per vote, spread over many tasks.
+    """
+    lists = item_neighbors.select("item_id", "neighbor_id", "similarity")
+    lists = lists if isinstance(lists.schema["similarity"].dataType, ArrayType) else pack_runs(lists, "item_id")
+    voting, left_out = (pack_runs(pairs.select(*PAIR).dropna(), "user_id") for pairs in (histories, seen))
+    users = voting.selectExpr("user_id", "item_id AS history", "slice(item_id, 1, 0) AS seen")
+    users = users.union(left_out.selectExpr("user_id", "slice(item_id, 1, 0)", "item_id"))
+    n_terms = f"coalesce(sum({k}L * size(history) + size(seen)), 0)"
+    users, terms = materialize_measured(users, n=n_terms)
 
+    def in_blocks(askers: DataFrame, neighbors: DataFrame) -> DataFrame:
+        wanted, kernel = "explode(history) AS item_id", partial(best_of_histories, n)
+        return map_with_lists(askers, "user_id", wanted, neighbors, terms["n"], kernel, SCORED_SCHEMA)
 
-def nearest_items(ratings: DataFrame, k: int = N_ITEM_NEIGHBORS) -> DataFrame:
-    """``item_id, rank, neighbor_id, n_shared, similarity``: each item's ``k`` most similar others."""
-    return Similarity(ratings, "item_id", Tuning.for_top(k)).nearest(k)
+    if terms["n"] <= MOST_TERMS:
+        return in_blocks(users, lists)
+    large = summarize(users, "user_id", n=n_terms).where(f"n > {MOST_TERMS}")
+    large, found = materialize_measured(large, n_users="count(*)")
+    if not found["n_users"]:
+        return in_blocks(users, lists)
+    lists = materialize(lists)
+    usual = in_blocks(users.join(large, "user_id", "left_anti"), lists)
+    return usual.unionByName(_score_by_rows(users.join(large, "user_id", "left_semi"), lists, n))
 
 
-def score_histories(histories: DataFrame, item_neighbors: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    """``user_id, rank, item_id, score``: the best ``n`` neighbours of each user's items that are not in ``seen``."""
-    neighbors = item_neighbors.select("item_id", "neighbor_id", "similarity")
-    votes = join_skewed(histories, neighbors, "item_id")
-    votes = votes.selectExpr("user_id", "neighbor_id AS item_id", "similarity")
-    candidates = summarize(votes, PAIR, score="sum(similarity)").join(seen, PAIR, "left_anti")
-    return best_scored(candidates, n)
+def _score_by_rows(users: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    histories, seen = (users.selectExpr("user_id", f"explode({name}) AS item_id") for name in ("history", "seen"))
+    votes = spread(histories, "item_id").join(lists, "item_id")
+    votes = votes.selectExpr("user_id", "inline(arrays_zip(neighbor_id, similarity)) AS (item_id, similarity)")
+    return best_scored(summarize(votes, PAIR, score="sum(similarity)").join(seen, PAIR, "left_anti"), n)
 
 
 def recommend_by_items(
@@ -32,5 +73,6 @@ def recommend_by_items(
 ) -> DataFrame:
     """Each target's top ``n``. Neighbours are searched only for the items that some target rated."""
     similarity = Similarity(ratings, "item_id", Tuning.for_top(k))
-    histories = join_skewed(similarity.pairs, targets, "user_id", "left_semi")
-    return score_histories(histories, similarity.nearest(k, histories.select("item_id").distinct()), histories, n)
+    histories = materialize(join_skewed(similarity.pairs, targets, "user_id", "left_semi"))
+    neighbors = similarity.nearest(k, histories.select("item_id").distinct(), packed=True)
+    return score_histories(histories, neighbors, histories, n, k)

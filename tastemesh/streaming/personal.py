@@ -10,7 +10,7 @@ from tastemesh.operators.ratings import PAIR, rated_pairs
 from tastemesh.operators.relational import summarize
 from tastemesh.operators.voting import LIST_LENGTH
 from tastemesh.sources.keyed_table import KeyedTable
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, scratch_scope
 from tastemesh.sources.tables import IS_WHOLE_RATING
 from tastemesh.streaming.job import StreamJob
 
@@ -52,16 +52,18 @@ class LiveRecommendations(StreamJob):
         n: int = LIST_LENGTH,
     ):
         super().__init__(spark, output_dir)
-        self._n = n
+        self._k, self._n = k, n
         self._stored, self._streamed = (
             KeyedTable(spark, self.folder.child(name), "user_id BIGINT, item_id BIGINT", PAIR)
             for name in ("stored", "streamed")
         )
         self._stored.commit(rated_pairs(stored_ratings), 0)
-        schema = "item_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
-        self._model = KeyedTable(spark, self.folder.child("model"), schema, ["item_id", "neighbor_id"])
+        schema = "item_id BIGINT, first_rank INT, neighbor_id ARRAY<BIGINT>, similarity ARRAY<DOUBLE>"
+        self._model = KeyedTable(spark, self.folder.child("neighbors"), schema, ["item_id", "first_rank"])
         if self._model.latest_version() < 0:
-            self._model.commit(nearest_items(self._stored.read(), k), 0)
+            with scratch_scope(spark):
+                neighbors = nearest_items(self._stored.read(), k, packed=True)
+                self._model.commit(neighbors.selectExpr("*", "rank[0] AS first_rank"), 0)
         schema = "user_id BIGINT, items ARRAY<STRUCT<rank: INT, item_id: BIGINT, score: DOUBLE>>"
         self._lists = KeyedTable(spark, self.folder.child("lists"), schema, ["user_id"])
 
@@ -76,7 +78,8 @@ class LiveRecommendations(StreamJob):
         users = batch.select("user_id").distinct()
         histories = materialize(self._streamed.read(version, only=users))
         seen = histories.unionByName(self._stored.read(only=users))
-        ranked = score_histories(histories, self._model.read(only=histories.select("item_id")), seen, self._n)
+        neighbors = self._model.read(only=histories.select("item_id"))
+        ranked = score_histories(histories, neighbors, seen, self._n, self._k)
         lists = summarize(ranked, "user_id", items="sort_array(collect_list(struct(rank, item_id, score)))")
         self._lists.commit(users.join(lists, "user_id", "left"), version, delete_if="items IS NULL")
 

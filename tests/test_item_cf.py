@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from tastemesh.operators import item_cf
 from tastemesh.operators.overlap import Tuning
 from tastemesh.operators.similarity import Similarity
-from tastemesh.queries import neighbors
+from tastemesh.queries import live, neighbors
 from tastemesh.sources.tables import read_ratings
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
 HIT = 9999
 
@@ -26,3 +27,17 @@ def test_the_graph_stays_whole_when_a_long_history_leaves_out_a_hub(spark, tmp_p
     rows += [(5000, item, 5) for item in (HIT, *range(900, 2200))]
     data_dir = write_tables(tmp_path, ratings=rows)
     assert_matches_sql(neighbors.user_similarity_graph(spark, data_dir), neighbors.USER_SIMILARITY_GRAPH_SQL, data_dir)
+
+
+def test_live_lists_need_no_row_per_vote(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr(item_cf, "best_scored")
+    assert_matches_sql(live.stream_live_top5(spark, odd_dir), live.STREAM_LIVE_TOP5_SQL, odd_dir)
+
+
+def test_a_history_too_large_for_a_block_is_scored_whole(spark, monkeypatch):
+    monkeypatch.setattr(item_cf, "MOST_TERMS", 10)
+    histories = frame(spark, "ratings", [(1, 1, 5), (2, 1, 5), (1, 2, 5), (2, 2, 5), (2, 3, 5), (2, 8, 5), (3, 8, 5)])
+    rows = [(1, 2, 9), (2, 4, 2), (3, 5, 7), (1, 4, 1), (2, 3, 3), (3, 6, 1)]
+    similar = frame(spark, "ratings", rows).toDF("item_id", "neighbor_id", "n").selectExpr("*", "n / 10 AS similarity")
+    found = item_cf.score_histories(histories, similar, histories, n=2, k=2)
+    assert_rows(found, [(1, 1, 3, 0.3), (1, 2, 4, 0.3), (2, 1, 5, 0.7), (2, 2, 4, 0.3)])
