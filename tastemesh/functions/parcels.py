@@ -1,7 +1,8 @@
 """Tables of numbers and lists of numbers as compact bytes, for the way from one task to another.
 
 Row formats spend eight bytes on every number and more on every list. Here a list costs only its length,
-and a column is compressed byte position by byte position, without the positions that never vary.
+and a column is compressed byte position by byte position, without the positions that never vary. Wide
+values that recur, such as weights and popular keys, are listed once and then named by their place.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 
-from tastemesh.functions.packed import as_lists
+from tastemesh.functions.packed import as_lists, numbered
 
-Squeezed = pa.Array | list | tuple
+Squeezed = pa.Array | list | dict | tuple
+
+VALUES_TRIED = 256
 
 
 def seal(table: pa.Table) -> bytes:
@@ -43,14 +46,26 @@ def _squeeze(column: pa.Array) -> Squeezed:
     ascends = bool(np.count_nonzero(bits[1:] < bits[:-1]) < len(bits) // 16)
     changes = np.diff(bits, prepend=bits[0]) if ascends else bits ^ bits[0]
     varying = np.bitwise_or.reduce(changes, keepdims=True).view(np.uint8).nonzero()[0].tolist()
+    if not ascends and len(varying) > 2 and _recur(bits):
+        distinct, places = numbered(bits)
+        if len(distinct) <= 256 ** (len(varying) - 1):
+            return {"distinct": _squeeze(pa.array(distinct.view(values.dtype))), "places": _squeeze(pa.array(places))}
     by_place = changes.view(np.uint8).reshape(len(bits), -1)
     planes = {place: pa.compress(by_place[:, place].copy(), "zstd", asbytes=True) for place in varying}
     return values.dtype.str, len(bits), int(bits[0]), ascends, planes
 
 
+def _recur(bits: np.ndarray) -> bool:
+    """Whether a quarter of some evenly spaced values are repeats."""
+    tried = np.sort(bits[:: max(1, len(bits) // VALUES_TRIED)])
+    return len(tried) >= VALUES_TRIED and 4 * np.count_nonzero(tried[1:] == tried[:-1]) >= len(tried)
+
+
 def _restore(column: Squeezed) -> pa.Array:
     if isinstance(column, pa.Array):
         return column
+    if isinstance(column, dict):
+        return _restore(column["distinct"]).take(_restore(column["places"]))
     if isinstance(column, list):
         sizes, members, missing = column
         lists = as_lists(_restore(sizes).to_numpy(), _restore(members))

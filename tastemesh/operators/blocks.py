@@ -128,7 +128,8 @@ def _serve(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             if not is_list:
                 requests = pa.concat_tables(tables)
             elif requests is not None:
-                for lists in _in_loads(tables):
+                whole = partial(merged, keys=keys)
+                for lists in map(whole, _in_loads(map(whole, _in_loads(tables)))):
                     yield from _answers(requests, lists.take(_key_order(lists[keys[0]].to_numpy())), keys)
 
 

@@ -18,7 +18,8 @@ from tastemesh.operators.blocks import pack_runs
 from tastemesh.operators.classes import Classes
 from tastemesh.operators.overlap import OverlapIndex, Probes, Tuning
 from tastemesh.operators.ratings import rated_pairs
-from tastemesh.sources.scratch import materialize
+from tastemesh.operators.relational import broadcast_if_small
+from tastemesh.sources.scratch import materialize, materialize_measured
 
 DAMPED_WEIGHT = "1 / ln(1 + holders)"
 
@@ -90,8 +91,8 @@ class Similarity:
 
     def _gathered(self, k: int, only: DataFrame | None, packed: bool, leaders_only: bool) -> DataFrame:
         """Each class gets a list of its ``k + 1`` best subjects, from which each member leaves itself out."""
-        askers = materialize(self._askers(only))
-        entries = None if only is None else askers.select("entry")
+        askers, asking = materialize_measured(self._askers(only), n="count(*)")
+        entries = None if only is None else broadcast_if_small(askers.select("entry"), asking["n"])
         probes = self.index.entries_as_probes(DAMPED_WEIGHT, entries, find_themselves=True)
         probes = probes if only is None else replace(probes, rows=materialize(probes.rows))
         asked_by, others = self.classes.in_lanes(askers), self.classes.further_members(k + 1)

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tastemesh.functions.packed import as_lists
 from tastemesh.functions.parcels import seal, unseal
-from tastemesh.operators import blocks
+from tastemesh.operators import blocks, overlap
 from tastemesh.operators.user_cf import UserCF
 from tastemesh.operators.voting import Ballots
 from tests.support import assert_rows, frame
@@ -67,3 +67,21 @@ def test_only_the_voters_beside_a_long_history_are_indexed_again(spark, monkeypa
     model = UserCF(frame(spark, "ratings", rows + [(0, item, 5) for item in range(200, 230)]), long_history=20)
     assert_rows(model.recommend(n=1).select("user_id", "item_id"), [(user, 100 + (user ^ 1)) for user in range(10)])
     assert {row.key for row in indexes[0].rows.collect()} == {0, 1}
+
+
+def test_a_parcel_spells_out_a_recurring_value_once():
+    table = pa.table({"weight": 1 / np.log(np.random.default_rng(1).integers(2, 200, 50_000))})
+    assert len(seal(table)) < 1.1 * len(table) and unseal(seal(table)).equals(table)
+
+
+def test_a_search_does_not_shuffle_the_rows_of_the_index(spark, monkeypatch):
+    plans = []
+
+    def recorded(askers, by, wanted, lists, *arguments):
+        plans.append(lists._jdf.queryExecution().executedPlan().toString())
+        return blocks.map_with_lists(askers, by, wanted, lists, *arguments)
+
+    monkeypatch.setattr(overlap, "map_with_lists", recorded)
+    model = UserCF(frame(spark, "ratings", [(user, item, 5) for user in range(6) for item in (user // 2, 10 + user)]))
+    assert_rows(model.neighbors().select("user_id", "neighbor_id"), [(user, user ^ 1) for user in range(6)])
+    assert plans and all("Exchange" not in plan for plan in plans)
