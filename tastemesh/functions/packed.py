@@ -81,7 +81,10 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def merged(pieces: pa.Table, keys: list[str]) -> pa.Table:
-    """One row per value of the ``keys``, with the lists in all other columns joined end to end."""
+    """One row per value of the ``keys``, with the lists in all other columns joined end to end.
+
+    Pieces line up by the start of their first list, so pieces of one id each give a sorted list.
+    """
     cells = np.zeros(len(pieces), np.int64)
     for key in keys:
         distinct, places = numbered(pieces[key].to_numpy().astype(np.int64))
@@ -89,7 +92,9 @@ def merged(pieces: pa.Table, keys: list[str]) -> pa.Table:
     order, starts = grouped(cells)
     if len(starts) == len(pieces):
         return pieces
-    pieces = pieces.take(order)
+    leading = pieces.drop_columns(keys).column(0)
+    order = stable_order(numbered(np.append(flat(leading), 0)[Runs(lengths(leading)).starts])[1])
+    pieces = pieces.take(order[stable_order(cells[order])])
 
     def whole(name: str) -> pa.Array:
         column = pieces[name].combine_chunks()

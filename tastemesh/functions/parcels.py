@@ -2,7 +2,8 @@
 
 Row formats spend eight bytes on every number and more on every list. Here a list costs only its length,
 and a column is compressed byte position by byte position, without the positions that never vary. Wide
-values that recur, such as weights and popular keys, are listed once and then named by their place.
+values that recur, such as weights and popular keys, are listed once and then named by their place. Values in
+ascending runs, such as sorted lists of ids, cost only their gaps.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ def _squeeze(column: pa.Array) -> Squeezed:
         return pa.concat_arrays([column])
     values = column.to_numpy()
     bits = values.view(f"<i{values.itemsize}")
-    ascends = bool(np.count_nonzero(bits[1:] < bits[:-1]) < len(bits) // 16)
-    changes = np.diff(bits, prepend=bits[0]) if ascends else bits ^ bits[0]
+    falls = np.append(True, bits[1:] < bits[:-1])
+    ascends = bool(np.count_nonzero(falls) < min(len(bits) // 4, np.count_nonzero(bits[1:] > bits[:-1]) // 3))
+    changes = np.where(falls, bits, np.diff(bits, prepend=bits[0])) if ascends else bits ^ bits[0]
     varying = np.bitwise_or.reduce(changes, keepdims=True).view(np.uint8).nonzero()[0].tolist()
     if not ascends and len(varying) > 2 and _recur(bits):
         distinct, places = numbered(bits)
@@ -52,7 +54,8 @@ def _squeeze(column: pa.Array) -> Squeezed:
             return {"distinct": _squeeze(pa.array(distinct.view(values.dtype))), "places": _squeeze(pa.array(places))}
     by_place = changes.view(np.uint8).reshape(len(bits), -1)
     planes = {place: pa.compress(by_place[:, place].copy(), "zstd", asbytes=True) for place in varying}
-    return values.dtype.str, len(bits), int(bits[0]), ascends, planes
+    runs = _squeeze(pa.array(np.diff(falls.nonzero()[0], append=len(bits)))) if ascends else None
+    return values.dtype.str, len(bits), int(bits[0]), runs, planes
 
 
 def _recur(bits: np.ndarray) -> bool:
@@ -70,9 +73,12 @@ def _restore(column: Squeezed) -> pa.Array:
         sizes, members, missing = column
         lists = as_lists(_restore(sizes).to_numpy(), _restore(members))
         return lists if missing is None else pa.ListArray.from_arrays(lists.offsets, lists.values, mask=missing)
-    kind, n, first, ascends, planes = column
+    kind, n, first, runs, planes = column
     changes = np.zeros(n, f"<i{np.dtype(kind).itemsize}")
     by_place = changes.view(np.uint8).reshape(n, -1)
     for place, plane in planes.items():
         by_place[:, place] = np.frombuffer(pa.decompress(plane, n, "zstd"), np.uint8)
-    return pa.array((changes.cumsum(dtype=changes.dtype) + first if ascends else changes ^ first).view(kind))
+    if runs is None:
+        return pa.array((changes ^ first).view(kind))
+    sizes, totals = _restore(runs).to_numpy(), changes.cumsum(dtype=changes.dtype)
+    return pa.array((totals - (totals - changes)[sizes.cumsum() - sizes].repeat(sizes)).view(kind))

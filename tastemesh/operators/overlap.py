@@ -273,7 +273,8 @@ class OverlapIndex:
         best = map_with_lists(askers.where(fits), "probe", wanted, lists, seen["n"], kernel, schema)
         if not seen["n_large"] and probes.largest <= MOST_KEYS:
             return best, None
-        large = join_skewed(probes.rows, askers.where(f"NOT {fits}").select("probe").distinct(), "probe", "left_semi")
+        unfit = broadcast_if_small(askers.where(f"NOT {fits}").select("probe"), seen["n_large"])
+        large = join_skewed(probes.rows, unfit, "probe", "left_semi")
         large = large.union(probes.rows.where(f"probe_size > {MOST_KEYS}"))
         return best, replace(probes, rows=materialize(large))
 
@@ -402,7 +403,8 @@ class OverlapIndex:
         terms = self._join_shown(probes.rows.where(in_reach), leaders).selectExpr("*", "NOT is_carried AS key_counts")
         if probes.overflows:
             beyond = probes.rows.where(f"NOT ({in_reach})")
-            overflow = join_in_lanes(beyond, self._in_handfuls(self._postings), "key", self._lanes, "entry")
+            of_hot_keys = self._in_handfuls(self._postings.where(self._is_hot))
+            overflow = join_in_lanes(beyond, of_hot_keys, "key", self._lanes, "entry")
             terms = terms.unionByName(overflow.selectExpr("*", "true AS key_counts"))
         if lookalikes is not None:
             terms = terms.unionByName(lookalikes.selectExpr("*", "false AS key_counts"), allowMissingColumns=True)

@@ -77,7 +77,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute ``frame`` once and return a scan of the stored rows, in its own session or in ``spark``."""
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 

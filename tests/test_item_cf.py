@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tastemesh.operators import item_cf
+from tastemesh.operators import item_cf, overlap
 from tastemesh.operators.overlap import Tuning
 from tastemesh.operators.similarity import Similarity
 from tastemesh.queries import live, neighbors
@@ -41,3 +41,19 @@ def test_a_history_too_large_for_a_block_is_scored_whole(spark, monkeypatch):
     similar = frame(spark, "ratings", rows).toDF("item_id", "neighbor_id", "n").selectExpr("*", "n / 10 AS similarity")
     found = item_cf.score_histories(histories, similar, histories, n=2, k=2)
     assert_rows(found, [(1, 1, 3, 0.3), (1, 2, 4, 0.3), (2, 1, 5, 0.7), (2, 2, 4, 0.3)])
+
+
+def test_a_hit_meets_its_active_raters_without_shuffling_the_whole_index(spark, tmp_path, monkeypatch):
+    join_in_lanes, shuffled = overlap.join_in_lanes, set()
+
+    def recorded(copied, split, *arguments):
+        shuffled.update(row.key for row in split.collect())
+        return join_in_lanes(copied, split, *arguments)
+
+    monkeypatch.setattr(overlap, "join_in_lanes", recorded)
+    monkeypatch.setattr(overlap, "MOST_GATHERED", 500)
+    rows = [(user, item, 5) for user in range(300) for item in (HIT, user % 50)]
+    data_dir = write_tables(tmp_path, ratings=rows + [(1000, item, 5) for item in (HIT, *range(12))])
+    items = Similarity(read_ratings(spark, data_dir), "item_id", Tuning(hot_above=8))
+    assert_matches_sql(items.nearest(20), neighbors.ITEM_NEIGHBORS_SQL, data_dir)
+    assert shuffled == {1000}

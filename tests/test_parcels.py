@@ -85,3 +85,9 @@ def test_a_search_does_not_shuffle_the_rows_of_the_index(spark, monkeypatch):
     model = UserCF(frame(spark, "ratings", [(user, item, 5) for user in range(6) for item in (user // 2, 10 + user)]))
     assert_rows(model.neighbors().select("user_id", "neighbor_id"), [(user, user ^ 1) for user in range(6)])
     assert plans and all("Exchange" not in plan for plan in plans)
+
+
+def test_a_parcel_holds_only_the_gaps_of_sorted_lists():
+    items = np.sort(np.random.default_rng(1).integers(0, 2**24, (5000, 15))).ravel()
+    table = pa.table({"items": as_lists(np.full(5000, 15), items)})
+    assert len(seal(table)) < 2.8 * len(items) and unseal(seal(table)).equals(table)
