@@ -35,7 +35,8 @@ def predict_item_means(
         mean=f"coalesce(avg(if(role = 'train', mean_rating, NULL)), {MID_RATING}D)",
     )
 
-    examples = join_skewed(features, items.where("role = 'train'"), "item_id").withColumnRenamed("feature_id", "id")
+    examples = join_skewed(features, items.where("role = 'train'"), "item_id")
+    examples = materialize(examples.selectExpr("feature_id AS id", "item_id", "mean_rating"))
     equations = summarize(
         examples,
         "id",
