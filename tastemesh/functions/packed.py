@@ -105,15 +105,17 @@ def merged(pieces: pa.Table, keys: list[str]) -> pa.Table:
     return pa.table({name: whole(name) for name in pieces.column_names})
 
 
-def ranked(rows: np.ndarray, scores: np.ndarray, k: int, max_boost: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+def ranked(
+    rows: np.ndarray, scores: np.ndarray, k: int, max_boost: float = 1.0, gains: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """The order by ascending ``rows`` and then best score, ties to the earlier, and each one's place in its row.
 
-    Scores that are clearly below their row's ``k``-th even if multiplied by ``max_boost`` are left out.
+    Scores clearly below their row's ``k``-th even with their ``gains`` and multiplied by ``max_boost`` are left out.
     """
     runs, scale = Runs(np.bincount(rows)), 4 * np.abs(scores).max(initial=1.0)
     kth = np.sort(rows - scores / scale)[runs.starts + runs.sizes.clip(max=k) - 1]
     bars = (np.arange(len(kth)) - kth - 1 / RANKS_PER_UNIT) * scale
-    near = np.flatnonzero(scores >= np.minimum(bars, bars / max_boost).repeat(runs.sizes))
+    near = np.flatnonzero(scores + gains >= np.minimum(bars, bars / max_boost).repeat(runs.sizes))
     levels, level = np.unique(-np.rint(scores[near] * RANKS_PER_UNIT), return_inverse=True)
     rows = rows[near]
     return near[stable_order(rows * len(levels) + level)], np.arange(len(rows)) - Runs(np.bincount(rows)).starts[rows]
@@ -205,7 +207,8 @@ def all_in_lists(score: Score, probes: pa.Table, lists: pa.Table) -> Iterator[di
 def tally_lists(n: int | None, max_boost: float, users: pa.Table, ballots: pa.Table) -> Iterator[dict]:
     """Each user's unrated items with the votes of their neighbours; a user may have several rows.
 
-    With ``n``, only the items that could be among the best ``n`` if scores rose by up to ``max_boost`` times.
+    With ``n``, only the items that could be among the best ``n`` if scores rose by up to ``max_boost`` times,
+    or by the similarities of all neighbours whose ballots are not given.
     """
     users = users.sort_by("user_id")
     ids, firsts = np.unique(users["user_id"].to_numpy(), return_index=True)
@@ -213,6 +216,7 @@ def tally_lists(n: int | None, max_boost: float, users: pa.Table, ballots: pa.Ta
     similarities, cast = flat(users["similarity"]), Runs(np.append(lengths(ballots["items"]), 0))
     own, theirs = np.split(look_up(ballots["voter"].to_numpy(), np.append(ids, flat(users["neighbor_id"]))), [len(ids)])
     (items, columns), votes = numbered(flat(ballots["items"])), flat(ballots["votes"])
+    uncounted = np.add.reduceat(similarities * (theirs < 0), neighbors.starts)
     for chunk in in_chunks(np.add.reduceat(cast.sizes[theirs], neighbors.starts) + cast.sizes[own]):
         row, neighbor = neighbors.members(chunk)
         which, term = cast.members(theirs[neighbor])
@@ -224,12 +228,14 @@ def tally_lists(n: int | None, max_boost: float, users: pa.Table, ballots: pa.Ta
         rated = find(cells, owner * len(items) + columns[rated])
         kept, (row, column) = np.delete(np.arange(len(cells)), rated[rated >= 0]), np.divmod(cells, len(items))
         if n is not None:
-            order, places = ranked(row[kept], scores[kept], n, max_boost)
+            order, places = ranked(row[kept], scores[kept], n, max_boost, uncounted[chunk][row[kept]])
             kept, stays = kept[order], places < n
-            if max_boost > 1:
-                bars, last = np.full(len(chunk), np.inf), kept[places == n - 1]
-                bars[row[last]] = np.rint(scores[last] * RANKS_PER_UNIT)
-                stays |= np.rint(scores[kept] * max_boost * RANKS_PER_UNIT) >= bars[row[kept]]
+            can_rise = (uncounted[chunk] > 0) | (max_boost > 1)
+            if can_rise.any():
+                bars, last = np.full(len(chunk), np.inf), kept[(places == n - 1) & can_rise[row[kept]]]
+                bars[row[last]] = np.rint(scores[last] * RANKS_PER_UNIT) - 1
+                highest = (scores[kept] + uncounted[chunk][row[kept]]) * max_boost
+                stays |= np.rint(highest * RANKS_PER_UNIT) >= bars[row[kept]]
             kept = kept[stays]
         yield {
             "user_id": ids[chunk][row[kept]],

@@ -28,6 +28,8 @@ LIST_LENGTH = 5
 LONG_HISTORY = 2000
 # Long histories are listed like short ones if that adds no more per user than this share of the length that is long.
 FEW_LONG_VOTES = 0.05
+# An item that only long histories hold scores no more than the ``ceiling`` of all those neighbours together.
+IN_DOUBT = f"score IS NULL OR {rank_key('score')} <= {rank_key('ceiling')} + 1"
 TALLY_SCHEMA = "user_id BIGINT, item_id BIGINT, n_neighbors BIGINT, score DOUBLE"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -74,7 +76,7 @@ class Ballots:
             matches = index.best_matches(probes, lambda overlap, *sizes: overlap, n)
             return matches.selectExpr("probe AS user_id", "rank", "entry AS item_id", "score")
 
-        return self._route(neighbors, lambda tally: best_scored(tally, n), by_search, n)
+        return self._route(neighbors, lambda tally: best_scored(tally, n), by_search, n, all_in_favour=True)
 
     def best_rescored(self, neighbors: DataFrame, choose: Step, n: int, max_boost: float = 1.0) -> DataFrame:
         """``choose`` of the tally, which is spared the candidates that cannot make the top ``n``.
@@ -93,34 +95,60 @@ class Ballots:
         return self._route(neighbors, choose, by_lookup, n, max_boost)
 
     def _route(
-        self, neighbors: DataFrame, from_tally: Step, from_neighbors: Step, n: int | None = None, max_boost: float = 1.0
+        self,
+        neighbors: DataFrame,
+        from_tally: Step,
+        from_neighbors: Step,
+        n: int | None = None,
+        max_boost: float = 1.0,
+        all_in_favour: bool = False,
     ) -> DataFrame:
-        """Apply ``from_tally`` to the contenders for the top ``n``, or ``from_neighbors`` where long voters abound."""
+        """Apply ``from_tally`` to the contenders for the top ``n``, or ``from_neighbors`` where long voters abound.
+
+        With ``all_in_favour`` a long history can only raise a score, and by no more than its similarity. Its votes
+        are then looked up for the few items near the top, and only the lists left in doubt go to ``from_neighbors``.
+        """
         packed = neighbors.select("user_id", "rank", "neighbor_id", "similarity")
         packed = packed if isinstance(packed.schema["rank"].dataType, ArrayType) else pack_runs(packed, "user_id")
         packed, size = materialize_measured(packed, users="count(*)", voters="coalesce(sum(size(rank) + 1), 0)")
         ballots, usual_length = self._ballots
 
-        def tally(users: DataFrame) -> DataFrame:
+        def tally(users: DataFrame, listed: str = "true") -> DataFrame:
             wanted, kernel = "explode(array_append(neighbor_id, user_id)) AS voter", partial(tally_lists, n, max_boost)
-            n_votes = int(size["voters"] * usual_length)
-            return map_with_lists(users.drop("rank"), "user_id", wanted, ballots, n_votes, kernel, TALLY_SCHEMA)
+            lists, n_votes = ballots.where(listed).drop("n_items"), int(size["voters"] * usual_length)
+            return map_with_lists(users.drop("rank"), "user_id", wanted, lists, n_votes, kernel, TALLY_SCHEMA)
+
+        def by_rows(users: DataFrame) -> DataFrame:
+            rest = packed.join(users, "user_id", "left_semi")
+            return from_neighbors(rest.selectExpr("user_id", "inline(arrays_zip(rank, neighbor_id, similarity))"))
 
         if not self._any_long:
             return from_tally(tally(packed))
         long_voters = materialize(self._long_votes.select("voter", "n_items").distinct())
-        voters = packed.selectExpr("user_id", "explode(array_append(neighbor_id, user_id)) AS voter")
+        voters = "inline(arrays_zip(array_append(neighbor_id, user_id), similarity)) AS (voter, similarity)"
+        met = materialize(join_skewed(packed.selectExpr("user_id", voters), long_voters, "voter"))
         affected, long = materialize_measured(
-            summarize(join_skewed(voters, long_voters, "voter"), "user_id", n="sum(n_items)"),
+            summarize(met, "user_id", n="sum(n_items)", ceiling="sum(similarity)", is_long="max(voter = user_id)"),
             total="coalesce(sum(n), 0)",
             most="coalesce(max(n), 0)",
         )
         if long["most"] <= MEMBERS_PER_BLOCK and long["total"] <= FEW_LONG_VOTES * self._long_history * size["users"]:
             return from_tally(tally(packed))
-        usual = from_tally(tally(packed.join(affected, "user_id", "left_anti")))
-        rest = packed.join(affected, "user_id", "left_semi")
-        rest = rest.selectExpr("user_id", "inline(arrays_zip(rank, neighbor_id, similarity))")
-        return usual.unionByName(from_neighbors(rest))
+        if not all_in_favour:
+            return from_tally(tally(packed.join(affected, "user_id", "left_anti"))).unionByName(by_rows(affected))
+
+        contenders = materialize(tally(packed, f"n_items <= {self._long_history}"))
+        chosen = materialize(from_tally(self._with_long_votes(contenders, met.where("voter != user_id"))))
+        in_doubt = affected.join(chosen.where(f"rank = {n}").select("user_id", "score"), "user_id", "left")
+        in_doubt, left = materialize_measured(in_doubt.where(f"is_long OR {IN_DOUBT}").select("user_id"), n="count(*)")
+        return chosen.join(in_doubt, "user_id", "left_anti").unionByName(by_rows(in_doubt)) if left["n"] else chosen
+
+    def _with_long_votes(self, proposed: DataFrame, long: DataFrame) -> DataFrame:
+        """A tally of short histories, plus what the ``user_id, voter, similarity`` in ``long`` cast for its items."""
+        seconded = join_skewed(proposed.select(*PAIR), long.select("user_id", "voter", "similarity"), "user_id")
+        seconded = join_skewed(seconded, self._long_votes, ["voter", "item_id"])
+        seconded = seconded.selectExpr(*PAIR, "1L AS n_neighbors", "similarity * vote AS score")
+        return summarize(proposed.unionByName(seconded), PAIR, n_neighbors="sum(n_neighbors)", score="sum(score)")
 
     def _tally(self, neighbors: DataFrame) -> DataFrame:
         """``tally`` from a row per vote, with a long history spread over many tasks."""
@@ -135,24 +163,15 @@ class Ballots:
 
     def _by_lookup(self, neighbors: DataFrame, choose: Step, n: int, max_boost: float) -> DataFrame:
         """Choose among the items of the short histories, and count in full only where that leaves doubt."""
-        long_votes = self._long_votes.selectExpr("voter AS neighbor_id", "item_id", "vote")
-        long_voters = long_votes.selectExpr("neighbor_id", "true AS is_long").distinct()
+        long_voters = self._long_votes.selectExpr("voter AS neighbor_id", "true AS is_long").distinct()
         marked = materialize(join_skewed(neighbors, long_voters, "neighbor_id", "left"))
-        long = marked.where("is_long").select("user_id", "neighbor_id", "similarity")
+        long = marked.where("is_long").selectExpr("user_id", "neighbor_id AS voter", "similarity")
         short = marked.selectExpr("user_id", "rank", "if(is_long, NULL, neighbor_id) AS neighbor_id", "similarity")
 
-        proposed = self._tally(short)
-        seconded = join_skewed(proposed.select(*PAIR), long, "user_id")
-        seconded = join_skewed(seconded, long_votes, ["neighbor_id", "item_id"])
-        seconded = seconded.selectExpr(*PAIR, "1L AS n_neighbors", "similarity * vote AS score")
-        totals = summarize(proposed.unionByName(seconded), PAIR, n_neighbors="sum(n_neighbors)", score="sum(score)")
-        chosen = materialize(choose(totals))
-
-        # An item that only long histories hold scores no more than all of those neighbours together.
+        chosen = materialize(choose(self._with_long_votes(self._tally(short), long)))
         ceilings = summarize(long, "user_id", ceiling=f"sum(similarity) * {max_boost}D")
         in_doubt = ceilings.join(chosen.where(f"rank = {n}").select("user_id", "score"), "user_id", "left")
-        in_doubt = in_doubt.where(f"score IS NULL OR {rank_key('score')} <= {rank_key('ceiling')} + 1")
-        in_doubt = materialize(in_doubt.select("user_id"))
+        in_doubt = materialize(in_doubt.where(IN_DOUBT).select("user_id"))
         recounted = choose(self._tally(marked.join(in_doubt, "user_id", "left_semi")))
         return chosen.join(in_doubt, "user_id", "left_anti").unionByName(recounted)
 
@@ -165,7 +184,7 @@ class Ballots:
         """The stored ``voter, items, votes`` of every voter who may be listed, and their mean length."""
         votes = self._votes.where(f"n_items <= {max(MEMBERS_PER_BLOCK, self._long_history)}")
         ballots = summarize(spread(votes, "voter"), "voter", marks="collect_list(struct(item_id, vote))")
-        ballots = ballots.selectExpr("voter", "marks.item_id AS items", "marks.vote AS votes")
+        ballots = ballots.selectExpr("voter", "marks.item_id AS items", "marks.vote AS votes", "size(marks) AS n_items")
         ballots, measured = materialize_measured(ballots, length="coalesce(avg(size(items)), 0D)")
         return ballots, measured["length"]
 

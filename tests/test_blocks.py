@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from tastemesh.functions.scores import cosine
@@ -59,3 +61,13 @@ def test_only_items_too_large_for_a_block_are_joined_by_rows(spark, odd_dir, mon
     lists, rest = items.index.best_lists(items.probes(), cosine, 21)
     assert lists.count() and rest.rows.count() and lists.join(rest.rows, "probe").isEmpty()
     assert_matches_sql(items.nearest(20), neighbors.ITEM_NEIGHBORS_SQL, odd_dir)
+
+
+def test_a_long_history_that_everyone_meets_breaks_ties_without_a_second_index(spark, monkeypatch):
+    monkeypatch.delattr(Ballots, "_items_by_voter")
+    rows = [(user, item, 5) for user in range(10) for item in (user // 2, 100 + user, 200 + user)]
+    rows += [(99, item, 5) for item in (*range(5), *range(200, 230))]
+    model = UserCF(frame(spark, "ratings", rows), long_history=20)
+    score = 1 / math.log(4) / 3 + (1 / math.log(4) + 1 / math.log(3)) / math.sqrt(3 * 35)
+    expected = [(user, 1, 200 + (user ^ 1), score) for user in range(10)]
+    assert_rows(model.recommend(spark.range(10).toDF("user_id"), n=1), expected)
