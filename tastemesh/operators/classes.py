@@ -46,15 +46,18 @@ class Classes:
         ids = (self._postings.select("entry") if ids is None else ids).toDF("member").distinct()
         return ids.join(self.members, "member", "left").selectExpr("member", "coalesce(entry, member) AS entry")
 
-    def expand(self, rows: DataFrame, column: str) -> DataFrame:
-        """Each row once for every member of the class in ``column``, with the member there; ``rows`` is read twice."""
+    def expand(self, rows: DataFrame, column: str, has_copies: str = "true") -> DataFrame:
+        """Each row once for every member of the class in ``column``, with the member there; ``rows`` is read twice.
+
+        The SQL ``has_copies`` may rule out the classes of one, whose rows then need no join.
+        """
         if self.largest == 1:
             return rows
-        members, copied, keys = self.members.withColumnRenamed("entry", column), rows, [column]
+        members, copied, keys = self.members.withColumnRenamed("entry", column), rows.where(has_copies), [column]
         if self.largest > MEMBERS_PER_LANE:
             n_lanes, keys = lanes_for("copies", MEMBERS_PER_LANE), [column, "lane"]
             members = members.selectExpr("*", f"pmod(xxhash64(member), {n_lanes}) AS lane")
-            copied = spread(join_skewed(rows, members.select(keys).distinct(), column), *keys)
+            copied = spread(join_skewed(copied, members.select(keys).distinct(), column), *keys)
         copied = join_skewed(copied, members.where(f"member != {column}").drop("copies"), keys)
         return rows.unionByName(copied.withColumn(column, F.col("member")).select(rows.columns))
 

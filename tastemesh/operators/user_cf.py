@@ -33,9 +33,9 @@ class UserCF:
         self.similarity = Similarity(ratings, "user_id", tuning or Tuning.for_top(k))
         self.pairs = self.similarity.pairs
         of_classes = self.similarity.index.rows.selectExpr(
-            "entry AS user_id", "key AS item_id", "entry_size AS n_items", f"{DAMPED_WEIGHT} AS item_weight"
+            "entry AS user_id", "key AS item_id", "entry_size AS n_items", f"{DAMPED_WEIGHT} AS item_weight", "copies"
         )
-        self.histories = self.similarity.classes.expand(of_classes, "user_id")
+        self.histories = self.similarity.classes.expand(of_classes, "user_id", "copies > 1").drop("copies")
         self._long_history = long_history
         self.ballots = self._ballots(self.histories.selectExpr("*", "1 AS vote"))
 

@@ -181,11 +181,14 @@ class Ballots:
 
     @cached_property
     def _ballots(self) -> tuple[DataFrame, float]:
-        """The stored ``voter, items, votes`` of every voter who may be listed, and their mean length."""
+        """Stored pieces of ``voter, items, votes, n_items`` for all who may be listed, and their mean ``n_items``."""
         votes = self._votes.where(f"n_items <= {max(MEMBERS_PER_BLOCK, self._long_history)}")
-        ballots = summarize(spread(votes, "voter"), "voter", marks="collect_list(struct(item_id, vote))")
-        ballots = ballots.selectExpr("voter", "marks.item_id AS items", "marks.vote AS votes", "size(marks) AS n_items")
-        ballots, measured = materialize_measured(ballots, length="coalesce(avg(size(items)), 0D)")
+        ballots = pack_runs(votes.select("voter", "item_id", "vote", "n_items"), "voter")
+        ballots = ballots.selectExpr("*", "sort_array(arrays_zip(item_id, vote)) AS marks")
+        ballots, measured = materialize_measured(
+            ballots.selectExpr("voter", "marks.item_id AS items", "marks.vote AS votes", "n_items[0] AS n_items"),
+            length="coalesce(sum(size(items)) / sum(size(items) / n_items), 0D)",
+        )
         return ballots, measured["length"]
 
     def _items_by_voter(self, voters: DataFrame) -> OverlapIndex:

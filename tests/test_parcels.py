@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tastemesh.functions.packed import as_lists
 from tastemesh.functions.parcels import seal, unseal
-from tastemesh.operators import blocks, overlap
+from tastemesh.operators import blocks, overlap, voting
 from tastemesh.operators.user_cf import UserCF
 from tastemesh.operators.voting import Ballots
 from tests.support import assert_rows, frame
@@ -91,3 +91,18 @@ def test_a_parcel_holds_only_the_gaps_of_sorted_lists():
     items = np.sort(np.random.default_rng(1).integers(0, 2**24, (5000, 15))).ravel()
     table = pa.table({"items": as_lists(np.full(5000, 15), items)})
     assert len(seal(table)) < 2.8 * len(items) and unseal(seal(table)).equals(table)
+
+
+def test_scattered_votes_are_counted_whole_without_a_shuffle_of_their_own(spark, monkeypatch):
+    store, plans = voting.materialize_measured, []
+
+    def recorded(rows, **measures):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, **measures)
+
+    monkeypatch.setattr(voting, "materialize_measured", recorded)
+    votes = frame(spark, "ratings", [(1, 7, 1), (2, 8, 1), (3, 6, 1), (1, 8, 1), (2, 9, 1), (3, 9, 1)])
+    ballots = Ballots(votes.toDF("voter", "item_id", "vote").selectExpr("*", "2L AS n_items"), longest=2)
+    nearest = ("1L AS user_id", "int(id - 1) AS rank", "id AS neighbor_id", "1 / id AS similarity")
+    assert_rows(ballots.tally(spark.range(2, 4).selectExpr(*nearest)), [(1, 6, 1, 1 / 3), (1, 9, 2, 5 / 6)])
+    assert plans and all("Exchange" not in plan for plan in plans)
