@@ -46,6 +46,13 @@ def pack_runs(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(pack, ", ".join([f"{key} {types[key]}", *(f"{it} ARRAY<{types[it]}>" for it in names)]))
 
 
+def pack_sorted_runs(rows: DataFrame, key: str) -> DataFrame:
+    """``pack_runs`` with each row's lists in the order of the first, which then travels as gaps."""
+    names = [name for name in rows.columns if name != key]
+    runs = pack_runs(rows, key).selectExpr(key, f"sort_array(arrays_zip({', '.join(names)})) AS run")
+    return runs.selectExpr(key, *(f"run.{name} AS {name}" for name in names))
+
+
 def map_with_lists(
     askers: DataFrame, by: str, wanted: str, lists: DataFrame, n_members: int, kernel: BlockKernel, schema: str
 ) -> DataFrame:

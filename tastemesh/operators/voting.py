@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from tastemesh.functions.packed import tally_lists
 from tastemesh.functions.scores import best_first, rank_key
-from tastemesh.operators.blocks import MEMBERS_PER_BLOCK, map_with_lists, pack_runs
+from tastemesh.operators.blocks import MEMBERS_PER_BLOCK, map_with_lists, pack_runs, pack_sorted_runs
 from tastemesh.operators.overlap import OverlapIndex, Tuning
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.relational import join_skewed, lanes_for, spread, summarize, top_k
@@ -183,10 +183,9 @@ class Ballots:
     def _ballots(self) -> tuple[DataFrame, float]:
         """Stored pieces of ``voter, items, votes, n_items`` for all who may be listed, and their mean ``n_items``."""
         votes = self._votes.where(f"n_items <= {max(MEMBERS_PER_BLOCK, self._long_history)}")
-        ballots = pack_runs(votes.select("voter", "item_id", "vote", "n_items"), "voter")
-        ballots = ballots.selectExpr("*", "sort_array(arrays_zip(item_id, vote)) AS marks")
+        ballots = pack_sorted_runs(votes.select("voter", "item_id", "vote", "n_items"), "voter")
         ballots, measured = materialize_measured(
-            ballots.selectExpr("voter", "marks.item_id AS items", "marks.vote AS votes", "n_items[0] AS n_items"),
+            ballots.selectExpr("voter", "item_id AS items", "vote AS votes", "n_items[0] AS n_items"),
             length="coalesce(sum(size(items)) / sum(size(items) / n_items), 0D)",
         )
         return ballots, measured["length"]
